@@ -68,6 +68,14 @@ def audit(cities: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def violation_counts(cities: DataFrame, facts: DataFrame) -> DataFrame:
+    """The number of `violations` per `table_name` and `rule_name`, for the rules that are broken."""
+    counts = audit(cities, facts).groupBy("table_name", "rule_name").agg(F.count("*").alias("violations"))
+    for table_name, rows, required in [("cities", cities, REQUIRED_OF_CITY), ("weather_raw", facts, REQUIRED_OF_FACT)]:
+        counts = counts.union(key_violations(rows, required).select(F.lit(table_name), "*"))
+    return counts.where(F.col("violations") > 0)
+
+
 def _breaking(rows: DataFrame, id_column: str, rules: Mapping[str, Column]) -> DataFrame:
     names = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
     return rows.select(F.col(id_column).alias("row_id"), F.explode(names).alias("rule_name")).dropna()

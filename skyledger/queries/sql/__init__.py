@@ -27,7 +27,7 @@ def with_shared(query: str) -> str:
     shared = {name[1:]: text for name, text in sorted(_texts().items()) if name.startswith("_")}
 
     def needed_by(text: str) -> list[str]:
-        direct = (name for name in shared if re.search(rf"\b{name}\b", text))
+        direct = (name for name in shared if re.search(rf"(?:FROM|JOIN|,) {name}\b", text))
         return [name for used in direct for name in [*needed_by(shared[used]), used]]
 
     definitions = ",\n".join(f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(needed_by(query)))

@@ -18,11 +18,13 @@ _STORED = """name STRING, country STRING, ts STRING, doc_id BIGINT, temp DOUBLE,
     wind_speed DOUBLE, description STRING, input_text STRING, target_text STRING, split STRING"""
 
 
-def with_texts(rows: DataFrame) -> DataFrame:
-    """Keep the stage rows that can be described, and add `input_text` and `target_text`.
+def describable(rows: DataFrame) -> DataFrame:
+    """The stage rows that have what a sentence needs."""
+    return rows.where(F.isnotnull("name") & F.isnotnull("ts") & F.isnotnull("temp") & F.isnotnull("description"))
 
-    Missing readings are left out of both.
-    """
+
+def with_texts(rows: DataFrame) -> DataFrame:
+    """Add `input_text` and `target_text` to describable rows. Missing readings are left out of both."""
     fields = {"name": F.col("name"), "date": utc_date("ts"), **{name: F.col(name) for name in READINGS}}
     input_text = F.concat_ws(" | ", *(phrase(f"{label}: {{}}", value) for label, value in fields.items()))
     target_text = F.concat_ws(
@@ -33,8 +35,7 @@ def with_texts(rows: DataFrame) -> DataFrame:
         phrase(", and the wind blows at {} m/s", fixed_point("wind_speed", 1)),
         F.lit("."),
     )
-    describable = rows.where(F.isnotnull("name") & F.isnotnull("ts") & F.isnotnull("temp") & F.isnotnull("description"))
-    return describable.withColumns({"input_text": input_text, "target_text": target_text})
+    return rows.withColumns({"input_text": input_text, "target_text": target_text})
 
 
 def split_of(seed: int = 42, shares: Mapping[str, float] = SHARES) -> Column:
@@ -50,7 +51,7 @@ def split_of(seed: int = 42, shares: Mapping[str, float] = SHARES) -> Column:
 
 def write_dataset(documents: DataFrame, folder: str, seed: int = 42) -> None:
     """Write one example per place and time as JSON lines under `examples/split=<set>`, replacing earlier ones."""
-    described = with_texts(current_rows(documents)).select(*PLACE, "ts", "doc_id", *READINGS)
+    described = describable(current_rows(documents)).select(*PLACE, "ts", "doc_id", *READINGS)
     examples = with_texts(first_per(described, [*PLACE, "ts"], ["doc_id"])).withColumn("split", split_of(seed))
     writer = examples.withColumn("ts", iso_timestamp("ts")).write.partitionBy("split")
     writer.option("partitionOverwriteMode", "static").json(f"{folder}/examples", mode="overwrite", encoding="UTF-8")
