@@ -62,8 +62,8 @@ def json_integer(value: Column, data_type: str = "int") -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", data_type))
 
 
-def is_text_or_null(value: Column) -> Column:
-    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+def is_text_or_null(value: Column, if_missing: Column | bool = True) -> Column:
+    return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(if_missing))
 
 
 def is_object_or_null(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.reports import daily, dataset, scoring, writer
 from skyledger.scratch import fresh_folder, materialize
-from skyledger.sources.tables import read_input, read_inputs
+from skyledger.sources.tables import read_input, read_inputs, spread
 
 LANGUAGES = ["en", "ko"]
 
@@ -49,5 +49,5 @@ def batch_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     targets, facts, cities = read_inputs(spark, data_dir, "report_targets", "weather_raw", "cities")
     days = materialize(daily.day_figures(facts, cities))
     model = writer.train(writer.labelled_days(targets, days), fresh_folder(spark))
-    wanted = days.withColumn("lang", F.explode(F.lit(LANGUAGES)))
+    wanted = spread(days).withColumn("lang", F.explode(F.lit(LANGUAGES)))
     return writer.write(wanted, model.read(), ["city_id", "report_date", "lang"])

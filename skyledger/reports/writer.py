@@ -13,19 +13,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import empty_to_null, fixed_point, folded, phrase
+from skyledger.functions.text import empty_to_null, folded, phrase
 from skyledger.operators.keyed import last_per
 from skyledger.reports.scoring import rouge_n
 from skyledger.scratch import materialize, workspace
 from skyledger.sources.tables import Table
 
 # Private-use characters mark the gaps of a pattern.
-_NAME_GAP, _SKY_GAP, _NUMBER_GAP = "", "", ""
+_NAME_GAP, _SKY_GAP, _NUMBER_GAP = chr(0xE000), chr(0xE001), chr(0xE002)
 _ANY_GAP = f"[{_NAME_GAP}{_SKY_GAP}{_NUMBER_GAP}]"
 _NUMBER = r"(?<!\d)-?\d+(?:\.\d+)?"
 
 # The figures that a number can stand for, with the width of their bands as cues.
 _FIGURES = {"temp_max": 2.0, "temp_min": 2.0, "temp_mean": 2.0, "wind_max": 1.0, "humidity_mean": 5.0}
+_FILLERS = ["name", "sky", *_FIGURES]
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class Parameters:
 
 
 def model_table(spark: SparkSession, folder: str) -> Table:
-    schema = "lang STRING, position INT, cue STRING, confidence DOUBLE, tie BIGINT, pattern STRING, gaps ARRAY<STRING>"
+    """The rules. A `template` is a printf format over the fillers, of which it uses those in `gaps`."""
+    schema = "lang STRING, position INT, cue STRING, confidence DOUBLE, tie BIGINT, template STRING, gaps ARRAY<STRING>"
     return Table(spark, folder, "writer_model", schema)
 
 
@@ -78,7 +80,7 @@ def train(labelled: DataFrame, folder: str, parameters: Parameters = Parameters(
     with workspace(labelled.sparkSession) as keep:
         sentences = keep(_sentences(labelled))
         rules = _rules(sentences, parameters).join(_gap_meanings(sentences), ["lang", "pattern"], "left")
-        table.replace(rules.withColumn("gaps", F.coalesce("gaps", F.array())))
+        table.replace(rules.withColumn("gaps", F.coalesce("gaps", F.array())).withColumn("template", _template()))
     return table
 
 
@@ -87,32 +89,49 @@ def write(days: DataFrame, model: DataFrame, key: list[str]) -> DataFrame:
 
     The text always names the city. It is null only for a language that the model has not seen.
     """
-    fillers = {"name": F.col("name"), "sky": _sky(), **{name: fixed_point(name, 0) for name in _FIGURES}}
-    filler_map = F.map_from_arrays(F.lit(list(fillers)), F.array(*fillers.values()))
-    cued = days.withColumn("fillers", filler_map).withColumn("cue", F.explode(_cues()))
-    can_fill = F.forall("gaps", lambda gap: F.col("fillers")[gap].isNotNull())
-    options = cued.join(model, ["lang", "cue"]).where(can_fill)
-    chosen = last_per(
-        options.select(*key, "position", "confidence", "tie", "pattern", "gaps", "fillers"),
-        [*key, "position"],
-        ["confidence", "tie"],
-    )
-    parts = F.zip_with(F.split("pattern", _ANY_GAP), "gaps", lambda text, gap: F.concat_ws("", text, F.col("fillers")[gap]))
-    sentence = F.struct("position", F.array_join(parts, "").alias("text"))
-    texts = chosen.groupBy(*key).agg(F.array_join(F.sort_array(F.collect_list(sentence))["text"], " ").alias("text"))
+    fillers = [F.col("name"), _sky(), *(F.rint(name).cast("long") for name in _FIGURES)]
+    at_hand = F.concat_ws(",", *(F.when(filler.isNotNull(), name) for name, filler in zip(_FILLERS, fillers)))
+    cues = {f"cue{number}": cue for number, cue in enumerate(_cues())}
+    days = days.withColumns({"at_hand": at_hand, **cues})
+
+    # Rules are weighed once per distinct situation; each day then only looks up its few cues.
+    situation = ["lang", "at_hand", "cue"]
+    situations = days.withColumn("cue", F.explode(F.array(*cues))).select(*situation).distinct()
+    usable = situations.join(model, ["lang", "cue"]).where(F.size(F.array_except("gaps", F.split("at_hand", ","))) == 0)
+    best = last_per(usable, [*situation, "position"], ["confidence", "tie"])
+    rule = F.struct("position", "confidence", "tie", "template")
+    offers = materialize(best.groupBy(*situation).agg(F.collect_list(rule).alias("rules")))
+    for cue in cues:
+        days = days.join(offers.toDF("lang", "at_hand", cue, f"{cue}_rules"), ["lang", "at_hand", cue], "left")
+    offered = F.sort_array(F.concat(*(F.coalesce(f"{cue}_rules", F.array()) for cue in cues)))
+    days = days.withColumn("offered", F.explode(F.array(offered)))
+
+    def wins_position(candidate: Column, index: Column) -> Column:
+        return ~candidate["position"].eqNullSafe(F.get("offered", index + 1)["position"])
+
+    drafted = days.withColumn("text", F.printf(F.array_join(F.filter("offered", wins_position)["template"], " "), *fillers))
+    text = empty_to_null(F.col("text"))
+    named_text = F.when(F.contains(text, "name"), text).otherwise(F.concat_ws(": ", "name", text))
     languages = model.select("lang", F.lit(True).alias("is_known")).distinct()
-    named_text = F.when(F.contains("text", "name"), F.col("text")).otherwise(F.concat_ws(": ", "name", "text"))
-    complete = days.join(texts, key, "left").join(languages, "lang", "left")
-    return complete.select(*key, F.when(F.col("is_known"), named_text).alias("written_text"))
+    return drafted.join(languages, "lang", "left").select(*key, F.when(F.col("is_known"), named_text).alias("written_text"))
 
 
 def _sky() -> Column:
     return empty_to_null(folded("top_description"))
 
 
-def _cues() -> Column:
+def _cues() -> list[Column]:
+    """The cues that hold on a day; one whose figure is missing is null."""
     bands = (phrase(f"{name}={{}}", F.floor(F.col(name) / width)) for name, width in _FIGURES.items())
-    return F.array_compact(F.array(F.lit("always"), phrase("sky={}", _sky()), *bands))
+    return [phrase("lang={}", F.col("lang")), phrase("sky={}", _sky()), *bands]
+
+
+def _template() -> Column:
+    def followed_by_gap(text: Column, gap: Column) -> Column:
+        return F.concat_ws("", text, phrase("%{}$s", F.array_position(F.lit(_FILLERS), gap)))
+
+    texts = F.split(F.replace(F.col("pattern"), F.lit("%"), F.lit("%%")), _ANY_GAP)
+    return F.array_join(F.zip_with(texts, "gaps", followed_by_gap), "")
 
 
 def _sentences(labelled: DataFrame) -> DataFrame:
@@ -120,7 +139,7 @@ def _sentences(labelled: DataFrame) -> DataFrame:
     text = F.replace(F.regexp_replace("report_text", _ANY_GAP, ""), F.col("name"), F.lit(_NAME_GAP))
     text = F.replace(text, F.coalesce(_sky(), F.lit("")), F.lit(_SKY_GAP))
     text = F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " "))
-    split = labelled.withColumn("cues", _cues()).select(
+    split = labelled.withColumn("cues", F.array_compact(F.array(*_cues()))).select(
         "lang", "cues", *_FIGURES, F.posexplode(F.split(text, r"(?<=[.!?]) ")).alias("position", "sentence")
     )
     return split.withColumns(

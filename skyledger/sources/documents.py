@@ -111,4 +111,4 @@ def _with_parsed(documents: DataFrame, fields: str) -> DataFrame:
 
 def _condition_fits(reading: Column) -> Column:
     first = F.get(reading["weather"], 0)
-    return is_object_or_null(first) & is_text_or_null(json_field(first, "description"))
+    return is_text_or_null(json_field(first, "description"), if_missing=is_object_or_null(first))

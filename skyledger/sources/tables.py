@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,9 +13,20 @@ from skyledger import files
 from skyledger.operators.keyed import join_null_safe
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out to all cores if its splits would leave most of them idle.
+
+    This pays for rows that are costly to process but compress well, such as JSON bodies. A large
+    input has splits enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, kept as `<name>.parquet` in a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread(table) if "body" in table.columns else table
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -113,9 +125,10 @@ class Table:
         if partitions:
             # A dynamic overwrite passes over partitions that have no rows left.
             written = {str(row[0]) for row in rows.select(self.partition_by).distinct().collect()}
+            emptied = [self._partition_path(value) for value in set(partitions) - written]
             no_rows = rows.drop(self.partition_by).limit(0)
-            for value in sorted(set(partitions) - written):
-                no_rows.write.mode("overwrite").parquet(self._partition_path(value))
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                list(pool.map(lambda path: no_rows.write.parquet(path, mode="overwrite"), emptied))
         files.write_note(self.spark, f"{staged}/pending", "")
 
     def _unfinished(self) -> list[str]:
