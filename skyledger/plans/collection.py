@@ -1,12 +1,12 @@
 """Collecting raw answers and keeping them: the landing table, the archive and the quarantine."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import utf8_bytes
-from skyledger.functions.times import day_stamp, epoch_to_timestamp
+from skyledger.functions.times import day_stamp, epoch_to_timestamp, on_day
 from skyledger.operators.flatten import flatten_current, once_per_document, series_documents
 from skyledger.operators.keyed import last_per
 from skyledger.plans.loading import report_refusals
@@ -62,10 +62,10 @@ def collect(
         return report_refusals(refusals, failed.withColumnRenamed("list_id", "batch"), f"collect {day}")
 
 
-def landed_documents(spark: SparkSession, folder: str, day: date, kind: str = CURRENT) -> DataFrame:
+def landed_documents(spark: SparkSession, folder: str, day: date, kind: str = CURRENT, zone: str = "UTC") -> DataFrame:
     """A day's landed answers in the shape that the loads take: each list is a run."""
-    landed = landing_table(spark, folder).read([day]).where(F.col("kind") == kind)
-    return landed.select(
+    landed = landing_table(spark, folder).read(day + timedelta(days=shift) for shift in (-1, 0, 1))
+    return landed.where((F.col("kind") == kind) & on_day("fetched_at", day, zone)).select(
         F.col("location_id").alias("doc_id"),
         F.col("list_id").alias("run_id"),
         "location_id",

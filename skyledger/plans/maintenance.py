@@ -75,7 +75,7 @@ def merge_repeated_places(store: Store) -> DataFrame:
         facts = store.facts.read(days)
         untouched = facts.join(copies, "city_id", "left_anti")
         survivors = facts.drop("city_id").join(verdicts.select("id", F.col("kept_id").alias("city_id")), "id")
-        store.facts.replace_partitions(untouched.unionByName(survivors))
+        store.rewrite_facts(untouched.unionByName(survivors), days)
     store.cities.replace(places.select(F.col("kept_id").alias("city_id"), *PLACE, "newest.*"))
 
     kept = copies.where("city_id = kept_id").select("city_id", "removed_cities")
@@ -104,5 +104,5 @@ def expire(store: Store, before: date) -> Table:
         days = observed_days(expired)
         if days:
             archive.append(expired.join(archive.read(days), "id", "left_anti"))
-            store.facts.replace_partitions(old.where(F.col("obs_date").isin(days)).join(spared, "id", "left_semi"), days)
+            store.rewrite_facts(old.where(F.col("obs_date").isin(days)).join(spared, "id", "left_semi"), days)
     return archive

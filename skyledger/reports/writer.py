@@ -38,13 +38,14 @@ class Parameters:
 
     seed: int = 42
     smoothing: float = 8.0
-    patterns_per_cue: int = 3
+    patterns_per_cue: int = 8
     min_share: float = 0.5
 
 
 def model_table(spark: SparkSession, folder: str) -> Table:
     """The rules. A `template` is a printf format over the fillers, of which it uses those in `gaps`."""
-    schema = "lang STRING, position INT, cue STRING, confidence DOUBLE, tie BIGINT, template STRING, gaps ARRAY<STRING>"
+    schema = """lang STRING, position INT, cue STRING, confidence DOUBLE, agreement DOUBLE, template STRING,
+        gaps ARRAY<STRING>"""
     return Table(spark, folder, "writer_model", schema)
 
 
@@ -98,8 +99,8 @@ def write(days: DataFrame, model: DataFrame, key: list[str]) -> DataFrame:
     situation = ["lang", "at_hand", "cue"]
     situations = days.withColumn("cue", F.explode(F.array(*cues))).select(*situation).distinct()
     usable = situations.join(model, ["lang", "cue"]).where(F.size(F.array_except("gaps", F.split("at_hand", ","))) == 0)
-    best = last_per(usable, [*situation, "position"], ["confidence", "tie"])
-    rule = F.struct("position", "confidence", "tie", "template")
+    best = last_per(usable, [*situation, "position"], ["confidence", "agreement", "template"])
+    rule = F.struct("position", "confidence", "agreement", "template")
     offers = materialize(best.groupBy(*situation).agg(F.collect_list(rule).alias("rules")))
     for cue in cues:
         days = days.join(offers.toDF("lang", "at_hand", cue, f"{cue}_rules"), ["lang", "at_hand", cue], "left")
@@ -151,19 +152,35 @@ def _sentences(labelled: DataFrame) -> DataFrame:
 
 
 def _rules(sentences: DataFrame, parameters: Parameters) -> DataFrame:
+    """The usual patterns of each position and cue.
+
+    `confidence` tells how well the cue predicts the editors' choice. Among the patterns of one
+    cue, `agreement` is highest for the one that shares most words with the others.
+    """
     context = ["lang", "position", "cue"]
     counts = sentences.withColumn("cue", F.explode("cues")).groupBy(*context, "pattern").count()
     totals = counts.groupBy(*context).agg(F.sum("count").alias("total"))
     lengths = sentences.groupBy("lang", "position").count()
     reports = lengths.where("position = 0").select("lang", F.col("count").alias("reports"))
-    usual = lengths.join(reports, "lang").where(F.col("count") >= parameters.min_share * F.col("reports"))
-    rank = F.row_number().over(Window.partitionBy(*context).orderBy(F.desc("count"), F.desc("tie")))
-    best = counts.withColumn("tie", F.xxhash64(F.lit(parameters.seed), "pattern")).withColumn("rank", rank)
+    positions = lengths.join(reports, "lang").where(F.col("count") >= parameters.min_share * F.col("reports"))
+
+    same_cue = Window.partitionBy(*context)
+    rank = F.row_number().over(same_cue.orderBy(F.desc("count"), F.xxhash64(F.lit(parameters.seed), "pattern")))
+    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= parameters.patterns_per_cue)
+    worded = frequent.withColumn("words", F.array_distinct(tokens(F.translate("pattern", _NUMBER_GAP, "0"))))
+
+    def add_overlap(total: Column, other: Column) -> Column:
+        shared = F.size(F.array_intersect("words", other["words"]))
+        return total + other["count"] * shared / (F.size("words") + F.size(other["words"]) + 1)
+
+    rivals = F.sort_array(F.collect_list(F.struct("rank", "count", "words")).over(same_cue))
+    compared = worded.withColumn("rivals", rivals).withColumn("top_count", F.col("rivals")[0]["count"])
     return (
-        best.where(F.col("rank") <= parameters.patterns_per_cue)
+        compared.where(3 * F.col("count") >= F.col("top_count"))
         .join(totals, context)
-        .join(usual.select("lang", "position"), ["lang", "position"])
-        .withColumn("confidence", F.col("count") / (F.col("total") + parameters.smoothing))
+        .join(positions.select("lang", "position"), ["lang", "position"])
+        .withColumn("confidence", F.col("top_count") / (F.col("total") + parameters.smoothing))
+        .withColumn("agreement", F.aggregate("rivals", F.lit(0.0), add_overlap))
     )
 
 

@@ -57,23 +57,25 @@ class Store:
         return self
 
     def last_fact_id(self) -> int:
-        """The highest fact id so far. A note from the last load spares a scan of the whole table."""
-        noted = files.read_note(self.spark, self._last_id_note)
-        if noted:
-            return int(noted)
-        last_id = highest_id(self.facts.read(), "id")
-        files.write_note(self.spark, self._last_id_note, str(last_id))
-        return last_id
+        """The highest id that a fact has had, even one that was removed since.
+
+        A note spares a scan of the table. It ends in '+' while there may be higher ids than it says.
+        """
+        note = files.read_note(self.spark, self._last_id_note) or "0+"
+        return self._note_last_id(self.facts.read(), int(note[:-1])) if note.endswith("+") else int(note)
 
     def append_facts(self, facts: DataFrame, days: Iterable[date] | None = None) -> None:
         """Append facts that have their ids. Naming all their `days` keeps `last_fact_id` cheap."""
-        last_id = None if days is None else self.last_fact_id()
-        # The note is blank during the write, so a stop leaves no id that it does not know of.
-        files.write_note(self.spark, self._last_id_note, "")
+        note = files.read_note(self.spark, self._last_id_note) or "0+"
+        files.write_note(self.spark, self._last_id_note, f"{note.rstrip('+')}+")
         self.facts.append(_with_fact_defaults(facts))
-        if last_id is not None:
-            added = self.facts.read(days).where(F.col("id") > last_id)
-            files.write_note(self.spark, self._last_id_note, str(highest_id(added, "id", default=last_id)))
+        if days is not None and not note.endswith("+"):
+            self._note_last_id(self.facts.read(days), int(note))
+
+    def rewrite_facts(self, facts: DataFrame, days: Iterable[date]) -> None:
+        """Make `facts` the only ones on some days. The ids of those that go are not used again."""
+        self.last_fact_id()
+        self.facts.replace_partitions(facts, days)
 
     def observations(self, days: Iterable[date] | None = None) -> DataFrame:
         """Facts with flat readings, next to the place and coordinates of their city."""
@@ -96,6 +98,11 @@ class Store:
                 self.spark.catalog.recoverPartitions(name)
             self.spark.catalog.refreshTable(name)
 
+    def _note_last_id(self, facts: DataFrame, at_least: int) -> int:
+        last_id = highest_id(facts.where(F.col("id") > at_least), "id", default=at_least)
+        files.write_note(self.spark, self._last_id_note, str(last_id))
+        return last_id
+
 
 def _with_fact_defaults(facts: DataFrame) -> DataFrame:
     if "source" not in facts.columns:

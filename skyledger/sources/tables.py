@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from skyledger import files
 from skyledger.operators.keyed import join_null_safe
 
+_UNPARSED_COLUMNS = {"body", "record_text"}
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan out to all cores if its splits would leave most of them idle.
@@ -24,9 +26,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, kept as `<name>.parquet` in a data folder."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return spread(table) if "body" in table.columns else table
+    """An input table: `<name>.parquet` in a data folder, or the table of that name in a store."""
+    in_store = f"{data_dir}/{name}"
+    table = spark.read.parquet(in_store if files.exists(spark, in_store) else f"{in_store}.parquet")
+    return spread(table) if _UNPARSED_COLUMNS.intersection(table.columns) else table
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -6,7 +6,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.queries import sql
+from skyledger.queries.catalog import all_queries
+from skyledger.sources.store import Store
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -35,6 +39,20 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_matches_sql(spark: SparkSession, name: str, data_dir: str) -> int:
+    """Check a query against its statement, and give its number of rows."""
+    is_whole = name in sql.names()
+    expected = run_sql(sql.statement(name if is_whole else f"{name}.exact"), data_dir)
+    actual = all_queries()[name](spark, data_dir)
+    assert not is_whole or actual.columns == expected.column_names
+    assert_same_rows(rows_of(actual, *expected.column_names), rows_of(expected))
+    return expected.num_rows
+
+
+def contents(store: Store) -> tuple[list[tuple], list[tuple]]:
+    return rows_of(store.cities.read()), rows_of(store.facts.read())
+
+
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 
