@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTE, utc_date
 from skyledger.operators.flatten import current_details, forecast_items, once_per_document
-from skyledger.operators.keyed import first_per
+from skyledger.operators.keyed import first_per, join_skewed
 from skyledger.operators.merge import resolve_city
-from skyledger.operators.observations import between_days, temperatures
+from skyledger.operators.observations import near_in_time, temperatures
 from skyledger.operators.sequences import clock_slice, nearest_in_time, with_neighbours
 from skyledger.scratch import materialize
 
@@ -27,7 +27,7 @@ def outlook(documents: DataFrame) -> DataFrame:
         .select("location_id", "doc_id", "fetched_at", "item_no", "ts", local_date, *readings)
     )
     newest = items.groupBy("location_id").agg(F.max(F.struct("fetched_at", "doc_id"))["doc_id"].alias("doc_id"))
-    chosen = first_per(items.join(newest.select("doc_id"), "doc_id"), ["doc_id", "ts"], ["item_no"])
+    chosen = first_per(join_skewed(items, newest.select("doc_id"), ["doc_id"]), ["doc_id", "ts"], ["item_no"])
     key = ["location_id", "local_date", "doc_id"]
     per_description = chosen.groupBy(*key, "description").agg(
         F.count("*").alias("items"),
@@ -69,15 +69,12 @@ def skill(documents: DataFrame, cities: DataFrame, facts: DataFrame, lead_step_h
     """Errors of the temperature forecasts against stored observations, by country and lead time."""
     ahead = once_per_document(forecast_items(documents).where(F.isnotnull("temp") & (F.col("lead_hours") > 0)))
     items = materialize(resolve_city(ahead, cities).select("city_id", "country", "ts", "lead_hours", "temp"))
-    observed = temperatures(facts)
-    first_day, last_day = items.agg(utc_date(F.min("ts"), -MATCH_SECONDS), utc_date(F.max("ts"), MATCH_SECONDS)).first()
-    if first_day:
-        observed = between_days(observed, first_day, last_day)
+    observed = near_in_time(temperatures(facts), items, MATCH_SECONDS)
     nearest = nearest_in_time(items, observed.select("city_id", "ts", "id", "temp"), ["city_id"], "id", MATCH_SECONDS)
     error = F.col("temp") - F.col("nearest.temp")
     lead = (F.floor(F.col("lead_hours") / lead_step_hours) * lead_step_hours).cast("int")
     return (
-        items.join(nearest, ["city_id", "ts"])
+        join_skewed(items, nearest, ["city_id", "ts"])
         .groupBy("country", lead.alias("lead_hours"))
         .agg(
             F.count("*").alias("pairs"),
@@ -107,7 +104,7 @@ def rain_calibration(forecasts: DataFrame, current: DataFrame) -> DataFrame:
     lead_day = F.floor(F.col("lead_hours") / 24).cast("int")
     pop_bin = F.least(F.floor(F.round(F.col("pop") * 10, 6)), F.lit(9)).cast("int")
     return (
-        items.join(outcomes, ["location_id", "ts"])
+        join_skewed(items, outcomes, ["location_id", "ts"])
         .groupBy(lead_day.alias("lead_day"), pop_bin.alias("pop_bin"))
         .agg(
             F.count("*").alias("forecasts"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.functions.times import DAY
 from skyledger.operators.components import connected_components
+from skyledger.operators.keyed import join_skewed
 from skyledger.operators.observations import daily_temperatures, temperatures
 from skyledger.operators.spatial import Neighbourhoods, located, nearest_sites, neighbourhoods
 from skyledger.scratch import materialize
@@ -19,7 +20,7 @@ _MEDIAN_BANDS = [4.0, 1 / 8]
 def nearest_cities(locations: DataFrame, cities: DataFrame, radius_m: int = 50_000) -> DataFrame:
     """Each location with the nearest city within `radius_m`, or with nulls."""
     nearest = nearest_sites(locations, cities.select("city_id", "name", "lat", "lon"), "city_id", radius_m)
-    matched = locations.select("location_id", "lat", "lon").join(nearest, ["lat", "lon"], "left")
+    matched = join_skewed(locations.select("location_id", "lat", "lon"), nearest, ["lat", "lon"], "left")
     return matched.select("location_id", "city_id", F.col("name").alias("city_name"), "distance_m")
 
 
@@ -31,20 +32,34 @@ def interpolate(
     count: int = 4,
     min_distance_m: int = 1_000,
 ) -> DataFrame:
-    """Daily temperatures at each location, weighted by inverse squared distance to the nearest reporting cities."""
-    days = daily_temperatures(facts).join(located(cities), "city_id")
-    sites = materialize(days.select("city_id", "obs_date", "temp_mean", "lat", "lon"))
+    """Daily temperatures at each location, weighted by inverse squared distance to the nearest reporting cities.
+
+    Distances do not change from day to day, so one search gives each location a shortlist of
+    cities. Only a day on which too few of a full shortlist reported gets a search of its own.
+    """
+    spot, key, shortlist_size = ["lat", "lon"], ["lat", "lon", "obs_date"], 3 * count
+    means = materialize(daily_temperatures(facts).select("city_id", "obs_date", "temp_mean"))
+    reporting = cities.select("city_id", *spot).join(means.select("city_id").distinct(), "city_id")
+    shortlists = materialize(nearest_sites(locations, reporting, "city_id", radius_m, shortlist_size))
     weight = 1 / F.pow(F.greatest("distance_m", F.lit(min_distance_m)), 2)
-    estimates = (
-        nearest_sites(locations, sites, "city_id", radius_m, count, per=["obs_date"])
-        .groupBy("lat", "lon", "obs_date")
-        .agg(
+
+    def estimate(nearest: DataFrame) -> DataFrame:
+        return nearest.groupBy(*key).agg(
             (F.sum(weight * F.col("temp_mean")) / F.sum(weight)).alias("temp_estimate"),
             F.count("*").cast("int").alias("city_count"),
             F.min("distance_m").alias("nearest_m"),
         )
-    )
-    return locations.select("location_id", "lat", "lon").join(estimates, ["lat", "lon"]).drop("lat", "lon")
+
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("distance_m", "city_id"))
+    estimates = materialize(estimate(shortlists.join(means, "city_id").withColumn("rank", rank).where(F.col("rank") <= count)))
+    every_day = F.lit([row.obs_date for row in means.select("obs_date").distinct().collect()]).cast("array<date>")
+    full = shortlists.groupBy(*spot).count().where(F.col("count") == shortlist_size)
+    settled = estimates.where(F.col("city_count") == count)
+    unsettled = materialize(full.select(*spot, F.explode(every_day).alias("obs_date")).join(settled, key, "left_anti"))
+    if not unsettled.isEmpty():
+        searched = nearest_sites(unsettled, means.join(reporting, "city_id"), "city_id", radius_m, count, ["obs_date"])
+        estimates = estimates.join(unsettled, key, "left_anti").unionByName(estimate(searched))
+    return join_skewed(locations.select("location_id", *spot), estimates, spot).drop(*spot)
 
 
 def temperature_grid(facts: DataFrame, cities: DataFrame) -> DataFrame:
@@ -75,16 +90,15 @@ def areas(cities: DataFrame, hop_m: int = 10_000) -> DataFrame:
     """
     members = located(cities).select("city_id", "lat", "lon", geo.grid_cell(geo.to_point(), hop_m / 1.75).alias("cube"))
     blocks = members.groupBy("cube").agg(F.min("city_id").alias("node"))
-    members = materialize(members.join(blocks, "cube").drop("cube"))
-    in_reach = nearest_sites(members, members, "city_id", hop_m, per=["node"]).select("lat", "lon", "node")
+    members = materialize(join_skewed(members, blocks, ["cube"]).drop("cube"))
+    in_reach = nearest_sites(members.drop("node"), members, "city_id", hop_m, per=["node"]).select("lat", "lon", "node")
     homes = members.select("lat", "lon", F.col("node").alias("home")).distinct()
     components = connected_components(in_reach.join(homes, ["lat", "lon"]).select("home", "node"))
     linked = members.join(components, "node", "left").select("city_id", "node", "component")
-    labelled = cities.join(linked, "city_id", "left").select(
-        "city_id", F.coalesce("component", "node", "city_id").alias("area_id")
-    )
+    area_id = F.coalesce("component", "node", "city_id").alias("area_id")
+    labelled = cities.join(linked, "city_id", "left").select("city_id", area_id)
     sizes = labelled.groupBy("area_id").agg(F.count("*").alias("area_size"))
-    return labelled.join(sizes, "area_id").select("city_id", "area_id", "area_size")
+    return join_skewed(labelled, sizes, ["area_id"]).select("city_id", "area_id", "area_size")
 
 
 def neighbour_outliers(
@@ -105,7 +119,7 @@ def neighbour_outliers(
         .where(at_run)
         .groupBy("city_id", "obs_date")
         .agg(F.avg("temp").alias("run_temp"))
-        .join(cities.join(spots, ["lat", "lon"]).select("city_id", "spot_id"), "city_id")
+        .join(join_skewed(cities, spots, ["lat", "lon"]).select("city_id", "spot_id"), "city_id")
     )
     middles = _middle_temperatures(readings, neighbourhoods(spots, radius_m))
 
@@ -118,7 +132,7 @@ def neighbour_outliers(
 
     total = F.col("total")
     median = (among_others(F.floor(total / 2)) + among_others(F.ceil(total / 2))) / 2
-    compared = readings.join(middles.where(total > min_neighbours), ["spot_id", "obs_date"]).select(
+    compared = join_skewed(readings, middles.where(total > min_neighbours), ["spot_id", "obs_date"]).select(
         "city_id", "obs_date", "run_temp", median.alias("neighbour_median"), (total - 1).alias("neighbours")
     )
     return compared.where(F.round(F.abs(F.col("run_temp") - F.col("neighbour_median")), 6) > tolerance)

@@ -11,9 +11,9 @@ from skyledger.functions.text import folded
 from skyledger.functions.times import seconds_between, utc_date
 from skyledger.operators.constraints import coordinates_conflict
 from skyledger.operators.flatten import current_rows, flatten_current, once_per_document, series_documents, stage_values
-from skyledger.operators.keyed import first_per, join_null_safe
+from skyledger.operators.keyed import first_per, join_null_safe, join_skewed
 from skyledger.operators.merge import resolve_city
-from skyledger.operators.observations import city_observations
+from skyledger.operators.observations import city_observations, near_in_time
 from skyledger.operators.sequences import clock_slice, exact_median, runs, with_preceding
 from skyledger.operators.stage import clean_texts, named
 from skyledger.schemas import COORDINATES, LIVE_SOURCE, PLACE, READINGS
@@ -80,11 +80,11 @@ def discarded_corrections(rows: DataFrame, cities: DataFrame, facts: DataFrame)
     """The stage rows whose fact is stored already with other readings, which a load would ignore."""
     key = ["city_id", "ts"]
     staged = resolve_city(clean_texts(rows), cities).select("row_id", *key, F.struct(*READINGS).alias("staged"))
-    live = city_observations(facts).where(F.col("source") == LIVE_SOURCE)
-    met = live.join(staged.select(*key).distinct(), key, "left_semi")
+    live = near_in_time(city_observations(facts), rows).where(F.col("source") == LIVE_SOURCE)
+    met = join_skewed(live, staged.select(*key).distinct(), key, "left_semi")
     stored = first_per(met.select(*key, "id", F.struct(*READINGS).alias("stored")), key, ["id"])
     changed = (F.when(~F.col(f"staged.{name}").eqNullSafe(F.col(f"stored.{name}")), name) for name in READINGS)
-    compared = staged.join(stored, key).select(
+    compared = join_skewed(staged, stored, key).select(
         "row_id",
         F.col("id").alias("fact_id"),
         *key,
@@ -99,7 +99,7 @@ def csv_errors(records: DataFrame) -> DataFrame:
     """Every bad CSV record, with the column at fault and the number of records that its file holds back."""
     sizes = records.where(F.col("record_no") != 0).groupBy("file_path").agg(F.count("*").alias("file_records"))
     bad = parse_records(records).where(F.isnotnull("reason"))
-    return bad.select("file_path", "record_no", "reason", "bad_column").join(sizes, "file_path")
+    return join_skewed(bad.select("file_path", "record_no", "reason", "bad_column"), sizes, ["file_path"])
 
 
 def field_census(documents: DataFrame) -> DataFrame:
@@ -199,8 +199,9 @@ def places_of_locations(locations: DataFrame, documents: DataFrame) -> DataFrame
 def coordinate_history(documents: DataFrame) -> DataFrame:
     """The successive coordinates of each place, which the city table overwrites, with their validity."""
     rows = once_per_document(named(current_rows(documents)).where(F.isnotnull("lat") & F.isnotnull("lon")))
-    versions = materialize(runs(rows, PLACE, ["fetched_at", "doc_id"], COORDINATES))
-    numbered = with_preceding(versions, PLACE, ["start"], clock_slice("first_at"), {"earlier": (F.sum, F.lit(1))})
+    versions = materialize(runs(rows, PLACE, "fetched_at", COORDINATES, tie_break="doc_id"))
+    earlier = {"earlier": (F.sum, F.lit(1))}
+    numbered = with_preceding(versions, PLACE, ["first_at", "tie_break"], clock_slice("first_at"), earlier)
     return numbered.select(
         *PLACE,
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_no"),
@@ -237,5 +238,5 @@ def copied_series(documents: DataFrame) -> DataFrame:
     groups = digests.groupBy("digest").agg(
         F.min("doc_id").alias("group_doc_id"), F.count_distinct(F.struct(*PLACE)).alias("group_places")
     )
-    copied = digests.join(groups.where("group_places > 1"), "digest")
+    copied = join_skewed(digests, groups.where("group_places > 1"), ["digest"])
     return copied.select("doc_id", *PLACE, "group_doc_id", "group_places", "series_size")

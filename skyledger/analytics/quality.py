@@ -60,7 +60,7 @@ def stuck_stretches(facts: DataFrame, min_observations: int = 3, min_hours: int
     """Stretches in which a city repeated the same temperature, humidity and wind under new timestamps."""
     values = ["temp", "humidity", "wind_speed"]
     rows = city_observations(facts).where(F.isnotnull("temp")).select("city_id", "ts", "id", *values)
-    stretches = runs(first_per(rows, ["city_id", "ts"], ["id"]), ["city_id"], ["ts"], values)
+    stretches = runs(first_per(rows, ["city_id", "ts"], ["id"]), ["city_id"], "ts", values)
     is_long = (F.col("length") >= min_observations) & (seconds_between("first_at", "last_at") >= min_hours * HOUR)
     return stretches.where(is_long).select(
         "city_id",

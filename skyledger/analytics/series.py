@@ -48,7 +48,7 @@ def episodes(facts: DataFrame, max_pause_hours: int = 30) -> DataFrame:
     described = city_observations(facts).where(F.trim("description") != "")
     rows = first_per(described.select("city_id", "ts", "id", folded("description").alias("sky")), ["city_id", "ts"], ["id"])
     is_followed = seconds_between("last_at", "next_run.first_at") <= max_pause
-    return runs(rows, ["city_id"], ["ts"], ["sky"], max_pause).select(
+    return runs(rows, ["city_id"], "ts", ["sky"], max_pause_seconds=max_pause).select(
         "city_id",
         F.col("first_at").alias("first_ts"),
         F.col("last_at").alias("last_ts"),

@@ -25,10 +25,9 @@ def utf8_bytes(text: Column | str) -> Column:
     return F.octet_length(text).cast("long")
 
 
-def fixed_point(number: Column | str, decimals: int) -> Column:
-    """A double as text with so many decimals and no negative zero; null stays null."""
-    text = F.regexp_replace(F.format_string(f"%.{decimals}f", number), r"^-(?=[0.]+$)", "")
-    return F.when(F.isnotnull(number), text)
+def fixed_point(number: Column, decimals: int) -> Column:
+    """A double as text with so many decimals and no negative zero. Huge ones keep their exponent."""
+    return F.coalesce(number.try_cast(f"decimal(18,{decimals})").cast("string"), number.cast("string"))
 
 
 def shortest_decimal(number: Column) -> Column:

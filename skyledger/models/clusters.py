@@ -25,7 +25,7 @@ def cluster_cities(facts: DataFrame, clusters: int = 6, min_observations: int =
     centres = [tuple(row) for row in points.select(*_AXES).distinct().take(clusters + 1)]
     if len(centres) > clusters:
         vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
-        model = KMeans(k=clusters, seed=seed, maxIter=20).fit(vectors)
+        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=0.02).fit(vectors)
         centres = _settle(points, [tuple(map(float, centre)) for centre in model.clusterCenters()], clusters)
     else:
         centres.sort()

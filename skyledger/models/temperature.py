@@ -11,6 +11,7 @@ from skyledger.functions.readings import is_plausible
 from skyledger.functions.times import DAY, day_start
 from skyledger.models.linear import clipped, fit_linear
 from skyledger.operators.flatten import current_rows, forecast_items, once_per_document
+from skyledger.operators.keyed import join_skewed
 from skyledger.operators.observations import observations, temperatures
 from skyledger.operators.sequences import nearest_in_time
 from skyledger.scratch import materialize
@@ -75,14 +76,15 @@ def correct_forecasts(forecasts: DataFrame, current: DataFrame, held_out_from: d
     observed = materialize(current_rows(current).where(usable).select(*key, "doc_id", "temp", is_training))
 
     def with_observed(some_items: DataFrame, readings: DataFrame, how: str) -> DataFrame:
-        return some_items.join(nearest_in_time(some_items, readings, ["location_id"], "doc_id", MATCH_SECONDS), key, how)
+        nearest = nearest_in_time(some_items, readings, ["location_id"], "doc_id", MATCH_SECONDS)
+        return join_skewed(some_items, nearest, key, how)
 
     pairs = materialize(with_observed(items.where("is_training"), observed.where("is_training"), "inner"))
     error = clipped(F.col("temp") - F.col("nearest.temp"), _OUTLIER_DEGREES)
     shared = fit_linear(pairs, [F.col("temp"), F.sin("clock"), F.cos("clock")], error, ridge=1e-2)
     local = pairs.groupBy("location_id").agg((F.sum(error - shared) / (F.count("*") + prior_weight)).alias("local"))
-    later = with_observed(items.where(~F.col("is_training")), observed, "left").join(local, "location_id", "left")
-    return later.select(
+    later = with_observed(items.where(~F.col("is_training")), observed, "left")
+    return join_skewed(later, local, ["location_id"], "left").select(
         "doc_id",
         "item_no",
         *key,

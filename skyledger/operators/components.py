@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.keyed import join_skewed
 from skyledger.scratch import materialize, workspace
 
 
@@ -27,13 +28,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _attach_higher(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour instead."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    joined = join_skewed(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _attach_lower(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them instead."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = join_skewed(edges, _lowest_neighbours(edges, "high"), ["high"])
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 

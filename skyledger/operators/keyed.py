@@ -31,14 +31,23 @@ def _one_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return picked.select(*keys, "_picked.*")
 
 
+def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `left.join(right, keys, how)`, for a left side in which one key may be very frequent.
+
+    Adaptive execution splits such a key over many tasks, but not in a join that shares its
+    partitioning with an aggregation before or after it. Matching on a hash of the keys as well
+    gives the join a partitioning of its own.
+    """
+    key_hash = F.hash(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like `left.join(right, keys, how)`, except that null keys match each other."""
+    """Like `join_skewed`, except that null keys match each other. Its condition alone sets its partitioning apart."""
     twins = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), condition, how)
-    if how in ("right", "full"):
-        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-    return joined.drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def varies(column: str) -> Column:

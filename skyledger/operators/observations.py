@@ -36,6 +36,13 @@ def between_days(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return rows.where(F.col("obs_date").between(first_day, last_day) & in_period)
 
 
+def near_in_time(rows: DataFrame, others: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    """The rows of the period that the `ts` of `others` span, so that a join with them skips all other facts."""
+    span = others.agg(F.min(F.unix_seconds("ts")) - margin_seconds, F.max(F.unix_seconds("ts")) + margin_seconds + 1)
+    start, end = (F.timestamp_seconds(F.lit(seconds).cast("long")) for seconds in span.first())
+    return rows.where(F.col("ts").between(start, end) & F.col("obs_date").between(utc_date(start), utc_date(end)))
+
+
 def daily_temperatures(facts: DataFrame) -> DataFrame:
     """`temp_mean`, `temp_min` and `temp_max` per city and UTC day.
 

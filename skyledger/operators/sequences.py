@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTE, seconds_between, time_slot
-from skyledger.operators.keyed import first_per, join_null_safe
+from skyledger.operators.keyed import first_per, join_null_safe, join_skewed
 
 
 def clock_slice(ts: str) -> Column:
@@ -70,21 +70,26 @@ def with_preceding(
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], max_pause_seconds: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    values: Sequence[str],
+    tie_break: str | None = None,
+    max_pause_seconds: int | None = None,
 ) -> DataFrame:
     """Condense each key's rows into the longest runs of equal `values`, nulls being equal.
 
-    `order` starts with a timestamp; a longer pause than `max_pause_seconds` ends a run too. A run has
-    its keys and values, `first_at`, `last_at`, `length`, `start` (the order columns of its first
-    row) and `next_run` (`first_at` and `value` of the run after it).
+    Rows are ordered by `ts` and, where times repeat, by `tie_break`. A longer pause than
+    `max_pause_seconds` ends a run too. A run has its keys and values, `first_at`, `last_at`, `length`,
+    the `tie_break` of its first row and `next_run` (`first_at` and `value` of the run after it).
     """
     pieces = rows.select(
         *keys,
-        clock_slice(order[0]).alias("_group"),
-        F.struct(*order).alias("start"),
+        clock_slice(ts).alias("_group"),
+        (F.col(tie_break) if tie_break else F.lit(0)).alias("tie_break"),
         F.struct(*values).alias("value"),
-        F.col(order[0]).alias("first_at"),
-        F.col(order[0]).alias("last_at"),
+        F.col(ts).alias("first_at"),
+        F.col(ts).alias("last_at"),
         F.lit(1).alias("length"),
         F.lit(True).alias("_may_continue"),
     )
@@ -92,31 +97,38 @@ def runs(
     # Only a slice's first run can continue an earlier one, and only its last can be continued.
     is_inner = ~F.col("_may_continue") & F.isnotnull("next_run")
     whole = _fuse(in_slices.withColumn("_group", F.when(is_inner, F.col("_group"))), keys, max_pause_seconds)
-    return whole.select(*keys, "value.*", "first_at", "last_at", "length", "start", "next_run")
+    return whole.select(*keys, "value.*", "first_at", "last_at", "length", "tie_break", "next_run")
 
 
 def _fuse(pieces: DataFrame, keys: Sequence[str], max_pause_seconds: int | None) -> DataFrame:
-    window = Window.partitionBy(*keys, "_group").orderBy("start")
+    """Within each group, hand the start of a run down to its last piece and keep only that."""
+    window = Window.partitionBy(*keys, "_group").orderBy("first_at", "tie_break")
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
     continues = F.col("_may_continue") & F.lag("value").over(window).eqNullSafe(F.col("value"))
     if max_pause_seconds is not None:
         continues &= seconds_between(F.lag("last_at").over(window), "first_at") <= max_pause_seconds
     next_run = F.lead(F.struct("first_at", "value")).over(window)
+    rows_before = F.sum("length").over(so_far) - F.col("length")
     marked = pieces.withColumns(
         {
-            "_starts": (~continues).cast("int"),
+            "_rows_before": rows_before,
+            "_starts": ~continues,
             "next_run": F.coalesce("next_run", next_run) if "next_run" in pieces.columns else next_run,
         }
     )
-    numbered = marked.withColumn("_run", F.sum("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)))
-    fused = numbered.groupBy(*keys, "_group", "_run").agg(
-        F.min("start").alias("start"),
-        F.first("value").alias("value"),
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("length").alias("length"),
-        F.max_by("next_run", "start").alias("next_run"),
+    start = F.last(F.when(F.col("_starts"), F.struct("first_at", "tie_break", "_rows_before")), ignorenulls=True)
+    ends = marked.withColumns({"_start": start.over(so_far), "_ends": F.lead("_starts", 1, True).over(window)})
+    return ends.where("_ends").select(
+        *keys,
+        "_group",
+        "value",
+        "_start.first_at",
+        "_start.tie_break",
+        "last_at",
+        (F.col("_rows_before") + F.col("length") - F.col("_start._rows_before")).alias("length"),
+        (F.col("_start._rows_before") == 0).alias("_may_continue"),
+        "next_run",
     )
-    return fused.withColumn("_may_continue", F.col("_run") == 1).drop("_run")
 
 
 def nearest_in_time(
@@ -133,7 +145,7 @@ def nearest_in_time(
     # A reading is within reach of two periods: those that hold the two ends of its reach.
     first_period = F.floor((F.unix_seconds("ts") - tolerance_seconds) / period)
     offered = readings.withColumn("_period", F.explode(F.array(first_period, first_period + 1)))
-    wanted = offered.join(times.select(*keys, "_period").distinct(), [*keys, "_period"], "left_semi")
+    wanted = join_skewed(offered, times.select(*keys, "_period").distinct(), [*keys, "_period"], "left_semi")
     candidates = first_per(wanted, [*keys, "_period", "ts"], [tie_break])
     merged = times.unionByName(
         candidates.select(*keys, "_period", "ts", F.struct(*carried).alias("_reading")), allowMissingColumns=True

@@ -5,7 +5,7 @@ A cube with few sites is searched directly. A crowded one is judged by the bound
 sites: it is dropped, taken as a whole or split, until only small cubes are left in doubt.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
+from skyledger.operators.keyed import join_skewed
 from skyledger.scratch import materialize
 
-SMALL_CELL = 64
+# If no top cell has more sites than the first number, all are searched directly. Otherwise
+# cells are split down to the second.
+_CROWDED_CELL, _SMALL_CELL = 128, 16
 # A split cuts a cube into 2**_SPLIT_BITS parts along each axis.
 _SPLIT_BITS = 2
 # Sites within a micrometre of each other are in one spot for any distance in whole metres.
@@ -32,27 +35,29 @@ def nearest_sites(
     """The `count` nearest sites within `radius_m` of each distinct valid `lat` and `lon` of `probes`.
 
     Ties go to the lowest `site_id`. With `per`, the search is made separately for each value of
-    those site columns. Gives the probe's `lat` and `lon`, the site's other columns and `distance_m`.
+    those site columns, or for the values that a probe asks for if it has these columns too. Gives
+    the probe's `lat` and `lon`, the site's other columns and `distance_m`.
     """
     sites = located(sites).withColumn("site", geo.to_point()).drop("lat", "lon")
-    probes = located(probes).select("lat", "lon").distinct().withColumn("probe", geo.to_point())
+    asked = [name for name in per if name in probes.columns]
+    probes = located(probes).select("lat", "lon", *asked).distinct().withColumn("probe", geo.to_point())
     search = Window.partitionBy("lat", "lon", *per)
 
     def promising(cells: DataFrame) -> DataFrame:
         enough_within = F.min(F.when(F.col("size") >= count, F.col("farthest"))).over(search)
-        return cells.withColumn("bound", enough_within).where("bound IS NULL OR nearest <= bound").drop("bound")
+        return cells.withColumn("reach", F.least("reach", enough_within)).where("nearest <= reach")
 
     def lowest_ids(edge_m: float) -> DataFrame:
         # All sites of a small cell, and enough of a cell whose sites are all equally far away.
         rank = F.row_number().over(Window.partitionBy(*per, "cell").orderBy(site_id))
-        return _binned(sites, edge_m).withColumn("rank", rank).where(F.col("rank") <= max(SMALL_CELL, count))
+        return _binned(sites, edge_m).withColumn("rank", rank).where(F.col("rank") <= max(_SMALL_CELL, count))
 
     if _is_crowded(sites, radius_m, per):
         levels = _descend(probes, sites, radius_m, per, F.col("nearest") == F.col("farthest"), promising)
-        pairs = _union(cells.join(lowest_ids(edge_m), [*per, "cell"]) for edge_m, cells in levels)
+        pairs = _union(join_skewed(cells, lowest_ids(edge_m), [*per, "cell"]) for edge_m, cells in levels)
     else:
-        pairs = _cells_in_reach(probes, radius_m).join(_binned(sites, _top_edge(radius_m)), "cell")
-    ranked = _within(pairs, radius_m).withColumn("rank", F.row_number().over(search.orderBy("distance_m", site_id)))
+        pairs = _meet(probes, _binned(sites, _top_edge(radius_m)), radius_m)
+    ranked = _within(pairs).withColumn("rank", F.row_number().over(search.orderBy("distance_m", site_id)))
     return ranked.where(F.col("rank") <= count).select("lat", "lon", *sites.drop("site").columns, "distance_m")
 
 
@@ -83,11 +88,11 @@ def neighbourhoods(spots: DataFrame, radius_m: int) -> Neighbourhoods:
             cell_part = F.concat_ws("/", F.lit(edge_m), "cell.x", "cell.y", "cell.z").alias("part")
             binned, whole = _binned(sites, edge_m), cells.where(is_inside)
             cover.append(whole.select("spot_id", cell_part))
-            cover.append(_within(cells.where(~is_inside).join(binned, "cell"), radius_m).select("spot_id", own_part))
-            members.append(binned.join(whole.select("cell").distinct(), "cell").select(cell_part, "site_id"))
+            cover.append(_within(cells.where(~is_inside).join(binned, "cell")).select("spot_id", own_part))
+            members.append(join_skewed(binned, whole.select("cell").distinct(), ["cell"]).select(cell_part, "site_id"))
     else:
-        pairs = _cells_in_reach(probes, radius_m).join(_binned(sites, _top_edge(radius_m)), "cell")
-        cover = [_within(pairs, radius_m).select("spot_id", own_part)]
+        pairs = _meet(probes, _binned(sites, _top_edge(radius_m)), radius_m)
+        cover = [_within(pairs).select("spot_id", own_part)]
     return Neighbourhoods(_union(cover), _union(members).withColumnRenamed("site_id", "spot_id"), crowded)
 
 
@@ -101,19 +106,20 @@ def _descend(
 ) -> Iterator[tuple[float, DataFrame]]:
     """For ever finer grids, give the edge and the pairs of probe and cell that are final at that size."""
     edge_m = _top_edge(radius_m)
-    cells = _cells_in_reach(probes, radius_m).join(_boxes(sites, edge_m, per), "cell")
+    cells = _meet(probes, _boxes(sites, edge_m, per), radius_m)
     box = [F.col("probe"), F.col("low"), F.col("high")]
     bounds = {"nearest": geo.least_distance_m(*box), "farthest": geo.greatest_distance_m(*box)}
     parent = geo.vector(F.shiftright(f"cell.{axis}", _SPLIT_BITS) for axis in geo.AXES)
     while True:
-        cells = materialize(prune(cells.withColumns(bounds).drop("low", "high").where(F.col("nearest") <= radius_m)))
-        is_final = (F.col("size") <= SMALL_CELL) | needs_no_split | F.lit(edge_m < _FINEST_EDGE_M)
+        cells = materialize(prune(cells.withColumns(bounds).drop("low", "high").where("nearest <= reach")))
+        is_final = (F.col("size") <= _SMALL_CELL) | needs_no_split | F.lit(edge_m < _FINEST_EDGE_M)
         yield edge_m, cells.where(is_final)
-        in_doubt = cells.where(~is_final).select(*probes.columns, *per, F.col("cell").alias("parent"))
+        in_doubt = cells.where(~is_final).drop("size", *bounds).withColumnRenamed("cell", "parent")
         if in_doubt.isEmpty():
             return
         edge_m /= 2**_SPLIT_BITS
-        cells = in_doubt.join(_boxes(sites, edge_m, per).withColumn("parent", parent), [*per, "parent"]).drop("parent")
+        children = _boxes(sites, edge_m, per).withColumn("parent", parent)
+        cells = join_skewed(in_doubt, children, [*per, "parent"]).drop("parent")
 
 
 def _top_edge(radius_m: int) -> float:
@@ -121,10 +127,13 @@ def _top_edge(radius_m: int) -> float:
     return 2.0 * (radius_m + 1)
 
 
-def _cells_in_reach(probes: DataFrame, radius_m: int) -> DataFrame:
+def _meet(probes: DataFrame, by_cell: DataFrame, radius_m: int) -> DataFrame:
+    """Join each probe with what is in the eight top cells around it, and set its `reach`."""
     lowest = [F.floor(F.col("probe")[axis] / _top_edge(radius_m) - 0.5) for axis in geo.AXES]
     cell = geo.vector(index + F.getbit("corner", F.lit(bit)) for bit, index in enumerate(lowest))
-    return probes.withColumn("corner", F.explode(F.lit(list(range(8))))).withColumn("cell", cell).drop("corner")
+    corners = probes.withColumn("corner", F.explode(F.lit(list(range(8)))))
+    around = corners.withColumns({"cell": cell, "reach": F.lit(radius_m).cast("long")}).drop("corner")
+    return join_skewed(around, by_cell, [name for name in around.columns if name in by_cell.columns])
 
 
 def _binned(sites: DataFrame, edge_m: float) -> DataFrame:
@@ -144,13 +153,12 @@ def _boxes(sites: DataFrame, edge_m: float, per: Sequence[str]) -> DataFrame:
 
 
 def _is_crowded(sites: DataFrame, radius_m: int, per: Sequence[str] = ()) -> bool:
-    return not _boxes(sites, _top_edge(radius_m), per).where(F.col("size") > SMALL_CELL).isEmpty()
+    return not _boxes(sites, _top_edge(radius_m), per).where(F.col("size") > _CROWDED_CELL).isEmpty()
 
 
-def _within(pairs: DataFrame, radius_m: int) -> DataFrame:
-    measured = pairs.withColumn("distance_m", geo.distance_m(F.col("probe"), F.col("site")))
-    return measured.where(F.col("distance_m") <= radius_m)
+def _within(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("distance_m", geo.distance_m(F.col("probe"), F.col("site"))).where("distance_m <= reach")
 
 
-def _union(frames) -> DataFrame:
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import utf8_bytes
 from skyledger.functions.times import day_stamp, epoch_to_timestamp, on_day
 from skyledger.operators.flatten import flatten_current, once_per_document, series_documents
-from skyledger.operators.keyed import last_per
+from skyledger.operators.keyed import join_skewed, last_per
 from skyledger.plans.loading import report_refusals
 from skyledger.schemas import CURRENT, FORECAST
 from skyledger.scratch import workspace
@@ -46,17 +46,17 @@ def collect(
     """
     spark, day = locations.sparkSession, run_at.astimezone(UTC).date()
     incomplete = locations.where(F.isnull("name") | F.isnull("lat") | F.isnull("lon")).select("list_id").distinct()
-    fetched = fetch(locations.join(incomplete, "list_id", "left_anti"), service, source, include_forecast)
+    fetched = fetch(join_skewed(locations, incomplete, ["list_id"], "left_anti"), service, source, include_forecast)
     landing = landing_table(spark, folder).create()
     with workspace(spark) as keep:
         answers = keep(with_is_object(fetched).withColumn("reason", _unusable(fetched)))
         faults = answers.select("list_id", "reason").dropna().union(incomplete.select("*", F.lit("incomplete_location")))
         failed = keep(faults.groupBy("list_id").agg(F.min("reason").alias("reason")))
-        usable = answers.join(failed, "list_id", "left_anti")
+        usable = join_skewed(answers, failed, ["list_id"], "left_anti")
         new = last_per(
             usable.select("list_id", "file_name", "kind", "location_id", "body"), ["list_id", "file_name"], ["location_id"]
         ).withColumns({"fetched_at": F.lit(run_at), "fetch_date": F.lit(day)})
-        earlier = landing.read([day]).join(usable.select("list_id").distinct(), "list_id", "left_anti")
+        earlier = join_skewed(landing.read([day]), usable.select("list_id").distinct(), ["list_id"], "left_anti")
         landing.replace_partitions(new.unionByName(earlier))
         refusals = refusals_table(spark, folder).create()
         return report_refusals(refusals, failed.withColumnRenamed("list_id", "batch"), f"collect {day}")

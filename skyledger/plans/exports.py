@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.readings import build_payload, if_finite
 from skyledger.functions.times import iso_timestamp, timestamp_to_epoch
 from skyledger.operators.flatten import flatten_current, flatten_series, once_per_document
+from skyledger.operators.keyed import join_skewed
 from skyledger.operators.stage import clean_texts
 from skyledger.plans.loading import report_refusals
 from skyledger.schemas import STAGE_COLUMNS
@@ -36,7 +37,7 @@ def _export_csv(flattened: DataFrame, batch: str, folder: str, name: str) -> str
         rows = keep(flattened.select(F.col(batch).alias("batch"), "sound", *STAGE_COLUMNS))
         refused = rows.where(~F.col("sound")).select("batch", F.lit("broken_document").alias("reason")).distinct()
         report_refusals(refusals_table(spark, folder).create(), refused, name)
-        return write_stage_csv(rows.join(refused, "batch", "left_anti"), folder, name)
+        return write_stage_csv(join_skewed(rows, refused, ["batch"], "left_anti"), folder, name)
 
 
 def export_payloads(rows: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.operators import merge, stage
 from skyledger.operators.constraints import refused_batches
+from skyledger.operators.keyed import join_skewed
 from skyledger.schemas import CURRENT, FORECAST, HISTORY_SOURCE, LIVE_SOURCE
 from skyledger.scratch import workspace
 from skyledger.sources.store import Store
@@ -69,7 +70,7 @@ def load(store: Store, prepared: DataFrame, job: str) -> LoadReport:
         rows = keep(prepared)
         refused = keep(refused_batches(rows))
         reasons = report_refusals(store.refusals, refused, job)
-        accepted = stage.named(rows).join(refused, "batch", "left_anti")
+        accepted = join_skewed(stage.named(rows), refused, ["batch"], "left_anti")
         write_cities(store, merge.latest_positions(accepted))
         written = write_facts(store, accepted)
     return LoadReport(written.after_id, written.days, reasons)
@@ -82,7 +83,8 @@ def load_places(store: Store, rows: DataFrame) -> dict[str, int]:
     with workspace(store.spark) as keep:
         refused = keep(refused_batches(prepared))
         reasons = report_refusals(store.refusals, refused, "places")
-        write_cities(store, merge.latest_positions(stage.named(prepared).join(refused, "batch", "left_anti")))
+        accepted = join_skewed(stage.named(prepared), refused, ["batch"], "left_anti")
+        write_cities(store, merge.latest_positions(accepted))
     return reasons
 
 

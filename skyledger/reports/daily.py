@@ -90,8 +90,8 @@ def _report(lang: str) -> Column:
     figures = {
         "heading": [F.col("name"), F.col("report_date")],
         "sky": [empty_to_null(F.trim("top_description"))],
-        "range": [fixed_point(name, 1) for name in ("temp_min", "temp_max", "temp_mean")],
-        "humidity": [fixed_point("humidity_mean", 1)],
-        "wind": [fixed_point("wind_max", 1)],
+        "range": [fixed_point(F.col(name), 1) for name in ("temp_min", "temp_max", "temp_mean")],
+        "humidity": [fixed_point(F.col("humidity_mean"), 1)],
+        "wind": [fixed_point(F.col("wind_max"), 1)],
     }
     return F.concat_ws(" ", *(phrase(sentence, *figures[topic]) for topic, sentence in WORDING[lang].items()))

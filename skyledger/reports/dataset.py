@@ -29,10 +29,10 @@ def with_texts(rows: DataFrame) -> DataFrame:
     input_text = F.concat_ws(" | ", *(phrase(f"{label}: {{}}", value) for label, value in fields.items()))
     target_text = F.concat_ws(
         "",
-        phrase("The weather in {} is {} at {} °C", F.col("name"), F.col("description"), fixed_point("temp", 1)),
-        phrase(", feeling like {} °C", fixed_point("feels_like", 1)),
+        phrase("The weather in {} is {} at {} °C", F.col("name"), F.col("description"), fixed_point(F.col("temp"), 1)),
+        phrase(", feeling like {} °C", fixed_point(F.col("feels_like"), 1)),
         phrase(", with {}% humidity", F.col("humidity")),
-        phrase(", and the wind blows at {} m/s", fixed_point("wind_speed", 1)),
+        phrase(", and the wind blows at {} m/s", fixed_point(F.col("wind_speed"), 1)),
         F.lit("."),
     )
     return rows.withColumns({"input_text": input_text, "target_text": target_text})

@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import empty_to_null, folded, phrase
-from skyledger.operators.keyed import last_per
+from skyledger.functions.text import empty_to_null, folded, phrase, tokens
+from skyledger.operators.keyed import join_skewed, last_per
 from skyledger.reports.scoring import rouge_n
 from skyledger.scratch import materialize, workspace
 from skyledger.sources.tables import Table
@@ -58,7 +58,7 @@ def runs_table(spark: SparkSession, folder: str) -> Table:
 def labelled_days(targets: DataFrame, days: DataFrame) -> DataFrame:
     """The editors' non-empty reports, next to the `day_figures` of their city and date."""
     texts = targets.where((F.col("report_text") != "") & F.isnotnull("lang"))
-    return texts.join(days, ["city_id", "report_date"])
+    return join_skewed(texts, days, ["city_id", "report_date"])
 
 
 def train_and_evaluate(labelled: DataFrame, held_out_from: date, folder: str, parameters: Parameters = Parameters()) -> DataFrame:

@@ -63,7 +63,7 @@ def test_runs(rows, series, max_pause):
                 stretches[-1].append(row)
         next_starts = [*(stretch[0][0] for stretch in stretches[1:]), None]
         expected += [(key, run[0][2], run[0][0], run[-1][0], len(run), after) for run, after in zip(stretches, next_starts)]
-    found = sequences.runs(rows, ["key"], ["ts", "id"], ["value"], max_pause).withColumn("after", F.col("next_run.first_at"))
+    found = sequences.runs(rows, ["key"], "ts", ["value"], "id", max_pause).withColumn("after", F.col("next_run.first_at"))
     assert_same_rows(rows_of(found, "key", "value", "first_at", "last_at", "length", "after"), expected)
 
 
