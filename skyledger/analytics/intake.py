@@ -1,12 +1,9 @@
 """What arrives and how it fares: audits of answers, staged batches and CSV files."""
 
-import json
-from collections import Counter
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.json_shapes import json_shape, shape_entries
 from skyledger.functions.text import folded
 from skyledger.functions.times import seconds_between, utc_date
 from skyledger.operators.constraints import coordinates_conflict
@@ -108,19 +105,17 @@ def field_census(documents: DataFrame) -> DataFrame:
     A body is first reduced to its shape. Few shapes exist, so documents are counted per shape and
     only then spread over the paths.
     """
-    shape = F.pandas_udf(_shapes, "string")("body").alias("shape")
+    shape = json_shape("body").alias("shape")
     shapes = (
         once_per_document(answered(documents).select("kind", "doc_id", "fetched_at", shape))
         .groupBy("kind", "shape")
         .agg(F.count("*").alias("documents"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     )
-    entries = F.from_json("shape", "ARRAY<ARRAY<STRING>>")
-    entry = F.col("entry")
     return (
-        shapes.select("kind", "documents", "first", "last", F.explode(entries).alias("entry"))
-        .groupBy("kind", entry[0].alias("json_path"), entry[1].alias("json_type"))
+        shapes.select("kind", "documents", "first", "last", F.inline(shape_entries("shape")))
+        .groupBy("kind", "json_path", "json_type")
         .agg(
-            F.sum(entry[2].cast("long") * F.col("documents")).alias("occurrences"),
+            F.sum(F.col("count") * F.col("documents")).alias("occurrences"),
             F.sum("documents").alias("documents"),
             F.min("first").alias("first_seen"),
             F.max("last").alias("last_seen"),
@@ -128,24 +123,6 @@ def field_census(documents: DataFrame) -> DataFrame:
     )
 
 
-def _shapes(bodies: pd.Series) -> pd.Series:
-    """Each JSON object as a list of [path, type, count]. Built-in functions cannot walk to any depth."""
-    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-    decoder = json.JSONDecoder(parse_int=float)
-
-    def shape(body: str) -> str:
-        values = list(decoder.decode(body).items())
-        for path, value in values:
-            if type(value) is dict:
-                values += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif type(value) is list:
-                values += [(f"{path}[]", element) for element in value]
-        counts = Counter([(path, type(value)) for path, value in values])
-        return json.dumps([[path, type_names[kind], count] for (path, kind), count in counts.items()])
-
-    return bodies.map(shape)
-
-
 def health_by_list(current: DataFrame, forecasts: DataFrame, locations: DataFrame) -> DataFrame:
     """Per list, kind and day: requests, failures and how old the observations were when fetched."""
     shared = ["doc_id", "run_id", "location_id", "fetched_at", "http_status", "sound"]
@@ -218,7 +195,7 @@ def copied_series(documents: DataFrame) -> DataFrame:
     Series are compared by a SHA-256 digest of their sorted items, so only digests are shuffled.
     """
 
-    def spelled_out(item):
+    def spelled_out(item: Column) -> Column:
         values = stage_values(item)
         # Adding zero makes -0.0 and 0.0 one value, as they are when compared.
         numbers = [(values[name] + 0).alias(name) for name in READINGS if name != "description"]

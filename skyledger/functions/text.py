@@ -18,7 +18,7 @@ def folded(text: Column | str) -> Column:
 def tokens(text: Column | str) -> Column:
     """The runs of Unicode letters and decimal digits, each in lower case. Null text has none."""
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.transform(words, lambda word: F.lower(word))
+    return F.array_remove(F.split(F.lower(F.array_join(words, " ")), " "), "")
 
 
 def utf8_bytes(text: Column | str) -> Column:

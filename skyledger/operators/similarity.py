@@ -39,8 +39,10 @@ class _Cuts:
             group = groups.pop(node, [])
             if len(group):
                 axes[node] = group.std(axis=0).argmax()
-                positions[node] = np.median(group[:, axes[node]])
-                is_above = group[:, axes[node]] > positions[node]
+                values = group[:, axes[node]]
+                # Staying below the greatest value divides the group even if most values tie for it.
+                positions[node] = min(np.median(values), np.nextafter(values.max(), -np.inf))
+                is_above = values > positions[node]
                 groups[2 * node], groups[2 * node + 1] = group[~is_above], group[is_above]
         return cls(depth, axes, positions)
 

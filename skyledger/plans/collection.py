@@ -88,7 +88,7 @@ def archive(documents: DataFrame, folder: str) -> Table:
             (F.count_distinct("doc_id") - 1).alias("replaced"),
         )
     )
-    table.replace_partitions(winners.select("*", "last.*"))
+    table.overwrite_partitions(winners.select("*", "last.*"))
     return table
 
 

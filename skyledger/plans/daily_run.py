@@ -44,8 +44,12 @@ def run_day(store: Store, history: DataFrame, answers: DataFrame, run_date: date
         files.write_note(store.spark, _bootstrap_note(store), "")
     else:
         log.info("%s has facts: no bootstrap", store.folder)
-    landed = Table(store.spark, store.folder, "answers", f"{ANSWERS}, run_date DATE", "run_date").create()
-    landed.replace_partitions(answers.where(on_day("fetched_at", run_date, zone)).withColumn("run_date", F.lit(run_date)))
+    schema = f"{ANSWERS}, file_path STRING, run_date DATE"
+    landed = Table(store.spark, store.folder, "answers", schema, "run_date", many_partitions=False)
+    of_the_day = answers.where(on_day("fetched_at", run_date, zone))
+    if "file_path" not in answers.columns:
+        of_the_day = of_the_day.withColumn("file_path", F.lit(None))
+    landed.create().overwrite_partitions(of_the_day.withColumn("run_date", F.lit(run_date)))
     return RunReport(bootstrap, load_current(store, landed.read([run_date]), zone))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.operators import merge
 from skyledger.operators.flatten import current_rows
-from skyledger.operators.keyed import first_per, join_null_safe
+from skyledger.operators.keyed import first_per, join_null_safe, last_per
 from skyledger.operators.stage import tag_provenance
 from skyledger.plans.loading import observed_days
 from skyledger.schemas import COORDINATES, CURRENT, FACT_KEY, LIVE_SOURCE, PLACE, READINGS
@@ -95,11 +95,12 @@ def expire(store: Store, before: date) -> Table:
     """
     store.create()
     archive = replace(store.facts, name=f"{store.facts.name}_archive").create()
-    facts = store.facts.read()
+    facts, series = store.facts.read(), ["city_id", "kind"]
+    old = facts.where(F.col("obs_date") < before)
     with workspace(store.spark) as keep:
-        latest = facts.groupBy("city_id", "kind").agg(F.max(F.struct("ts", "id")).alias("fact")).select("fact.*")
-        spared = keep(latest.where(utc_date("ts") < before).select("id"))
-        old = facts.where(F.col("obs_date") < before)
+        latest_old = last_per(old.select(*series, "ts", "id"), series, ["ts", "id"])
+        still_reporting = facts.where(F.col("obs_date") >= before).select(*series).distinct()
+        spared = keep(join_null_safe(latest_old, still_reporting, series, "left_anti").select("id"))
         expired = old.join(spared, "id", "left_anti")
         days = observed_days(expired)
         if days:

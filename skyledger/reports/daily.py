@@ -65,7 +65,7 @@ def report_table(spark: SparkSession, folder: str) -> Table:
     schema = """city_id BIGINT, report_date DATE, name STRING, observations BIGINT, temp_min DOUBLE,
         temp_max DOUBLE, temp_mean DOUBLE, humidity_mean DOUBLE, wind_max DOUBLE, top_description STRING,
         report STRING, lang STRING"""
-    return Table(spark, folder, "daily_reports", schema, "lang", sort_by=("city_id", "report_date"))
+    return Table(spark, folder, "daily_reports", schema, "lang", sort_by=("city_id", "report_date"), many_partitions=False)
 
 
 def write_reports(
@@ -76,14 +76,14 @@ def write_reports(
         raise ValueError(f"choose languages from {sorted(WORDING)}, not {list(languages)}")
     versions = (F.struct(F.lit(lang).alias("lang"), _report(lang).alias("report")) for lang in dict.fromkeys(languages))
     table = report_table(facts.sparkSession, folder).create()
-    table.replace_partitions(day_figures(facts, cities, zone).select("*", F.inline(F.array(*versions))))
+    table.overwrite_partitions(day_figures(facts, cities, zone).select("*", F.inline(F.array(*versions))))
     return table
 
 
 def look_up(reports: Table, city: int | str, lang: str) -> DataFrame:
     """The reports of a city, given by id or name, in one language, newest first."""
     column = "name" if isinstance(city, str) else "city_id"
-    return reports.read([lang]).where(F.col(column) == city).orderBy(F.desc("report_date"))
+    return reports.read([lang]).where(F.col(column) == city).orderBy(F.desc("report_date"), many_partitions=False)
 
 
 def _report(lang: str) -> Column:

@@ -18,8 +18,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Stream state that grows with the number of places would not fit into the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS if master and master.startswith("local") else SETTINGS | CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("skyledger").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import date
 from http.client import HTTPException
+from itertools import chain
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import urlopen
@@ -19,6 +20,8 @@ from skyledger.operators.keyed import last_per
 from skyledger.schemas import CURRENT, FORECAST
 from skyledger.sources.documents import both_kinds
 
+_BODIES_IN_MEMORY = 256
+
 
 @dataclass(frozen=True)
 class Service:
@@ -85,7 +88,8 @@ class HttpAnswers:
                 return status, None
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            pieces = (pa.table(batch).to_batches(max_chunksize=_BODIES_IN_MEMORY) for batch in batches)
+            for batch in chain.from_iterable(pieces):
                 answers = [ask(url) for url in batch["url"].to_pylist()]
                 statuses = pa.array([status for status, _ in answers], pa.int32())
                 bodies = pa.array([body for _, body in answers], pa.string())

@@ -1,6 +1,7 @@
 """Parquet tables that jobs can append to, or replace without risking their rows."""
 
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -55,6 +56,7 @@ class Table:
     schema: str
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    many_partitions: bool = True
 
     @property
     def path(self) -> str:
@@ -85,18 +87,25 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self._require_settled()
-        self._writer(self.conform(rows)).mode("append").parquet(self.path)
+        # Under Hadoop's default attempt number, this job would also commit what a killed one left.
+        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        self._writer(self.conform(rows)).options(**own_attempt).mode("append").parquet(self.path)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
         self.append(join_null_safe(self.conform(rows), self.read().select(*key), key, "left_anti"))
 
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in `rows` in one write, for rows that a rerun can compute again."""
+        self._require_settled()
+        self._overwrite(self.conform(rows), "dynamic")
+
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. The new ones may be computed from the old."""
         self._stage_and_publish(rows, None)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable = ()) -> None:
-        """Replace the partitions that occur in `rows`, and the listed ones even if they do not."""
+        """Like `replace`, for the partitions that occur in `rows` and the listed ones even if they do not."""
         self._stage_and_publish(rows, [str(value) for value in partitions])
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -110,9 +119,13 @@ class Table:
         if self.partition_by is None:
             return rows.write
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
+        # With only a few partitions, every task may as well write to each.
+        balanced = rows.hint("rebalance", self.partition_by) if self.many_partitions else rows
         return balanced.sortWithinPartitions(self.partition_by, *self.sort_by).write.partitionBy(self.partition_by)
 
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+
     def _stage_and_publish(self, rows: DataFrame, partitions: list[str] | None) -> None:
         self._require_settled()
         with files.working_folder(self.spark, self._staging) as staged:
@@ -123,8 +136,7 @@ class Table:
     def _publish(self, staged: str) -> None:
         partitions = json.loads(files.read_note(self.spark, f"{staged}/pending"))
         rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
-        scope = "static" if partitions is None else "dynamic"
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+        self._overwrite(rows, "static" if partitions is None else "dynamic")
         if partitions:
             # A dynamic overwrite passes over partitions that have no rows left.
             written = {str(row[0]) for row in rows.select(self.partition_by).distinct().collect()}

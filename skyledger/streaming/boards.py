@@ -1,7 +1,4 @@
-"""Live tables of the newest weather, the newest forecasts and temperatures by country.
-
-Answers count however late they arrive, so none of these jobs sets a watermark.
-"""
+"""Live tables of the newest weather, the newest forecasts and temperatures by country."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +12,7 @@ from skyledger.operators.stage import named
 from skyledger.schemas import COORDINATES, PLACE, READINGS
 from skyledger.scratch import workspace
 from skyledger.sources.tables import Table
-from skyledger.streaming.runtime import UpsertTable, on_changes
+from skyledger.streaming.runtime import UpsertTable, on_changes, within_horizon
 
 
 def conditions_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -33,12 +30,15 @@ def forecast_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/forecasts", ["location_id", "ts"])
 
 
-def start_forecasts(answers: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the most recently fetched forecast for every location and time."""
+def start_forecasts(
+    answers: DataFrame, folder: str, horizon: str | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the most recently fetched forecast for every location and time. A `horizon` bounds the state."""
     table = forecast_table(answers.sparkSession, folder)
     items = forecast_items(answers, details=True).where(F.isnotnull("ts"))
     items = items.select(*table.key, "doc_id", "fetched_at", "item_no", "temp", "wind_speed", "description", "pop")
-    newest = last_per(items, table.key, ["fetched_at", "doc_id", reversed_order("item_no")])
+    recency = ["fetched_at", "doc_id", reversed_order("item_no")]
+    newest = last_per(within_horizon(items, "ts", horizon), table.key, recency)
     return on_changes(newest.drop("item_no"), folder, interval, table.upsert)
 
 

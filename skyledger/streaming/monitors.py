@@ -10,7 +10,7 @@ from skyledger.functions.times import HOUR, seconds_between, time_slot, utc_date
 from skyledger.operators.flatten import current_rows, forecast_items, once_per_document
 from skyledger.operators.sequences import clock_slice, with_preceding
 from skyledger.scratch import workspace
-from skyledger.streaming.runtime import UpsertTable, on_changes, writer
+from skyledger.streaming.runtime import UpsertTable, on_changes, within_horizon, writer
 
 
 def alerts_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -101,26 +101,27 @@ def read_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/errors")
 
 
-def start_forecast_errors(forecasts: DataFrame, current: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_forecast_errors(
+    forecasts: DataFrame, current: DataFrame, folder: str, horizon: str | None = None, interval: str | None = None
+) -> StreamingQuery:
     """Match observations with the earlier forecasts for their time, whichever side arrives first.
 
     The streams meet on the location and the hour, so a row is compared only with those near it in
-    time. A match may come arbitrarily late, so both sides stay in the state.
+    time. Both sides stay in the state, unless a `horizon` bounds it.
     """
-    usable = F.isnotnull("ts") & is_plausible("temp")
-    period = 2 * MATCH_SECONDS
-    first_period = F.floor((F.unix_seconds("ts") - MATCH_SECONDS) / period)
-    items = forecast_items(forecasts).where(usable).select("doc_id", "item_no", "location_id", "fetched_at", "ts", "temp")
-    items = (
-        once_per_document(items)
-        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-        .withColumnsRenamed({"doc_id": "forecast_doc_id", "ts": "forecast_ts", "temp": "forecast_temp"})
-    )
-    observed = (
-        once_per_document(current_rows(current).where(usable).select("doc_id", "location_id", "ts", "temp"))
-        .withColumn("period", time_slot("ts", period))
-        .withColumnsRenamed({"doc_id": "current_doc_id", "temp": "observed_temp"})
-    )
+
+    def by_period(rows: DataFrame, reach_seconds: int, *identity: str) -> DataFrame:
+        length = 2 * MATCH_SECONDS
+        ends = (F.floor((F.unix_seconds("ts") + shift) / length) for shift in (-reach_seconds, reach_seconds))
+        usable = rows.where(F.isnotnull("ts") & is_plausible("temp"))
+        spread = usable.select(*identity, "location_id", "ts", "temp", F.explode(F.sequence(*ends)).alias("period"))
+        timed = spread.withColumn("period", F.timestamp_seconds(F.col("period") * length))
+        return within_horizon(timed, "period", horizon).dropDuplicates([*identity, "period"])
+
+    items = by_period(forecast_items(forecasts), MATCH_SECONDS, "doc_id", "item_no", "fetched_at")
+    items = items.withColumnsRenamed({"doc_id": "forecast_doc_id", "ts": "forecast_ts", "temp": "forecast_temp"})
+    observed = by_period(current_rows(current), 0, "doc_id")
+    observed = observed.withColumnsRenamed({"doc_id": "current_doc_id", "temp": "observed_temp"})
     is_match = (F.abs(seconds_between("ts", "forecast_ts")) <= MATCH_SECONDS) & (F.col("fetched_at") < F.col("ts"))
     errors = (
         items.join(observed, ["location_id", "period"])

@@ -22,6 +22,15 @@ def answer_stream(spark: SparkSession, inbox: str, max_bytes_per_batch: int = 1
     return reader.parquet(inbox)
 
 
+def within_horizon(rows: DataFrame, ts: str, horizon: str | None) -> DataFrame:
+    """Without a horizon, rows count however late they come and state is kept for good.
+
+    With one, such as '30 days', state is dropped and rows are ignored once their `ts` lies that far
+    behind the newest. Forecasts reach five days ahead, which a horizon over them must allow for.
+    """
+    return rows.withWatermark(ts, horizon) if horizon else rows
+
+
 def writer(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs every `interval`, such as '1 minute', or else takes what has arrived and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -81,6 +81,13 @@ def test_a_replacement_that_stopped_halfway_is_finished_once(spark, table):
     assert rows_of(table.create().read()) == [(2, 2), (3, 3), (4, 4)]
 
 
+def test_an_append_ignores_what_a_killed_one_left_uncommitted(spark, table):
+    leftover = f"{table.path}/_temporary/0/task_202406300600_0001_m_000000/part=4"
+    frame(spark, "value INT", (4,)).write.parquet(leftover)
+    table.append(frame(spark, table.schema, (4, 4)))
+    assert rows_of(table.read([4])) == [(4, 4)]
+
+
 def test_a_replacement_that_cannot_be_computed_leaves_the_table(table):
     with pytest.raises(Exception, match="made-up failure"):
         table.replace(table.read().withColumn("value", F.raise_error("made-up failure")))

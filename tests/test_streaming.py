@@ -80,7 +80,16 @@ def test_a_late_failure_joins_two_outages(spark, folder, deliver):
     assert rows_of(monitors.read_outages(spark, folder)) == [(1, at("06-01"), at("06-03 02:00"), 3, 1)]
 
 
-def test_a_match_appears_once_whichever_side_comes_first(spark, folder):
+@pytest.mark.parametrize(("horizon", "temp"), [(None, 3.0), ("10 days", 1.0)])
+def test_only_a_horizon_closes_old_times_on_the_forecast_board(spark, folder, deliver, horizon, temp):
+    start = partial(boards.start_forecasts, horizon=horizon)
+    deliver(start, {"doc_id": 1, "body": series_body(item("06-01", 1.0), item("06-30", 2.0))})
+    deliver(start, {"doc_id": 2, "body": series_body(item("06-01", 3.0), item("06-30", 4.0))})
+    assert rows_of(boards.forecast_table(spark, folder).read(), "ts", "temp") == [(at("06-01"), temp), (at("06-30"), 4.0)]
+
+
+@pytest.mark.parametrize("horizon", [None, "40 days"])
+def test_a_match_appears_once_whichever_side_comes_first(spark, folder, horizon):
     def forecast(doc_id: int) -> dict:
         return {"doc_id": doc_id, "run_id": 1, "fetched_at": at("06-01"), "body": series_body(item("06-02 06:00", 23.0))}
 
@@ -89,7 +98,8 @@ def test_a_match_appears_once_whichever_side_comes_first(spark, folder):
     for delivery in deliveries:
         for side, rows in zip("fc", delivery):
             answers(spark, *rows).coalesce(1).write.mode("append").parquet(f"{folder}/{side}")
-        monitors.start_forecast_errors(*(answer_stream(spark, f"{folder}/{side}") for side in "fc"), folder).awaitTermination()
+        streams = (answer_stream(spark, f"{folder}/{side}") for side in "fc")
+        monitors.start_forecast_errors(*streams, folder, horizon).awaitTermination()
     matches = rows_of(monitors.read_forecast_errors(spark, folder), "forecast_doc_id", "current_doc_id", "temp_error")
     assert matches == [(1, 1, 3.0), (1, 2, 3.0), (2, 1, 3.0), (2, 2, 3.0)]
 
