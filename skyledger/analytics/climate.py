@@ -119,11 +119,12 @@ def heating_and_cooling(facts: DataFrame, base: float = 18) -> DataFrame:
 def temperature_quantiles(facts: DataFrame, cities: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The 5th, 50th and 95th percentile per country and month, off by at most 1/`accuracy` in rank."""
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    percentiles = F.percentile_approx("temp", list(shares.values()), accuracy)
     groups = (
         temperatures(facts)
         .join(cities.select("city_id", "country"), "city_id")
         .groupBy("country", _month_start())
-        .agg(F.count("*").alias("observations"), F.percentile_approx("temp", list(shares.values()), accuracy).alias("found"))
+        .agg(F.count("*").alias("observations"), percentiles.alias("found"))
     )
     return groups.withColumns({name: F.col("found")[position] for position, name in enumerate(shares)}).drop("found")
 

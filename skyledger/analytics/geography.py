@@ -51,7 +51,8 @@ def interpolate(
         )
 
     rank = F.row_number().over(Window.partitionBy(*key).orderBy("distance_m", "city_id"))
-    estimates = materialize(estimate(shortlists.join(means, "city_id").withColumn("rank", rank).where(F.col("rank") <= count)))
+    ranked = shortlists.join(means, "city_id").withColumn("rank", rank)
+    estimates = materialize(estimate(ranked.where(F.col("rank") <= count)))
     every_day = F.lit([row.obs_date for row in means.select("obs_date").distinct().collect()]).cast("array<date>")
     full = shortlists.groupBy(*spot).count().where(F.col("count") == shortlist_size)
     settled = estimates.where(F.col("city_count") == count)
@@ -112,7 +113,8 @@ def neighbour_outliers(
 ) -> DataFrame:
     """Cities whose temperature around the daily run is more than `tolerance` from their neighbours' median."""
     second_of_day = F.pmod(F.unix_seconds("ts"), F.lit(DAY))
-    at_run = (second_of_day >= (run_time - margin).total_seconds()) & (second_of_day < (run_time + margin).total_seconds())
+    opens, closes = (run_time - margin).total_seconds(), (run_time + margin).total_seconds()
+    at_run = (second_of_day >= opens) & (second_of_day < closes)
     spots = located(cities).groupBy("lat", "lon").agg(F.min("city_id").alias("spot_id"))
     readings = materialize(
         temperatures(facts)
@@ -159,8 +161,9 @@ def _middle_temperatures(readings: DataFrame, around: Neighbourhoods) -> DataFra
             ranked = merged.withColumns({"below": before, "total": F.sum("weight").over(window)})
         else:
             searched = middle.select(*key, "total", "below", F.col("band").alias("parent")).join(cover, "spot_id")
-            merged = searched.join(counts, ["part", "obs_date", "parent"]).groupBy(*key, "parent", "band", "total", "below")
-            ranked = merged.agg(F.sum("count").alias("weight")).withColumn("below", F.col("below") + before)
+            inside = searched.join(counts, ["part", "obs_date", "parent"])
+            merged = inside.groupBy(*key, "parent", "band", "total", "below").agg(F.sum("count").alias("weight"))
+            ranked = merged.withColumn("below", F.col("below") + before)
         middle = ranked.where("below + weight >= floor(total / 2) AND below <= ceil(total / 2)")
     entry = F.struct((F.col("below") + F.col("weight")).alias("last_rank"), F.col("band").alias("temp"))
     return middle.groupBy(*key).agg(F.max("total").alias("total"), F.sort_array(F.collect_list(entry)).alias("middle"))

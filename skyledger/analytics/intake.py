@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import once
 from skyledger.functions.json_shapes import json_shape, shape_entries
 from skyledger.functions.text import folded
 from skyledger.functions.times import seconds_between, utc_date
@@ -149,7 +150,9 @@ def health_by_list(current: DataFrame, forecasts: DataFrame, locations: DataFram
 def places_of_locations(locations: DataFrame, documents: DataFrame) -> DataFrame:
     """The place that the service most often names for each location, and whether its label agrees."""
     answers = once_per_document(named(current_rows(documents)))
-    per_place = answers.groupBy("location_id", *PLACE).agg(F.count("*").alias("votes"), F.max("doc_id").alias("last_id"))
+    per_place = answers.groupBy("location_id", *PLACE).agg(
+        F.count("*").alias("votes"), F.max("doc_id").alias("last_id")
+    )
     per_location = per_place.groupBy("location_id").agg(
         F.sum("votes").alias("answers"),
         F.count("*").alias("places"),
@@ -203,7 +206,7 @@ def copied_series(documents: DataFrame) -> DataFrame:
         return F.when(values["ts"].isNotNull(), F.to_json(row))
 
     series = F.sort_array(F.array_distinct(F.array_compact(F.transform("doc.list", spelled_out))))
-    parsed = named(series_documents(documents).where("sound")).withColumn("series", F.explode(F.array(series)))
+    parsed = named(series_documents(documents).where("sound")).withColumn("series", once(series))
     digests = materialize(
         parsed.where(F.size("series") > 0).select(
             "doc_id",

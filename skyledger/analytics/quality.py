@@ -34,7 +34,10 @@ def gaps(cities: DataFrame, facts: DataFrame, first_day: date, last_day: date) -
 
 def impossible_readings(facts: DataFrame) -> DataFrame:
     """One row per observation and reading outside its physical range."""
-    faults = [F.when(~is_plausible(name), F.col(name).cast("double")).alias(check) for check, name in _RANGE_CHECKS.items()]
+    faults = [
+        F.when(~is_plausible(reading), F.col(reading).cast("double")).alias(check)
+        for check, reading in _RANGE_CHECKS.items()
+    ]
     checked = city_observations(facts).select("id", "city_id", "ts", *faults)
     failed = checked.unpivot(["id", "city_id", "ts"], list(_RANGE_CHECKS), "check_name", "reading")
     return failed.where(F.isnotnull("reading")).select("id", "check_name", "city_id", "ts", "reading")

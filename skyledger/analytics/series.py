@@ -46,7 +46,8 @@ def episodes(facts: DataFrame, max_pause_hours: int = 30) -> DataFrame:
     """Each city's runs of unchanged sky, with the sky that followed unless the feed paused."""
     max_pause = max_pause_hours * HOUR
     described = city_observations(facts).where(F.trim("description") != "")
-    rows = first_per(described.select("city_id", "ts", "id", folded("description").alias("sky")), ["city_id", "ts"], ["id"])
+    skies = described.select("city_id", "ts", "id", folded("description").alias("sky"))
+    rows = first_per(skies, ["city_id", "ts"], ["id"])
     is_followed = seconds_between("last_at", "next_run.first_at") <= max_pause
     return runs(rows, ["city_id"], "ts", ["sky"], max_pause_seconds=max_pause).select(
         "city_id",
@@ -143,6 +144,5 @@ def smooth(facts: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.
     )
     first_day = F.get("days", 0)
     start = F.array(state(first_day, F.lit(None).cast("double"), first_day["temp_mean"], F.lit(0.0)))
-    start = start.cast("ARRAY<STRUCT<obs_date: DATE, temp_mean: DOUBLE, expected_temp: DOUBLE, temp_level: DOUBLE, temp_trend: DOUBLE>>")
     states = stretches.select("city_id", F.inline(F.aggregate(F.slice("days", 2, F.size("days")), start, advance)))
     return states.withColumns({name: snap_to_zero(F.col(name)) for name in states.columns[2:]})

@@ -20,8 +20,9 @@ Centre = tuple[float, ...]
 def cluster_cities(facts: DataFrame, clusters: int = 6, min_observations: int = 10, seed: int = 42) -> DataFrame:
     """Cluster cities by their mean temperature, humidity and wind, numbering the clusters from cold to warm."""
     rows = city_observations(facts).where(is_plausible("temp") & is_plausible("humidity") & is_plausible("wind_speed"))
-    means = rows.groupBy("city_id").agg(*(F.avg(name).alias(axis) for axis, name in _AXES.items()), F.count("*").alias("n"))
-    points = materialize(means.where(F.col("n") >= min_observations).drop("n"))
+    means = (F.avg(reading).alias(axis) for axis, reading in _AXES.items())
+    cities = rows.groupBy("city_id").agg(*means, F.count("*").alias("observations"))
+    points = materialize(cities.where(F.col("observations") >= min_observations).drop("observations"))
     centres = [tuple(row) for row in points.select(*_AXES).distinct().take(clusters + 1)]
     if len(centres) > clusters:
         vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))

@@ -52,8 +52,8 @@ def predict_next_day(facts: DataFrame, held_out_from: date) -> DataFrame:
         "observations",
     )
     cases = materialize(cases.where(F.isnotnull("actual_temp")))
-    to_week, to_month = F.col("to_week"), F.col("to_month")
-    features = [to_week, clipped(to_week, 4.0), to_month, to_month / F.col("observations"), clipped(F.col("drift"), 4.0)]
+    to_week, to_month, drift = F.col("to_week"), F.col("to_month"), F.col("drift")
+    features = [to_week, clipped(to_week, 4.0), to_month, to_month / F.col("observations"), clipped(drift, 4.0)]
     training = cases.where(F.col("obs_date") < held_out_from)
     change = fit_linear(training, features, F.col("actual_temp") - F.col("previous_temp"))
     return cases.where(F.col("obs_date") >= held_out_from).select(
@@ -61,7 +61,9 @@ def predict_next_day(facts: DataFrame, held_out_from: date) -> DataFrame:
     )
 
 
-def correct_forecasts(forecasts: DataFrame, current: DataFrame, held_out_from: date, prior_weight: float = 3.0) -> DataFrame:
+def correct_forecasts(
+    forecasts: DataFrame, current: DataFrame, held_out_from: date, prior_weight: float = 3.0
+) -> DataFrame:
     """Correct the forecasts fetched from `held_out_from` on by the errors of those fetched before.
 
     The error has a shared part, by temperature and local time of day, and a part per location. The

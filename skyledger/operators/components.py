@@ -42,5 +42,6 @@ def _attach_lower(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.unpivot([], ["high", "low"], "end", "node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.count_if(F.col("end") == "high").alias("downward"))
+    downward = F.count_if(F.col("end") == "high").alias("downward")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), downward)
     return degrees.where("downward > 0 AND links > 1").isEmpty()

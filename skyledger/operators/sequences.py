@@ -62,7 +62,9 @@ def with_preceding(
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(earlier) for name, (combine, _) in measures.items()}
 
-    totals = sliced.groupBy(*keys, "_slice").agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+    totals = sliced.groupBy(*keys, "_slice").agg(
+        *(combine(name).alias(name) for name, (combine, _) in measures.items())
+    )
     carried_in = totals.withColumns(before(Window.partitionBy(*keys).orderBy("_slice")))
     seeded = sliced.withColumn("_real", F.lit(True)).unionByName(carried_in, allowMissingColumns=True)
     window = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first("_real"), *order)

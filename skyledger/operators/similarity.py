@@ -74,10 +74,9 @@ def nearest_vectors(rows: DataFrame, count: int, region_size: int = 512) -> Data
     """
     rows = materialize(rows.select("id", "vector"))
     wanted = count + 1
-    lowest = rows.withColumn("rank", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
-    distinct = materialize(
-        lowest.where(F.col("rank") <= wanted).groupBy("vector").agg(F.min("id").alias("key"), F.collect_list("id").alias("ids"))
-    )
+    rank = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    lowest = rows.withColumn("rank", rank).where(F.col("rank") <= wanted)
+    distinct = materialize(lowest.groupBy("vector").agg(F.min("id").alias("key"), F.collect_list("id").alias("ids")))
     found = _search(distinct.select("key", "vector"), wanted, region_size)
     found = _closest(found, "key", "found", wanted).drop("rank")
     neighbours = found.join(distinct.select(F.col("key").alias("found"), F.explode("ids").alias("neighbour")), "found")

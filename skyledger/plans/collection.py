@@ -50,12 +50,12 @@ def collect(
     landing = landing_table(spark, folder).create()
     with workspace(spark) as keep:
         answers = keep(with_is_object(fetched).withColumn("reason", _unusable(fetched)))
-        faults = answers.select("list_id", "reason").dropna().union(incomplete.select("*", F.lit("incomplete_location")))
+        unasked = incomplete.withColumn("reason", F.lit("incomplete_location"))
+        faults = answers.select("list_id", "reason").dropna().union(unasked)
         failed = keep(faults.groupBy("list_id").agg(F.min("reason").alias("reason")))
         usable = join_skewed(answers, failed, ["list_id"], "left_anti")
-        new = last_per(
-            usable.select("list_id", "file_name", "kind", "location_id", "body"), ["list_id", "file_name"], ["location_id"]
-        ).withColumns({"fetched_at": F.lit(run_at), "fetch_date": F.lit(day)})
+        stamped = usable.withColumns({"fetched_at": F.lit(run_at), "fetch_date": F.lit(day)})
+        new = last_per(landing.conform(stamped), ["list_id", "file_name"], ["location_id"])
         earlier = join_skewed(landing.read([day]), usable.select("list_id").distinct(), ["list_id"], "left_anti")
         landing.replace_partitions(new.unionByName(earlier))
         refusals = refusals_table(spark, folder).create()

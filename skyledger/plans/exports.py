@@ -58,4 +58,5 @@ def export_payloads(rows: DataFrame, folder: str) -> DataFrame:
         )
     )
     lines.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
-    return rows.sparkSession.read.json(path, "row_id BIGINT, ts_text STRING, dt BIGINT, payload STRING", mode="FAILFAST")
+    schema = "row_id BIGINT, ts_text STRING, dt BIGINT, payload STRING"
+    return rows.sparkSession.read.json(path, schema, mode="FAILFAST")

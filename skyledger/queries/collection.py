@@ -81,4 +81,5 @@ def flatten_current_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a stage row drops from each sound current answer."""
     answers = once_per_document(current_details(read_input(spark, data_dir, "current_docs")))
     details = ["pressure", "visibility", "cloud_cover", "wind_deg", "wind_gust", F.col("rain_1h").alias("rain_mm")]
-    return answers.select("doc_id", "location_id", *PLACE, "ts", *details, "conditions", "local_date", "daylight_seconds")
+    derived = ["conditions", "local_date", "daylight_seconds"]
+    return answers.select("doc_id", "location_id", *PLACE, "ts", *details, *derived)

@@ -13,7 +13,9 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_cities(read_input(spark, data_dir, "weather_raw"))
 
 
-def predict_next_day_temperature(spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 6, 15)) -> DataFrame:
+def predict_next_day_temperature(
+    spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 6, 15)
+) -> DataFrame:
     """Each city's mean temperature, predicted the day before."""
     return temperature.predict_next_day(read_input(spark, data_dir, "weather_raw"), held_out_from)
 

@@ -31,16 +31,18 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     def census(id_column: str) -> list[Column]:
         return [F.count("*").alias("row_count"), F.min(id_column).alias("min_id"), F.max(id_column).alias("max_id")]
 
-    cities = store.cities.read().agg(F.lit(None).cast("date").alias("obs_date"), *census("city_id"))
-    facts = store.facts.read().groupBy("obs_date").agg(*census("id"))
-    return cities.select(F.lit(store.cities.name).alias("table_name"), "*").union(facts.select(F.lit(store.facts.name), "*"))
+    no_day = F.lit(None).cast("date").alias("obs_date")
+    cities = store.cities.read().agg(F.lit(store.cities.name).alias("table_name"), no_day, *census("city_id"))
+    facts = store.facts.read().groupBy("obs_date").agg(*census("id")).select(F.lit(store.facts.name), "*")
+    return cities.union(facts)
 
 
 def bootstrap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty store from the history files, and list its facts."""
     store = Store(spark, fresh_folder(spark))
     report = loading.load_history(store, read_input(spark, data_dir, "history_docs"))
-    return loading.added_observations(store, report).select(*PLACE, *COORDINATES, "ts", "source", "kind", "dt", *READINGS)
+    added = loading.added_observations(store, report)
+    return added.select(*PLACE, *COORDINATES, "ts", "source", "kind", "dt", *READINGS)
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +72,10 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, fresh_folder(spark)).import_tables(cities)
     loading.load_places(store, rows)
     before = cities.select(F.col("city_id").alias("stored_city_id"), F.struct(*COORDINATES).alias("before"))
-    outcome = F.when(F.isnull("before"), "inserted").when(F.struct(*COORDINATES) != F.col("before"), "updated")
+    has_moved = F.struct(*COORDINATES) != F.col("before")
+    outcome = F.when(F.isnull("before"), "inserted").when(has_moved, "updated").otherwise("unchanged")
     compared = store.cities.read().join(before, F.col("city_id") == F.col("stored_city_id"), "left")
-    return compared.select(*PLACE, "stored_city_id", "city_id", *COORDINATES, outcome.otherwise("unchanged").alias("outcome"))
+    return compared.select(*PLACE, "stored_city_id", "city_id", *COORDINATES, outcome.alias("outcome"))
 
 
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,8 @@ def scheduled_run(
             F.max("ts").alias("last_ts"),
         )
     )
-    return store.cities.read().join(counts, "city_id", "left").fillna(0, ["bootstrap_facts", "current_facts"]).drop("city_id")
+    places = store.cities.read().join(counts, "city_id", "left")
+    return places.fillna(0, ["bootstrap_facts", "current_facts"]).drop("city_id")
 
 
 class _StoreThatStops(Store):

@@ -8,7 +8,8 @@ WITH split AS (
         [CASE WHEN regexp_full_match(text, '[-+.\deE]+') AND isfinite(try_cast(text AS DOUBLE))
             THEN try_cast(text AS DOUBLE) END FOR text IN f] AS n,
         f[1] AS name, f[2] AS country, n[3] AS lat, n[4] AS lon,
-        CASE WHEN regexp_full_match(f[5], '\d{4}-\d\d-\d\dT[\d:.]+(Z|[-+][\d:]+)') THEN try_cast(f[5] AS TIMESTAMPTZ) END AS ts,
+        CASE WHEN regexp_full_match(f[5], '\d{4}-\d\d-\d\dT[\d:.]+(Z|[-+][\d:]+)')
+            THEN try_cast(f[5] AS TIMESTAMPTZ) END AS ts,
         n[6] AS temp, n[7] AS feels_like,
         CASE WHEN regexp_full_match(f[8], '[-+]?\d+') THEN try_cast(f[8] AS INT) END AS humidity,
         n[9] AS wind_speed, f[10] AS description

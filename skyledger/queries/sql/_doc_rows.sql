@@ -7,7 +7,8 @@ WITH listed AS (
         if(kind = 'current', [j], j->'$.list[*]') AS items
     FROM bodies
 ), spread AS (
-    SELECT * EXCLUDE (items), unnest(if(len(items) > 0, items, [NULL])) AS item, unnest(range(len(items)))::INT AS item_no
+    SELECT * EXCLUDE (items), unnest(if(len(items) > 0, items, [NULL])) AS item,
+        unnest(range(len(items)))::INT AS item_no
     FROM listed
 ), typed AS (
     SELECT *,
@@ -37,7 +38,8 @@ WITH listed AS (
                 WHEN 'BIGINT' THEN humidity IS NOT NULL WHEN 'UBIGINT' THEN humidity IS NOT NULL ELSE false END AS fits
     FROM spread
 ), judged AS (
-    SELECT *, http_status IS NOT DISTINCT FROM 200 AND is_object AND bool_and(fits) OVER (PARTITION BY kind, doc_id) AS sound
+    SELECT *, http_status IS NOT DISTINCT FROM 200 AND is_object AND bool_and(fits)
+        OVER (PARTITION BY kind, doc_id) AS sound
     FROM typed
 )
 SELECT *, bool_and(sound) OVER (PARTITION BY kind, batch_id) AS batch_sound,

@@ -5,7 +5,8 @@ WITH weeks AS (
 ), profiles AS (
     SELECT city_id, list(mean ORDER BY week) AS profile FROM weeks GROUP BY city_id HAVING count(*) = 8
 ), pairs AS (
-    SELECT a.city_id, list_distance(a.profile, b.profile) AS distance FROM profiles a JOIN profiles b ON a.city_id <> b.city_id
+    SELECT a.city_id, list_distance(a.profile, b.profile) AS distance
+    FROM profiles a JOIN profiles b ON a.city_id <> b.city_id
 )
 SELECT city_id, (row_number() OVER (PARTITION BY city_id ORDER BY distance))::INT AS similar_rank, distance
 FROM pairs QUALIFY similar_rank <= 5

@@ -5,7 +5,8 @@ WITH marked AS (
 )
 SELECT batch_id, count(*) AS row_count, count(*) FILTER (NOT is_named) AS nameless_rows,
     count(*) FILTER (is_named AND ts IS NULL) AS missing_ts_rows,
-    count(ts) FILTER (is_named) - count(DISTINCT (name, country, ts)) FILTER (is_named AND ts IS NOT NULL) AS repeated_rows,
+    count(ts) FILTER (is_named) - count(DISTINCT (name, country, ts)) FILTER (is_named
+        AND ts IS NOT NULL) AS repeated_rows,
     count(DISTINCT (name, country)) FILTER (is_named) AS places,
     count(DISTINCT (name, country)) FILTER (is_named AND city_id IS NULL) AS new_places,
     count(DISTINCT (name, country)) FILTER (is_named AND positions > 1) AS conflicting_places,

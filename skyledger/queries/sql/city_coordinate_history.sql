@@ -4,7 +4,8 @@ WITH moves AS (
     FROM observed WHERE name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
     WINDOW w AS (PARTITION BY name, country ORDER BY fetched_at, doc_id)
 ), numbered AS (
-    SELECT *, (sum(moved::INT) OVER (PARTITION BY name, country ORDER BY fetched_at, doc_id))::INT AS version_no FROM moves
+    SELECT *, (sum(moved::INT) OVER (PARTITION BY name, country ORDER BY fetched_at, doc_id))::INT AS version_no
+    FROM moves
 )
 SELECT name, country, version_no, lat, lon, count(*) AS documents, min(fetched_at) AS valid_from,
     lead(min(fetched_at)) OVER (PARTITION BY name, country ORDER BY version_no) AS valid_to

@@ -10,7 +10,9 @@ WITH RECURSIVE visited AS (
     )
 )
 SELECT kind, json_path,
-    CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN json_type(value) = 'VARCHAR' THEN 'string'
+    CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        WHEN json_type(value) = 'VARCHAR' THEN 'string'
         ELSE lower(coalesce(json_type(value), 'NULL')) END AS json_type,
-    count(*) AS occurrences, count(DISTINCT doc_id) AS documents, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+    count(*) AS occurrences, count(DISTINCT doc_id) AS documents, min(fetched_at) AS first_seen,
+        max(fetched_at) AS last_seen
 FROM visited WHERE json_path IS NOT NULL GROUP BY ALL

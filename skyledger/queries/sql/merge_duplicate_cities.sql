@@ -10,5 +10,6 @@ WITH copies AS (
     FROM copies GROUP BY ALL
 )
 SELECT kept_id AS city_id, name, country, lat, lon, removed_cities, count(*) FILTER (survives) AS kept_facts,
-    count(*) FILTER (survives AND judged.city_id <> kept_id) AS moved_facts, count(*) FILTER (NOT survives) AS removed_facts
+    count(*) FILTER (survives AND judged.city_id <> kept_id) AS moved_facts,
+        count(*) FILTER (NOT survives) AS removed_facts
 FROM merged LEFT JOIN judged USING (kept_id) GROUP BY ALL

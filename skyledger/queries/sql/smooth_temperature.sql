@@ -1,5 +1,6 @@
 WITH RECURSIVE smoothed AS (
-    SELECT d.city_id, d.obs_date, d.temp_mean, NULL::DOUBLE AS expected_temp, d.temp_mean AS temp_level, 0::DOUBLE AS temp_trend
+    SELECT d.city_id, d.obs_date, d.temp_mean, NULL::DOUBLE AS expected_temp, d.temp_mean AS temp_level,
+        0::DOUBLE AS temp_trend
     FROM daily_temps d ANTI JOIN daily_temps p ON d.city_id = p.city_id AND d.obs_date = p.obs_date + 1
     UNION ALL
     SELECT d.city_id, d.obs_date, d.temp_mean, p.temp_level + p.temp_trend AS expected,

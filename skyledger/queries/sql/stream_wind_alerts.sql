@@ -7,7 +7,8 @@ WITH RECURSIVE used AS MATERIALIZED (
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT FALSE
     )
 ), walk AS (
-    SELECT DISTINCT location_id, 0::BIGINT AS step, NULL::TIMESTAMPTZ AS was_open, NULL::TIMESTAMPTZ AS is_open FROM used
+    SELECT DISTINCT location_id, 0::BIGINT AS step, NULL::TIMESTAMPTZ AS was_open, NULL::TIMESTAMPTZ AS is_open
+    FROM used
     UNION ALL
     SELECT u.location_id, u.step, is_open,
         CASE WHEN wind_speed >= 10.8 THEN coalesce(is_open, ts) WHEN wind_speed >= 8 THEN is_open END

@@ -5,7 +5,8 @@ WITH checked AS (
     SELECT name, country, lat, lon FROM (SELECT * FROM checked QUALIFY max(positions) OVER (PARTITION BY batch_id) = 1)
     QUALIFY row_number() OVER (PARTITION BY name, country ORDER BY batch_id DESC) = 1
 ), matched AS (
-    SELECT n.*, p.city_id FROM newest n LEFT JOIN place_ids p ON n.name = p.name AND n.country IS NOT DISTINCT FROM p.country
+    SELECT n.*, p.city_id FROM newest n LEFT JOIN place_ids p ON n.name = p.name
+        AND n.country IS NOT DISTINCT FROM p.country
 )
 SELECT coalesce(c.name, m.name) AS name, coalesce(c.country, m.country) AS country, c.city_id AS stored_city_id,
     if(m.name IS NULL, c.lat, m.lat) AS lat, if(m.name IS NULL, c.lon, m.lon) AS lon,

@@ -119,7 +119,8 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each stage row as ISO 8601 text, and that text parsed again."""
     text = times.iso_timestamp("ts")
-    return _stage_rows(spark, data_dir).select("row_id", text.alias("ts_text"), times.parse_iso_timestamp(text).alias("ts"))
+    parsed = times.parse_iso_timestamp(text)
+    return _stage_rows(spark, data_dir).select("row_id", text.alias("ts_text"), parsed.alias("ts"))
 
 
 def timestamp_to_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,8 @@ def load_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input and target text of each stage row that can be described."""
-    return dataset.with_texts(dataset.describable(_stage_rows(spark, data_dir))).select("row_id", "input_text", "target_text")
+    rows = dataset.describable(_stage_rows(spark, data_dir))
+    return dataset.with_texts(rows).select("row_id", "input_text", "target_text")
 
 
 def dataset_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

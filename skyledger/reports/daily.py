@@ -65,7 +65,8 @@ def report_table(spark: SparkSession, folder: str) -> Table:
     schema = """city_id BIGINT, report_date DATE, name STRING, observations BIGINT, temp_min DOUBLE,
         temp_max DOUBLE, temp_mean DOUBLE, humidity_mean DOUBLE, wind_max DOUBLE, top_description STRING,
         report STRING, lang STRING"""
-    return Table(spark, folder, "daily_reports", schema, "lang", sort_by=("city_id", "report_date"), many_partitions=False)
+    lookup_order = ("city_id", "report_date")
+    return Table(spark, folder, "daily_reports", schema, "lang", sort_by=lookup_order, many_partitions=False)
 
 
 def write_reports(

@@ -53,13 +53,15 @@ def _scores(size: int) -> list[Column]:
 def score_candidates(candidates: DataFrame, targets: DataFrame) -> DataFrame:
     """ROUGE-1 and ROUGE-2 of every candidate whose report is known."""
     pairs = candidates.join(targets.select("report_id", "report_text"), "report_id").dropDuplicates(["candidate_id"])
-    return rouge_n(pairs.select("candidate_id", "report_id", "model_name", "candidate_text", "report_text"), "candidate_id")
+    texts = pairs.select("candidate_id", "report_id", "model_name", "candidate_text", "report_text")
+    return rouge_n(texts, "candidate_id")
 
 
 def rank_models(candidates: DataFrame, targets: DataFrame) -> DataFrame:
     """Rank the models of each language by the mean ROUGE-L of their last try at each report."""
     last_tries = last_per(candidates, ["model_name", "report_id"], ["candidate_id"])
-    score = F.pandas_udf(_rouge_l, "double")(*(F.array_join(tokens(name), " ") for name in ("candidate_text", "report_text")))
+    spaced_tokens = (F.array_join(tokens(name), " ") for name in ("candidate_text", "report_text"))
+    score = F.pandas_udf(_rouge_l, "double")(*spaced_tokens)
     means = (
         last_tries.join(targets, "report_id")
         .withColumn("score", score)

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import once
 from skyledger.functions.text import empty_to_null, folded, phrase, tokens
 from skyledger.operators.keyed import join_skewed, last_per
 from skyledger.reports.scoring import rouge_n
@@ -61,7 +62,9 @@ def labelled_days(targets: DataFrame, days: DataFrame) -> DataFrame:
     return join_skewed(texts, days, ["city_id", "report_date"])
 
 
-def train_and_evaluate(labelled: DataFrame, held_out_from: date, folder: str, parameters: Parameters = Parameters()) -> DataFrame:
+def train_and_evaluate(
+    labelled: DataFrame, held_out_from: date, folder: str, parameters: Parameters = Parameters()
+) -> DataFrame:
     """Train on the earlier reports, write the later ones from the saved model, and record their score."""
     spark, labelled = labelled.sparkSession, materialize(labelled)
     model = train(labelled.where(F.col("report_date") < held_out_from), folder, parameters)
@@ -105,16 +108,18 @@ def write(days: DataFrame, model: DataFrame, key: list[str]) -> DataFrame:
     for cue in cues:
         days = days.join(offers.toDF("lang", "at_hand", cue, f"{cue}_rules"), ["lang", "at_hand", cue], "left")
     offered = F.sort_array(F.concat(*(F.coalesce(f"{cue}_rules", F.array()) for cue in cues)))
-    days = days.withColumn("offered", F.explode(F.array(offered)))
+    days = days.withColumn("offered", once(offered))
 
     def wins_position(candidate: Column, index: Column) -> Column:
         return ~candidate["position"].eqNullSafe(F.get("offered", index + 1)["position"])
 
-    drafted = days.withColumn("text", F.printf(F.array_join(F.filter("offered", wins_position)["template"], " "), *fillers))
+    template = F.array_join(F.filter("offered", wins_position)["template"], " ")
+    drafted = days.withColumn("text", once(F.printf(template, *fillers)))
     text = empty_to_null(F.col("text"))
     named_text = F.when(F.contains(text, "name"), text).otherwise(F.concat_ws(": ", "name", text))
     languages = model.select("lang", F.lit(True).alias("is_known")).distinct()
-    return drafted.join(languages, "lang", "left").select(*key, F.when(F.col("is_known"), named_text).alias("written_text"))
+    written_text = F.when(F.col("is_known"), named_text).alias("written_text")
+    return drafted.join(languages, "lang", "left").select(*key, written_text)
 
 
 def _sky() -> Column:

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import once
 from skyledger.functions.json_values import (
     is_object_or_null,
     is_text_or_null,
@@ -104,9 +105,7 @@ def _parse(documents: DataFrame, fields: str, texts_fit: Column) -> DataFrame:
 
 
 def _with_parsed(documents: DataFrame, fields: str) -> DataFrame:
-    # Filters are pushed through a projection by copying its expressions, which would parse each
-    # body once per condition. They stop at a generator.
-    return documents.withColumn("parsed", F.explode(F.array(parse_object(F.col("body"), fields))))
+    return documents.withColumn("parsed", once(parse_object(F.col("body"), fields)))
 
 
 def _condition_fits(reading: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import once
 from skyledger.functions.readings import if_finite
 from skyledger.functions.text import empty_to_null
 from skyledger.functions.times import iso_timestamp, parse_iso_timestamp
@@ -52,12 +53,13 @@ def parse_records(records: DataFrame) -> DataFrame:
         lambda field: F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"')),
     )
     fields = F.when(~text.contains('"'), F.split(text, ",")).when(~open_quote, quoted_fields)
-    split = records.where(F.col("record_no") != 0).withColumn("fields", F.explode(F.array(fields)))
+    split = records.where(F.col("record_no") != 0).withColumn("fields", once(fields))
+    reason = F.when(open_quote, "open_quote").when(F.size("fields") != len(STAGE_COLUMNS), "field_count")
     return _typed(
         split.select(
             "file_path",
             "record_no",
-            F.when(open_quote, "open_quote").when(F.size("fields") != len(STAGE_COLUMNS), "field_count").alias("reason"),
+            reason.alias("reason"),
             *(F.get("fields", position).alias(name) for position, name in enumerate(STAGE_COLUMNS)),
         )
     )
@@ -109,7 +111,7 @@ def _typed_value(text: Column, data_type: str) -> Column:
 def _typed(texts: DataFrame) -> DataFrame:
     values = F.struct(*(_typed_value(F.col(name), data_type).alias(name) for name, data_type in STAGE_TYPES.items()))
     unreadable = F.coalesce(*(F.when((F.col(name) != "") & F.isnull(f"values.{name}"), name) for name in STAGE_COLUMNS))
-    return texts.withColumn("values", F.explode(F.array(values))).select(
+    return texts.withColumn("values", once(values)).select(
         "file_path",
         "record_no",
         "values.*",

@@ -19,7 +19,9 @@ def broken_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/broken", ["doc_id"])
 
 
-def start_loading(answers: DataFrame, store: Store, folder: str, zone: str = "UTC", interval: str | None = None) -> StreamingQuery:
+def start_loading(
+    answers: DataFrame, store: Store, folder: str, zone: str = "UTC", interval: str | None = None
+) -> StreamingQuery:
     """Load answers as they arrive, each standing alone rather than with its run.
 
     The fact table itself tells what has been loaded, so a replayed delivery adds nothing. Each

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.analytics.forecasts import MATCH_SECONDS
 from skyledger.functions.readings import is_plausible
-from skyledger.functions.times import HOUR, seconds_between, time_slot, utc_date
+from skyledger.functions.times import HOUR, seconds_between, utc_date
 from skyledger.operators.flatten import current_rows, forecast_items, once_per_document
 from skyledger.operators.sequences import clock_slice, with_preceding
 from skyledger.scratch import workspace
@@ -141,7 +141,9 @@ def read_outages(spark: SparkSession, folder: str) -> DataFrame:
     return _outage_days(spark, folder).read().where(F.isnotnull("outage")).select("location_id", "outage.*")
 
 
-def start_outages(answers: DataFrame, folder: str, max_pause_hours: int = 25, interval: str | None = None) -> StreamingQuery:
+def start_outages(
+    answers: DataFrame, folder: str, max_pause_hours: int = 25, interval: str | None = None
+) -> StreamingQuery:
     """Group each location's failed requests into outages, which a late failure may join together.
 
     Failures of one UTC day always belong together, so the stream counts them per day, and a batch

@@ -37,7 +37,9 @@ def writer(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWrit
     return rows.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
 
 
-def on_changes(rows: DataFrame, folder: str, interval: str | None, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def on_changes(
+    rows: DataFrame, folder: str, interval: str | None, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
     """Start a stream that passes the new or changed rows of each batch to `handle`."""
     return writer(rows, folder, interval).outputMode("update").foreachBatch(handle).start()
 
@@ -58,7 +60,8 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % self.full_every == 0:
-            changes = self._newest(self._versions(batch_id).unionByName(changes.withColumn("batch_no", F.lit(batch_id))))
+            versioned = changes.withColumn("batch_no", F.lit(batch_id))
+            changes = self._newest(self._versions(batch_id).unionByName(versioned))
         changes.write.mode("overwrite").parquet(self._partition(batch_id))
 
     def changes(self, batch_id: int) -> DataFrame:

@@ -39,14 +39,18 @@ def current_body(name: str = "Ash", country: str | None = "XA", lat: float | Non
 
 
 def series_body(*items: dict, name: str = "Ash", lat: float = 1.0) -> str:
-    return json.dumps({"city": {"name": name, "country": "XA", "coord": {"lat": lat, "lon": 2.0}}, "list": items}, indent=1)
+    return json.dumps(
+        {"city": {"name": name, "country": "XA", "coord": {"lat": lat, "lon": 2.0}}, "list": items}, indent=1
+    )
 
 
 def answers(spark: SparkSession, *rows: dict | str) -> DataFrame:
     """Answers from bodies, or from dicts that also set other columns. Each is its own run by default."""
 
     def complete(number: int, row: dict | str) -> dict:
-        usual = {"doc_id": number, "run_id": number, "location_id": 1, "fetched_at": at("06-30 06:05"), "http_status": 200}
+        usual = {
+            "doc_id": number, "run_id": number, "location_id": 1, "fetched_at": at("06-30 06:05"), "http_status": 200
+        }
         return usual | (row if isinstance(row, dict) else {"body": row})
 
     return frame(spark, schemas.ANSWERS, *(complete(number, row) for number, row in enumerate(rows, 1)))

@@ -59,7 +59,9 @@ def _in_utc(value):
 
 def _sort_key(row: tuple):
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [math.inf if math.isnan(value) else round(value + 1.234e-8, 6) for value in row if isinstance(value, float)]
+    floats = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    # The odd offset keeps short decimals away from the points where noise would change their order.
+    return exact, [round(value + 1.234e-8, 6) for value in floats]
 
 
 def _same(first, second) -> bool:

@@ -44,12 +44,21 @@ DAMAGED_BODIES = [None, "", "null", "{}", "[]", "[{}]", "7", "<html>", '{"name":
 
 def write_odd_tables(folder: Path, seed: int = 7) -> None:
     draw = random.Random(seed)
-    cities = [(3 * number + 2, *place) for number, place in enumerate([*PLACES, PLACES[4], ("Stateless", None, None, NAN)])]
+    cities = [
+        (3 * number + 2, *place) for number, place in enumerate([*PLACES, PLACES[4], ("Stateless", None, None, NAN)])
+    ]
     facts = _facts(draw, [city[0] for city in cities[:-3] + cities[-2:]])
     text, real, whole, small = pa.string(), pa.float64(), pa.int64(), pa.int32()
     place = {"name": text, "country": text, "lat": real, "lon": real}
     readings = {"temp": real, "feels_like": real, "humidity": small, "wind_speed": real, "description": text}
-    answer = {"doc_id": whole, "run_id": whole, "location_id": whole, "fetched_at": INSTANT, "http_status": small, "body": text}
+    answer = {
+        "doc_id": whole,
+        "run_id": whole,
+        "location_id": whole,
+        "fetched_at": INSTANT,
+        "http_status": small,
+        "body": text,
+    }
     payload = pa.struct(
         {
             "dt": whole,
@@ -72,7 +81,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
     write("history_docs", _histories(draw), doc_id=whole, batch_id=whole, file_path=text, body=text)
     write("csv_records", _csv_records(draw), file_path=text, record_no=whole, record_text=text)
     targets, candidates = _reports(draw)
-    write("report_targets", targets, report_id=whole, city_id=whole, report_date=pa.date32(), lang=text, report_text=text)
+    write(
+        "report_targets", targets, report_id=whole, city_id=whole, report_date=pa.date32(), lang=text, report_text=text
+    )
     write("report_candidates", candidates, candidate_id=whole, report_id=whole, model_name=text, candidate_text=text)
 
 
@@ -104,7 +115,8 @@ def _facts(draw: random.Random, city_ids: list[int]) -> list[tuple]:
         usual = _readings(draw)
         for _ in range(draw.choice([12, 90, 90])):
             ts = _instant(draw, days[:2] if city_id == city_ids[7] else days)
-            temp, feels_like, humidity, wind, sky = usual if city_id in city_ids[1:3] and ts.day < 14 else _readings(draw)
+            is_frozen = city_id in city_ids[1:3] and ts.day < 14
+            temp, feels_like, humidity, wind, sky = usual if is_frozen else _readings(draw)
             main = {"temp": _rarely(draw, temp, NAN, chance=0.02), "feels_like": feels_like, "humidity": humidity}
             payload = {
                 "dt": _rarely(draw, round(ts.timestamp()), None, int(ts.timestamp()), 1000 * int(ts.timestamp())),
@@ -113,14 +125,18 @@ def _facts(draw: random.Random, city_ids: list[int]) -> list[tuple]:
                 "weather": _rarely(draw, [{"description": sky}], None, [], [None], [None, {"description": "fog"}]),
             }
             source = _rarely(draw, "openweather", None, "station", "bootstrap", chance=0.2)
-            rows.append((city_id, ts, source, _rarely(draw, "current", "forecast", "forecast", "Current", chance=0.15), payload))
+            rows.append(
+                (city_id, ts, source, _rarely(draw, "current", "forecast", "forecast", "Current", chance=0.15), payload)
+            )
     rows.sort(key=lambda row: _rarely(draw, row[1], row[1] + timedelta(days=40), chance=0.1))
     return [(2**33 + 70_001 * number, *row) for number, row in enumerate(rows)]
 
 
 def _locations() -> list[tuple]:
     listed = [(name, lat, lon) for name, _, lat, lon in PLACES]
-    listed += [(None, 10.0, 20.0), ("At sea", 40.0, -30.0), ("a/b", 10.3, 20.1), ("Lost", NAN, 0.0), ("Far", 89.7, -45.0)]
+    listed += [
+        (None, 10.0, 20.0), ("At sea", 40.0, -30.0), ("a/b", 10.3, 20.1), ("Lost", NAN, 0.0), ("Far", 89.7, -45.0)
+    ]
     return [(number + 1, 10 * (number // 2), *entry) for number, entry in enumerate(listed)]
 
 
@@ -139,8 +155,12 @@ def _item(draw: random.Random, ts: datetime, damage: float) -> dict:
     seconds = ts.timestamp() if ts.microsecond else int(ts.timestamp())
     item = {
         "dt": _rarely(draw, seconds, None, str(seconds), True, 1e18, [seconds], chance=2 * damage),
-        "main": {"temp": temp, "feels_like": feels_like, "humidity": humidity, "pressure": _rarely(draw, 1010, "1010", 1e3)},
-        "wind": _rarely(draw, {"speed": wind, "deg": _rarely(draw, 90, 2**40), "gust": draw.choice([3, 4.5, "5"])}, None),
+        "main": {
+            "temp": temp, "feels_like": feels_like, "humidity": humidity, "pressure": _rarely(draw, 1010, "1010", 1e3)
+        },
+        "wind": _rarely(
+            draw, {"speed": wind, "deg": _rarely(draw, 90, 2**40), "gust": draw.choice([3, 4.5, "5"])}, None
+        ),
         "weather": _rarely(draw, [first], None, [], [None], [first, {"main": "Mist", "description": 1}, 5], chance=0.2),
         "clouds": _rarely(draw, {"all": 40}, 40, None, {"all": True}, chance=0.2),
         "rain": draw.choice([{"1h": 0.5, "3h": 2}, None, "none"]),
@@ -166,7 +186,9 @@ def _current_body(draw: random.Random, place: tuple, fetched_at: datetime) -> di
     return _item(draw, ts, damage=0.03) | {
         "name": _rarely(draw, name, 7, chance=0.01),
         "coord": {"lat": lat, "lon": lon},
-        "sys": {"country": country, "sunrise": draw.choice([0, 100, 100, None]), "sunset": _rarely(draw, 40_000, 0, "x")},
+        "sys": {
+            "country": country, "sunrise": draw.choice([0, 100, 100, None]), "sunset": _rarely(draw, 40_000, 0, "x")
+        },
         "timezone": draw.choice([32_400, -37_800, None]),
         **_rarely(draw, {}, {"extra": [[1, None], {"a.b": {"": False}}], "Name": "other"}),
     }
@@ -176,7 +198,9 @@ def _series_body(draw: random.Random, place: tuple, fetched_at: datetime) -> dic
     name, country, lat, lon = place
     days = [fetched_at.date() + timedelta(days=ahead) for ahead in range(3)]
     items = [_item(draw, _instant(draw, days), damage=0.005) for _ in range(9)]
-    city = {"name": name, "country": country, "coord": {"lat": lat, "lon": lon}, "timezone": draw.choice([-3_600, None])}
+    city = {
+        "name": name, "country": country, "coord": {"lat": lat, "lon": lon}, "timezone": draw.choice([-3_600, None])
+    }
     return {"city": _rarely(draw, city, {}, None), "list": _rarely(draw, items, [], None, [None], {}, chance=0.1)}
 
 
@@ -234,7 +258,9 @@ def _csv_records(draw: random.Random) -> list[tuple]:
 
 def _reports(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
     def prose() -> str | None:
-        words = draw.choices(["Hub", "rain", "RAIN", "21.5°C", "맑음", "é", "a_b", "²", "was.", "\n"], k=draw.randrange(1, 14))
+        words = draw.choices(
+            ["Hub", "rain", "RAIN", "21.5°C", "맑음", "é", "a_b", "²", "was.", "\n"], k=draw.randrange(1, 14)
+        )
         return _rarely(draw, " ".join(words), None, "", "?!", chance=0.15)
 
     targets = [
@@ -242,5 +268,7 @@ def _reports(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
         for number, lang in enumerate(draw.choices(["en", "en", "ko", "fr", None], k=60))
     ]
     models = ["small", "large", None]
-    candidates = [(number, _rarely(draw, draw.randrange(64), None), draw.choice(models), prose()) for number in range(150)]
+    candidates = [
+        (number, _rarely(draw, draw.randrange(64), None), draw.choice(models), prose()) for number in range(150)
+    ]
     return targets, candidates + candidates[:20]

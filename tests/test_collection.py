@@ -36,7 +36,9 @@ def echoing(edition: int = 1, failing_lat: str = "9.0") -> HttpAnswers:
 
 def test_every_location_is_asked_for_both_kinds(spark, folder):
     assert collect(frame(spark, LOCATIONS, (1, 1, "A/b", 1.5, -0.00001)), SERVICE, echoing(), folder, RUN_AT) == {}
-    landed = {name: json.loads(body) for name, body in rows_of(landing_table(spark, folder).read(), "file_name", "body")}
+    landed = {
+        name: json.loads(body) for name, body in rows_of(landing_table(spark, folder).read(), "file_name", "body")
+    }
     assert landed == {
         f"A/b_{kind}.json": {
             "url": f"https://weather.example/data/2.5/{endpoint}?lat=1.5&lon=-0.00001&units=metric&lang=en",
@@ -55,7 +57,9 @@ def test_a_list_lands_all_or_nothing_and_a_rerun_replaces_only_what_succeeds(spa
     failures = rows_of(refusals_table(spark, folder).read(), "batch", "reason")
     assert failures == [("3", "request_failed"), ("4", "not_object"), ("5", "incomplete_location")]
 
-    collect(locations.where("list_id < 3"), SERVICE, echoing(2, failing_lat="2.0"), folder, RUN_AT, include_forecast=False)
+    collect(
+        locations.where("list_id < 3"), SERVICE, echoing(2, failing_lat="2.0"), folder, RUN_AT, include_forecast=False
+    )
     landed = rows_of(landed_documents(spark, folder, date(2024, 6, 30)), "run_id", "body")
     assert [(run_id, json.loads(body)["판"]) for run_id, body in landed] == [(1, 2), (2, 1)]
     assert landing_table(spark, folder).read().count() == 2

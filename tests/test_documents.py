@@ -17,7 +17,7 @@ SOUND += ['{"name": 1, "name": "a"}', '{"_closing": 1, "rejected": "x", "values"
 def test_soundness(spark):
     documents = answers(spark, *NOT_OBJECTS, *WRONG_TYPES, *SOUND)
     checked = flatten_current(with_is_object(documents)).orderBy("doc_id").select("is_object", "sound").collect()
-    assert checked == [(False, False)] * len(NOT_OBJECTS) + [(True, False)] * len(WRONG_TYPES) + [(True, True)] * len(SOUND)
+    assert checked == [(body not in NOT_OBJECTS, body in SOUND) for body in NOT_OBJECTS + WRONG_TYPES + SOUND]
 
 
 def test_a_failed_request_is_broken_whatever_its_body(spark):
@@ -26,14 +26,18 @@ def test_a_failed_request_is_broken_whatever_its_body(spark):
 
 
 def test_the_description_is_that_of_the_first_element(spark):
-    arrays = ["null", "[]", "[null]", '[{"description": ""}]', '[{}, {"description": "b"}]', '[{"description": "a"}, {}]']
+    arrays = [
+        "null", "[]", "[null]", '[{"description": ""}]', '[{}, {"description": "b"}]', '[{"description": "a"}, {}]'
+    ]
     rows = current_rows(answers(spark, *(f'{{"weather": {array}}}' for array in arrays)))
     assert [row.description for row in rows.orderBy("doc_id").collect()] == [None] * 5 + ["a"]
 
 
 def test_details_of_a_wrong_type_read_as_null(spark):
     body = '{"main": {"temp": 3, "pressure": "9"}, "wind": {"gust": 7}, "rain": 1, "sys": {"sunrise": 0, "sunset": 9}}'
-    details = rows_of(current_details(answers(spark, body)), "temp", "pressure", "wind_gust", "rain_1h", "daylight_seconds")
+    details = rows_of(
+        current_details(answers(spark, body)), "temp", "pressure", "wind_gust", "rain_1h", "daylight_seconds"
+    )
     assert details == [(3.0, None, 7.0, None, None)]
 
 

@@ -27,14 +27,19 @@ def test_next_day_prediction_ignores_the_day_itself_and_later(spark, sample_dir)
     cooled = F.when(F.col("ts") >= at("06-20"), F.col("payload.main.temp") * 0.9).otherwise(F.col("payload.main.temp"))
     altered = stored.withColumn("payload", F.col("payload").withField("main.temp", cooled))
     before, after = (temperature.predict_next_day(rows, date(2024, 6, 15)) for rows in (stored, altered))
-    assert_same_rows(*(rows_of(rows.where("obs_date <= DATE '2024-06-20'").drop("actual_temp")) for rows in (before, after)))
+    assert_same_rows(
+        *(rows_of(rows.where("obs_date <= DATE '2024-06-20'").drop("actual_temp")) for rows in (before, after))
+    )
 
 
 def test_corrected_forecasts_are_closer_and_use_no_later_observation(spark, sample_dir):
     forecasts, current = read_inputs(spark, sample_dir, "forecast_docs", "current_docs")
     corrected = temperature.correct_forecasts(forecasts, current, date(2024, 6, 28))
     items = corrected.where("observed_temp IS NOT NULL").drop("ts").toPandas()
-    errors = {name: np.abs((items[name] - items.observed_temp).to_numpy()).mean() for name in ("corrected_temp", "forecast_temp")}
+    errors = {
+        name: np.abs((items[name] - items.observed_temp).to_numpy()).mean()
+        for name in ("corrected_temp", "forecast_temp")
+    }
     assert len(items) >= 500 and errors["corrected_temp"] <= 0.7 * errors["forecast_temp"]
     blind = temperature.correct_forecasts(forecasts, current.where(current.fetched_at < at("06-28")), date(2024, 6, 28))
     assert_same_rows(*(rows_of(rows.drop("observed_temp")) for rows in (corrected, blind)))
@@ -42,8 +47,11 @@ def test_corrected_forecasts_are_closer_and_use_no_later_observation(spark, samp
 
 def test_felt_temperature_is_much_closer_than_the_measured_one(spark, sample_dir):
     measured = read_input(spark, sample_dir, "weather_raw").select("id", "payload.main.temp")
-    rows = learning.impute_feels_like(spark, sample_dir).where("feels_like BETWEEN -120 AND 90").join(measured, "id").toPandas()
-    errors = {name: np.abs((rows[name] - rows.feels_like).to_numpy()).mean() for name in ("estimated_feels_like", "temp")}
+    labelled = learning.impute_feels_like(spark, sample_dir).where("feels_like BETWEEN -120 AND 90")
+    rows = labelled.join(measured, "id").toPandas()
+    errors = {
+        name: np.abs((rows[name] - rows.feels_like).to_numpy()).mean() for name in ("estimated_feels_like", "temp")
+    }
     assert len(rows) >= 500 and errors["estimated_feels_like"] <= 0.3 * errors["temp"]
 
 
@@ -51,7 +59,8 @@ def test_inferred_conditions_beat_any_constant_guess(spark, sample_dir):
     rows = learning.infer_missing_conditions(spark, sample_dir).toPandas()
     known = rows.dropna(subset="reported_group")
     assert rows.predicted_group.notna().all() and len(known) >= 500
-    assert (known.predicted_group == known.reported_group).mean() >= known.reported_group.value_counts(normalize=True).max() + 0.25
+    best_constant = known.reported_group.value_counts(normalize=True).max()
+    assert (known.predicted_group == known.reported_group).mean() >= best_constant + 0.25
 
 
 def test_models_fall_back_when_there_is_little_to_learn_from(spark):
@@ -59,7 +68,9 @@ def test_models_fall_back_when_there_is_little_to_learn_from(spark):
     assert rows_of(temperature.predict_next_day(two_days, date(2024, 6, 15)), "predicted_temp") == [(5.0,)]
     corrected = temperature.correct_forecasts(answers(spark, series_body(item())), answers(spark), date(2024, 6, 28))
     assert rows_of(corrected, "observed_temp", "corrected_temp") == [(None, 20.0)]
-    documents = answers(spark, {"body": current_body(), "fetched_at": at("06-01")}, '{"main": {"temp": 1, "humidity": 2}}')
+    documents = answers(
+        spark, {"body": current_body(), "fetched_at": at("06-01")}, '{"main": {"temp": 1, "humidity": 2}}'
+    )
     assert rows_of(conditions.infer_groups(documents, date(2024, 6, 29))) == [(2, None, "Clear")]
 
 
@@ -79,7 +90,8 @@ def test_climate_clusters_are_settled(spark, sample_dir):
 @pytest.mark.parametrize(("temps", "count"), [([3.0, 1.0, 3.0], 2), ([0.0] * 200 + [0.1, 0.2, 0.3, 0.4, 0.5, 50.0], 6)])
 def test_equal_points_share_a_cluster_and_none_is_empty(spark, temps, count):
     rows = facts(spark, *((number, number, "06-01", temp) for number, temp in enumerate(temps)))
-    payload = F.col("payload").withField("main.humidity", F.lit(50)).withField("wind", F.struct(F.lit(1.0).alias("speed")))
+    wind = F.struct(F.lit(1.0).alias("speed"))
+    payload = F.col("payload").withField("main.humidity", F.lit(50)).withField("wind", wind)
     clustered = clusters.cluster_cities(rows.withColumn("payload", payload), min_observations=1).toPandas()
     assert_settled(clustered, count)
     assert clustered.groupby("temp_mean").cluster_no.nunique().max() == 1
@@ -88,7 +100,9 @@ def test_equal_points_share_a_cluster_and_none_is_empty(spark, temps, count):
 def test_quantiles_are_within_their_rank_error(spark, sample_dir):
     groups = """SELECT country, date_trunc('month', obs_date)::DATE, list(temp ORDER BY temp)
         FROM temps JOIN cities USING (city_id) GROUP BY ALL"""
-    ordered = {(country, month): temps for country, month, temps in rows_of(run_sql(sql.with_shared(groups), sample_dir))}
+    ordered = {
+        (country, month): temps for country, month, temps in rows_of(run_sql(sql.with_shared(groups), sample_dir))
+    }
     for country, month, count, *estimates in rows_of(weather.approx_temperature_quantiles(spark, sample_dir)):
         for share, estimate in zip([0.05, 0.5, 0.95], estimates):
             ranks = (rank for rank, temp in enumerate(ordered[country, month], 1) if temp == estimate)

@@ -10,7 +10,9 @@ from skyledger.functions import geo, text, times
 from tests.builders import at, frame
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-INSTANTS = [EPOCH + timedelta(seconds=seconds) for seconds in (0, 0.5, 1.5, 2.5, 100.75, 0.500001, -0.5, -1.5, -0.000001)]
+INSTANTS = [
+    EPOCH + timedelta(seconds=seconds) for seconds in (0, 0.5, 1.5, 2.5, 100.75, 0.500001, -0.5, -1.5, -0.000001)
+]
 INSTANTS += [datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, 23, 59, 58, 500_001, UTC), at("03-10 02:30")]
 
 
@@ -36,12 +38,16 @@ def test_epoch_seconds_take_halves_to_even(apply):
 
 def test_only_real_iso_times_with_an_offset_parse(apply):
     good = ["2024-06-30T06:00:00Z", "2024-06-30T15:00+09:00", "2024-06-30T03:30:00-0230", "2024-06-30T07:00:00.0+01"]
-    bad = ["2024-06-30T06:00:00", "2024-06-30", "2023-02-29T00:00:00Z", "2024-06-30T25:00:00Z", "2024-06-30T06:00:00Z\n"]
+    bad = [
+        "2024-06-30T06:00:00", "2024-06-30", "2023-02-29T00:00:00Z", "2024-06-30T25:00:00Z", "2024-06-30T06:00:00Z\n"
+    ]
     assert apply(times.parse_iso_timestamp, "STRING", good + bad) == [at("06-30 06:00")] * 4 + [None] * 5
 
 
 def test_only_json_numbers_within_the_calendar_are_times(apply):
-    values = ["100.75", "1e2", "-62135596800", '"100"', "true", "null", "[100]", "253402300800", "-62135596801", "1e300"]
+    values = [
+        "100.75", "1e2", "-62135596800", '"100"', "true", "null", "[100]", "253402300800", "-62135596801", "1e300"
+    ]
     expected = [EPOCH + timedelta(seconds=100.75), EPOCH + timedelta(seconds=100), datetime(1, 1, 1, tzinfo=UTC)]
     assert apply(lambda value: times.epoch_to_timestamp(F.parse_json(value)), "STRING", values) == expected + [None] * 7
 
@@ -49,7 +55,8 @@ def test_only_json_numbers_within_the_calendar_are_times(apply):
 def test_days_follow_the_given_zone_and_not_the_session(apply):
     instants = [at("06-29 14:59:59.999999"), at("06-29 15:00"), at("06-30 00:00")]
     assert [day.day for day in apply(times.utc_date, "TIMESTAMP", instants)] == [29, 29, 30]
-    assert [day.day for day in apply(lambda ts: times.local_date(ts, "Asia/Seoul"), "TIMESTAMP", instants)] == [29, 30, 30]
+    local_days = apply(lambda ts: times.local_date(ts, "Asia/Seoul"), "TIMESTAMP", instants)
+    assert [day.day for day in local_days] == [29, 30, 30]
     on_the_day = apply(lambda _: times.on_day("value", date(2024, 6, 30), "Asia/Seoul"), "TIMESTAMP", instants)
     assert on_the_day == [False, True, True]
 
@@ -57,7 +64,9 @@ def test_days_follow_the_given_zone_and_not_the_session(apply):
 def test_shortest_decimal_matches_python(apply):
     draw = random.Random(1)
     numbers = [0.0, 5.0, -180.0, 0.001, 0.0001, -2e-3, 1e-7, 5e-324, 0.1 + 0.2, 1e22, 12345678.0]
-    numbers += [round(draw.uniform(-180, 180) / 10 ** draw.randrange(8), draw.randrange(1, 20)) + 0.0 for _ in range(2000)]
+    numbers += [
+        round(draw.uniform(-180, 180) / 10 ** draw.randrange(8), draw.randrange(1, 20)) + 0.0 for _ in range(2000)
+    ]
     plain = [format(Decimal(repr(number)), "f") for number in numbers]
     expected = [spelling if "." in spelling else f"{spelling}.0" for spelling in plain]
     assert apply(text.shortest_decimal, "DOUBLE", [*numbers, -0.0, None]) == [*expected, "0.0", None]

@@ -76,7 +76,9 @@ def test_loading_batches_together_equals_loading_them_in_turn(spark, odd_dir, fo
     assert in_turn.facts.read().groupBy("id").count().where("count > 1").isEmpty()
 
 
-@pytest.mark.parametrize(("method", "table"), [("replace", "cities"), ("_publish", "cities"), ("append", "weather_raw")])
+@pytest.mark.parametrize(
+    ("method", "table"), [("replace", "cities"), ("_publish", "cities"), ("append", "weather_raw")]
+)
 def test_a_stopped_load_ends_like_an_undisturbed_one(spark, folder, method, table):
     documents = answers(spark, current_body(), current_body(name="Elm"))
     stored = cities(spark, (7, "Ash", "XA", 5.0, 5.0))

@@ -48,7 +48,13 @@ def test_a_stopped_repair_is_completed_and_then_stable(spark, folder, method, ta
 
 @pytest.mark.parametrize("method", ["replace_partitions", "_publish"])
 def test_a_stopped_expiry_loses_and_repeats_nothing(spark, folder, method):
-    rows = [(1, 7, "05-01", 1.0), (2, 7, "05-02", 1.0), (3, 7, "05-15", 1.0), (4, None, "05-02", 1.0), (5, None, "05-02", 1.0)]
+    rows = [
+        (1, 7, "05-01", 1.0),
+        (2, 7, "05-02", 1.0),
+        (3, 7, "05-15", 1.0),
+        (4, None, "05-02", 1.0),
+        (5, None, "05-02", 1.0),
+    ]
     store = Store(spark, folder).import_tables(facts=facts(spark, *rows))
     everything = rows_of(store.facts.read())
     with stopped_at(Table, method):
@@ -66,26 +72,31 @@ def test_the_ids_of_expired_facts_are_not_given_out_again(spark, folder):
 
 
 def test_a_refresh_counts_no_fact_twice_even_after_a_stop(spark, folder):
-    loaded = facts(spark, (1, 7, "06-01", 10.0), (2, 7, "06-02", 5.0), (3, 7, "06-01 12:00", 20.0), (4, 7, "06-03", 999.0))
+    loaded = facts(
+        spark, (1, 7, "06-01", 10.0), (2, 7, "06-02", 5.0), (3, 7, "06-01 12:00", 20.0), (4, 7, "06-03", 999.0)
+    )
     summary = DailySummary(spark, folder)
     summary.refresh(loaded.where("id < 3"))
     with stopped_at(Table, "append"):
         summary.refresh(loaded)
     summary.refresh(loaded)
     assert summary.read_to() == 3
-    assert rows_of(summary.read()) == [(7, date(2024, 6, 1), 2, 10.0, 20.0, 15.0, 3), (7, date(2024, 6, 2), 1, 5.0, 5.0, 5.0, 2)]
+    assert rows_of(summary.read()) == [
+        (7, date(2024, 6, 1), 2, 10.0, 20.0, 15.0, 3), (7, date(2024, 6, 2), 1, 5.0, 5.0, 5.0, 2)
+    ]
 
 
 def test_sketches_of_many_cities_are_close_small_and_blind_to_repeats(spark, folder):
     def reporting(day: str, first_city: int):
-        return facts(spark, (1, 0, day, 1.0)).withColumn("city_id", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).withColumn(
-            "city_id", F.col("city_id") + first_city
-        )
+        city_ids = F.sequence(F.lit(first_city + 1), F.lit(first_city + 100_000))
+        return facts(spark, (1, 0, day, 1.0)).withColumn("city_id", F.explode(city_ids))
 
     once = reporting("06-01", 0).union(reporting("06-07", 50_000))
     sketches = write_city_sketches(once, folder).read()
     estimates = rows_of(reporting_cities(sketches), "obs_date", "day_cities", "week_cities")
-    assert [count for row in estimates for count in row[1:]] == pytest.approx([100_000, 100_000, 100_000, 150_000], rel=0.05)
+    assert [count for row in estimates for count in row[1:]] == pytest.approx(
+        [100_000, 100_000, 100_000, 150_000], rel=0.05
+    )
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 140_000
     repeated = write_city_sketches(once.union(once).repartition(5), folder).read()
     assert rows_of(reporting_cities(repeated), "obs_date", "day_cities", "week_cities") == estimates

@@ -26,7 +26,9 @@ def crowded_dir(spark, tmp_path_factory):
     points += [around(10.0, 180.0, 0.6) for _ in range(260)] + [(89.9, draw.uniform(-180, 180)) for _ in range(20)]
     draw.shuffle(points)
     probes = [*points[:25], *(around(10.0, 180.0, 1.2) for _ in range(60))]
-    readings = [(number, f"06-0{day} 06:00") for number in range(len(points)) for day in (1, 2) if draw.random() < 1.3 - day / 2]
+    readings = [
+        (number, f"06-0{day} 06:00") for number in range(len(points)) for day in (1, 2) if draw.random() < 1.3 - day / 2
+    ]
     tables = {
         "cities": cities(spark, *((number, f"C{number}", None, *point) for number, point in enumerate(points))),
         "locations": frame(spark, LOCATIONS, *((number, 1, None, *point) for number, point in enumerate(probes))),
@@ -44,7 +46,9 @@ def test_crowded_cities(spark, crowded_dir, name):
 
 
 def test_a_crowd_is_not_paired_with_itself(spark):
-    spots = spark.range(20_000).selectExpr("id AS spot_id", "10 + id % 200 / 4e3 AS lat", "20 + (id DIV 200) / 4e3 AS lon")
+    spots = spark.range(20_000).selectExpr(
+        "id AS spot_id", "10 + id % 200 / 4e3 AS lat", "20 + (id DIV 200) / 4e3 AS lon"
+    )
     assert neighbourhoods(spots, 30_000).cover.count() <= 8 * 20_000
 
 
@@ -53,7 +57,9 @@ def test_components_of_long_chains_stars_and_loops(spark):
     chain, star, ring = nodes[:200], nodes[200:290], nodes[290:299]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, [*ring[1:], ring[0]])]
     found = connected_components(frame(spark, "a BIGINT, b BIGINT", *links, *links[:9], (nodes[-1], nodes[-1])))
-    assert_same_rows(rows_of(found), [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)])
+    assert_same_rows(
+        rows_of(found), [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
+    )
 
 
 @pytest.mark.parametrize("count", [1, 4, 700])

@@ -53,7 +53,9 @@ def test_only_the_needed_fields_and_rows_are_read(as_on_a_cluster, odd_dir):
 
 def test_a_period_prunes_the_partitions_of_a_store(spark, folder):
     store = Store(spark, folder).import_tables(facts=facts(spark, (1, 7, "06-01", 1.0), (2, 7, "06-09", 1.0)))
-    plan = plan_of(quality.gaps(cities(spark, (7, "Ash", None, None, None)), store.facts.read(), *[at("06-01").date()] * 2))
+    plan = plan_of(
+        quality.gaps(cities(spark, (7, "Ash", None, None, None)), store.facts.read(), *[at("06-01").date()] * 2)
+    )
     assert re.search(r"PartitionFilters: \[[^]]*obs_date", plan)
 
 

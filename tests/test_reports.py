@@ -37,7 +37,9 @@ def unigram_f1(first: str, second: str) -> float:
 
 
 @settings(database=None)
-@given(st.lists(st.sampled_from("abc"), max_size=30), st.lists(st.sampled_from("abcd"), max_size=30), st.integers(1, 40))
+@given(
+    st.lists(st.sampled_from("abc"), max_size=30), st.lists(st.sampled_from("abcd"), max_size=30), st.integers(1, 40)
+)
 def test_subsequence_length_for_any_stripe(first, second, stripe):
     with patch.object(scoring, "_STRIPE_TOKENS", stripe):
         assert scoring.common_subsequence_length(first, second) == plain_subsequence_length(first, second)
@@ -45,7 +47,8 @@ def test_subsequence_length_for_any_stripe(first, second, stripe):
 
 def test_model_ranking_against_plain_scoring(spark, odd_dir):
     last_tries = """SELECT lang, model_name, candidate_text, report_text FROM report_candidates JOIN report_targets
-        USING (report_id) QUALIFY row_number() OVER (PARTITION BY model_name, report_id ORDER BY candidate_id DESC) = 1"""
+        USING (report_id)
+        QUALIFY row_number() OVER (PARTITION BY model_name, report_id ORDER BY candidate_id DESC) = 1"""
     scores = defaultdict(lambda: defaultdict(list))
     for lang, model, *pair in rows_of(run_sql(last_tries, odd_dir)):
         first, second = map(words, pair)
@@ -89,10 +92,13 @@ def test_sets_keep_days_whole_have_their_shares_and_are_stable(spark, sample_dir
         examples = rows_of(dataset.read_dataset(spark, folder), "name", "country", "ts", "split")
         return {((name, country, ts.date()), split) for name, country, ts, split in examples}
 
-    reseeded, earlier, full = splits(documents, 43), splits(documents.where(documents.fetched_at < at("06-27"))), splits(documents)
+    earlier = splits(documents.where(documents.fetched_at < at("06-27")))
+    reseeded, full = splits(documents, 43), splits(documents)
     assert len(dict(full)) == len(full) and earlier < full and reseeded != full
     sizes = Counter(split for _, split in full)
-    assert all(abs(sizes[name] - len(full) * share / 100) <= 2 * len(full) ** 0.5 for name, share in dataset.SHARES.items())
+    assert all(
+        abs(sizes[name] - len(full) * share / 100) <= 2 * len(full) ** 0.5 for name, share in dataset.SHARES.items()
+    )
     assert {path.name for path in Path(folder, "examples").glob("split=*")} == {f"split={name}" for name in sizes}
 
 
@@ -109,15 +115,21 @@ def test_the_writer_beats_borrowed_texts_without_seeing_the_later_ones(spark, la
 
     def borrowed_score(report) -> float:
         models = (other for other in reports if other.report_date < HELD_OUT_FROM and other.lang == report.lang)
-        return fmean(unigram_f1(other.report_text.replace(other.name, report.name), report.report_text) for other in models)
+        return fmean(
+            unigram_f1(other.report_text.replace(other.name, report.name), report.report_text) for other in models
+        )
 
     score = fmean(unigram_f1(written[report.report_id], report.report_text) for report in later)
     assert len(later) >= 100 and all(report.name in written[report.report_id] for report in later)
     assert score >= fmean(map(borrowed_score, later)) + 0.1
     assert rows_of(writer.runs_table(spark, folder).read(), "seed", "rouge1_f1") == [(42, pytest.approx(score))]
 
-    hidden = labelled.selectExpr("* EXCEPT (report_text)", f"if(report_date < '{HELD_OUT_FROM}', report_text, 'x') report_text")
-    assert dict(rows_of(writer.train_and_evaluate(hidden, HELD_OUT_FROM, folder), "report_id", "written_text")) == written
+    hidden = labelled.selectExpr(
+        "* EXCEPT (report_text)", f"if(report_date < '{HELD_OUT_FROM}', report_text, 'x') report_text"
+    )
+    assert dict(
+        rows_of(writer.train_and_evaluate(hidden, HELD_OUT_FROM, folder), "report_id", "written_text")
+    ) == written
 
 
 def test_the_writer_fills_gaps_and_skips_what_it_cannot_fill(spark, folder):
@@ -125,7 +137,18 @@ def test_the_writer_fills_gaps_and_skips_what_it_cannot_fill(spark, folder):
         temp_mean DOUBLE, wind_max DOUBLE, humidity_mean DOUBLE, report_text STRING"""
     # Reports made up for the test.
     taught = [
-        (n, "en", f"Town{n}", sky, 30.0 + n, n - 5.0, 15.0, 9.0, 50.0, f"Town{n} saw {sky}, a%s. From {n - 5} to {30 + n}.")
+        (
+            n,
+            "en",
+            f"Town{n}",
+            sky,
+            30.0 + n,
+            n - 5.0,
+            15.0,
+            9.0,
+            50.0,
+            f"Town{n} saw {sky}, a%s. From {n - 5} to {30 + n}.",
+        )
         for n, sky in enumerate(["fog", "hail", "sun"])
     ]
     model = writer.train(frame(spark, schema, *taught), folder)

@@ -62,13 +62,19 @@ def test_runs(rows, series, max_pause):
                     stretches.append([])
                 stretches[-1].append(row)
         next_starts = [*(stretch[0][0] for stretch in stretches[1:]), None]
-        expected += [(key, run[0][2], run[0][0], run[-1][0], len(run), after) for run, after in zip(stretches, next_starts)]
-    found = sequences.runs(rows, ["key"], "ts", ["value"], "id", max_pause).withColumn("after", F.col("next_run.first_at"))
+        expected += [
+            (key, run[0][2], run[0][0], run[-1][0], len(run), after) for run, after in zip(stretches, next_starts)
+        ]
+    found = sequences.runs(rows, ["key"], "ts", ["value"], "id", max_pause).withColumn(
+        "after", F.col("next_run.first_at")
+    )
     assert_same_rows(rows_of(found, "key", "value", "first_at", "last_at", "length", "after"), expected)
 
 
 def test_nearest_in_time(spark, rows, series):
-    probes = [(key, at("06-01") + timedelta(seconds=15 * step - 300)) for key in ("hot", "sparse") for step in range(900)]
+    probes = [
+        (key, at("06-01") + timedelta(seconds=15 * step - 300)) for key in ("hot", "sparse") for step in range(900)
+    ]
     expected = []
     for key, ts in probes:
         gap, nearest = min((abs(row[0] - ts).total_seconds(), row[1]) for row in series[key])

@@ -16,7 +16,9 @@ from tests.compare import rows_of
 
 HEADER = ",".join(STAGE_COLUMNS)
 GOOD = "Ash,XA,1,2,2024-06-30T06:00:00+00:00,20.5,,50,3,clear"
-AWKWARD_TEXTS = ["a,b", '"q"', '""', "a\\", '\\"', "x\ny", "x\r\ny", "x\r", " a ", " ", "#a", "맑음", "null", "x" * 50_000]
+AWKWARD_TEXTS = [
+    "a,b", '"q"', '""', "a\\", '\\"', "x\ny", "x\r\ny", "x\r", " a ", " ", "#a", "맑음", "null", "x" * 50_000
+]
 VERDICTS = {
     GOOD: (None, None),
     ",,,,,,,,,": (None, None),
@@ -31,7 +33,9 @@ VERDICTS = {
 
 
 def test_awkward_texts_survive_writing_and_reading(spark, folder):
-    records = ({"name": text, "ts": at("06-30 06:00:00.5"), "temp": 1e-7, "description": text} for text in AWKWARD_TEXTS)
+    records = (
+        {"name": text, "ts": at("06-30 06:00:00.5"), "temp": 1e-7, "description": text} for text in AWKWARD_TEXTS
+    )
     rows = frame(spark, STAGE_SCHEMA, *records, {})
     path = write_stage_csv(rows, folder, "stage.csv")
     assert rows_of(scan_stage_csv(spark, path), *STAGE_COLUMNS) == rows_of(rows)
@@ -49,7 +53,9 @@ def test_bad_records_are_told_apart(spark):
 def test_files_are_judged_like_records(spark, tmp_path, line_end):
     for number, record in enumerate(VERDICTS):
         (tmp_path / f"{number}.csv").write_bytes(line_end.join([HEADER, GOOD, record, ""]).encode())
-    faults = scan_stage_csv(spark, str(tmp_path)).where("reason IS NOT NULL").select("file_path", "reason", "bad_column")
+    faults = scan_stage_csv(spark, str(tmp_path)).where("reason IS NOT NULL").select(
+        "file_path", "reason", "bad_column"
+    )
     found = {int(Path(path).stem): (reason, column) for path, reason, column in faults.collect()}
     assert found == {number: verdict for number, verdict in enumerate(VERDICTS.values()) if verdict[0]}
 
@@ -88,7 +94,9 @@ def test_an_export_cannot_replace_anything_outside_its_own_name(spark, folder, n
 
 def test_payloads_keep_every_key(spark, folder):
     full = {"row_id": 1, "ts": at("06-30 00:00:01.5"), "temp": float("inf"), "humidity": 5, "description": '"맑음"\n\\'}
-    exported = export_payloads(frame(spark, f"row_id BIGINT, {STAGE_SCHEMA}", full, {"row_id": 2, "description": ""}), folder)
+    exported = export_payloads(
+        frame(spark, f"row_id BIGINT, {STAGE_SCHEMA}", full, {"row_id": 2, "description": ""}), folder
+    )
     texts = [text for _, text in rows_of(exported, "row_id", "payload")]
     assert all("\n" not in text for text in texts)
     assert [json.loads(text) for text in texts] == [
@@ -98,5 +106,7 @@ def test_payloads_keep_every_key(spark, folder):
             "wind": {"speed": None},
             "weather": [{"description": description}],
         }
-        for dt, humidity, description in [(at("06-30 00:00:02").timestamp(), 5, full["description"]), (None, None, None)]
+        for dt, humidity, description in [
+            (at("06-30 00:00:02").timestamp(), 5, full["description"]), (None, None, None)
+        ]
     ]

@@ -36,7 +36,9 @@ def test_an_import_with_a_missing_value_writes_nothing(spark, folder, column):
 
 def test_an_import_refuses_a_nameless_city_and_an_id_in_use(spark, folder):
     store = Store(spark, folder).import_tables(cities(spark, ASH))
-    for rows, rule in [([(1, None, *ASH[2:])], "null_name"), ([ASH, ASH], "repeated"), ([(7, "Elm", *ASH[2:])], "repeated")]:
+    for rows, rule in [
+        ([(1, None, *ASH[2:])], "null_name"), ([ASH, ASH], "repeated"), ([(7, "Elm", *ASH[2:])], "repeated")
+    ]:
         with pytest.raises(ValueError, match=rule):
             store.import_tables(cities(spark, *rows))
     assert rows_of(store.cities.read()) == [ASH]

@@ -65,7 +65,14 @@ def test_an_open_alert_outlives_restarts_and_does_not_flap(spark, folder, delive
     deliver(monitors.start_wind_alerts, wind(1, 1, 10.0), wind(2, 2, 10.8), wind(3, 3, 8.0))
     assert rows_of(alerts.read()) == [(1, at("06-30 02:00"), None, 2, 10.8)]
     with stopped_at(UpsertTable, "upsert", lambda table, *_: table.path.endswith("states")):
-        deliver(monitors.start_wind_alerts, wind(3, 3, 8.0), wind(4, 1, 0.0), wind(5, 4, 12.0), wind(6, 5, 7.9), wind(7, 6, 9.0))
+        deliver(
+            monitors.start_wind_alerts,
+            wind(3, 3, 8.0),
+            wind(4, 1, 0.0),
+            wind(5, 4, 12.0),
+            wind(6, 5, 7.9),
+            wind(7, 6, 9.0),
+        )
     deliver(monitors.start_wind_alerts)
     assert rows_of(alerts.read()) == [(1, at("06-30 02:00"), at("06-30 05:00"), 3, 12.0)]
 
@@ -85,13 +92,17 @@ def test_only_a_horizon_closes_old_times_on_the_forecast_board(spark, folder, de
     start = partial(boards.start_forecasts, horizon=horizon)
     deliver(start, {"doc_id": 1, "body": series_body(item("06-01", 1.0), item("06-30", 2.0))})
     deliver(start, {"doc_id": 2, "body": series_body(item("06-01", 3.0), item("06-30", 4.0))})
-    assert rows_of(boards.forecast_table(spark, folder).read(), "ts", "temp") == [(at("06-01"), temp), (at("06-30"), 4.0)]
+    assert rows_of(boards.forecast_table(spark, folder).read(), "ts", "temp") == [
+        (at("06-01"), temp), (at("06-30"), 4.0)
+    ]
 
 
 @pytest.mark.parametrize("horizon", [None, "40 days"])
 def test_a_match_appears_once_whichever_side_comes_first(spark, folder, horizon):
     def forecast(doc_id: int) -> dict:
-        return {"doc_id": doc_id, "run_id": 1, "fetched_at": at("06-01"), "body": series_body(item("06-02 06:00", 23.0))}
+        return {
+            "doc_id": doc_id, "run_id": 1, "fetched_at": at("06-01"), "body": series_body(item("06-02 06:00", 23.0))
+        }
 
     early, late = answer(1, ts="06-02 05:30"), answer(2, ts="06-02 06:30")
     deliveries = [([forecast(1)], [early, answer(9, ts="06-30")]), ([forecast(1), forecast(2)], [early, late])]
