@@ -1,21 +1,15 @@
 """Cities and their temperatures in space."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
-from skyledger.functions.times import DAY
 from skyledger.operators.components import connected_components
 from skyledger.operators.keyed import join_skewed
-from skyledger.operators.observations import daily_temperatures, temperatures
-from skyledger.operators.spatial import Neighbourhoods, located, nearest_sites, neighbourhoods
+from skyledger.operators.observations import daily_temperatures
+from skyledger.operators.spatial import located, nearest_sites
 from skyledger.scratch import materialize
 
-# Band widths in degrees by which the search for a median narrows in crowded areas.
-_MEDIAN_BANDS = [4.0, 1 / 8]
-
 
 def nearest_cities(locations: DataFrame, cities: DataFrame, radius_m: int = 50_000) -> DataFrame:
     """Each location with the nearest city within `radius_m`, or with nulls."""
@@ -100,70 +94,3 @@ def areas(cities: DataFrame, hop_m: int = 10_000) -> DataFrame:
     labelled = cities.join(linked, "city_id", "left").select("city_id", area_id)
     sizes = labelled.groupBy("area_id").agg(F.count("*").alias("area_size"))
     return join_skewed(labelled, sizes, ["area_id"]).select("city_id", "area_id", "area_size")
-
-
-def neighbour_outliers(
-    facts: DataFrame,
-    cities: DataFrame,
-    run_time: timedelta = timedelta(hours=6),
-    margin: timedelta = timedelta(minutes=30),
-    radius_m: int = 30_000,
-    min_neighbours: int = 3,
-    tolerance: float = 5,
-) -> DataFrame:
-    """Cities whose temperature around the daily run is more than `tolerance` from their neighbours' median."""
-    second_of_day = F.pmod(F.unix_seconds("ts"), F.lit(DAY))
-    opens, closes = (run_time - margin).total_seconds(), (run_time + margin).total_seconds()
-    at_run = (second_of_day >= opens) & (second_of_day < closes)
-    spots = located(cities).groupBy("lat", "lon").agg(F.min("city_id").alias("spot_id"))
-    readings = materialize(
-        temperatures(facts)
-        .where(at_run)
-        .groupBy("city_id", "obs_date")
-        .agg(F.avg("temp").alias("run_temp"))
-        .join(join_skewed(cities, spots, ["lat", "lon"]).select("city_id", "spot_id"), "city_id")
-    )
-    middles = _middle_temperatures(readings, neighbourhoods(spots, radius_m))
-
-    def at_rank(rank: Column) -> Column:
-        return F.get(F.filter("middle", lambda entry: entry["last_rank"] >= rank), 0)["temp"]
-
-    def among_others(rank: Column) -> Column:
-        # Leaving the city itself out moves everything from its own temperature on down by one rank.
-        return F.when(at_rank(rank) < F.col("run_temp"), at_rank(rank)).otherwise(at_rank(rank + 1))
-
-    total = F.col("total")
-    median = (among_others(F.floor(total / 2)) + among_others(F.ceil(total / 2))) / 2
-    compared = join_skewed(readings, middles.where(total > min_neighbours), ["spot_id", "obs_date"]).select(
-        "city_id", "obs_date", "run_temp", median.alias("neighbour_median"), (total - 1).alias("neighbours")
-    )
-    return compared.where(F.round(F.abs(F.col("run_temp") - F.col("neighbour_median")), 6) > tolerance)
-
-
-def _middle_temperatures(readings: DataFrame, around: Neighbourhoods) -> DataFrame:
-    """Per spot and day, the `total` of readings around it and the up to three in the `middle` of their order.
-
-    Where many cities crowd together, counts per band of temperature first narrow down where the
-    middle lies, so that a spot never gathers the readings of all its neighbours.
-    """
-    key = ["spot_id", "obs_date"]
-    values, cover, bands = readings.join(around.members, "spot_id"), around.cover, [F.col("run_temp")]
-    if around.crowded:
-        values, cover = materialize(values), materialize(cover)
-        bands = [F.floor(F.col("run_temp") / width) for width in _MEDIAN_BANDS] + bands
-    window = Window.partitionBy(*key, "parent")
-    before = F.sum("weight").over(window.orderBy("band").rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
-    middle = None
-    for parent, band in zip([F.lit(0), *bands], bands):
-        counts = values.groupBy("part", "obs_date", parent.alias("parent"), band.alias("band")).count()
-        if middle is None:
-            merged = cover.join(counts, "part").groupBy(*key, "parent", "band").agg(F.sum("count").alias("weight"))
-            ranked = merged.withColumns({"below": before, "total": F.sum("weight").over(window)})
-        else:
-            searched = middle.select(*key, "total", "below", F.col("band").alias("parent")).join(cover, "spot_id")
-            inside = searched.join(counts, ["part", "obs_date", "parent"])
-            merged = inside.groupBy(*key, "parent", "band", "total", "below").agg(F.sum("count").alias("weight"))
-            ranked = merged.withColumn("below", F.col("below") + before)
-        middle = ranked.where("below + weight >= floor(total / 2) AND below <= ceil(total / 2)")
-    entry = F.struct((F.col("below") + F.col("weight")).alias("last_rank"), F.col("band").alias("temp"))
-    return middle.groupBy(*key).agg(F.max("total").alias("total"), F.sort_array(F.collect_list(entry)).alias("middle"))

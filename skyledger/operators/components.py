@@ -1,4 +1,4 @@
-"""Connected components by alternating star contractions (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import geography, intake, quality
+from skyledger.analytics import intake, neighbours, quality
 from skyledger.operators import constraints
 from skyledger.sources.documents import both_kinds
 from skyledger.sources.tables import read_input, read_inputs
@@ -80,4 +80,4 @@ def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities whose temperature at the daily run disagrees with the cities around them."""
-    return geography.neighbour_outliers(*read_inputs(spark, data_dir, "weather_raw", "cities"))
+    return neighbours.neighbour_outliers(*read_inputs(spark, data_dir, "weather_raw", "cities"))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators import merge, stage
 from skyledger.operators.flatten import once_per_document
-from skyledger.operators.keyed import join_null_safe
+from skyledger.operators.keyed import join_null_safe, join_skewed
 from skyledger.plans.loading import write_cities, write_facts
 from skyledger.schemas import PLACE
 from skyledger.scratch import workspace
@@ -35,7 +35,7 @@ def start_loading(
         with workspace(store.spark) as keep:
             rows = keep(stage.from_current(documents, "doc_id", zone))
             faulty = rows.where(F.isnotnull("fault")).select(F.col("batch").alias("doc_id"))
-            broken.upsert(once_per_document(documents.join(faulty.distinct(), "doc_id")), batch_id)
+            broken.upsert(once_per_document(join_skewed(documents, faulty.distinct(), ["doc_id"])), batch_id)
 
             accepted = stage.named(rows.where(F.isnull("fault")))
             moves = merge.latest_positions(accepted)

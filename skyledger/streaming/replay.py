@@ -1,12 +1,14 @@
 """Replay recorded answers through a streaming job, to rebuild its tables or to try it out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import files
+from skyledger.schemas import ANSWERS
 from skyledger.scratch import fresh_folder
 from skyledger.streaming.runtime import answer_stream
 
@@ -20,6 +22,8 @@ def replay(start: Callable[..., StreamingQuery], *recordings: DataFrame, deliver
     spark = recordings[0].sparkSession
     folders = [_cut(recording, deliveries) for recording in recordings]
     streams = [answer_stream(spark, f"{folder}/inbox") for folder in folders]
+    splits = (spark.read.schema(ANSWERS).parquet(f"{folder}/held").rdd.getNumPartitions() for folder in folders)
+    useful_partitions = max(spark.sparkContext.defaultParallelism, *splits)
     for delivery in range(deliveries):
         for folder, recording in zip(folders, recordings):
             held, arrived = f"{folder}/held/delivery={delivery}", f"{folder}/inbox/{delivery}"
@@ -27,7 +31,21 @@ def replay(start: Callable[..., StreamingQuery], *recordings: DataFrame, deliver
                 files.move(spark, held, arrived)
             else:
                 recording.limit(0).write.parquet(arrived)
-        start(*streams).awaitTermination()
+        with _at_most_partitions(spark, useful_partitions):
+            query = start(*streams)
+        query.awaitTermination()
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream fixes its state partitions when it starts and commits each in every batch, even if empty."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), count))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
 
 
 def _cut(recording: DataFrame, deliveries: int) -> str:

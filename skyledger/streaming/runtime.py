@@ -62,7 +62,8 @@ class UpsertTable:
         if batch_id and batch_id % self.full_every == 0:
             versioned = changes.withColumn("batch_no", F.lit(batch_id))
             changes = self._newest(self._versions(batch_id).unionByName(versioned))
-        changes.write.mode("overwrite").parquet(self._partition(batch_id))
+        with_marker = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        with_marker.parquet(self._partition(batch_id), mode="overwrite")
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that a batch wrote: those it changed, and at times all the others too."""
@@ -76,7 +77,8 @@ class UpsertTable:
         return f"{self.path}/batch_no={batch_id}"
 
     def _complete_batches(self) -> int:
-        last = max((int(name.split("=")[1]) for name in files.children(self.spark, self.path)), default=0)
+        numbers = (name.removeprefix("batch_no=") for name in files.children(self.spark, self.path))
+        last = max((int(number) for number in numbers if number.isdigit()), default=0)
         return last + files.exists(self.spark, f"{self._partition(last)}/_SUCCESS")
 
     def _versions(self, before_batch: int) -> DataFrame:

@@ -53,9 +53,8 @@ def test_bad_records_are_told_apart(spark):
 def test_files_are_judged_like_records(spark, tmp_path, line_end):
     for number, record in enumerate(VERDICTS):
         (tmp_path / f"{number}.csv").write_bytes(line_end.join([HEADER, GOOD, record, ""]).encode())
-    faults = scan_stage_csv(spark, str(tmp_path)).where("reason IS NOT NULL").select(
-        "file_path", "reason", "bad_column"
-    )
+    scanned = scan_stage_csv(spark, str(tmp_path))
+    faults = scanned.where("reason IS NOT NULL").select("file_path", "reason", "bad_column")
     found = {int(Path(path).stem): (reason, column) for path, reason, column in faults.collect()}
     assert found == {number: verdict for number, verdict in enumerate(VERDICTS.values()) if verdict[0]}
 

@@ -67,6 +67,14 @@ def table(spark, folder):
     return numbers
 
 
+def test_a_table_does_not_take_over_other_files(spark, table, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "keep.txt").write_text("not a table")
+    for name in ("notes", table.name):
+        with pytest.raises(FileExistsError):
+            Table(spark, str(tmp_path), name, "text STRING").create()
+
+
 def test_partitions_can_be_replaced_from_themselves_or_emptied(table):
     table.replace_partitions(table.read([1]).withColumn("value", F.col("value") * 10), [1, 2])
     assert rows_of(table.read()) == [(10, 1), (3, 3)]
