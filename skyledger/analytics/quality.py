@@ -52,7 +52,9 @@ def temperature_spikes(facts: DataFrame, jump: float = 15, within_hours: int = 4
 
     def rise_over(side: str) -> Column:
         is_near = F.abs(seconds_between("ts", f"{side}.ts")) <= within_hours * HOUR
-        return F.when(is_near, F.round(F.col("temp") - F.col(f"{side}.temp"), 6))
+        rise = F.col("temp") - F.col(f"{side}.temp")
+        # Rounding is costly, and matters only for a difference that comes near the limit.
+        return F.when(is_near & (F.abs(rise) > jump - 1), F.round(rise, 6))
 
     before, after = rise_over("previous"), rise_over("following")
     spikes = flanked.where(((before >= jump) & (after >= jump)) | ((before <= -jump) & (after <= -jump)))

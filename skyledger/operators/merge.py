@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import build_payload
-from skyledger.operators.ids import assign_ids, highest_id
+from skyledger.operators.ids import assign_ids
 from skyledger.operators.keyed import first_per, join_null_safe, last_per
 from skyledger.schemas import COORDINATES, FACT_KEY, PLACE, READINGS
 
@@ -28,14 +28,11 @@ def latest_positions(stage: DataFrame) -> DataFrame:
     return last_per(stage.select(*PLACE, *COORDINATES, "batch"), PLACE, ["batch"])
 
 
-def upsert_cities(cities: DataFrame, positions: DataFrame) -> DataFrame:
-    """The city table after inserting unknown places and moving known ones, even to null coordinates."""
-    matched = resolve_city(positions, cities, "left")
-    moves = matched.where(F.isnotnull("city_id")).select("city_id", F.struct(*COORDINATES).alias("moved"))
-    position = F.coalesce("moved", F.struct(*COORDINATES))
-    known = cities.join(moves, "city_id", "left").withColumns({axis: position[axis] for axis in COORDINATES})
-    unknown = assign_ids(matched.where(F.isnull("city_id")), "city_id", PLACE, highest_id(cities, "city_id"))
-    return known.select(*cities.columns).unionByName(unknown.select(*cities.columns))
+def city_changes(cities: DataFrame, positions: DataFrame) -> DataFrame:
+    """The places that are unknown, with a null `city_id`, or that move, even to null coordinates."""
+    stored = first_per(cities.select(*PLACE, "city_id", F.struct(*COORDINATES).alias("stored")), PLACE, ["city_id"])
+    matched = join_null_safe(positions, stored, PLACE, "left")
+    return matched.where(~F.struct(*COORDINATES).eqNullSafe(F.col("stored"))).select("city_id", *PLACE, *COORDINATES)
 
 
 def first_observations(stage: DataFrame, cities: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.operators import merge, stage
 from skyledger.operators.constraints import refused_batches
+from skyledger.operators.ids import assign_ids, highest_id
 from skyledger.operators.keyed import join_skewed
-from skyledger.schemas import CURRENT, FORECAST, HISTORY_SOURCE, LIVE_SOURCE
+from skyledger.schemas import CURRENT, FORECAST, HISTORY_SOURCE, LIVE_SOURCE, PLACE
 from skyledger.scratch import workspace
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Table
@@ -94,7 +95,16 @@ def load_observations(store: Store, rows: DataFrame) -> LoadReport:
 
 
 def write_cities(store: Store, positions: DataFrame) -> None:
-    store.cities.replace(merge.upsert_cities(store.cities.read(), positions))
+    """Insert the unknown places and move the known ones. Only a move has the table rewritten."""
+    cities = store.cities.read()
+    with workspace(store.spark) as keep:
+        changes = keep(merge.city_changes(cities, positions))
+        moved = changes.where(F.isnotnull("city_id"))
+        new = assign_ids(changes.where(F.isnull("city_id")), "city_id", PLACE, highest_id(cities, "city_id"))
+        if not moved.isEmpty():
+            store.cities.replace(cities.join(moved, "city_id", "left_anti").unionByName(moved).unionByName(new))
+        elif not changes.isEmpty():
+            store.cities.append(new)
 
 
 def write_facts(store: Store, accepted: DataFrame) -> LoadReport:

@@ -40,10 +40,11 @@ def start_loading(
             accepted = stage.named(rows.where(F.isnull("fault")))
             moves = merge.latest_positions(accepted)
             if batch_id:
-                known = positions.read(batch_id).select(*PLACE, F.col("batch").alias("known_from"))
+                known = positions.look_up(accepted.select(*PLACE), batch_id)
+                known = known.select(*PLACE, F.col("batch").alias("known_from"))
                 moves = join_null_safe(moves, known, PLACE, "left").where("known_from IS NULL OR batch > known_from")
             positions.upsert(moves.drop("known_from"), batch_id)
-            write_cities(store, positions.changes(batch_id))
+            write_cities(store, moves)
             write_facts(store, accepted)
 
     return on_changes(answers, folder, interval, load_batch)

@@ -45,7 +45,7 @@ def start_wind_alerts(
         with workspace(spark) as keep:
             readings = keep(batch.distinct())
             if batch_id:
-                carried = states.read(batch_id).join(readings.select("location_id").distinct(), "location_id")
+                carried = states.look_up(readings.select("location_id"), batch_id)
                 readings = readings.unionByName(carried, allowMissingColumns=True)
             stretches = keep(_stretches(keep(_in_time_order(readings)), open_at, close_below))
             alerts.upsert(stretches.where(F.isnotnull("opened_at")).drop("last_ts"), batch_id)
@@ -176,8 +176,7 @@ def start_outages(
     def chain(changed: DataFrame, batch_id: int) -> None:
         days.upsert(changed, batch_id)
         chained = (
-            days.read(batch_id + 1)
-            .join(days.changes(batch_id), "location_id", "left_semi")
+            days.look_up(days.changes(batch_id).select("location_id"), batch_id + 1)
             .withColumn("starts", F.coalesce(pause > max_pause_hours * HOUR, F.lit(True)))
             .withColumn("outage_no", F.count_if("starts").over(by_day))
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger import files
-from skyledger.operators.keyed import last_per
+from skyledger.operators.keyed import join_null_safe, last_per
 from skyledger.schemas import ANSWERS
 
 
@@ -73,6 +73,11 @@ class UpsertTable:
         """The table after its last complete batch, or as a batch other than the first found it."""
         return self._newest(self._versions(self._complete_batches() if before_batch is None else before_batch))
 
+    def look_up(self, wanted: DataFrame, before_batch: int) -> DataFrame:
+        """Like `read`, for the rows that match `wanted`, which has some or all of the key columns."""
+        versions = self._versions(before_batch)
+        return self._newest(join_null_safe(versions, wanted.distinct(), wanted.columns, "left_semi"))
+
     def _partition(self, batch_id: int) -> str:
         return f"{self.path}/batch_no={batch_id}"
 

@@ -40,6 +40,12 @@ def test_stored_ids_and_facts_stay_while_coordinates_follow_the_last_run(spark,
     assert contents(store) == loaded_once
 
 
+def test_the_city_table_is_rewritten_only_when_a_city_moves(spark, store):
+    imported = set(store.import_tables(cities(spark, (7, "Ash", "XA", None, 2.0))).cities.read().inputFiles())
+    load_current(store, answers(spark, current_body(lat=None), current_body(name="Elm")))
+    assert imported < set(store.cities.read().inputFiles())
+
+
 def test_a_refused_batch_changes_nothing_and_is_reported_once(spark, store):
     good = series_body(item(), name="Elm")
     bodies = [good, '{"city": ', good, series_body(item(None)), good, series_body(item(), name="Elm", lat=9.0)]
@@ -94,8 +100,9 @@ def test_ids_stay_unique_after_a_stop_that_follows_the_fact_write(spark, store):
     append = Table.append
 
     def write_then_stop(table: Table, rows) -> bool:
-        append(table, rows)
-        return True
+        if table is store.facts:
+            append(table, rows)
+        return table is store.facts
 
     with stopped_at(Table, "append", write_then_stop):
         load_current(store, answers(spark, current_body()))
@@ -118,8 +125,9 @@ def test_the_daily_job_completes_a_bootstrap_that_left_some_facts(spark, store):
     history, append = histories(spark, series_body(item("04-01"), item("04-02"))), Table.append
 
     def write_half_then_stop(table: Table, rows) -> bool:
-        append(table, rows.where(F.col("ts") == at("04-01")))
-        return True
+        if table is store.facts:
+            append(table, rows.where(F.col("ts") == at("04-01")))
+        return table is store.facts
 
     with stopped_at(Table, "append", write_half_then_stop):
         run_day(store, history, answers(spark), date(2024, 6, 30))
