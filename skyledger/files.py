@@ -54,6 +54,22 @@ def read_note(spark: SparkSession, path: str) -> str | None:
     return content[:-1].decode() if content.endswith(b"\n") else None
 
 
+def claim(spark: SparkSession, folder: str, name: str, content: str) -> str:
+    """Reserve `folder/name` for one kind of output, and give that path.
+
+    Whatever is there already must have been claimed for the same `content`, so that replacing an
+    output can never hit other files.
+    """
+    if not name.strip(".") or "/" in name:
+        raise ValueError(f"{name!r} is not a plain name")
+    path, note = f"{folder}/{name}", f"{folder}/_contents/{name}"
+    if read_note(spark, note) != content:
+        if children(spark, path):
+            raise FileExistsError(f"{path} exists, but was not created for {content}")
+        write_note(spark, note, content)
+    return path
+
+
 def new_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a name of its own under `parent`."""
     folder = f"{parent}/run-{uuid4().hex}"

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import files
 from skyledger.functions.readings import build_payload, if_finite
 from skyledger.functions.times import iso_timestamp, timestamp_to_epoch
 from skyledger.operators.flatten import flatten_current, flatten_series, once_per_document
@@ -45,7 +46,7 @@ def export_payloads(rows: DataFrame, folder: str) -> DataFrame:
 
     Every key is always present. JSON has no NaN or infinity, so these become null.
     """
-    path = f"{folder}/payloads"
+    path = files.claim(rows.sparkSession, folder, "payloads", "payloads as JSON lines")
     finite = {name: if_finite(F.col(name)) for name in ("temp", "feels_like", "wind_speed")}
     lines = (
         clean_texts(rows)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import files
 from skyledger.functions.text import fixed_point, phrase
 from skyledger.functions.times import iso_timestamp, parse_iso_timestamp, utc_date
 from skyledger.operators.flatten import current_rows
@@ -53,8 +54,9 @@ def write_dataset(documents: DataFrame, folder: str, seed: int = 42) -> None:
     """Write one example per place and time as JSON lines under `examples/split=<set>`, replacing earlier ones."""
     described = describable(current_rows(documents)).select(*PLACE, "ts", "doc_id", *READINGS)
     examples = with_texts(first_per(described, [*PLACE, "ts"], ["doc_id"])).withColumn("split", split_of(seed))
+    path = files.claim(documents.sparkSession, folder, "examples", "text pairs as JSON lines")
     writer = examples.withColumn("ts", iso_timestamp("ts")).write.partitionBy("split")
-    writer.option("partitionOverwriteMode", "static").json(f"{folder}/examples", mode="overwrite", encoding="UTF-8")
+    writer.option("partitionOverwriteMode", "static").json(path, mode="overwrite", encoding="UTF-8")
 
 
 def read_dataset(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import files
 from skyledger.functions.evaluation import once
 from skyledger.functions.readings import if_finite
 from skyledger.functions.text import empty_to_null
@@ -26,9 +27,7 @@ _INTEGER = r"\A[+-]?\d++\z"
 
 def write_stage_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write stage rows as the CSV parts `folder/name`, replacing earlier ones, and give that path."""
-    if name.strip(".") == "" or "/" in name:
-        raise ValueError(f"{name!r} is not a plain file name")
-    path = f"{folder}/{name}"
+    path = files.claim(rows.sparkSession, folder, name, "stage rows as CSV")
     records = rows.select(*STAGE_COLUMNS).withColumn("ts", iso_timestamp("ts"))
     records.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
     return path

@@ -72,13 +72,9 @@ class Table:
     def create(self) -> "Table":
         """Make the table ready for a writer: create it if absent and finish a stopped replacement.
 
-        A folder that holds anything but this table is refused, since a later write might replace it.
+        Its columns are recorded beside it, and a folder that holds anything else is refused.
         """
-        note, columns = f"{self.folder}/_schemas/{self.name}", StructType.fromDDL(self.schema).simpleString()
-        if files.read_note(self.spark, note) != columns:
-            if files.children(self.spark, self.path):
-                raise FileExistsError(f"{self.path} exists, but was not created as a table of {columns}")
-            files.write_note(self.spark, note, columns)
+        files.claim(self.spark, self.folder, self.name, StructType.fromDDL(self.schema).simpleString())
         for staged in self._unfinished():
             self._publish(staged)
         files.make_folder(self.spark, self.path)

@@ -91,6 +91,21 @@ def test_an_export_cannot_replace_anything_outside_its_own_name(spark, folder, n
         write_stage_csv(frame(spark, STAGE_SCHEMA), folder, name)
 
 
+def test_an_export_does_not_replace_a_file_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "stage.csv").write_text(HEADER)
+    with pytest.raises(FileExistsError):
+        write_stage_csv(frame(spark, STAGE_SCHEMA), str(tmp_path), "stage.csv")
+    assert (tmp_path / "stage.csv").read_text() == HEADER
+
+
+def test_a_folder_of_exports_can_be_loaded(spark, folder):
+    export_history_csv(histories(spark, series_body(item("04-01"))), f"{folder}/out")
+    export_current_csv(answers(spark, current_body(), "{"), f"{folder}/out", "today_20240630_060000.csv")
+    store = Store(spark, f"{folder}/store")
+    assert load_csv(store, scan_stage_csv(spark, f"{folder}/out")).refused == {}
+    assert rows_of(store.observations(), "source", "kind") == [("bootstrap", "forecast"), ("openweather", "current")]
+
+
 def test_payloads_keep_every_key(spark, folder):
     full = {"row_id": 1, "ts": at("06-30 00:00:01.5"), "temp": float("inf"), "humidity": 5, "description": '"맑음"\n\\'}
     exported = export_payloads(
