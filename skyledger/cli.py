@@ -15,21 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import collection, exports, loading, maintenance
 from skyledger.plans.daily_run import run_day
+from skyledger.plans.summaries import DailySummary
 from skyledger.queries.catalog import all_queries
 from skyledger.reports import daily, dataset
 from skyledger.schemas import CURRENT, FORECAST
 from skyledger.session import build_session
-from skyledger.sources.documents import scan_answer_files, scan_history_files
+from skyledger.sources.documents import both_kinds, scan_answer_files, scan_history_files
 from skyledger.sources.locations import read_locations
 from skyledger.sources.service import HttpAnswers, Service
 from skyledger.sources.stage_csv import parse_records, scan_stage_csv
 from skyledger.sources.store import Store
 from skyledger.sources.tables import read_inputs
+from skyledger.streaming import boards, monitors
 from skyledger.streaming.ingest import start_loading
 from skyledger.streaming.runtime import answer_stream
 
 API_KEY_VARIABLE = "WEATHER_API_KEY"
 PARTLY_REFUSED = 3
+WATCHES = {
+    "conditions": boards.start_conditions,
+    "forecasts": boards.start_forecasts,
+    "windows": boards.start_windows,
+    "alerts": monitors.start_wind_alerts,
+    "outages": monitors.start_outages,
+}
+_INTERVAL_HELP = "such as '1 minute'; without it, take what has arrived and stop"
 
 Refusals = dict[str, int]
 
@@ -75,6 +85,21 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start_loading(answers, store, args.progress, args.zone, args.interval).awaitTermination()
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table over the answers that arrive in an inbox."""
+    WATCHES[args.table](answer_stream(spark, args.inbox), args.output, interval=args.interval).awaitTermination()
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the last answer per day, kind and location of a folder of input tables."""
+    collection.archive(both_kinds(*read_inputs(spark, args.data, "current_docs", "forecast_docs")), args.output)
+
+
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set aside the faulty documents of a folder of input tables."""
+    collection.quarantine(*read_inputs(spark, args.data, "current_docs", "forecast_docs", "history_docs"), args.output)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the observations in some answers that the store misses, whatever their run or day."""
     maintenance.backfill(Store(spark, args.store), _answers(spark, args)).where("added > 0").show()
@@ -87,7 +112,17 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move the facts from before a day to the store's archive."""
-    maintenance.expire(Store(spark, args.store), date.fromisoformat(args.before))
+    maintenance.expire(Store(spark, args.store), args.before)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of some days."""
+    maintenance.compact(Store(spark, args.store), args.days)
+
+
+def refresh_summary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the table of daily temperatures up to date with a store."""
+    DailySummary(spark, args.output).refresh(Store(spark, args.store).facts.read())
 
 
 def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,10 +186,17 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--kind", choices=["history", CURRENT, FORECAST, "csv"], required=True)
     options = command(stream, "store", "inbox", "progress")
     options.add_argument("--zone", default="UTC")
-    options.add_argument("--interval", help="such as '1 minute'; without it, load what has arrived and stop")
+    options.add_argument("--interval", help=_INTERVAL_HELP)
+    options = command(watch, "inbox", "output")
+    options.add_argument("--table", choices=list(WATCHES), required=True)
+    options.add_argument("--interval", help=_INTERVAL_HELP)
+    command(archive, "data", "output")
+    command(quarantine, "data", "output")
     command(backfill, "store", "input", dated=True)
     command(repair, "store")
-    command(expire, "store", "before")
+    command(expire, "store").add_argument("before", type=date.fromisoformat)
+    command(compact, "store").add_argument("days", nargs="+", type=date.fromisoformat)
+    command(refresh_summary, "store", "output")
     options = command(export_csv, "input", "output", dated=True)
     options.add_argument("--kind", choices=["history", CURRENT], required=True)
     command(build_dataset, "input", "output", dated=True).add_argument("--seed", type=int, default=42)

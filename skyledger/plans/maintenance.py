@@ -1,5 +1,6 @@
 """Upkeep of a store. Each job rewrites only the days it affects and can be run again after a stop."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -87,6 +88,11 @@ def merge_repeated_places(store: Store) -> DataFrame:
     return repaired.join(changes, "city_id", "left").fillna(0, ["kept_facts", "moved_facts", "removed_facts"])
 
 
+def compact(store: Store, days: Sequence[date]) -> None:
+    """Merge the small files that many loads have left on some days, changing no fact."""
+    store.create().facts.replace_partitions(store.facts.read(days))
+
+
 def expire(store: Store, before: date) -> Table:
     """Move the facts from before a UTC day to the store's archive table, and give that table.
 

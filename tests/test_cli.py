@@ -4,6 +4,7 @@ from functools import partial
 import pytest
 
 from skyledger import cli
+from skyledger.operators.constraints import audit
 from skyledger.sources.service import HttpAnswers
 from skyledger.sources.store import Store
 from tests.builders import current_body, item, series_body
@@ -27,6 +28,32 @@ def test_from_json_folders_to_a_printed_report(spark, tmp_path, capsys):
     assert cli.main(["load", store, inputs, "--kind", "current"]) == cli.PARTLY_REFUSED
 
 
+def test_the_upkeep_and_export_commands(spark, odd_dir, tmp_path):
+    store, out, inbox = (str(tmp_path / name) for name in ("store", "out", "inbox"))
+    current = f"{odd_dir}/current_docs.parquet"
+    spark.read.parquet(current).write.parquet(inbox)
+    commands = [
+        ["create-store", store, "--import-from", odd_dir],
+        ["stream", store, inbox, str(tmp_path / "progress")],
+        ["backfill", store, current],
+        ["repair", store],
+        ["expire", store, "2024-05-02"],
+        ["compact", store, "2024-06-25"],
+        ["refresh-summary", store, out],
+        ["archive", odd_dir, out],
+        ["quarantine", odd_dir, out],
+        ["export-csv", f"{odd_dir}/history_docs.parquet", out, "--kind", "history"],
+        ["build-dataset", current, out],
+        ["watch", inbox, out, "--table", "conditions"],
+    ]
+    assert [cli.main(command) for command in commands] == [0] * len(commands)
+    written = {path.relative_to(out).parts[0] for path in (tmp_path / "out").rglob("part-*")}
+    assert written >= {"daily_summary", "archive", "quarantine", "init_db.csv", "examples", "conditions"}
+    stored = Store(spark, store)
+    assert audit(stored.cities.read(), stored.facts.read()).where("rule_name = 'repeated_place'").isEmpty()
+    assert stored.facts.read().groupBy("id").count().where("count > 1").isEmpty()
+
+
 def test_collected_answers_can_be_loaded(spark, tmp_path, monkeypatch):
     pytest.importorskip("yaml")
     now = datetime.now(UTC)

@@ -71,6 +71,16 @@ def test_the_ids_of_expired_facts_are_not_given_out_again(spark, folder):
     assert store.last_fact_id() == 9
 
 
+def test_compaction_leaves_one_file_and_the_same_facts(spark, folder):
+    store, day = Store(spark, folder).create(), date(2024, 6, 1)
+    for number in (1, 2):
+        store.append_facts(facts(spark, (number, 7, "06-01", 1.0), (10 + number, 7, "06-02", 1.0)))
+    before = contents(store)
+    maintenance.compact(store, [day])
+    assert contents(store) == before
+    assert (len(store.facts.read([day]).inputFiles()), len(store.facts.read().inputFiles())) == (1, 3)
+
+
 def test_a_refresh_counts_no_fact_twice_even_after_a_stop(spark, folder):
     loaded = facts(
         spark, (1, 7, "06-01", 10.0), (2, 7, "06-02", 5.0), (3, 7, "06-01 12:00", 20.0), (4, 7, "06-03", 999.0)
