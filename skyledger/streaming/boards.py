@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.readings import is_plausible
 from skyledger.functions.times import HOUR, time_slot
 from skyledger.operators.flatten import current_rows, forecast_items
-from skyledger.operators.keyed import first_per, last_per, reversed_order
+from skyledger.operators.keyed import first_per, join_null_safe, last_per, reversed_order
 from skyledger.operators.stage import named
 from skyledger.schemas import COORDINATES, PLACE, READINGS
 from skyledger.scratch import workspace
@@ -62,17 +62,22 @@ def start_windows(answers: DataFrame, folder: str, hours: int = 6, interval: str
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with workspace(spark) as keep:
             arrived = keep(batch)
-            touched = [row.window_no for row in arrived.select("window_no").distinct().collect()]
             # A batch that runs twice appends twice, which is just one more kind of repeat.
             seen.append(arrived)
-        counted = first_per(seen.read(touched), [*PLACE, "ts"], ["doc_id"])
-        window_start = F.timestamp_seconds(F.col("window_no") * (hours * HOUR)).alias("window_start")
-        statistics = counted.groupBy("country", window_start).agg(
-            F.count("*").alias("observations"),
-            F.min("temp").alias("temp_min"),
-            F.max("temp").alias("temp_max"),
-            F.avg("temp").alias("temp_mean"),
-        )
-        windows.upsert(statistics, batch_id)
+            in_period = seen.read(row.window_no for row in arrived.select("window_no").distinct().collect())
+            touched = arrived.select("country", "window_no").distinct()
+            affected = join_null_safe(in_period, touched, touched.columns, "left_semi")
+            windows.upsert(_window_statistics(affected, hours), batch_id)
 
     return on_changes(rows, folder, interval, refresh)
+
+
+def _window_statistics(observations: DataFrame, hours: int) -> DataFrame:
+    counted = first_per(observations, [*PLACE, "ts"], ["doc_id"])
+    window_start = F.timestamp_seconds(F.col("window_no") * (hours * HOUR)).alias("window_start")
+    return counted.groupBy("country", window_start).agg(
+        F.count("*").alias("observations"),
+        F.min("temp").alias("temp_min"),
+        F.max("temp").alias("temp_max"),
+        F.avg("temp").alias("temp_mean"),
+    )

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from skyledger.queries import texts
 from skyledger.reports import daily, dataset, scoring, writer
@@ -132,6 +133,13 @@ def test_the_writer_beats_borrowed_texts_without_seeing_the_later_ones(spark, la
     ) == written
 
 
+def test_bulk_reports_name_their_city_and_are_in_their_language(spark, sample_dir):
+    reports = texts.batch_model_reports(spark, sample_dir).join(read_input(spark, sample_dir, "cities"), "city_id")
+    assert reports.where("written_text IS NULL OR NOT contains(written_text, name)").isEmpty()
+    korean = F.avg(F.replace("written_text", "name").rlike(r"\p{IsHangul}").cast("int"))
+    assert dict(reports.groupBy("lang").agg(korean).collect()) == pytest.approx({"en": 0, "ko": 1}, abs=0.1)
+
+
 def test_the_writer_fills_gaps_and_skips_what_it_cannot_fill(spark, folder):
     schema = """id INT, lang STRING, name STRING, top_description STRING, temp_max DOUBLE, temp_min DOUBLE,
         temp_mean DOUBLE, wind_max DOUBLE, humidity_mean DOUBLE, report_text STRING"""
