@@ -1,7 +1,8 @@
 """Telling documents apart, so that narrow findings can be computed without the texts and joined back."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,3 +48,18 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     row_type = StructType.fromDDL(schema)
     encoded = json.dumps([dict(zip(row_type.names, row)) for row in rows])
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(encoded), ArrayType(row_type))))
+
+
+@contextmanager
+def eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each statement when it ends, instead of at some later garbage collection.
+
+    This suits a job whose steps are written to shared storage: it needs disk for its largest step, not for all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -1,11 +1,19 @@
 """The corpus operators with their production settings, as reports over the tables of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import mark_contamination
+from skyledger.llm.language_id import identify_languages, train_language_identifier
+from skyledger.llm.language_model import score_documents, train_language_model
 from skyledger.llm.licenses import scan_licenses
+from skyledger.llm.line_dedup import remove_similar_lines
+from skyledger.llm.packing import cut_into_pieces, pack_pieces
 from skyledger.llm.quality import apply_quality_rules
+from skyledger.llm.secret_scan import RULES, label_findings_by_rules, scan_secrets, train_secret_detector
+from skyledger.llm.simhash import group_near_duplicates
 from skyledger.llm.urls import judge_urls, mine_block_rules, url_list
 from skyledger.sources.tables import read_input, read_inputs, spread
 
@@ -23,6 +31,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "documents"))
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The tokenizer that training sequences are made with. Its folder defaults to `$TOKENIZER_DIR`."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each document, and whether enough of it is left without its source's boilerplate."""
     judged = apply_quality_rules(read_documents(spark, data_dir))
@@ -44,6 +57,47 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model that learns from all but a held-out seventh of them."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that resemble earlier ones, next to the numbers of those lines."""
+    cleaned = remove_similar_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", _count("removed_lines", "n_removed"), "removed_lines")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets. The detector learns from the findings that the rules label in the corpus."""
+    docs = read_documents(spark, data_dir)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def spelled(secrets: Column) -> Column:
+        each = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(each, ",")
+
+    return scan_secrets(docs, train_secret_detector(label_findings_by_rules(docs))).select(
+        "doc_id",
+        *(_count(of_kinds(kind), f"n_{kind}") for kind in RULES),
+        F.sha2(spelled(of_kinds(*RULES)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that never sees a held-out quarter of them."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=4)
+    identified = identify_languages(docs, train_language_identifier(docs.where(~held_out)))
+    return identified.select("doc_id", held_out, "lang_pred", "score", "lang_share")
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names. Its score is the best containment of a template, 0 if none matches."""
     return scan_licenses(read_documents(spark, data_dir)).select(
@@ -66,6 +120,22 @@ def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, url_list(spark, URL_VERDICTS), mine_block_rules(labelled))
 
 
+def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in the training sequences, with a checksum in place of its tokens."""
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer_file(tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and the lowest id among its near duplicates and theirs."""
+    groups = group_near_duplicates(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def _held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
+
+
 def _count(items: Column | str, name: str) -> Column:
     return F.size(items).cast("long").alias(name)
 
