@@ -57,13 +57,14 @@ class Encoder:
         added = steps["added_tokens"]
         self._wordwise = all(steps[name] == step for name, step in _WORDWISE.items())
         self._wordwise &= not any(token["normalized"] for token in added)
-        self._needs_context = [*_ACCENT_BYTES, *(token["content"].encode() for token in added)]
+        self._needs_context = [*_ACCENT_BYTES, *(token["content"].encode().lower() for token in added)]
         self._words = _WordIds(self._tokenizer)
 
     def encode(self, text: bytes) -> bytes:
         """The `packed` ids of a UTF-8 text."""
-        if self._wordwise and not any(mark in text for mark in self._needs_context):
-            return b"".join(map(self._words.__getitem__, text.lower().split()))
+        lowered = text.lower()
+        if self._wordwise and not any(mark in lowered for mark in self._needs_context):
+            return b"".join(map(self._words.__getitem__, lowered.split()))
         return _encode(self._tokenizer, text)
 
 
