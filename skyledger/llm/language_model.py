@@ -95,7 +95,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     sums = looked_up.groupBy("row").agg(F.count("*").alias("n_more"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
     total = model.n_tokens + model.n_distinct + 1
     known = model.frequent["count"].to_numpy()[: len(model.network.weights["words"])]
-    rare_total = total - int(known.sum()) - (len(known) - 1)
+    rare_total = total - int(known.sum()) - np.count_nonzero(known)
     more = F.coalesce("more", F.lit(0.0))
     return scored.join(sums, "row", "left").select(
         "doc_id",
