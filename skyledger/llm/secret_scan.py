@@ -26,7 +26,7 @@ RULES = {
 LEARNED = "learned"
 
 _KINDS = [*RULES, LEARNED]
-_ASSIGNED = r"""[:=] *["']?(?P<assigned>[!#-&(-+\--~]{6,})"""
+_ASSIGNED = r"""[:=] *["']?(?:Bearer |Basic )?(?P<assigned>[!#-&(-+\--~]{6,})"""
 _CANDIDATE = re.compile(rf"{_ASSIGNED}|(?P<bare>[A-Za-z0-9+/_.-]{{8,}}(?:=+(?![!-~]))?)")
 _MACHINE_MADE = re.compile(r"[0-9]|[a-z][A-Z]|[A-Z]{16}")
 # Every match of a rule and every candidate holds one of these, so texts without them need no closer look.
