@@ -4,15 +4,56 @@ Loading batches one after another has a closed form: the last batch decides a pl
 and the first decides a fact. Any number of batches is therefore merged in one pass.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import build_payload
+from skyledger.functions.times import utc_date
 from skyledger.operators.ids import assign_ids
 from skyledger.operators.keyed import first_per, join_null_safe, last_per
 from skyledger.schemas import COORDINATES, FACT_KEY, PLACE, READINGS
 
 
+@dataclass(frozen=True)
+class Extent:
+    """What some observations span, which tells the stored facts that could have the same keys.
+
+    The calendar bounds the number of `days`, however many rows there are. `first` and `last` are in microseconds.
+    """
+
+    days: list[date]
+    first: int | None
+    last: int | None
+    sources: list[str]
+    kinds: list[str]
+
+    @staticmethod
+    def aggregates(counted: Column) -> list[Column]:
+        """The fields, as aggregates over the rows that are `counted`."""
+        ts = F.when(counted, F.col("ts"))
+        return [
+            F.sort_array(F.collect_set(utc_date(ts))).alias("days"),
+            F.min(F.unix_micros(ts)).alias("first"),
+            F.max(F.unix_micros(ts)).alias("last"),
+            F.collect_set(F.when(counted, F.col("source"))).alias("sources"),
+            F.collect_set(F.when(counted, F.col("kind"))).alias("kinds"),
+        ]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Extent":
+        return cls(*rows.agg(*cls.aggregates(F.lit(True))).first())
+
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        """The facts within the extent. The filters on time, source and kind reach the scan."""
+        period = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (self.first, self.last))
+        day = F.col("obs_date") if "obs_date" in facts.columns else utc_date("ts")
+        in_time = F.col("ts").between(*period) & day.isin(self.days)
+        return facts.where(in_time & F.col("source").isin(self.sources) & F.col("kind").isin(self.kinds))
+
+
 def place_ids(cities: DataFrame) -> DataFrame:
     """One `city_id` per place. The lowest stands for a place that is stored several times."""
     return cities.groupBy(*PLACE).agg(F.min("city_id").alias("city_id"))
@@ -28,11 +69,11 @@ def latest_positions(stage: DataFrame) -> DataFrame:
     return last_per(stage.select(*PLACE, *COORDINATES, "batch"), PLACE, ["batch"])
 
 
-def city_changes(cities: DataFrame, positions: DataFrame) -> DataFrame:
-    """The places that are unknown, with a null `city_id`, or that move, even to null coordinates."""
+def match_cities(cities: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add each place's `city_id`, null if it is unknown, and whether it `moves`, even to null coordinates."""
     stored = first_per(cities.select(*PLACE, "city_id", F.struct(*COORDINATES).alias("stored")), PLACE, ["city_id"])
-    matched = join_null_safe(positions, stored, PLACE, "left")
-    return matched.where(~F.struct(*COORDINATES).eqNullSafe(F.col("stored"))).select("city_id", *PLACE, *COORDINATES)
+    moves = F.isnotnull("city_id") & ~F.struct(*COORDINATES).eqNullSafe(F.col("stored"))
+    return join_null_safe(positions, stored, PLACE, "left").withColumn("moves", moves).drop("stored")
 
 
 def first_observations(stage: DataFrame, cities: DataFrame) -> DataFrame:

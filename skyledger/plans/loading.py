@@ -6,10 +6,10 @@ are idempotent: after a stop, running the same load again completes it.
 """
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
@@ -18,7 +18,7 @@ from skyledger.operators.constraints import refused_batches
 from skyledger.operators.ids import assign_ids, highest_id
 from skyledger.operators.keyed import join_skewed
 from skyledger.schemas import CURRENT, FORECAST, HISTORY_SOURCE, LIVE_SOURCE, PLACE
-from skyledger.scratch import workspace
+from skyledger.scratch import Keep, keep_and_measure, workspace
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Table
 
@@ -34,6 +34,15 @@ class LoadReport:
     refused: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Prepared rows on shared storage, with the parts of the city table and the facts that they can concern."""
+
+    rows: DataFrame
+    city_parts: list[int]
+    extent: merge.Extent
+
+
 def load_history(store: Store, documents: DataFrame, source: str = HISTORY_SOURCE, kind: str = FORECAST) -> LoadReport:
     """Load history files, each `batch_id` entirely or not at all."""
     return load(store, stage.from_series(documents, "batch_id", source, kind), "history")
@@ -65,16 +74,24 @@ def load_rows(store: Store, rows: DataFrame, source: str = LIVE_SOURCE, kind: st
 
 def load(store: Store, prepared: DataFrame, job: str) -> LoadReport:
     """Load prepared stage rows. Refused batches go to the store's `refusals` table under `job`."""
-    store.create()
     with workspace(store.spark) as keep:
-        # One copy feeds every step: bodies are parsed once, and what is written is what was checked.
-        rows = keep(prepared)
-        refused = keep(refused_batches(rows))
-        reasons = report_refusals(store.refusals, refused, job)
-        accepted = join_skewed(stage.named(rows), refused, ["batch"], "left_anti")
-        write_cities(store, merge.latest_positions(accepted))
-        written = write_facts(store, accepted)
-    return LoadReport(written.after_id, written.days, reasons)
+        return load_staged(store.create(), stage_rows(store, prepared, keep), job, keep)
+
+
+def stage_rows(store: Store, prepared: DataFrame, keep: Keep) -> Staged:
+    """Write the one copy that feeds every step: bodies are parsed once, and what is stored is what was checked."""
+    parts = F.collect_set(F.when(F.isnotnull("name"), store.cities.part())).alias("city_parts")
+    due = F.isnotnull("name") & F.col("adds_fact")
+    rows, measures = keep_and_measure(keep, prepared, parts, *merge.Extent.aggregates(due))
+    return Staged(rows, measures.pop("city_parts"), merge.Extent(**measures))
+
+
+def load_staged(store: Store, staged: Staged, job: str, keep: Keep) -> LoadReport:
+    refused = keep(refused_batches(staged.rows))
+    reasons = report_refusals(store.refusals, refused, job)
+    accepted = join_skewed(stage.named(staged.rows), refused, ["batch"], "left_anti")
+    cities = write_cities(store, merge.latest_positions(accepted), keep, staged.city_parts)
+    return replace(write_facts(store, accepted, cities, staged.extent), refused=reasons)
 
 
 def load_places(store: Store, rows: DataFrame) -> dict[str, int]:
@@ -85,38 +102,48 @@ def load_places(store: Store, rows: DataFrame) -> dict[str, int]:
         refused = keep(refused_batches(prepared))
         reasons = report_refusals(store.refusals, refused, "places")
         accepted = join_skewed(stage.named(prepared), refused, ["batch"], "left_anti")
-        write_cities(store, merge.latest_positions(accepted))
+        write_cities(store, merge.latest_positions(accepted), keep)
     return reasons
 
 
 def load_observations(store: Store, rows: DataFrame) -> LoadReport:
     """Append only the facts of typed stage rows, in `row_id` order. Rows of unknown places are dropped."""
-    return write_facts(store.create(), stage.from_rows(rows.withColumn("batch_id", F.lit(0))))
-
-
-def write_cities(store: Store, positions: DataFrame) -> None:
-    """Insert the unknown places and move the known ones. Only a move has the table rewritten."""
-    cities = store.cities.read()
-    with workspace(store.spark) as keep:
-        changes = keep(merge.city_changes(cities, positions))
-        moved = changes.where(F.isnotnull("city_id"))
-        new = assign_ids(changes.where(F.isnull("city_id")), "city_id", PLACE, highest_id(cities, "city_id"))
-        if not moved.isEmpty():
-            store.cities.replace(cities.join(moved, "city_id", "left_anti").unionByName(moved).unionByName(new))
-        elif not changes.isEmpty():
-            store.cities.append(new)
+    prepared = stage.from_rows(rows.withColumn("batch_id", F.lit(0)))
+    return write_facts(store.create(), prepared, store.cities.read(), merge.Extent.of(prepared))
 
 
-def write_facts(store: Store, accepted: DataFrame) -> LoadReport:
-    """Append the accepted rows that the store lacks.
+def write_cities(
+    store: Store, positions: DataFrame, keep: Keep, parts: list[int] | None = None, may_move: Column | bool = True
+) -> DataFrame:
+    """Insert the unknown places and move the known ones, and give all of them with their `city_id`.
 
-    A fact's day follows from its key, so only the partitions of the staged days can hold a match.
+    Only the given `parts` of the city table are read, and only those in which a city moves are rewritten.
     """
-    due = accepted.where("adds_fact")
-    days, after_id = observed_days(due), store.last_fact_id()
-    new = merge.unseen(merge.first_observations(due, store.cities.read()), store.facts.read(days))
-    store.append_facts(merge.as_facts(new, after_id), days)
-    return LoadReport(after_id, days)
+    table, moves, is_new = store.cities, F.col("moves") & may_move, F.isnull("city_id")
+    matched, found = keep_and_measure(
+        keep,
+        merge.match_cities(table.read(parts), positions),
+        F.collect_set(F.when(moves, table.part())).alias("rewritten"),
+        F.collect_set(F.when(is_new, table.part())).alias("extended"),
+    )
+    after_id = highest_id(table.read(), "city_id") if found["extended"] else 0
+    new = table.conform(assign_ids(matched.where(is_new), "city_id", PLACE, after_id))
+    is_rewritten = table.part().isin(found["rewritten"])
+    if found["rewritten"]:
+        moved = table.conform(matched.where(moves))
+        unmoved = table.read(found["rewritten"]).join(moved, "city_id", "left_anti")
+        table.replace_partitions(unmoved.union(moved).union(new.where(is_rewritten)))
+    if set(found["extended"]) - set(found["rewritten"]):
+        table.append(new.where(~is_rewritten))
+    return table.conform(matched.where(~is_new)).union(new).select(*PLACE, "city_id")
+
+
+def write_facts(store: Store, accepted: DataFrame, cities: DataFrame, extent: merge.Extent) -> LoadReport:
+    """Append the accepted rows that the store lacks. Only facts within their extent can hold a match."""
+    after_id, stored = store.last_fact_id(), extent.narrow(store.facts.read(extent.days))
+    new = merge.unseen(merge.first_observations(accepted.where("adds_fact"), cities), stored)
+    store.append_facts(merge.as_facts(new, after_id), extent.days)
+    return LoadReport(after_id, extent.days)
 
 
 def observed_days(rows: DataFrame) -> list[date]:

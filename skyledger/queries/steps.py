@@ -9,12 +9,10 @@ from skyledger.functions import readings, times
 from skyledger.functions.text import utf8_bytes
 from skyledger.operators import constraints, flatten, ids, merge, stage
 from skyledger.plans.collection import fetch
-from skyledger.plans.daily_run import needs_bootstrap
 from skyledger.queries.collection import RECORDED_SERVICE, RUN_AT
-from skyledger.queries.loading import copy_of_store
 from skyledger.reports import dataset
 from skyledger.schemas import COORDINATES, CURRENT, FORECAST, LIVE_SOURCE, PLACE, STAGE_COLUMNS
-from skyledger.scratch import fresh_folder
+from skyledger.scratch import fresh_folder, materialize
 from skyledger.sources import stage_csv
 from skyledger.sources.service import RecordedAnswers
 from skyledger.sources.tables import read_input, read_inputs
@@ -38,7 +36,7 @@ def write_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the CSV files that hold no bad record."""
-    records = stage_csv.parse_records(read_input(spark, data_dir, "csv_records"))
+    records = materialize(stage_csv.parse_records(read_input(spark, data_dir, "csv_records")))
     spoiled = records.where(F.isnotnull("reason")).select("file_path").distinct()
     return records.join(spoiled, "file_path", "left_anti").select("file_path", "record_no", *STAGE_COLUMNS)
 
@@ -105,7 +103,8 @@ def unseen_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage rows of known cities whose observation is not stored yet, repeats included."""
     cities, facts = read_inputs(spark, data_dir, "cities", "weather_raw")
     timed = stage.tag_provenance(_stage_rows(spark, data_dir).where(F.isnotnull("ts")), LIVE_SOURCE, CURRENT)
-    return merge.unseen(merge.resolve_city(timed, cities), facts).select("row_id", "city_id", "ts")
+    comparable = merge.Extent.of(timed).narrow(facts)
+    return merge.unseen(merge.resolve_city(timed, cities), comparable).select("row_id", "city_id", "ts")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,10 +139,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the daily job would bootstrap a copy of the store, next to its number of facts."""
-    store = copy_of_store(spark, data_dir)
-    mode = "bootstrap" if needs_bootstrap(store) else "daily"
-    return store.facts.read().agg(F.lit(mode).alias("mode"), F.count("*").alias("facts"))
+    """Whether the daily job would bootstrap the store, next to its number of facts. Only file footers are read."""
+    mode = F.when(F.count("*") == 0, "bootstrap").otherwise("daily")
+    return read_input(spark, data_dir, "weather_raw").agg(mode.alias("mode"), F.count("*").alias("facts"))
 
 
 def training_text(spark: SparkSession, data_dir: str) -> DataFrame:

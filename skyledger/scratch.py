@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from skyledger import files
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -41,12 +43,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Give a function like `materialize` whose files are removed at the end of the block."""
     with files.working_folder(spark, shared_root(spark)) as folder:
         yield partial(_write_and_read, spark, folder)
 
 
+def keep_and_measure(keep: Keep, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+    """`keep(rows)`, and the values of some named aggregates that are computed while the rows are written."""
+    observation = Observation()
+    return keep(rows.observe(observation, *aggregates)), observation.get
+
+
 def _write_and_read(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid4().hex}"
     rows.write.parquet(path)

@@ -1,4 +1,4 @@
-"""The weather store: a city table, and a fact table that is partitioned by UTC day."""
+"""The weather store: a city table in parts by a hash of the place, and a fact table that is partitioned by UTC day."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -11,7 +11,7 @@ from skyledger.functions.readings import payload_readings
 from skyledger.functions.times import utc_date
 from skyledger.operators.constraints import REQUIRED_OF_CITY, REQUIRED_OF_FACT, require_importable
 from skyledger.operators.ids import highest_id
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import HashedTable, Table
 
 
 def refusals_table(spark: SparkSession, folder: str) -> Table:
@@ -25,7 +25,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.cities = Table(spark, folder, "cities", schemas.CITIES)
+        self.cities = HashedTable(spark, folder, "cities", schemas.CITIES, key=schemas.PLACE)
         self.facts = Table(spark, folder, "weather_raw", schemas.FACTS, "obs_date", sort_by=("city_id", "ts"))
         self.refusals = refusals_table(spark, folder)
         self._last_id_note = f"{folder}/_last_fact_id"
@@ -90,7 +90,7 @@ class Store:
             location = table.path.replace("\\", "\\\\").replace("'", "\\'")
             layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema}) "
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.stored_schema}) "
                 f"USING parquet {layout} LOCATION '{location}'",
                 {"name": name},
             )

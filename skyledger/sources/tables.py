@@ -6,12 +6,12 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import files
-from skyledger.operators.keyed import join_null_safe
+from skyledger.operators.keyed import join_null_safe, join_skewed
 
 _UNPARSED_COLUMNS = {"body", "record_text"}
 
@@ -27,9 +27,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table: `<name>.parquet` in a data folder, or the table of that name in a store."""
-    in_store = f"{data_dir}/{name}"
-    table = spark.read.parquet(in_store if files.exists(spark, in_store) else f"{in_store}.parquet")
+    """An input table: `<name>.parquet` in a data folder, or the table of that name in a store.
+
+    Columns that start with an underscore are a store's bookkeeping and are left out.
+    """
+    path = f"{data_dir}/{name}"
+    _require_settled(spark, data_dir, name)
+    table = spark.read.parquet(path if files.exists(spark, path) else f"{path}.parquet")
+    table = table.drop(*(column for column in table.columns if column.startswith("_")))
     return spread(table) if _UNPARSED_COLUMNS.intersection(table.columns) else table
 
 
@@ -57,6 +62,12 @@ class Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     many_partitions: bool = True
+    # If set, a write gives a partition no more files than it takes to hold its rows at this size.
+    rows_per_file: int | None = None
+
+    @property
+    def stored_schema(self) -> str:
+        return self.schema
 
     @property
     def path(self) -> str:
@@ -74,8 +85,8 @@ class Table:
 
         Its columns are recorded beside it, and a folder that holds anything else is refused.
         """
-        files.claim(self.spark, self.folder, self.name, StructType.fromDDL(self.schema).simpleString())
-        for staged in self._unfinished():
+        files.claim(self.spark, self.folder, self.name, StructType.fromDDL(self.stored_schema).simpleString())
+        for staged in _unfinished(self.spark, self.folder, self.name):
             self._publish(staged)
         files.make_folder(self.spark, self.path)
         return self
@@ -83,7 +94,7 @@ class Table:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the others."""
         self._require_settled()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.path)
         if partitions is None:
             return reader.parquet(self.path)
         present = {f"{self.path}/{child}" for child in files.children(self.spark, self.path)}
@@ -122,10 +133,17 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
             return rows.write
+        ordered = self._dealt_to_files(rows).sortWithinPartitions(self.partition_by, *self.sort_by)
+        return ordered.write.partitionBy(self.partition_by)
+
+    def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
+        if self.rows_per_file:
+            needed = rows.groupBy(self.partition_by).agg(F.ceil(F.count("*") / self.rows_per_file).alias("_files"))
+            file_no = F.pmod(F.xxhash64(*rows.columns), "_files")
+            return join_skewed(rows, needed, [self.partition_by]).repartition(self.partition_by, file_no).drop("_files")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         # With only a few partitions, every task may as well write to each.
-        balanced = rows.hint("rebalance", self.partition_by) if self.many_partitions else rows
-        return balanced.sortWithinPartitions(self.partition_by, *self.sort_by).write.partitionBy(self.partition_by)
+        return rows.hint("rebalance", self.partition_by) if self.many_partitions else rows
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
@@ -150,10 +168,38 @@ class Table:
                 list(pool.map(lambda path: no_rows.write.parquet(path, mode="overwrite"), emptied))
         files.write_note(self.spark, f"{staged}/pending", "")
 
-    def _unfinished(self) -> list[str]:
-        folders = (f"{self._staging}/{child}" for child in files.children(self.spark, self._staging))
-        return [folder for folder in folders if files.read_note(self.spark, f"{folder}/pending")]
-
     def _require_settled(self) -> None:
-        if self._unfinished():
-            raise UnfinishedReplacement(f"{self.path} is being replaced; if that job was stopped, run it again")
+        _require_settled(self.spark, self.folder, self.name)
+
+
+@dataclass(frozen=True)
+class HashedTable(Table):
+    """A table in parts by a hash of its `key`, so that a few rows can be found or changed without touching the rest."""
+
+    partition_by: str = "_part"
+    key: Sequence[str] = ()
+    n_parts: int = 16
+
+    def part(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(self.n_parts))
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        return super().read(partitions).drop(self.partition_by)
+
+    @property
+    def stored_schema(self) -> str:
+        return f"{self.schema}, {self.partition_by} INT"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.withColumn(self.partition_by, self.part()))
+
+
+def _unfinished(spark: SparkSession, folder: str, name: str) -> list[str]:
+    staging = f"{folder}/_staging/{name}"
+    folders = (f"{staging}/{child}" for child in files.children(spark, staging))
+    return [staged for staged in folders if files.read_note(spark, f"{staged}/pending")]
+
+
+def _require_settled(spark: SparkSession, folder: str, name: str) -> None:
+    if _unfinished(spark, folder, name):
+        raise UnfinishedReplacement(f"{folder}/{name} is being replaced; if that job was stopped, run it again")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators import merge, stage
 from skyledger.operators.flatten import once_per_document
 from skyledger.operators.keyed import join_null_safe, join_skewed
-from skyledger.plans.loading import write_cities, write_facts
+from skyledger.plans.loading import stage_rows, write_cities, write_facts
 from skyledger.schemas import PLACE
 from skyledger.scratch import workspace
 from skyledger.sources.store import Store
@@ -33,18 +33,19 @@ def start_loading(
 
     def load_batch(documents: DataFrame, batch_id: int) -> None:
         with workspace(store.spark) as keep:
-            rows = keep(stage.from_current(documents, "doc_id", zone))
-            faulty = rows.where(F.isnotnull("fault")).select(F.col("batch").alias("doc_id"))
+            staged = stage_rows(store, stage.from_current(documents, "doc_id", zone), keep)
+            faulty = staged.rows.where(F.isnotnull("fault")).select(F.col("batch").alias("doc_id"))
             broken.upsert(once_per_document(join_skewed(documents, faulty.distinct(), ["doc_id"])), batch_id)
 
-            accepted = stage.named(rows.where(F.isnull("fault")))
-            moves = merge.latest_positions(accepted)
+            accepted = stage.named(staged.rows.where(F.isnull("fault")))
+            latest, is_newer = merge.latest_positions(accepted), F.lit(True)
             if batch_id:
                 known = positions.look_up(accepted.select(*PLACE), batch_id)
-                known = known.select(*PLACE, F.col("batch").alias("known_from"))
-                moves = join_null_safe(moves, known, PLACE, "left").where("known_from IS NULL OR batch > known_from")
-            positions.upsert(moves.drop("known_from"), batch_id)
-            write_cities(store, moves)
-            write_facts(store, accepted)
+                known = known.select(*PLACE, F.col("batch").alias("known"))
+                latest = keep(join_null_safe(latest, known, PLACE, "left"))
+                is_newer = F.isnull("known") | (F.col("batch") > F.col("known"))
+            positions.upsert(latest.where(is_newer).select(*PLACE, "batch"), batch_id)
+            cities = write_cities(store, latest, keep, staged.city_parts, may_move=is_newer)
+            write_facts(store, accepted, cities, staged.extent)
 
     return on_changes(answers, folder, interval, load_batch)

@@ -83,7 +83,7 @@ def test_loading_batches_together_equals_loading_them_in_turn(spark, odd_dir, fo
 
 
 @pytest.mark.parametrize(
-    ("method", "table"), [("replace", "cities"), ("_publish", "cities"), ("append", "weather_raw")]
+    ("method", "table"), [("replace_partitions", "cities"), ("_publish", "cities"), ("append", "weather_raw")]
 )
 def test_a_stopped_load_ends_like_an_undisturbed_one(spark, folder, method, table):
     documents = answers(spark, current_body(), current_body(name="Elm"))
