@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.readings import is_plausible
-from skyledger.functions.times import HOUR, time_slot
+from skyledger.functions.times import HOUR, time_slot, utc_date
 from skyledger.operators.flatten import current_rows, forecast_items
 from skyledger.operators.keyed import first_per, join_null_safe, last_per, reversed_order
 from skyledger.operators.stage import named
 from skyledger.schemas import COORDINATES, PLACE, READINGS
 from skyledger.scratch import workspace
 from skyledger.sources.tables import Table
-from skyledger.streaming.runtime import UpsertTable, on_changes, within_horizon
+from skyledger.streaming.runtime import UpsertTable, on_changes, with_earlier_rows, within_horizon
 
 
 def conditions_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -49,35 +49,35 @@ def windows_table(spark: SparkSession, folder: str) -> UpsertTable:
 def start_windows(answers: DataFrame, folder: str, hours: int = 6, interval: str | None = None) -> StreamingQuery:
     """Keep temperature statistics per country and window, counting each place and time once.
 
-    Telling repeats apart for good takes a row per observation, too much for stream state. These
-    rows go to a table partitioned by window instead, and a batch recomputes the windows it touches.
+    Telling repeats apart for good takes a row per observation, too much for stream state. Their keys go
+    to a table instead. A batch looks up the period that it spans there, and merges what is new into the
+    stored statistics. It sees only what earlier batches wrote, so running it twice counts nothing twice.
     """
-    spark = answers.sparkSession
-    schema = "name STRING, country STRING, ts TIMESTAMP, doc_id BIGINT, temp DOUBLE, window_no BIGINT"
-    seen = Table(spark, folder, "observations", schema, "window_no").create()
+    spark, key = answers.sparkSession, [*PLACE, "ts"]
+    schema = "name STRING, country STRING, ts TIMESTAMP, batch_no BIGINT, obs_date DATE"
+    seen = Table(spark, folder, "observations", schema, "obs_date", sort_by=("ts",)).create()
     windows = windows_table(spark, folder)
-    rows = named(current_rows(answers)).where(F.isnotnull("ts") & is_plausible("temp"))
-    rows = seen.conform(rows.withColumn("window_no", time_slot("ts", hours * HOUR)))
+    rows = named(current_rows(answers)).where(F.isnotnull("ts") & is_plausible("temp")).select(*key, "doc_id", "temp")
+    window_start = F.timestamp_seconds(time_slot("ts", hours * HOUR) * (hours * HOUR)).alias("window_start")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with workspace(spark) as keep:
-            arrived = keep(batch)
-            # A batch that runs twice appends twice, which is just one more kind of repeat.
-            seen.append(arrived)
-            in_period = seen.read(row.window_no for row in arrived.select("window_no").distinct().collect())
-            touched = arrived.select("country", "window_no").distinct()
-            affected = join_null_safe(in_period, touched, touched.columns, "left_semi")
-            windows.upsert(_window_statistics(affected, hours), batch_id)
+            arrived, earlier = with_earlier_rows(first_per(batch, key, ["doc_id"]), "ts", seen, batch_id, keep)
+            new = keep(join_null_safe(arrived, earlier.select(*key), key, "left_anti"))
+            seen.append(new.withColumns({"batch_no": F.lit(batch_id), "obs_date": utc_date("ts")}))
+            temps = (F.col("temp").alias(name) for name in ("temp_min", "temp_max", "temp_mean"))
+            parts = new.select("country", window_start, F.lit(1).alias("observations"), *temps)
+            if batch_id:
+                parts = parts.unionByName(windows.look_up(parts.select(*windows.key), batch_id))
+            windows.upsert(_merged_statistics(parts), batch_id)
 
     return on_changes(rows, folder, interval, refresh)
 
 
-def _window_statistics(observations: DataFrame, hours: int) -> DataFrame:
-    counted = first_per(observations, [*PLACE, "ts"], ["doc_id"])
-    window_start = F.timestamp_seconds(F.col("window_no") * (hours * HOUR)).alias("window_start")
-    return counted.groupBy("country", window_start).agg(
-        F.count("*").alias("observations"),
-        F.min("temp").alias("temp_min"),
-        F.max("temp").alias("temp_max"),
-        F.avg("temp").alias("temp_mean"),
+def _merged_statistics(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("country", "window_start").agg(
+        F.sum("observations").alias("observations"),
+        F.min("temp_min").alias("temp_min"),
+        F.max("temp_max").alias("temp_max"),
+        (F.sum(F.col("temp_mean") * F.col("observations")) / F.sum("observations")).alias("temp_mean"),
     )

@@ -8,9 +8,14 @@ from skyledger.analytics.forecasts import MATCH_SECONDS
 from skyledger.functions.readings import is_plausible
 from skyledger.functions.times import HOUR, seconds_between, utc_date
 from skyledger.operators.flatten import current_rows, forecast_items, once_per_document
+from skyledger.operators.keyed import join_skewed
 from skyledger.operators.sequences import clock_slice, with_preceding
 from skyledger.scratch import workspace
-from skyledger.streaming.runtime import UpsertTable, on_changes, within_horizon, writer
+from skyledger.sources.tables import Table
+from skyledger.streaming.runtime import UpsertTable, on_changes, with_earlier_rows
+
+# The `item_no` that marks an observation among forecast items.
+_OBSERVED = -1
 
 
 def alerts_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -95,41 +100,63 @@ def _carried_state(stretches: DataFrame) -> DataFrame:
     )
 
 
-def read_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+def _errors_table(spark: SparkSession, folder: str) -> Table:
     schema = """forecast_doc_id BIGINT, item_no INT, current_doc_id BIGINT, location_id BIGINT, forecast_ts TIMESTAMP,
         forecast_temp DOUBLE, observed_temp DOUBLE, temp_error DOUBLE"""
-    return spark.read.schema(schema).parquet(f"{folder}/errors")
+    return Table(spark, folder, "errors", f"{schema}, batch_no BIGINT", "batch_no", many_partitions=False)
+
+
+def read_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return _errors_table(spark, folder).read().drop("batch_no")
 
 
 def start_forecast_errors(
-    forecasts: DataFrame, current: DataFrame, folder: str, horizon: str | None = None, interval: str | None = None
+    forecasts: DataFrame, current: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Match observations with the earlier forecasts for their time, whichever side arrives first.
+    """Match observations with the earlier forecasts for their time, whichever side arrives first and however late.
 
-    The streams meet on the location and the hour, so a row is compared only with those near it in
-    time. Both sides stay in the state, unless a `horizon` bounds it.
+    The stream has no state. Both sides are kept in a table by day, and a batch joins its new rows with
+    the period that they span, on the location and the hour. Its matches replace those of an earlier
+    attempt, so each appears once.
     """
-
-    def by_period(rows: DataFrame, reach_seconds: int, *identity: str) -> DataFrame:
-        length = 2 * MATCH_SECONDS
-        ends = (F.floor((F.unix_seconds("ts") + shift) / length) for shift in (-reach_seconds, reach_seconds))
-        usable = rows.where(F.isnotnull("ts") & is_plausible("temp"))
-        spread = usable.select(*identity, "location_id", "ts", "temp", F.explode(F.sequence(*ends)).alias("period"))
-        timed = spread.withColumn("period", F.timestamp_seconds(F.col("period") * length))
-        return within_horizon(timed, "period", horizon).dropDuplicates([*identity, "period"])
-
-    items = by_period(forecast_items(forecasts), MATCH_SECONDS, "doc_id", "item_no", "fetched_at")
-    items = items.withColumnsRenamed({"doc_id": "forecast_doc_id", "ts": "forecast_ts", "temp": "forecast_temp"})
-    observed = by_period(current_rows(current), 0, "doc_id")
+    spark, key = forecasts.sparkSession, ["doc_id", "item_no", "period"]
+    schema = """doc_id BIGINT, item_no INT, period TIMESTAMP, location_id BIGINT, fetched_at TIMESTAMP, ts TIMESTAMP,
+        temp DOUBLE, batch_no BIGINT, day DATE"""
+    sides = Table(spark, folder, "temperatures", schema, "day", sort_by=("period",)).create()
+    errors = _errors_table(spark, folder).create()
+    observed = current_rows(current).withColumn("item_no", F.lit(_OBSERVED))
+    rows = _by_period(forecast_items(forecasts), MATCH_SECONDS).union(_by_period(observed, 0))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        with workspace(spark) as keep:
+            arrived, earlier = with_earlier_rows(batch.distinct(), "period", sides, batch_id, keep)
+            # A batch that ran twice has stored its rows twice.
+            earlier = earlier.select(*rows.columns).distinct()
+            new = keep(arrived.join(earlier, key, "left_anti"))
+            matches = _matches(new, new.unionByName(earlier)).union(_matches(earlier, new))
+            errors.overwrite_partitions(matches.withColumn("batch_no", F.lit(batch_id)))
+            sides.append(new.withColumns({"batch_no": F.lit(batch_id), "day": utc_date("period")}))
+
+    return on_changes(rows, folder, interval, match)
+
+
+def _by_period(rows: DataFrame, reach_seconds: int) -> DataFrame:
+    """Each usable temperature under every period that lies within its reach."""
+    length = 2 * MATCH_SECONDS
+    ends = (F.floor((F.unix_seconds("ts") + shift) / length) for shift in (-reach_seconds, reach_seconds))
+    spread = rows.where(F.isnotnull("ts") & is_plausible("temp")).withColumn("slot", F.explode(F.sequence(*ends)))
+    period = F.timestamp_seconds(F.col("slot") * length).alias("period")
+    return spread.select("doc_id", "item_no", period, "location_id", "fetched_at", "ts", "temp")
+
+
+def _matches(with_items: DataFrame, with_observations: DataFrame) -> DataFrame:
+    renamed = {"doc_id": "forecast_doc_id", "ts": "forecast_ts", "temp": "forecast_temp"}
+    items = with_items.where(F.col("item_no") != _OBSERVED).withColumnsRenamed(renamed)
+    observed = with_observations.where(F.col("item_no") == _OBSERVED).drop("item_no", "fetched_at")
     observed = observed.withColumnsRenamed({"doc_id": "current_doc_id", "temp": "observed_temp"})
     is_match = (F.abs(seconds_between("ts", "forecast_ts")) <= MATCH_SECONDS) & (F.col("fetched_at") < F.col("ts"))
-    errors = (
-        items.join(observed, ["location_id", "period"])
-        .where(is_match)
-        .withColumn("temp_error", F.col("forecast_temp") - F.col("observed_temp"))
-        .drop("period", "fetched_at", "ts")
-    )
-    return writer(errors, folder, interval).start(f"{folder}/errors", "parquet")
+    matched = join_skewed(observed, items, ["location_id", "period"]).where(is_match)
+    return matched.withColumn("temp_error", F.col("forecast_temp") - F.col("observed_temp"))
 
 
 def _outage_days(spark: SparkSession, folder: str) -> UpsertTable:

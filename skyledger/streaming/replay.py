@@ -1,7 +1,6 @@
 """Replay recorded answers through a streaming job, to rebuild its tables or to try it out."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +20,9 @@ def replay(start: Callable[..., StreamingQuery], *recordings: DataFrame, deliver
     """
     spark = recordings[0].sparkSession
     folders = [_cut(recording, deliveries) for recording in recordings]
-    streams = [answer_stream(spark, f"{folder}/inbox") for folder in folders]
     splits = (spark.read.schema(ANSWERS).parquet(f"{folder}/held").rdd.getNumPartitions() for folder in folders)
-    useful_partitions = max(spark.sparkContext.defaultParallelism, *splits)
+    session = _session_for_streams(spark, max(spark.sparkContext.defaultParallelism, *splits))
+    streams = [answer_stream(session, f"{folder}/inbox") for folder in folders]
     for delivery in range(deliveries):
         for folder, recording in zip(folders, recordings):
             held, arrived = f"{folder}/held/delivery={delivery}", f"{folder}/inbox/{delivery}"
@@ -31,21 +30,19 @@ def replay(start: Callable[..., StreamingQuery], *recordings: DataFrame, deliver
                 files.move(spark, held, arrived)
             else:
                 recording.limit(0).write.parquet(arrived)
-        with _at_most_partitions(spark, useful_partitions):
-            query = start(*streams)
-        query.awaitTermination()
-
-
-@contextmanager
-def _at_most_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream fixes its state partitions when it starts and commits each in every batch, even if empty."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), count))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+        start(*streams).awaitTermination()
+
+
+def _session_for_streams(spark: SparkSession, useful_partitions: int) -> SparkSession:
+    """A session with the settings of `spark`, but no more partitions than are useful.
+
+    A stream fixes its state partitions when it starts and commits each in every batch, even if empty.
+    """
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(partitions, min(int(spark.conf.get(partitions)), useful_partitions))
+    return session
 
 
 def _cut(recording: DataFrame, deliveries: int) -> str:

@@ -9,11 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import files
+from skyledger.functions.times import utc_date
 from skyledger.operators.keyed import join_null_safe, last_per
 from skyledger.schemas import ANSWERS
+from skyledger.scratch import Keep, keep_and_measure
+from skyledger.sources.tables import Table
 
 
 def answer_stream(spark: SparkSession, inbox: str, max_bytes_per_batch: int = 1 << 36) -> DataFrame:
@@ -31,17 +34,29 @@ def within_horizon(rows: DataFrame, ts: str, horizon: str | None) -> DataFrame:
     return rows.withWatermark(ts, horizon) if horizon else rows
 
 
-def writer(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every `interval`, such as '1 minute', or else takes what has arrived and stops."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
-
-
 def on_changes(
     rows: DataFrame, folder: str, interval: str | None, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Start a stream that passes the new or changed rows of each batch to `handle`."""
-    return writer(rows, folder, interval).outputMode("update").foreachBatch(handle).start()
+    """Start a stream that passes the new or changed rows of each batch to `handle`.
+
+    It runs every `interval`, such as '1 minute', or else takes what has arrived and stops.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
+    return writer.outputMode("update").foreachBatch(handle).start()
+
+
+def with_earlier_rows(
+    batch: DataFrame, ts: str, history: Table, batch_id: int, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """A kept copy of a batch, and what earlier batches added to `history` for the period that it spans.
+
+    `history` has a `batch_no` and is partitioned by the UTC day of `ts`, so other days are not even listed.
+    """
+    days, micros = F.collect_set(utc_date(ts)).alias("days"), F.unix_micros(ts)
+    arrived, span = keep_and_measure(keep, batch, days, F.min(micros).alias("first"), F.max(micros).alias("last"))
+    period = (F.timestamp_micros(F.lit(span[end]).cast("long")) for end in ("first", "last"))
+    return arrived, history.read(span["days"]).where(F.col(ts).between(*period) & (F.col("batch_no") < batch_id))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from skyledger.sources.store import Store
+from skyledger.sources.tables import Table
 from skyledger.streaming import boards, ingest, monitors
 from skyledger.streaming.runtime import UpsertTable, answer_stream
 from tests.builders import answers, at, current_body, frame, item, series_body
@@ -97,8 +98,8 @@ def test_only_a_horizon_closes_old_times_on_the_forecast_board(spark, folder, de
     ]
 
 
-@pytest.mark.parametrize("horizon", [None, "40 days"])
-def test_a_match_appears_once_whichever_side_comes_first(spark, folder, horizon):
+@pytest.mark.parametrize("with_crashes", [False, True])
+def test_a_match_appears_once_whichever_side_comes_first(spark, folder, with_crashes):
     def forecast(doc_id: int) -> dict:
         return {
             "doc_id": doc_id, "run_id": 1, "fetched_at": at("06-01"), "body": series_body(item("06-02 06:00", 23.0))
@@ -109,8 +110,13 @@ def test_a_match_appears_once_whichever_side_comes_first(spark, folder, horizon)
     for delivery in deliveries:
         for side, rows in zip("fc", delivery):
             answers(spark, *rows).coalesce(1).write.mode("append").parquet(f"{folder}/{side}")
-        streams = (answer_stream(spark, f"{folder}/{side}") for side in "fc")
-        monitors.start_forecast_errors(*streams, folder, horizon).awaitTermination()
+        streams = [answer_stream(spark, f"{folder}/{side}") for side in "fc"]
+        if with_crashes:
+            with stopped_at(Table, "append", lambda table, rows, append=Table.append: append(table, rows) or True):
+                monitors.start_forecast_errors(*streams, folder).awaitTermination()
+        query = monitors.start_forecast_errors(*streams, folder)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
     matches = rows_of(monitors.read_forecast_errors(spark, folder), "forecast_doc_id", "current_doc_id", "temp_error")
     assert matches == [(1, 1, 3.0), (1, 2, 3.0), (2, 1, 3.0), (2, 2, 3.0)]
 
