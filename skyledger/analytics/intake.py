@@ -16,7 +16,7 @@ from skyledger.operators.sequences import clock_slice, exact_median, runs, with_
 from skyledger.operators.stage import clean_texts, named
 from skyledger.schemas import COORDINATES, LIVE_SOURCE, PLACE, READINGS
 from skyledger.scratch import materialize
-from skyledger.sources.documents import answered, both_kinds, parse_series
+from skyledger.sources.documents import both_kinds, parse_series, request_succeeded
 from skyledger.sources.stage_csv import parse_records
 
 
@@ -106,9 +106,9 @@ def field_census(documents: DataFrame) -> DataFrame:
     A body is first reduced to its shape. Few shapes exist, so documents are counted per shape and
     only then spread over the paths.
     """
-    shape = json_shape("body").alias("shape")
+    succeeded = documents.where(request_succeeded(documents))
     shapes = (
-        once_per_document(answered(documents).select("kind", "doc_id", "fetched_at", shape))
+        once_per_document(succeeded.select("kind", "doc_id", "fetched_at", json_shape("body").alias("shape")))
         .groupBy("kind", "shape")
         .agg(F.count("*").alias("documents"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     )

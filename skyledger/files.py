@@ -4,7 +4,8 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +32,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def hidden_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that fit a glob pattern, but that Spark's readers skip for starting with `_` or a dot."""
+    system, location = _locate(spark, f"{folder}/[_.]*")
+    fitting = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().toString() for status in system.globStatus(location, fitting) or []]
+
+
+def as_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A listing as a table with the column `file_path`."""
+    return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):

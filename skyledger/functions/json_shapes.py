@@ -4,6 +4,7 @@ Built-in functions cannot walk a document to any depth, so this one runs in Pyth
 """
 
 import json
+import sys
 from collections import Counter
 from functools import cache
 
@@ -15,7 +16,10 @@ _TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bo
 
 
 def json_shape(body: Column | str) -> Column:
-    """The shape of a valid JSON object as text, which is equal for bodies that differ only in values."""
+    """The shape of a JSON object as text, equal for bodies that differ only in values; null for any other body.
+
+    A body that is nested too deeply to be parsed, by thousands of levels, fails the job instead of being skipped.
+    """
     return F.pandas_udf(_shapes, "string")(body)
 
 
@@ -37,22 +41,36 @@ def _outline(value):
     return value if kind is tuple else kind
 
 
-def _shapes(bodies: pd.Series) -> pd.Series:
-    # Outlines repeat within and across documents, so each is expanded into paths once per batch.
-    @cache
-    def paths(outline) -> Counter:
-        kind, steps, members = outline if type(outline) is tuple else (outline, (), ())
-        counts = Counter({("", _TYPE_NAMES[kind]): 1})
-        for (step, member), copies in Counter(zip(steps, members)).items():
-            for (path, json_type), count in paths(member).items():
-                counts[f"[]{path}" if step is None else f".{step}{path}", json_type] += copies * count
-        return counts
-
-    @cache
-    def spelled(outline) -> str:
-        return json.dumps([[path[1:], json_type, count] for (path, json_type), count in paths(outline).items() if path])
+def _spelled(outline) -> str:
+    counts, waiting = Counter(), [("", outline, 1)]
+    while waiting:
+        path, value, copies = waiting.pop()
+        kind, steps, members = value if type(value) is tuple else (value, (), ())
+        counts[path, _TYPE_NAMES[kind]] += copies
+        for (step, member), repeats in Counter(zip(steps, members)).items():
+            waiting.append((f"{path}[]" if step is None else f"{path}.{step}", member, copies * repeats))
+    return json.dumps([[path[1:], json_type, count] for (path, json_type), count in counts.items() if path])
+
+
+def _reject(constant: str):
+    raise ValueError(f"{constant} is not JSON")
 
+
+def _shapes(bodies: pd.Series) -> pd.Series:
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 10_000))
     decoder = json.JSONDecoder(
-        parse_int=float, object_hook=lambda members: (dict, tuple(members), tuple(map(_outline, members.values())))
+        parse_int=float,
+        parse_constant=_reject,
+        object_hook=lambda members: (dict, tuple(members), tuple(map(_outline, members.values()))),
     )
-    return bodies.map(lambda body: spelled(decoder.decode(body)))
+    # Outlines repeat across documents, so each is expanded into paths once per batch.
+    spelled = cache(_spelled)
+
+    def shape(body: str) -> str | None:
+        try:
+            outline = decoder.decode(body)
+        except ValueError:
+            return None
+        return spelled(outline) if type(outline) is tuple else None
+
+    return bodies.map(shape, na_action="ignore")

@@ -4,6 +4,8 @@ Spark's JSON reader turns any value into text for a STRING field, and a VARIANT
 into 12. Fields whose JSON type matters are therefore read as VARIANT and checked here.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# Random, so that no body can imitate the closing element.
+_CLOSING_MARK = secrets.token_hex(8)
 
 
 def parse_object(body: Column, fields: str = "") -> Column:
@@ -23,7 +27,7 @@ def parse_object(body: Column, fields: str = "") -> Column:
     with `parsed_cleanly` and `parsed_value`.
     """
     members = ", ".join(filter(None, [fields, "_closing: STRING"]))
-    framed = F.concat(F.lit('{"values":['), body, F.lit(',{"_closing":""}]}'))
+    framed = F.concat(F.lit('{"values":['), body, F.lit(f',{{"_closing":"{_CLOSING_MARK}"}}]}}'))
     return F.from_json(framed, f"values ARRAY<STRUCT<{members}>>, rejected STRING", _STRICT)
 
 
@@ -36,7 +40,7 @@ def parsed_cleanly(parsed: Column) -> Column:
     return (
         parsed["rejected"].isNull()
         & parsed_value(parsed).isNotNull()
-        & F.get(parsed["values"], 1)["_closing"].isNotNull()
+        & F.get(parsed["values"], 1)["_closing"].eqNullSafe(_CLOSING_MARK)
         & (F.size(parsed["values"]) == 2)
     )
 

@@ -5,11 +5,13 @@ stage field, like everything on the way to it, is null or of its JSON type. Othe
 *broken*. A `dt` or a detail of the wrong type does not break a document; it reads as null.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import files
 from skyledger.functions.evaluation import once
 from skyledger.functions.json_values import (
     is_object_or_null,
@@ -21,6 +23,8 @@ from skyledger.functions.json_values import (
 )
 from skyledger.schemas import CURRENT, FORECAST
 
+log = logging.getLogger(__name__)
+
 _COORD = "coord: STRUCT<lat: DOUBLE, lon: DOUBLE>"
 
 # The fields of a stage row. The parser skips everything else without building it.
@@ -57,9 +61,22 @@ def scan_answer_files(spark: SparkSession, folder: str, fetched_at: datetime, ki
 
 
 def _scan_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Every file of the pattern. Those that Spark's reader passes over come as broken documents, and so are noticed."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return texts.select(F.xxhash64(path).alias("doc_id"), path.alias("file_path"), F.col("value").alias("body"))
+    path = _plain_path(F.col("_metadata.file_path"))
+    read = texts.select(path, F.col("value").alias("body"))
+    filled = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).select(path)
+    listed = files.as_rows(spark, texts.inputFiles()).select(_plain_path(F.col("file_path")))
+    empty = listed.join(filled, "file_path", "left_anti").withColumn("body", F.lit(""))
+    if hidden := files.hidden_matches(spark, folder, pattern):
+        log.warning("files that start with _ or a dot cannot be read; rename %s", ", ".join(hidden))
+    documents = read.union(empty).union(files.as_rows(spark, hidden).withColumn("body", F.lit(None)))
+    return documents.select(F.xxhash64("file_path").alias("doc_id"), "file_path", "body")
+
+
+def _plain_path(uri: Column) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("file_path")
 
 
 def both_kinds(current: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -86,7 +103,7 @@ def parse_current(documents: DataFrame, details: bool = False) -> DataFrame:
     """Add `doc`, the parsed body of a current answer, and `sound`. Only a sound `doc` has a meaning."""
     doc = F.col("doc")
     texts_fit = is_text_or_null(doc["name"]) & is_text_or_null(doc["sys"]["country"]) & _condition_fits(doc)
-    return _parse(documents, _DETAILED_CURRENT if details else _CURRENT, texts_fit)
+    return _parse(documents, _CURRENT, _DETAILED_CURRENT if details else None, texts_fit)
 
 
 def parse_series(documents: DataFrame, details: bool = False) -> DataFrame:
@@ -94,14 +111,20 @@ def parse_series(documents: DataFrame, details: bool = False) -> DataFrame:
     city = F.col("doc.city")
     items_fit = F.coalesce(F.forall("doc.list", _condition_fits), F.lit(True))
     texts_fit = is_text_or_null(city["name"]) & is_text_or_null(city["country"]) & items_fit
-    return _parse(documents, _DETAILED_SERIES if details else _SERIES, texts_fit)
+    return _parse(documents, _SERIES, _DETAILED_SERIES if details else None, texts_fit)
 
 
-def _parse(documents: DataFrame, fields: str, texts_fit: Column) -> DataFrame:
+def _parse(documents: DataFrame, fields: str, detailed_fields: str | None, texts_fit: Column) -> DataFrame:
     parsed = F.col("parsed")
+    rows = _with_parsed(documents, detailed_fields or fields)
+    if detailed_fields:
+        # Only the stage fields decide on soundness. If the parser rejects a detail, such as an object
+        # with a repeated key, the document is read without its details.
+        plain = parse_object(F.col("body"), fields)
+        reduced = parse_object(F.when(parsed_cleanly(plain), F.to_json(parsed_value(plain))), detailed_fields)
+        rows = rows.withColumn("parsed", once(F.when(parsed_cleanly(parsed), parsed).otherwise(reduced)))
     sound = request_succeeded(documents) & parsed_cleanly(parsed) & texts_fit
-    with_doc = _with_parsed(documents, fields).withColumn("doc", parsed_value(parsed))
-    return with_doc.withColumn("sound", sound).drop("parsed")
+    return rows.withColumn("doc", parsed_value(parsed)).withColumn("sound", sound).drop("parsed")
 
 
 def _with_parsed(documents: DataFrame, fields: str) -> DataFrame:

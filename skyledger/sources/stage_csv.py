@@ -1,6 +1,8 @@
 """The stage CSV format: a header, then the ten stage columns by position, in UTF-8."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger import files
@@ -25,6 +27,11 @@ _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 
 
+def daily_csv_name(written_at: datetime) -> str:
+    """The name that marks a file as holding the observations of one day."""
+    return f"today_{written_at:%Y%m%d_%H%M%S}.csv"
+
+
 def write_stage_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write stage rows as the CSV parts `folder/name`, replacing earlier ones, and give that path."""
     path = files.claim(rows.sparkSession, folder, name, "stage rows as CSV")
@@ -68,7 +75,8 @@ def scan_stage_csv(spark: SparkSession, path: str) -> DataFrame:
     """Check and type the `*.csv` files at or below a path, giving the columns of `parse_records`.
 
     A folder named `*.csv`, as `write_stage_csv` leaves it, counts as one file. `record_no` rises
-    within a file but has gaps. A quote that never closes is reported as one more record.
+    within a file but has gaps. A blank record, a quote that never closes, and a file that Spark cannot
+    read because its name starts with `_` or a dot are each reported as a bad record without a number.
     """
     where = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
     file_path = F.regexp_replace("_metadata.file_path", r"(?<=\.csv)/part-[^/]*$", "").alias("file_path")
@@ -81,16 +89,27 @@ def scan_stage_csv(spark: SparkSession, path: str) -> DataFrame:
         F.inline(F.array(F.struct(*STAGE_COLUMNS, "malformed"))),
     )
     records = records.withColumn("reason", F.when(F.isnotnull("malformed"), "field_count")).drop("malformed")
-    # The reader closes an open quote at the end of the file without complaint.
-    unclosed = (
-        spark.read.options(**where)
-        .text(path)
-        .groupBy(file_path)
-        .agg(F.sum(_quote_count(F.col("value"))).alias("quotes"))
-        .where(F.col("quotes") % 2 == 1)
-        .select("file_path", F.lit("open_quote").alias("reason"))
-    )
-    return _typed(records.unionByName(unclosed, allowMissingColumns=True))
+    lines = spark.read.options(**where).text(path).select(file_path, "_metadata", "value")
+    hidden = files.as_rows(spark, files.hidden_matches(spark, path, "*.csv")).withColumn("reason", F.lit("hidden_file"))
+    return _typed(records.unionByName(_overlooked_faults(lines).union(hidden), allowMissingColumns=True))
+
+
+def _overlooked_faults(lines: DataFrame) -> DataFrame:
+    """The `file_path` and `reason` of blank records, which Spark's reader skips, and of open quotes, which it closes.
+
+    Only blank lines and those that open or close a quote are shuffled.
+    """
+    marks = lines.select(
+        "file_path",
+        F.col("_metadata.file_name").alias("part"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (F.col("value") == "").alias("blank"),
+        (_quote_count(F.col("value")) % 2 == 1).alias("toggles"),
+    ).where("blank OR toggles")
+    in_order = Window.partitionBy("file_path", "part").orderBy("place")
+    is_open, is_last = F.count_if("toggles").over(in_order) % 2 == 1, F.lead("place").over(in_order).isNull()
+    reason = F.when(is_open & is_last, "open_quote").when(~is_open & F.col("blank"), "field_count")
+    return marks.select("file_path", reason.alias("reason")).dropna()
 
 
 def _quote_count(text: Column) -> Column:

@@ -1,17 +1,25 @@
 """The bodies here are made up, and many are corrupted on purpose."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from skyledger.analytics.intake import field_census
+from skyledger.functions.json_shapes import json_shape
 from skyledger.operators.flatten import current_details, current_rows, flatten_current, flatten_series
+from skyledger.plans.loading import load_current
 from skyledger.sources.documents import scan_answer_files, scan_history_files, with_is_object
+from skyledger.sources.store import Store
 from tests.builders import answers, at, current_body, histories, item, series_body
 from tests.compare import rows_of
 
 NOT_OBJECTS = [None, "", "null", "[]", "[{}]", "1", '"a"', '{"a": 1', "{} x", "{}{}", "{},{}", "{}]}", "{'a': 1}"]
-NOT_OBJECTS += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": 1,}']
+NOT_OBJECTS += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": 1,}', '{"name":"A"},{"_closing":""}]} junk']
 WRONG_TYPES = ['{"name": 1}', '{"sys": "XA"}', '{"sys": {"country": []}}', '{"coord": {"lat": "1"}}', '{"main": ""}']
 WRONG_TYPES += ['{"main": {"temp": "NaN"}}', '{"main": {"humidity": 60.0}}', '{"main": {"humidity": 2147483648}}']
 WRONG_TYPES += ['{"wind": {"speed": true}}', '{"weather": {}}', '{"weather": [1]}', '{"weather": [{"description": 1}]}']
 SOUND = ["{}", ' \n{"name": null, "main": null}\n', '{"dt": "x"}', '{"weather": [null, 1]}', '{"clouds": 1, "id": "x"}']
 SOUND += ['{"name": 1, "name": "a"}', '{"_closing": 1, "rejected": "x", "values": 2}']
+SOUND += ['{"name": "A", "dt": 1.5, "clouds": {"all": 1, "all": 2}}']
 
 
 def test_soundness(spark):
@@ -20,6 +28,29 @@ def test_soundness(spark):
     assert checked == [(body not in NOT_OBJECTS, body in SOUND) for body in NOT_OBJECTS + WRONG_TYPES + SOUND]
 
 
+def test_details_and_the_census_judge_bodies_like_the_loads(spark):
+    documents = answers(spark, *NOT_OBJECTS, *WRONG_TYPES, *SOUND)
+    assert rows_of(current_details(documents), "doc_id", "name", "ts") == rows_of(
+        current_rows(documents), "doc_id", "name", "ts"
+    )
+    assert with_is_object(documents).where(json_shape("body").isNotNull() != F.col("is_object")).isEmpty()
+
+
+def test_the_census_counts_deeply_nested_documents(spark):
+    documents = answers(spark, '{"a":' * 600 + "[" * 600 + "]" * 600 + "}" * 600).withColumn("kind", F.lit("current"))
+    assert field_census(documents).count() == 600 + 599
+
+
+@pytest.mark.parametrize(("name", "body"), [("Elm_current.json", ""), ("_Oak_current.json", current_body("Oak"))])
+def test_a_file_that_spark_would_skip_stops_the_load(spark, tmp_path, name, body):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "Ash_current.json").write_text(current_body())
+    (tmp_path / "in" / name).write_text(body)
+    store, documents = Store(spark, str(tmp_path)), scan_answer_files(spark, str(tmp_path / "in"), at("06-30 07:00"))
+    assert {path.split("/")[-1] for (path,) in rows_of(documents, "file_path")} == {"Ash_current.json", name}
+    assert load_current(store, documents).refused == {"broken_document": 1} and not store.has_facts()
+
+
 def test_a_failed_request_is_broken_whatever_its_body(spark):
     documents = answers(spark, *({"body": current_body(), "http_status": status} for status in (None, 429)))
     assert current_rows(documents).isEmpty()

@@ -26,6 +26,8 @@ VERDICTS = {
     GOOD.replace("clear", '"clear'): ("open_quote", None),
     GOOD + ",more": ("field_count", None),
     "Ash,XA": ("field_count", None),
+    "": ("field_count", None),
+    GOOD.replace("clear", '"a\n\nb"'): (None, None),
     GOOD.replace("20.5", "NaN").replace("50", "50.0"): ("bad_value", "temp"),
     GOOD.replace("50", "50.0"): ("bad_value", "humidity"),
     GOOD.replace("+00:00", ""): ("bad_value", "ts"),
@@ -59,6 +61,12 @@ def test_files_are_judged_like_records(spark, tmp_path, line_end):
     assert found == {number: verdict for number, verdict in enumerate(VERDICTS.values()) if verdict[0]}
 
 
+def test_a_hidden_file_is_reported(spark, tmp_path):
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{GOOD}")
+    assert rows_of(scan_stage_csv(spark, str(tmp_path)), "name", "reason") == [("Ash", None), (None, "hidden_file")]
+
+
 def test_files_load_by_their_name_and_in_record_order(spark, tmp_path):
     (tmp_path / "in").mkdir()
     records = [HEADER, GOOD, GOOD.replace("20.5", "9"), GOOD.replace("06-30", "06-29")]
