@@ -10,7 +10,6 @@ from skyledger.operators.observations import city_observations
 from skyledger.scratch import materialize
 
 _AXES = {"temp_mean": "temp", "humidity_mean": "humidity", "wind_mean": "wind_speed"}
-_MAX_STEPS = 100
 # A division is settled once at most this share of the cities is nearer to another cluster's mean.
 _RESTLESS_SHARE = 0.005
 
@@ -26,7 +25,7 @@ def cluster_cities(facts: DataFrame, clusters: int = 6, min_observations: int =
     centres = [tuple(row) for row in points.select(*_AXES).distinct().take(clusters + 1)]
     if len(centres) > clusters:
         vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
-        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=0.02).fit(vectors)
+        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.02).fit(vectors)
         centres = _settle(points, [tuple(map(float, centre)) for centre in model.clusterCenters()], clusters)
     else:
         centres.sort()
@@ -36,9 +35,10 @@ def cluster_cities(facts: DataFrame, clusters: int = 6, min_observations: int =
 def _settle(points: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
     """Continue Lloyd's steps until no cluster is empty and hardly a city would move.
 
-    MLlib promises neither. The centres come back in the order of their clusters' means.
+    MLlib promises neither. Every step lowers the sum of squared distances, so the steps come to an end.
+    The centres come back in the order of their clusters' means.
     """
-    for _ in range(_MAX_STEPS):
+    while True:
         assigned = points.select("*", F.inline(F.array(_nearest(centres))))
         groups = assigned.groupBy("number").agg(*(F.avg(axis) for axis in _AXES)).collect()
         groups.sort(key=lambda group: group[1:])
@@ -48,9 +48,8 @@ def _settle(points: DataFrame, centres: list[Centre], clusters: int) -> list[Cen
             continue
         would_move = _nearest(means)["number"] != _nearest(centres)["number"]
         if points.agg(F.avg(would_move.cast("int"))).first()[0] <= _RESTLESS_SHARE:
-            break
+            return centres
         centres = means
-    return centres
 
 
 def _nearest(centres: list[Centre]) -> Column:

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from skyledger.scratch import materialize
 _MEASURES = ["temp", "feels_like", "humidity", "pressure", "wind_speed", "wind_gust", "cloud_cover", "visibility"]
 # Below every real measure, so that a tree can split the missing ones off.
 _MISSING = -1e4
-# MLlib's limit. The service has some fifteen groups; labels beyond this would be rare misspellings.
-_MAX_CLASSES = 100
 
 
 def infer_groups(documents: DataFrame, held_out_from: date, seed: int = 42) -> DataFrame:
@@ -34,15 +33,20 @@ def infer_groups(documents: DataFrame, held_out_from: date, seed: int = 42) -> D
     ).withColumn("features", array_to_vector(F.col("measures")))
     training, others = rows.where("is_training"), rows.where(~F.col("is_training"))
 
-    by_frequency = training.groupBy("reported_group").count().orderBy(F.desc("count"), "reported_group")
-    groups = [row.reported_group for row in by_frequency.take(_MAX_CLASSES)]
-    if len(groups) < 2:
+    indexer = StringIndexer(inputCol="reported_group", outputCol="label").fit(training)
+    if len(groups := indexer.labels) < 2:
         only_group = F.lit(groups[0] if groups else None).cast("string")
         return others.select("doc_id", "reported_group", only_group.alias("predicted_group"))
-    labelled = training.withColumn("label", F.array_position(F.lit(groups), F.col("reported_group")) - 1)
     forest = RandomForestClassifier(
-        numTrees=8, maxDepth=8, maxBins=64, minInstancesPerNode=3, featureSubsetStrategy="0.75", seed=seed
+        numTrees=8,
+        # Many groups need finer bins, and deeper trees whose splits are balanced.
+        maxDepth=min(30, max(8, 2 * len(groups).bit_length())),
+        maxBins=max(64, 2 * len(groups)),
+        impurity="entropy",
+        minInstancesPerNode=3,
+        featureSubsetStrategy="all",
+        seed=seed,
     )
-    predicted = forest.fit(labelled.where("label >= 0")).transform(others)
-    group = F.get(F.lit(groups), F.col("prediction").cast("int"))
-    return predicted.select("doc_id", "reported_group", group.alias("predicted_group"))
+    predicted = forest.fit(indexer.transform(training)).transform(others)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups)
+    return naming.transform(predicted).select("doc_id", "reported_group", "predicted_group")

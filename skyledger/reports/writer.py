@@ -10,7 +10,7 @@ or a band of temperature. Writing takes the most confident rule among those whos
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import once
@@ -39,7 +39,6 @@ class Parameters:
 
     seed: int = 42
     smoothing: float = 8.0
-    patterns_per_cue: int = 8
     min_share: float = 0.5
 
 
@@ -51,7 +50,7 @@ def model_table(spark: SparkSession, folder: str) -> Table:
 
 
 def runs_table(spark: SparkSession, folder: str) -> Table:
-    schema = """trained_at TIMESTAMP, held_out_from DATE, seed BIGINT, smoothing DOUBLE, patterns_per_cue INT,
+    schema = """trained_at TIMESTAMP, held_out_from DATE, seed BIGINT, smoothing DOUBLE,
         min_share DOUBLE, held_out_reports BIGINT, rouge1_f1 DOUBLE"""
     return Table(spark, folder, "writer_runs", schema)
 
@@ -160,32 +159,34 @@ def _rules(sentences: DataFrame, parameters: Parameters) -> DataFrame:
     """The usual patterns of each position and cue.
 
     `confidence` tells how well the cue predicts the editors' choice. Among the patterns of one
-    cue, `agreement` is highest for the one that shares most words with the others.
+    cue, `agreement` is highest for the one that shares most words with all the others. It comes from
+    counts per word, so patterns are never paired.
     """
     context = ["lang", "position", "cue"]
+    words = F.array_distinct(tokens(F.translate("pattern", _NUMBER_GAP, "0")))
     counts = sentences.withColumn("cue", F.explode("cues")).groupBy(*context, "pattern").count()
-    totals = counts.groupBy(*context).agg(F.sum("count").alias("total"))
+    counts = counts.withColumn("words", words)
+    totals = counts.groupBy(*context).agg(
+        F.sum("count").alias("total"),
+        F.max("count").alias("top_count"),
+        (F.sum(F.col("count") * F.size("words")) / F.sum("count")).alias("usual_size"),
+    )
     lengths = sentences.groupBy("lang", "position").count()
     reports = lengths.where("position = 0").select("lang", F.col("count").alias("reports"))
     positions = lengths.join(reports, "lang").where(F.col("count") >= parameters.min_share * F.col("reports"))
 
-    same_cue = Window.partitionBy(*context)
-    rank = F.row_number().over(same_cue.orderBy(F.desc("count"), F.xxhash64(F.lit(parameters.seed), "pattern")))
-    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= parameters.patterns_per_cue)
-    worded = frequent.withColumn("words", F.array_distinct(tokens(F.translate("pattern", _NUMBER_GAP, "0"))))
-
-    def add_overlap(total: Column, other: Column) -> Column:
-        shared = F.size(F.array_intersect("words", other["words"]))
-        return total + other["count"] * shared / (F.size("words") + F.size(other["words"]) + 1)
-
-    rivals = F.sort_array(F.collect_list(F.struct("rank", "count", "words")).over(same_cue))
-    compared = worded.withColumn("rivals", rivals).withColumn("top_count", F.col("rivals")[0]["count"])
+    per_word = counts.withColumn("word", F.explode_outer("words"))
+    uses = per_word.groupBy(*context, "word").agg(F.sum("count").alias("uses"))
+    usual = join_skewed(per_word, totals, context).where(3 * F.col("count") >= F.col("top_count"))
+    confidence = (F.col("top_count") / (F.col("total") + parameters.smoothing)).alias("confidence")
+    both_sizes = (F.size("words") + F.col("usual_size") + 1).alias("both_sizes")
+    tie_break = F.pmod(F.xxhash64(F.lit(parameters.seed), "pattern"), F.lit(1000)) * 1e-9
     return (
-        compared.where(3 * F.col("count") >= F.col("top_count"))
-        .join(totals, context)
+        join_skewed(usual, uses, [*context, "word"], "left")
+        .groupBy(*context, "pattern", confidence, both_sizes)
+        .agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("shared"))
+        .withColumn("agreement", F.col("shared") / F.col("both_sizes") + tie_break)
         .join(positions.select("lang", "position"), ["lang", "position"])
-        .withColumn("confidence", F.col("top_count") / (F.col("total") + parameters.smoothing))
-        .withColumn("agreement", F.aggregate("rivals", F.lit(0.0), add_overlap))
     )
 
 

@@ -1,5 +1,6 @@
 """Learned and approximate results, judged by their accuracy on held-out data."""
 
+import json
 from datetime import date
 
 import numpy as np
@@ -74,6 +75,17 @@ def test_models_fall_back_when_there_is_little_to_learn_from(spark):
     assert rows_of(conditions.infer_groups(documents, date(2024, 6, 29))) == [(2, None, "Clear")]
 
 
+def test_every_group_can_be_predicted_however_many_there_are(spark):
+    def answer(group: int, day: str) -> dict:
+        body = {"main": {"temp": group, "humidity": 50}, "weather": [{"main": f"G{group}"}]}
+        return {"body": json.dumps(body), "fetched_at": at(day)}
+
+    taught = [answer(group, "06-01") for group in range(101) for _ in range(20 if group < 100 else 15)]
+    documents = answers(spark, *taught, *(answer(group, "06-30") for group in range(101)))
+    predictions = rows_of(conditions.infer_groups(documents, date(2024, 6, 29)), "reported_group", "predicted_group")
+    assert dict(predictions) == {f"G{group}": f"G{group}" for group in range(101)}
+
+
 def assert_settled(clustered, count: int) -> None:
     points, numbers = clustered[["temp_mean", "humidity_mean", "wind_mean"]].to_numpy(), clustered.cluster_no.to_numpy()
     assert set(numbers) == set(range(count))
