@@ -1,6 +1,8 @@
 """Checking each city's temperature against the exact median of the cities around it.
 
 Cities at the same coordinates form one *spot* and share a neighbourhood, which includes them.
+Counts per block clear most readings at a cost that does not depend on how densely the cities lie.
+Exact neighbourhoods are worked out only for the rest.
 """
 
 from datetime import timedelta
@@ -11,12 +13,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import DAY
 from skyledger.operators.keyed import join_skewed
 from skyledger.operators.observations import temperatures
-from skyledger.operators.spatial import Neighbourhoods, located, neighbourhoods
+from skyledger.operators.spatial import Neighbourhoods, block_of, blocks_in_reach, located, neighbourhoods
 from skyledger.scratch import materialize
 
 _SPOT_DAY = ["spot_id", "obs_date"]
 # The bands, in degrees, through which the search for a median narrows in crowded areas.
 _BAND_WIDTHS = [4.0, 1 / 2, 1 / 16]
+_BANDS_PER_TOLERANCE = 10
 
 
 def neighbour_outliers(
@@ -38,9 +41,11 @@ def neighbour_outliers(
         .where(at_run)
         .groupBy("city_id", "obs_date")
         .agg(F.avg("temp").alias("run_temp"))
-        .join(join_skewed(cities, spots, ["lat", "lon"]).select("city_id", "spot_id"), "city_id")
+        .join(join_skewed(cities, spots, ["lat", "lon"]).select("city_id", "spot_id", "lat", "lon"), "city_id")
     )
-    middles = _middle_temperatures(readings, neighbourhoods(spots, radius_m), tolerance)
+    doubtful = materialize(doubtful_readings(readings, radius_m, min_neighbours, tolerance))
+    around = neighbourhoods(spots, radius_m, of=doubtful.select("spot_id", "lat", "lon").distinct())
+    middles = _middle_temperatures(readings, doubtful, around, tolerance)
 
     def at_rank(rank: Column) -> Column:
         return F.get(F.filter("middle", lambda entry: entry["last_rank"] >= rank), 0)["temp"]
@@ -51,24 +56,53 @@ def neighbour_outliers(
 
     total = F.col("total")
     median = (among_others(F.floor(total / 2)) + among_others(F.ceil(total / 2))) / 2
-    compared = join_skewed(readings, middles.where(total > min_neighbours), _SPOT_DAY).select(
+    compared = join_skewed(doubtful, middles.where(total > min_neighbours), _SPOT_DAY).select(
         "city_id", "obs_date", "run_temp", median.alias("neighbour_median"), (total - 1).alias("neighbours")
     )
     return compared.where(F.round(F.abs(F.col("run_temp") - F.col("neighbour_median")), 6) > tolerance)
 
 
-def _middle_temperatures(readings: DataFrame, around: Neighbourhoods, tolerance: float) -> DataFrame:
-    """Per spot and day, the `total` of readings around it and the up to three in the `middle` of their order.
+def doubtful_readings(readings: DataFrame, radius_m: int, min_neighbours: int, tolerance: float) -> DataFrame:
+    """The readings that counts per block and band of temperature cannot clear.
+
+    The median is not too cold for a city if the neighbours that are surely not too cold outnumber all
+    that may be. The same goes for too warm.
+    """
+    width, key = tolerance / _BANDS_PER_TOLERANCE or 1.0, ["block", "obs_date"]
+    banded = readings.withColumns({"block": block_of(radius_m), "band": F.floor(F.col("run_temp") / width)})
+    counts = banded.groupBy(F.col("block").alias("other"), "obs_date", "band").count()
+    histograms = (
+        join_skewed(counts, blocks_in_reach(readings, radius_m), ["other"])
+        .groupBy(*key, "band")
+        .agg(F.sum("count").alias("possible"), F.sum(F.col("count") * F.col("surely").cast("int")).alias("sure"))
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("band", "possible", "sure")).alias("bands"), F.sum("possible").alias("at_most"))
+    )
+
+    def is_cleared(direction: int) -> Column:
+        def add(lead: Column, other: Column) -> Column:
+            may_be_beyond = (direction * (other["band"] - F.col("band")) + 1.5) * width > tolerance
+            return lead + F.when(may_be_beyond, -other["possible"]).otherwise(other["sure"])
+
+        # The city itself is among the sure ones and does not count.
+        return F.aggregate("bands", F.lit(-1).cast("long"), add) > 0
+
+    in_doubt = (F.col("at_most") > min_neighbours) & ~(is_cleared(-1) & is_cleared(1))
+    return join_skewed(banded, histograms, key).where(in_doubt).select(*readings.columns)
+
+
+def _middle_temperatures(readings: DataFrame, wanted: DataFrame, around: Neighbourhoods, tolerance: float) -> DataFrame:
+    """Per wanted spot and day, the `total` of readings around it and the up to three in the `middle` of their order.
 
     Where many cities crowd together, counts per band of temperature first narrow down where the
     middle lies, so that a spot never gathers the readings of all its neighbours. The search for a
     spot ends early once all its cities are sure to be within `tolerance`.
     """
-    values, cover = readings.join(around.members, "spot_id"), around.cover
+    own = wanted.groupBy(*_SPOT_DAY).agg(F.min("run_temp").alias("coldest"), F.max("run_temp").alias("warmest"))
+    values, cover = readings.join(around.members, "spot_id"), around.cover.join(own.select(*_SPOT_DAY), "spot_id")
     middle, parent = None, F.lit(0)
     if around.crowded:
         values, cover = materialize(values), materialize(cover)
-        own = readings.groupBy(*_SPOT_DAY).agg(F.min("run_temp").alias("coldest"), F.max("run_temp").alias("warmest"))
         for width in _BAND_WIDTHS:
             band = F.floor(F.col("run_temp") / width)
             bands = _middle_bands(values, cover, middle, parent, band).join(own, _SPOT_DAY)
@@ -93,10 +127,10 @@ def _middle_bands(
     key, weight = [*_SPOT_DAY, "parent", "band"], F.sum("count").alias("weight")
     siblings = Window.partitionBy(*_SPOT_DAY, "parent")
     if wider is None:
-        bands = cover.join(counts, "part").groupBy(*key).agg(weight)
+        bands = cover.join(counts, ["part", "obs_date"]).groupBy(*key).agg(weight)
         bands = bands.withColumns({"below": F.lit(0), "total": F.sum("weight").over(siblings)})
     else:
-        searched = wider.select(*_SPOT_DAY, "total", "below", F.col("band").alias("parent")).join(cover, "spot_id")
+        searched = wider.select(*_SPOT_DAY, "total", "below", F.col("band").alias("parent")).join(cover, _SPOT_DAY)
         bands = searched.join(counts, ["part", "obs_date", "parent"]).groupBy(*key, "total", "below").agg(weight)
     up_to = F.sum("weight").over(siblings.orderBy("band").rowsBetween(Window.unboundedPreceding, 0))
     ranked = bands.withColumn("below", F.col("below") + up_to - F.col("weight"))

@@ -5,6 +5,7 @@ A cube with few sites is searched directly. A crowded one is judged by the bound
 sites: it is dropped, taken as a whole or split, until only small cubes are left in doubt.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,9 +17,9 @@ from skyledger.functions import geo
 from skyledger.operators.keyed import join_skewed
 from skyledger.scratch import materialize
 
-# If no top cell has more sites than the first number, all are searched directly. Otherwise
-# cells are split down to the second.
+# A top cell with more sites than the first number is split down to cells of the second.
 _CROWDED_CELL, _SMALL_CELL = 128, 16
+_BLOCKS_PER_RADIUS = 4
 # A split cuts a cube into 2**_SPLIT_BITS parts along each axis.
 _SPLIT_BITS = 2
 # Sites within a micrometre of each other are in one spot for any distance in whole metres.
@@ -50,13 +51,13 @@ def nearest_sites(
     def lowest_ids(edge_m: float) -> DataFrame:
         # All sites of a small cell, and enough of a cell whose sites are all equally far away.
         rank = F.row_number().over(Window.partitionBy(*per, "cell").orderBy(site_id))
-        return _binned(sites, edge_m).withColumn("rank", rank).where(F.col("rank") <= max(_SMALL_CELL, count))
+        return _binned(crowded, edge_m).withColumn("rank", rank).where(F.col("rank") <= max(_SMALL_CELL, count))
 
-    if _is_crowded(sites, radius_m, per):
-        levels = _descend(probes, sites, radius_m, per, F.col("nearest") == F.col("farthest"), promising)
-        pairs = _union(join_skewed(cells, lowest_ids(edge_m), [*per, "cell"]) for edge_m, cells in levels)
-    else:
-        pairs = _meet(probes, _binned(sites, _top_edge(radius_m)), radius_m)
+    scattered, crowded = _split_by_crowding(sites, radius_m, per)
+    levels = _descend(probes, crowded, radius_m, per, F.col("nearest") == F.col("farthest"), promising)
+    found = [join_skewed(cells, lowest_ids(edge_m), [*per, "cell"]) for edge_m, cells in levels]
+    direct = _meet(probes, scattered, radius_m)
+    pairs = _union(part.select(*direct.columns) for part in [direct, *found])
     ranked = _within(pairs).withColumn("rank", F.row_number().over(search.orderBy("distance_m", site_id)))
     return ranked.where(F.col("rank") <= count).select("lat", "lon", *sites.drop("site").columns, "distance_m")
 
@@ -75,36 +76,56 @@ class Neighbourhoods:
     crowded: bool
 
 
-def neighbourhoods(spots: DataFrame, radius_m: int) -> Neighbourhoods:
-    """The neighbourhoods of spots, which have a `spot_id` and distinct valid `lat` and `lon`."""
-    probes = spots.select("spot_id", geo.to_point().alias("probe"))
+def neighbourhoods(spots: DataFrame, radius_m: int, of: DataFrame | None = None) -> Neighbourhoods:
+    """The neighbourhoods among spots, which have a `spot_id` and distinct valid `lat` and `lon`; or only `of` some."""
+    probes = (spots if of is None else of).select("spot_id", geo.to_point().alias("probe"))
     sites = spots.select(F.col("spot_id").alias("site_id"), geo.to_point().alias("site"))
-    own_part = F.col("site_id").cast("string").alias("part")
+    own_part, is_inside = F.col("site_id").cast("string").alias("part"), F.col("farthest") <= radius_m
+    scattered, crowded = _split_by_crowding(sites, radius_m)
+    cover = [_within(_meet(probes, scattered, radius_m)).select("spot_id", own_part)]
     members = [sites.select(own_part, "site_id")]
-    crowded = _is_crowded(sites, radius_m)
-    if crowded:
-        cover, is_inside = [], F.col("farthest") <= radius_m
-        for edge_m, cells in _descend(probes, sites, radius_m, (), is_inside):
-            cell_part = F.concat_ws("/", F.lit(edge_m), "cell.x", "cell.y", "cell.z").alias("part")
-            binned, whole = _binned(sites, edge_m), cells.where(is_inside)
-            cover.append(whole.select("spot_id", cell_part))
-            cover.append(_within(cells.where(~is_inside).join(binned, "cell")).select("spot_id", own_part))
-            members.append(join_skewed(binned, whole.select("cell").distinct(), ["cell"]).select(cell_part, "site_id"))
-    else:
-        pairs = _meet(probes, _binned(sites, _top_edge(radius_m)), radius_m)
-        cover = [_within(pairs).select("spot_id", own_part)]
-    return Neighbourhoods(_union(cover), _union(members).withColumnRenamed("site_id", "spot_id"), crowded)
+    for edge_m, cells in _descend(probes, crowded, radius_m, (), is_inside):
+        cell_part = F.concat_ws("/", F.lit(edge_m), "cell.x", "cell.y", "cell.z").alias("part")
+        binned, whole = _binned(crowded, edge_m), cells.where(is_inside)
+        cover.append(whole.select("spot_id", cell_part))
+        cover.append(_within(cells.where(~is_inside).join(binned, "cell")).select("spot_id", own_part))
+        members.append(join_skewed(binned, whole.select("cell").distinct(), ["cell"]).select(cell_part, "site_id"))
+    return Neighbourhoods(_union(cover), _union(members).withColumnRenamed("site_id", "spot_id"), crowded is not None)
+
+
+def block_of(radius_m: int) -> Column:
+    """The block of `lat` and `lon`: a cube that is small against the radius."""
+    return geo.grid_cell(geo.to_point(), radius_m / _BLOCKS_PER_RADIUS)
+
+
+def blocks_in_reach(spots: DataFrame, radius_m: int) -> DataFrame:
+    """Each occupied `block` with every `other` that may hold neighbours of its spots, and whether it `surely` does.
+
+    A block has a few hundred others at most, however many spots they hold.
+    """
+    edge_m = radius_m / _BLOCKS_PER_RADIUS
+    boxes = _boxes(spots.select(geo.to_point().alias("site")), edge_m, ())
+    own = boxes.select(F.col("cell").alias("block"), F.col("low").alias("probe"), F.col("high").alias("own_high"))
+    others = boxes.select(F.col("cell").alias("other"), F.col("low").alias("site"), "high")
+    # Two boxes are as far apart as one's low corner and the other box, once that is widened by the first one's size.
+    widened = geo.vector(F.col("site")[axis] - F.col("own_high")[axis] + F.col("probe")[axis] for axis in geo.AXES)
+    box, corner_reach = (F.col("probe"), widened, F.col("high")), math.ceil(radius_m + edge_m) + 1
+    pairs = _meet(own, _binned(others, _top_edge(corner_reach)), corner_reach)
+    surely = (geo.greatest_distance_m(*box) < radius_m).alias("surely")
+    return pairs.where(geo.least_distance_m(*box) <= radius_m + 1).select("block", "other", surely)
 
 
 def _descend(
     probes: DataFrame,
-    sites: DataFrame,
+    sites: DataFrame | None,
     radius_m: int,
     per: Sequence[str],
     needs_no_split: Column,
     prune: Callable[[DataFrame], DataFrame] = lambda cells: cells,
 ) -> Iterator[tuple[float, DataFrame]]:
     """For ever finer grids, give the edge and the pairs of probe and cell that are final at that size."""
+    if sites is None:
+        return
     edge_m = _top_edge(radius_m)
     cells = _meet(probes, _boxes(sites, edge_m, per), radius_m)
     box = [F.col("probe"), F.col("low"), F.col("high")]
@@ -152,8 +173,13 @@ def _boxes(sites: DataFrame, edge_m: float, per: Sequence[str]) -> DataFrame:
     )
 
 
-def _is_crowded(sites: DataFrame, radius_m: int, per: Sequence[str] = ()) -> bool:
-    return not _boxes(sites, _top_edge(radius_m), per).where(F.col("size") > _CROWDED_CELL).isEmpty()
+def _split_by_crowding(sites: DataFrame, radius_m: int, per: Sequence[str] = ()) -> tuple[DataFrame, DataFrame | None]:
+    """The binned sites of the top cells that are searched directly, and those of the crowded ones if there are any."""
+    key, binned = [*per, "cell"], _binned(sites, _top_edge(radius_m))
+    crowded = binned.groupBy(*key).count().where(F.col("count") > _CROWDED_CELL).select(*key)
+    if crowded.isEmpty():
+        return binned, None
+    return join_skewed(binned, crowded, key, "left_anti"), materialize(join_skewed(binned, crowded, key, "left_semi"))
 
 
 def _within(pairs: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger import scratch
+from skyledger.analytics.neighbours import neighbour_outliers
 from skyledger.operators.components import connected_components
 from skyledger.operators.similarity import nearest_vectors
 from skyledger.operators.spatial import neighbourhoods
@@ -52,6 +54,19 @@ def test_a_crowd_is_not_paired_with_itself(spark):
     assert neighbourhoods(spots, 30_000).cover.count() <= 8 * 20_000
 
 
+def test_the_work_on_a_crowd_as_wide_as_the_radius_grows_with_its_size(spark, monkeypatch):
+    written, write = [], scratch._write_and_read
+    monkeypatch.setattr(scratch, "_write_and_read", lambda *args: written.append(write(*args)) or written[-1])
+    draw, intermediate_rows = random.Random(6), []
+    for size in (1000, 4000):
+        places = [(n, "C", None, 10 + 0.32 * draw.random(), 20 + 0.32 * draw.random()) for n in range(size)]
+        temps = [(n, n, "06-01 06:00", 35.0 if n < 3 else round(draw.gauss(20, 1), 2)) for n in range(size)]
+        flagged = neighbour_outliers(facts(spark, *temps), cities(spark, *places))
+        assert rows_of(flagged, "city_id") == [(0,), (1,), (2,)]
+        intermediate_rows.append(sum(written.pop().count() for _ in range(len(written))))
+    assert intermediate_rows[1] <= 5 * intermediate_rows[0] <= 5 * 20 * 1000
+
+
 def test_components_of_long_chains_stars_and_loops(spark):
     nodes = random.Random(2).sample(range(-500, 500), 300)
     chain, star, ring = nodes[:200], nodes[200:290], nodes[290:299]
@@ -67,9 +82,19 @@ def test_nearest_vectors(spark, count):
     vectors = np.random.default_rng(4).normal(size=(count, 4)).round(1)
     vectors[::3] = vectors[0]
     rows = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", *enumerate(vectors.tolist()))
-    found = rows_of(nearest_vectors(rows, 5, region_size=16))
+    found = rows_of(nearest_vectors(rows, 5))
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     expected = [(id_, rank, float(d)) for id_ in range(count) for rank, d in enumerate(sorted(distances[id_])[1:6], 1)]
     assert_same_rows([(id_, rank, float(distances[id_, other])) for id_, rank, other, _ in found], expected)
     assert_same_rows([(id_, rank, distance) for id_, rank, _, distance in found], expected)
     assert len({(id_, other) for id_, _, other, _ in found if id_ != other}) == len(expected)
+
+
+def test_near_vectors_of_many_buckets_are_mostly_the_nearest(spark):
+    vectors = np.random.default_rng(7).normal(size=(15_000, 8))
+    rows = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", *enumerate(vectors.tolist()))
+    found = nearest_vectors(rows, 5).toPandas().sort_values(["id", "rank"])
+    assert len(found) == len(found.drop_duplicates(["id", "neighbour"])) == 5 * len(vectors)
+    assert np.allclose(found.distance, np.linalg.norm(vectors[found.id] - vectors[found.neighbour], axis=1))
+    fifth = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:500]])
+    assert (found.distance.to_numpy().reshape(-1, 5)[:500] <= fifth[:, None] + 1e-9).mean() >= 0.95
