@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.reports import daily, dataset, scoring, writer
-from skyledger.scratch import fresh_folder, materialize
-from skyledger.sources.tables import read_input, read_inputs, spread
+from skyledger.reports import daily, dataset, generation, scoring, writer
+from skyledger.scratch import fresh_folder
+from skyledger.sources.tables import read_input, read_inputs
 
 LANGUAGES = ["en", "ko"]
 
@@ -44,10 +44,8 @@ def learn_report_writer(spark: SparkSession, data_dir: str, held_out_from: date
     return writer.train_and_evaluate(labelled, held_out_from, fresh_folder(spark))
 
 
-def batch_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the writer on all of the editors' reports, then let it write every city's every UTC day."""
-    targets, facts, cities = read_inputs(spark, data_dir, "report_targets", "weather_raw", "cities")
-    days = materialize(daily.day_figures(facts, cities))
-    model = writer.train(writer.labelled_days(targets, days), fresh_folder(spark))
-    wanted = spread(days).withColumn("lang", F.explode(F.lit(LANGUAGES)))
-    return writer.write(wanted, model.read(), ["city_id", "report_date", "lang"])
+def batch_model_reports(spark: SparkSession, data_dir: str, checkpoints: str | None = None) -> DataFrame:
+    """Let the best saved model write every city's every UTC day. `checkpoints` may name another table of them."""
+    facts, cities = read_inputs(spark, data_dir, "weather_raw", "cities")
+    saved = spark.read.parquet(checkpoints) if checkpoints else read_input(spark, data_dir, "report_models")
+    return generation.write_with_model(daily.day_figures(facts, cities), generation.best_checkpoint(saved), LANGUAGES)

@@ -85,6 +85,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "report_targets", targets, report_id=whole, city_id=whole, report_date=pa.date32(), lang=text, report_text=text
     )
     write("report_candidates", candidates, candidate_id=whole, report_id=whole, model_name=text, candidate_text=text)
+    tensors = pa.list_(pa.struct({"name": text, "shape": pa.list_(small), "weights": pa.list_(pa.float32())}))
+    model = {"val_loss": real, "vocabulary": pa.list_(text), "tensors": tensors}
+    write("report_models", _models(draw), checkpoint_id=whole, **model)
 
 
 def _rarely(draw: random.Random, usual, *others, chance: float = 0.06):
@@ -272,3 +275,18 @@ def _reports(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
         (number, _rarely(draw, draw.randrange(64), None), draw.choice(models), prose()) for number in range(150)
     ]
     return targets, candidates + candidates[:20]
+
+
+def _models(draw: random.Random) -> list[tuple]:
+    """Untrained checkpoints. The third is the best: it has the lowest loss and is newer than its equal."""
+    pieces = ["<unk>", "<end>", "<en>", "<ko>", "<report>", "<city>", "rain", "rain", " ", "맑음", "0", "32", "-90", "12"]
+    shapes = {"embed": [len(pieces), 32], "position": [48, 32]}
+    for block in (0, 1):
+        shapes |= {f"{block}.{name}": [32, 32] for name in ("query", "key", "value", "out")}
+        shapes |= {f"{block}.up": [32, 64], f"{block}.down": [64, 32]}
+
+    def tensors() -> list[tuple]:
+        return [(name, [m, n], [draw.gauss(0, 0.3) for _ in range(m * n)]) for name, (m, n) in shapes.items()]
+
+    losses = [None, 1.5, 1.5, 2.0, NAN]
+    return [(number, loss, draw.sample(pieces, len(pieces)), tensors()) for number, loss in enumerate(losses, 1)]
