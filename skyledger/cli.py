@@ -13,12 +13,12 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import collection, exports, loading, maintenance
-from skyledger.plans.daily_run import run_day
+from skyledger import files
+from skyledger.plans import collection, daily_run, exports, loading, maintenance
 from skyledger.plans.summaries import DailySummary
 from skyledger.queries.catalog import all_queries
-from skyledger.reports import daily, dataset
-from skyledger.schemas import CURRENT, FORECAST
+from skyledger.reports import daily, dataset, generation
+from skyledger.schemas import CURRENT, FORECAST, HISTORY_SOURCE
 from skyledger.session import build_session
 from skyledger.sources.documents import both_kinds, scan_answer_files, scan_history_files
 from skyledger.sources.locations import read_locations
@@ -40,6 +40,7 @@ WATCHES = {
     "outages": monitors.start_outages,
 }
 _INTERVAL_HELP = "such as '1 minute'; without it, take what has arrived and stop"
+_CSV_NAME_HELP = "the name of the stage CSV (default: init_db.csv for history, else after the time)"
 
 Refusals = dict[str, int]
 
@@ -52,31 +53,44 @@ def create_store(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> Refusals:
-    """Fetch the weather for a list of locations and land the raw answers."""
-    service = Service(args.service_url, os.environ.get(API_KEY_VARIABLE), args.units, args.lang)
-    locations, source = read_locations(spark, args.locations), HttpAnswers(args.connections)
-    return collection.collect(locations, service, source, args.output, datetime.now(UTC), not args.no_forecast)
+    """Fetch the weather for a list of locations, keep all answers and land the good ones."""
+    return collection.collect(*_requests(spark, args), args.output, datetime.now(UTC), not args.no_forecast)
+
+
+def collect_and_load(spark: SparkSession, args: argparse.Namespace) -> Refusals:
+    """The whole daily job: bootstrap a store without facts, then fetch, land, stage and load the day's weather."""
+    store, now = Store(spark, args.store), datetime.now(UTC)
+    return daily_run.collect_and_load(
+        store,
+        *_requests(spark, args),
+        datetime.combine(args.date or now.date(), now.timetz()),
+        history=_history_if_needed(store, args.history),
+        history_source=args.history_source,
+        history_kind=args.history_kind,
+        csv_name=args.csv_name,
+        include_forecast=not args.no_forecast,
+    ).refused
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> Refusals:
-    """The daily job: create the store, bootstrap it if it has no facts, and load the day's answers."""
-    history = _history(spark, args.history)
-    report = run_day(Store(spark, args.store), history, _answers(spark, args), _day(args), args.zone)
-    return report.current.refused or (report.history.refused if report.history else {})
+    """The daily job for fetched answers: create the store, bootstrap it if it has no facts, and load the day."""
+    store, day = Store(spark, args.store), _day(args)
+    history = _history_if_needed(store, args.history)
+    return daily_run.run_day(store, history, _answers(spark, args, day), day, args.zone).refused
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> Refusals:
     """Load history files, current answers, forecasts or stage CSV files into a store."""
-    store = Store(spark, args.store)
+    store, provenance = Store(spark, args.store), (args.history_source, args.history_kind)
     if args.kind == "history":
-        return loading.load_history(store, _history(spark, args.input)).refused
+        return loading.load_history(store, _history(spark, args.input), *provenance).refused
     if args.kind == CURRENT:
-        return loading.load_current(store, _answers(spark, args), args.zone).refused
+        return loading.load_current(store, _answers(spark, args, _day(args)), args.zone).refused
     if args.kind == FORECAST:
-        return loading.load_forecasts(store, _answers(spark, args, FORECAST)).refused
+        return loading.load_forecasts(store, _answers(spark, args, _day(args), FORECAST)).refused
     if _is_table(args.input):
-        return loading.load_csv(store, parse_records(spark.read.parquet(args.input))).refused
-    return loading.load_csv(store, scan_stage_csv(spark, args.input)).refused
+        return loading.load_csv(store, parse_records(spark.read.parquet(args.input)), *provenance).refused
+    return loading.load_csv(store, scan_stage_csv(spark, args.input), *provenance).refused
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,18 +105,21 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the last answer per day, kind and location of a folder of input tables."""
+    """Keep the last answer per day, kind and location of a folder of input tables or of the output of `collect`."""
     collection.archive(both_kinds(*read_inputs(spark, args.data, "current_docs", "forecast_docs")), args.output)
 
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Set aside the faulty documents of a folder of input tables."""
-    collection.quarantine(*read_inputs(spark, args.data, "current_docs", "forecast_docs", "history_docs"), args.output)
+    """Set aside the faulty documents of a folder of input tables or of the output of `collect`."""
+    current, forecasts = read_inputs(spark, args.data, "current_docs", "forecast_docs")
+    path = f"{args.data}/history_docs.parquet"
+    history = _history(spark, path) if files.exists(spark, path) else current.limit(0)
+    collection.quarantine(current, forecasts, history, args.output)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the observations in some answers that the store misses, whatever their run or day."""
-    maintenance.backfill(Store(spark, args.store), _answers(spark, args)).where("added > 0").show()
+    maintenance.backfill(Store(spark, args.store), _answers(spark, args, args.date)).where("added > 0").show()
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,8 +133,8 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of some days."""
-    maintenance.compact(Store(spark, args.store), args.days)
+    """Merge the small files of some days, or of all."""
+    maintenance.compact(Store(spark, args.store), args.days or None)
 
 
 def refresh_summary(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,14 +145,14 @@ def refresh_summary(spark: SparkSession, args: argparse.Namespace) -> None:
 def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten history files or current answers into a stage CSV, and print its path."""
     if args.kind == "history":
-        print(exports.export_history_csv(_history(spark, args.input), args.output))
+        print(exports.export_history_csv(_history(spark, args.input), args.output, args.csv_name))
     else:
-        print(exports.export_current_csv(_answers(spark, args), args.output))
+        print(exports.export_current_csv(_answers(spark, args, _day(args)), args.output, args.csv_name))
 
 
 def build_dataset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write train, val and test sets of text pairs from current answers."""
-    dataset.write_dataset(_answers(spark, args), args.output, args.seed)
+    dataset.write_dataset(_answers(spark, args, args.date), args.output, args.seed)
 
 
 def write_reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,6 +161,13 @@ def write_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     daily.write_reports(store.facts.read(), store.cities.read(), args.output, args.lang, args.zone)
 
 
+def generate_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let the best model in a Parquet table of checkpoints write a report for every city and day of a store."""
+    store, model = Store(spark, args.store), generation.best_checkpoint(spark.read.parquet(args.checkpoints))
+    days = daily.day_figures(store.facts.read(), store.cities.read())
+    generation.write_with_model(days, model, args.lang).write.parquet(args.output)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the newest written reports of a city."""
     for row in daily.look_up(daily.report_table(spark, args.reports), args.city, args.lang).take(args.days):
@@ -164,26 +188,32 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(job: Callable, *arguments: str, dated: bool = False) -> argparse.ArgumentParser:
+    def command(job: Callable, *arguments: str, days: str | None = None) -> argparse.ArgumentParser:
         options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
         for argument in arguments:
             options.add_argument(argument)
-        if dated:
-            options.add_argument("--date", type=date.fromisoformat, help="the day of the answers (default: today)")
+        if days:
+            options.add_argument("--date", type=date.fromisoformat, help=f"the day of the answers (default: {days})")
             options.add_argument("--zone", default="UTC", help="the time zone of that day")
         return options
 
     command(create_store, "store").add_argument("--import-from", help="a folder with the two tables as Parquet")
-    options = command(collect, "locations", "output")
-    options.add_argument("--service-url", required=True, help=f"its key is read from {API_KEY_VARIABLE}")
-    options.add_argument("--units", default=Service.units)
-    options.add_argument("--lang", default=Service.lang)
-    options.add_argument("--connections", type=int, default=HttpAnswers.connections)
-    options.add_argument("--no-forecast", action="store_true")
-    command(run, "store", "history", "input", dated=True)
-    options = command(load, "store", "input", dated=True)
-    options.add_argument("--kind", choices=["history", CURRENT, FORECAST, "csv"], required=True)
+    whole_job, loader = command(collect_and_load, "store", "locations"), command(load, "store", "input", days="today")
+    for options in (command(collect, "locations", "output"), whole_job):
+        options.add_argument("--service-url", required=True, help=f"its key is read from {API_KEY_VARIABLE}")
+        options.add_argument("--units", default=Service.units)
+        options.add_argument("--lang", default=Service.lang)
+        options.add_argument("--connections", type=int, default=HttpAnswers.connections)
+        options.add_argument("--no-forecast", action="store_true")
+    for options in (whole_job, loader):
+        options.add_argument("--history-source", default=HISTORY_SOURCE, help="the source of facts from history")
+        options.add_argument("--history-kind", default=FORECAST, help="the kind of facts from history")
+    whole_job.add_argument("--date", type=date.fromisoformat, help="the UTC day of the run (default: today)")
+    whole_job.add_argument("--history", help="history files, read only if the store has no facts")
+    whole_job.add_argument("--csv-name", help=_CSV_NAME_HELP)
+    loader.add_argument("--kind", choices=["history", CURRENT, FORECAST, "csv"], required=True)
+    command(run, "store", "history", "input", days="today")
     options = command(stream, "store", "inbox", "progress")
     options.add_argument("--zone", default="UTC")
     options.add_argument("--interval", help=_INTERVAL_HELP)
@@ -192,17 +222,19 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--interval", help=_INTERVAL_HELP)
     command(archive, "data", "output")
     command(quarantine, "data", "output")
-    command(backfill, "store", "input", dated=True)
+    command(backfill, "store", "input", days="all")
     command(repair, "store")
     command(expire, "store").add_argument("before", type=date.fromisoformat)
-    command(compact, "store").add_argument("days", nargs="+", type=date.fromisoformat)
+    command(compact, "store").add_argument("days", nargs="*", type=date.fromisoformat)
     command(refresh_summary, "store", "output")
-    options = command(export_csv, "input", "output", dated=True)
+    options = command(export_csv, "input", "output", days="today")
+    options.add_argument("--csv-name", help=_CSV_NAME_HELP)
     options.add_argument("--kind", choices=["history", CURRENT], required=True)
-    command(build_dataset, "input", "output", dated=True).add_argument("--seed", type=int, default=42)
+    command(build_dataset, "input", "output", days="all").add_argument("--seed", type=int, default=42)
     options = command(write_reports, "store", "output")
     options.add_argument("--lang", nargs="+", choices=list(daily.WORDING), default=list(daily.WORDING))
     options.add_argument("--zone", default="Asia/Seoul")
+    command(generate_reports, "store", "checkpoints", "output").add_argument("--lang", nargs="+", default=["en", "ko"])
     options = command(report, "reports", "city")
     options.add_argument("--lang", choices=list(daily.WORDING), default="en")
     options.add_argument("--days", type=int, default=1)
@@ -233,11 +265,20 @@ def _history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if _is_table(path) else scan_history_files(spark, path)
 
 
-def _answers(spark: SparkSession, args: argparse.Namespace, kind: str = CURRENT) -> DataFrame:
-    """Answers from a table, from the output of `collect`, or from a folder of JSON files."""
+def _history_if_needed(store: Store, path: str | None) -> DataFrame | None:
+    return _history(store.spark, path) if path and daily_run.needs_bootstrap(store.create()) else None
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Service, HttpAnswers]:
+    service = Service(args.service_url, os.environ.get(API_KEY_VARIABLE), args.units, args.lang)
+    return read_locations(spark, args.locations), service, HttpAnswers(args.connections)
+
+
+def _answers(spark: SparkSession, args: argparse.Namespace, day: date | None, kind: str = CURRENT) -> DataFrame:
+    """Answers from a table, from a folder of JSON files, or those that `collect` landed on a day or on all days."""
     if _is_table(args.input):
         return spark.read.parquet(args.input)
     if collection.landing_table(spark, args.input).exists():
-        return collection.landed_documents(spark, args.input, _day(args), kind, args.zone)
+        return collection.landed_documents(spark, args.input, day, kind, args.zone)
     noon = datetime.combine(_day(args), time(12), ZoneInfo(args.zone))
     return scan_answer_files(spark, args.input, noon, kind)

@@ -1,27 +1,37 @@
-"""Collecting raw answers and keeping them: the landing table, the archive and the quarantine."""
+"""Collecting raw answers and keeping them: the answer tables, the landing table, the archive and the quarantine."""
 
+import json
 from datetime import UTC, date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger import files
 from skyledger.functions.text import utf8_bytes
 from skyledger.functions.times import day_stamp, epoch_to_timestamp, on_day
 from skyledger.operators.flatten import flatten_current, once_per_document, series_documents
-from skyledger.operators.keyed import join_skewed, last_per
+from skyledger.operators.keyed import join_skewed
 from skyledger.plans.loading import report_refusals
-from skyledger.schemas import CURRENT, FORECAST
+from skyledger.schemas import ANSWERS, CURRENT, FORECAST
 from skyledger.scratch import workspace
-from skyledger.sources.documents import answered, request_succeeded, with_is_object
+from skyledger.sources.documents import answered, both_kinds, request_succeeded, with_is_object
 from skyledger.sources.service import AnswerSource, Service, build_requests
 from skyledger.sources.store import refusals_table
 from skyledger.sources.tables import Table
 
+_ANSWER_COLUMNS = [field.split()[0] for field in ANSWERS.split(",")]
+
+
+def answers_table(spark: SparkSession, folder: str, kind: str) -> Table:
+    """Every answer of a kind that was ever fetched, failed ones too, in one partition per collection."""
+    return Table(spark, folder, f"{kind}_docs", f"{ANSWERS}, _collection STRING", "_collection")
+
 
 def landing_table(spark: SparkSession, folder: str) -> Table:
-    schema = """list_id BIGINT, file_name STRING, kind STRING, location_id BIGINT, fetched_at TIMESTAMP,
-        body STRING, fetch_date DATE"""
-    return Table(spark, folder, "landing", schema, "fetch_date", sort_by=("kind",))
+    schema = """list_id BIGINT, file_name STRING, kind STRING, doc_id BIGINT, run_id BIGINT, location_id BIGINT,
+        fetched_at TIMESTAMP, body STRING, fetch_date DATE"""
+    return Table(spark, folder, "landing", schema, "fetch_date", many_partitions=False)
 
 
 def fetch(locations: DataFrame, service: Service, source: AnswerSource, include_forecast: bool = True) -> DataFrame:
@@ -39,7 +49,7 @@ def collect(
     run_at: datetime,
     include_forecast: bool = True,
 ) -> dict[str, int]:
-    """Fetch and land the answers for every list of locations, and count the failed lists by reason.
+    """Fetch and keep the answers for every list of locations, land the good lists, and count the others by reason.
 
     A list lands all its answers or none. It replaces what it landed earlier on the same UTC day;
     a list that fails, or is not part of this run, keeps what it has.
@@ -48,31 +58,39 @@ def collect(
     incomplete = locations.where(F.isnull("name") | F.isnull("lat") | F.isnull("lon")).select("list_id").distinct()
     fetched = fetch(join_skewed(locations, incomplete, ["list_id"], "left_anti"), service, source, include_forecast)
     landing = landing_table(spark, folder).create()
+    stamps = {**_new_ids(locations, folder), "fetched_at": F.lit(run_at)}
+    answers = _keep_answers(fetched.withColumns(stamps), folder, day)
     with workspace(spark) as keep:
-        answers = keep(with_is_object(fetched).withColumn("reason", _unusable(fetched)))
+        # What lands is decided on narrow columns; the bodies are read again only to be published.
         unasked = incomplete.withColumn("reason", F.lit("incomplete_location"))
         faults = answers.select("list_id", "reason").dropna().union(unasked)
         failed = keep(faults.groupBy("list_id").agg(F.min("reason").alias("reason")))
+        name = ["list_id", "file_name"]
+        per_name = answers.groupBy(*name).agg(F.max("location_id").alias("winner"), F.count("*").alias("n"))
+        clashes = keep(per_name.where("n > 1"))
         usable = join_skewed(answers, failed, ["list_id"], "left_anti")
-        stamped = usable.withColumns({"fetched_at": F.lit(run_at), "fetch_date": F.lit(day)})
-        new = last_per(landing.conform(stamped), ["list_id", "file_name"], ["location_id"])
-        earlier = join_skewed(landing.read([day]), usable.select("list_id").distinct(), ["list_id"], "left_anti")
-        landing.replace_partitions(new.unionByName(earlier))
+        winners = join_skewed(usable, clashes, name, "left").where("n IS NULL OR location_id = winner")
+        new = landing.conform(winners.withColumn("fetch_date", F.lit(day)))
+        if (earlier := landing.read([day])).inputFiles():
+            untouched = join_skewed(earlier, usable.select("list_id").distinct(), ["list_id"], "left_anti")
+            landing.replace_partitions(new.unionByName(untouched))
+        else:
+            landing.overwrite_partitions(new)
         refusals = refusals_table(spark, folder).create()
         return report_refusals(refusals, failed.withColumnRenamed("list_id", "batch"), f"collect {day}")
 
 
-def landed_documents(spark: SparkSession, folder: str, day: date, kind: str = CURRENT, zone: str = "UTC") -> DataFrame:
-    """A day's landed answers in the shape that the loads take: each list is a run."""
-    landed = landing_table(spark, folder).read(day + timedelta(days=shift) for shift in (-1, 0, 1))
-    return landed.where((F.col("kind") == kind) & on_day("fetched_at", day, zone)).select(
-        F.col("location_id").alias("doc_id"),
-        F.col("list_id").alias("run_id"),
-        "location_id",
-        "fetched_at",
-        F.lit(200).alias("http_status"),
-        "body",
-    )
+def landed_documents(
+    spark: SparkSession, folder: str, day: date | None = None, kind: str = CURRENT, zone: str = "UTC"
+) -> DataFrame:
+    """The landed answers of one day or of all, in the shape that the loads take. A run is one fetch of one list."""
+    table = landing_table(spark, folder)
+    if day is None:
+        landed = table.read()
+    else:
+        landed = table.read(day + timedelta(days=shift) for shift in (-1, 0, 1)).where(on_day("fetched_at", day, zone))
+    answers = landed.where(F.col("kind") == kind).withColumn("http_status", F.lit(200))
+    return answers.select(*_ANSWER_COLUMNS, "list_id", F.col("file_name").alias("file_path"))
 
 
 def archive(documents: DataFrame, folder: str) -> Table:
@@ -80,18 +98,19 @@ def archive(documents: DataFrame, folder: str) -> Table:
     schema = """kind STRING, location_id BIGINT, doc_id BIGINT, fetched_at TIMESTAMP, body STRING,
         replaced BIGINT, folder STRING"""
     table = Table(documents.sparkSession, folder, "archive", schema, "folder", sort_by=("kind", "location_id")).create()
-    winners = (
-        answered(documents)
-        .groupBy(day_stamp("fetched_at").alias("folder"), "kind", "location_id")
-        .agg(
-            F.max(F.struct("fetched_at", "doc_id", "body")).alias("last"),
-            (F.count_distinct("doc_id") - 1).alias("replaced"),
-        )
-    )
-    table.overwrite_partitions(winners.select("*", "last.*"))
+    table.overwrite_partitions(last_answers(documents))
     return table
 
 
+def last_answers(documents: DataFrame) -> DataFrame:
+    """The rows of the archive. Counting apart from choosing lets a task drop beaten bodies before the shuffle."""
+    key = ["folder", "kind", "location_id"]
+    grouped = answered(documents).withColumn("folder", day_stamp("fetched_at")).groupBy(*key)
+    winners = grouped.agg(F.max(F.struct("fetched_at", "doc_id", "body")).alias("last"))
+    counts = grouped.agg((F.count_distinct("doc_id") - 1).alias("replaced"))
+    return winners.join(counts, key).select(*key, "last.*", "replaced")
+
+
 def archive_index(archived: DataFrame) -> DataFrame:
     """What an archive holds, without the bodies. `is_latest` marks each location's newest answer of a kind."""
     newest_folder = F.max("folder").over(Window.partitionBy("kind", "location_id"))
@@ -121,6 +140,40 @@ def quarantine(current: DataFrame, forecasts: DataFrame, history: DataFrame, fol
     return table
 
 
+def _new_ids(locations: DataFrame, folder: str) -> dict[str, Column]:
+    """A `doc_id` and `run_id` above all that the folder has given out, in the order of the locations and lists."""
+    spark, note = locations.sparkSession, f"{folder}/_last_answer_ids"
+    origins = {"doc_id": "location_id", "run_id": "list_id"}
+    if noted := files.read_note(spark, note):
+        last = json.loads(noted)
+    else:
+        kept = both_kinds(*(answers_table(spark, folder, kind).create().read() for kind in (CURRENT, FORECAST)))
+        last = kept.agg(*(F.max(name).alias(name) for name in origins)).first().asDict() if kept.inputFiles() else {}
+    spans = locations.agg(*(F.array(F.min(origin), F.max(origin)) for origin in origins.values())).first()
+    shifts = {name: (last.get(name) or 0) + 1 - (lowest or 0) for name, (lowest, _) in zip(origins, spans)}
+    reserved = {name: shifts[name] + (highest or 0) for name, (_, highest) in zip(origins, spans)}
+    files.write_note(spark, note, json.dumps(reserved))
+    return {name: F.col(origin).cast("long") + shifts[name] for name, origin in origins.items()}
+
+
+def _keep_answers(fetched: DataFrame, folder: str, day: date) -> DataFrame:
+    """Add the answers to the answer tables in one write, and read them back with the `reason` why any is unusable."""
+    spark, collection = fetched.sparkSession, f"_collection={day}-{uuid4().hex}"
+    notes = F.struct("list_id", "kind", "file_name", _unusable(fetched).alias("reason")).alias("_notes")
+    rows, paths = with_is_object(fetched).select(*_ANSWER_COLUMNS, notes, "kind"), []
+    with files.working_folder(spark, f"{folder}/_staging/collections") as staged:
+        rows.write.partitionBy("kind").parquet(f"{staged}/answers")
+        for kind in (CURRENT, FORECAST):
+            table = answers_table(spark, folder, kind).create()
+            if files.exists(spark, written := f"{staged}/answers/kind={kind}"):
+                paths.append(f"{table.path}/{collection}")
+                files.move(spark, written, paths[-1])
+            elif not files.children(spark, table.path):
+                # An empty file gives readers the columns of a table that has no answers yet.
+                rows.drop("kind").limit(0).write.parquet(f"{table.path}/{collection}")
+    return spark.read.schema(rows.drop("kind").schema).parquet(*paths).select(*_ANSWER_COLUMNS, "_notes.*")
+
+
 def _unusable(documents: DataFrame) -> Column:
     return F.when(~request_succeeded(documents), "request_failed").when(~F.col("is_object"), "not_object")
 

@@ -1,16 +1,23 @@
 """The job that a scheduler starts once a day."""
 
 import logging
-from dataclasses import dataclass
-from datetime import date
+from collections import Counter
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import files
 from skyledger.functions.times import on_day
-from skyledger.plans.loading import LoadReport, load_current, load_history
-from skyledger.schemas import ANSWERS
+from skyledger.operators import stage
+from skyledger.operators.keyed import join_skewed
+from skyledger.plans.collection import collect, landed_documents
+from skyledger.plans.loading import LoadReport, load_current, load_history, load_staged, stage_rows
+from skyledger.schemas import ANSWERS, FORECAST, HISTORY_SOURCE
+from skyledger.scratch import workspace
+from skyledger.sources.service import AnswerSource, Service
+from skyledger.sources.stage_csv import daily_csv_name, write_stage_csv
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Table
 
@@ -19,10 +26,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
-    """The loads of one run. `history` is None if the store needed no bootstrap."""
+    """The loads of one run. `history` is None without a bootstrap. `unlanded` counts failed lists by reason."""
 
     history: LoadReport | None
     current: LoadReport
+    unlanded: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def refused(self) -> dict[str, int]:
+        steps = [self.unlanded, self.current.refused, self.history.refused if self.history else {}]
+        return dict(sum(map(Counter, steps), Counter()))
 
 
 def needs_bootstrap(store: Store) -> bool:
@@ -30,27 +43,69 @@ def needs_bootstrap(store: Store) -> bool:
     return bool(files.read_note(store.spark, _bootstrap_note(store))) or not store.has_facts()
 
 
-def run_day(store: Store, history: DataFrame, answers: DataFrame, run_date: date, zone: str = "UTC") -> RunReport:
-    """Create the store, bootstrap it from `history` if need be, then load the answers fetched on `run_date`.
+def bootstrap(
+    store: Store, history: DataFrame | None, source: str = HISTORY_SOURCE, kind: str = FORECAST
+) -> LoadReport | None:
+    """Create the missing tables, and load the history if there is one and the store needs it."""
+    if not needs_bootstrap(store.create()):
+        log.info("%s has facts: no bootstrap", store.folder)
+        return None
+    if history is None:
+        log.warning("%s has no facts, and no history was given to bootstrap it", store.folder)
+        return None
+    log.info("%s has no history yet: bootstrapping", store.folder)
+    files.write_note(store.spark, _bootstrap_note(store), "started")
+    report = load_history(store, history, source, kind)
+    files.write_note(store.spark, _bootstrap_note(store), "")
+    return report
+
+
+def collect_and_load(
+    store: Store,
+    locations: DataFrame,
+    service: Service,
+    source: AnswerSource,
+    run_at: datetime,
+    *,
+    history: DataFrame | None = None,
+    history_source: str = HISTORY_SOURCE,
+    history_kind: str = FORECAST,
+    csv_name: str | None = None,
+    include_forecast: bool = True,
+) -> RunReport:
+    """The whole daily job: bootstrap if need be, fetch, land, write the stage CSV and load the UTC day of `run_at`.
+
+    The answers, the landing table and the CSV go into the store's folder. Each list loads entirely or
+    not at all, and the store's `refusals` table names those that did not. Forecasts land but are not
+    loaded. Running a day again adds only observations that the store lacks.
+    """
+    run_at = run_at.astimezone(UTC)
+    bootstrapped = bootstrap(store, history, history_source, history_kind)
+    unlanded = collect(locations, service, source, store.folder, run_at, include_forecast)
+    landed = landed_documents(store.spark, store.folder, run_at.date())
+    with workspace(store.spark) as keep:
+        staged = stage_rows(store, stage.from_current(landed, "list_id"), keep)
+        spoiled = staged.rows.where(F.isnotnull("fault")).select("batch").distinct()
+        sound = join_skewed(staged.rows, spoiled, ["batch"], "left_anti")
+        write_stage_csv(sound, f"{store.folder}/stage", csv_name or daily_csv_name(run_at))
+        return RunReport(bootstrapped, load_staged(store, staged, f"load {run_at.date()}", keep), unlanded)
+
+
+def run_day(
+    store: Store, history: DataFrame | None, answers: DataFrame, run_date: date, zone: str = "UTC"
+) -> RunReport:
+    """The daily job for answers that were fetched already: bootstrap if need be, then load those of `run_date`.
 
     Answers of other days are ignored, so a missed day is not caught up. Repeating a run changes nothing.
     """
-    store.create()
-    bootstrap = None
-    if needs_bootstrap(store):
-        log.info("%s has no history yet: bootstrapping", store.folder)
-        files.write_note(store.spark, _bootstrap_note(store), "started")
-        bootstrap = load_history(store, history)
-        files.write_note(store.spark, _bootstrap_note(store), "")
-    else:
-        log.info("%s has facts: no bootstrap", store.folder)
+    bootstrapped = bootstrap(store, history)
     schema = f"{ANSWERS}, file_path STRING, run_date DATE"
     landed = Table(store.spark, store.folder, "answers", schema, "run_date", many_partitions=False)
     of_the_day = answers.where(on_day("fetched_at", run_date, zone))
     if "file_path" not in answers.columns:
         of_the_day = of_the_day.withColumn("file_path", F.lit(None))
     landed.create().overwrite_partitions(of_the_day.withColumn("run_date", F.lit(run_date)))
-    return RunReport(bootstrap, load_current(store, landed.read([run_date]), zone))
+    return RunReport(bootstrapped, load_current(store, landed.read([run_date]), zone))
 
 
 def _bootstrap_note(store: Store) -> str:

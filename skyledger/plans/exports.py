@@ -14,13 +14,13 @@ from skyledger.operators.stage import clean_texts
 from skyledger.plans.loading import report_refusals
 from skyledger.schemas import STAGE_COLUMNS
 from skyledger.scratch import workspace
-from skyledger.sources.stage_csv import write_stage_csv
+from skyledger.sources.stage_csv import daily_csv_name, write_stage_csv
 from skyledger.sources.store import refusals_table
 
 
-def export_history_csv(documents: DataFrame, folder: str, name: str = "init_db.csv") -> str:
+def export_history_csv(documents: DataFrame, folder: str, name: str | None = None) -> str:
     """Flatten history files into a stage CSV and give its path. Batches with a broken file are left out."""
-    return _export_csv(flatten_series(documents), "batch_id", folder, name)
+    return _export_csv(flatten_series(documents), "batch_id", folder, name or "init_db.csv")
 
 
 def export_current_csv(documents: DataFrame, folder: str, name: str | None = None) -> str:
@@ -28,7 +28,7 @@ def export_current_csv(documents: DataFrame, folder: str, name: str | None = Non
 
     Without a name, the output is named after the UTC time of the job, which marks it as that day's file.
     """
-    name = name or f"today_{datetime.now(UTC):%Y%m%d_%H%M%S}.csv"
+    name = name or daily_csv_name(datetime.now(UTC))
     return _export_csv(once_per_document(flatten_current(documents)), "run_id", folder, name)
 
 

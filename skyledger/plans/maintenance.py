@@ -88,9 +88,22 @@ def merge_repeated_places(store: Store) -> DataFrame:
     return repaired.join(changes, "city_id", "left").fillna(0, ["kept_facts", "moved_facts", "removed_facts"])
 
 
-def compact(store: Store, days: Sequence[date]) -> None:
-    """Merge the small files that many loads have left on some days, changing no fact."""
-    store.create().facts.replace_partitions(store.facts.read(days))
+def day_sizes(store: Store, days: Sequence[date] | None = None) -> DataFrame:
+    """The number of `facts` and of data `files` on each `obs_date`."""
+    per_file = store.facts.read(days).groupBy("obs_date", "_metadata.file_path").count()
+    return per_file.groupBy("obs_date").agg(F.sum("count").alias("facts"), F.count("*").alias("files"))
+
+
+def compact(store: Store, days: Sequence[date] | None = None, rows_per_file: int = 2_000_000) -> list[date]:
+    """Merge the small files that many loads have left on some or all days, changing no fact.
+
+    Days with no more files than their facts need stay untouched. Returns the others.
+    """
+    scattered = day_sizes(store.create(), days).where(F.col("files") > F.ceil(F.col("facts") / rows_per_file))
+    merged = sorted(row.obs_date for row in scattered.collect())
+    if merged:
+        replace(store.facts, rows_per_file=rows_per_file).replace_partitions(store.facts.read(merged))
+    return merged
 
 
 def expire(store: Store, before: date) -> Table:

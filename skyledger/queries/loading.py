@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import payload_readings
 from skyledger.functions.times import day_start
+from skyledger.operators.keyed import join_skewed
 from skyledger.operators.observations import temperatures
-from skyledger.plans import loading, maintenance, summaries
-from skyledger.plans.daily_run import run_day
-from skyledger.schemas import COORDINATES, HISTORY_SOURCE, LIVE_SOURCE, PLACE, READINGS
-from skyledger.scratch import fresh_folder
+from skyledger.plans import daily_run, loading, maintenance, summaries
+from skyledger.queries.collection import RECORDED_SERVICE, RUN_AT
+from skyledger.schemas import COORDINATES, FACT_KEY, HISTORY_SOURCE, LIVE_SOURCE, PLACE, READINGS
+from skyledger.scratch import fresh_folder, materialize
+from skyledger.sources.service import RecordedAnswers
 from skyledger.sources.stage_csv import parse_records
 from skyledger.sources.store import Store
 from skyledger.sources.tables import read_input, read_inputs
@@ -93,7 +95,7 @@ def scheduled_run(
     history, answers = read_inputs(spark, data_dir, "history_docs", "current_docs")
     store = Store(spark, fresh_folder(spark))
     for run_date in run_dates:
-        run_day(store, history, answers, run_date)
+        daily_run.run_day(store, history, answers, run_date)
     counts = (
         store.facts.read()
         .groupBy("city_id")
@@ -107,6 +109,20 @@ def scheduled_run(
     return places.fillna(0, ["bootstrap_facts", "current_facts"]).drop("city_id")
 
 
+def collect_and_load(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (date(2024, 6, 26), date(2024, 6, 30))
+) -> DataFrame:
+    """Run the whole daily job against the recorded answers of some dates, and list the facts that it adds."""
+    locations, current, forecasts = read_inputs(spark, data_dir, "locations", "current_docs", "forecast_docs")
+    store = copy_of_store(spark, data_dir)
+    imported_up_to = store.last_fact_id()
+    for day in run_dates:
+        source, run_at = RecordedAnswers(current, forecasts, day), datetime.combine(day, RUN_AT.timetz())
+        daily_run.collect_and_load(store, locations, RECORDED_SERVICE, source, run_at)
+    added = store.observations(run_dates).where(F.col("id") > imported_up_to)
+    return added.select(*PLACE, *COORDINATES, "ts", *READINGS)
+
+
 class _StoreThatStops(Store):
     """A store for recovery drills, whose loads die between their city write and their fact write."""
 
@@ -166,6 +182,19 @@ def expire_old_facts(spark: SparkSession, data_dir: str, before: date = date(202
     )
 
 
+def compact_store(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
+    """Fill a fact table by several appends and compact it. Each fact comes with its day's files before and after."""
+    store, facts = Store(spark, fresh_folder(spark)).create(), read_input(spark, data_dir, "weather_raw")
+    for remainder in range(appends):
+        store.append_facts(facts.where(F.pmod("id", F.lit(appends)) == remainder))
+    before = materialize(maintenance.day_sizes(store).select("obs_date", F.col("files").alias("files_before")))
+    maintenance.compact(store)
+    after = maintenance.day_sizes(store).select("obs_date", F.col("files").alias("files_after"))
+    payload = [F.col("payload.dt"), *payload_readings(), F.array_size("payload.weather").alias("weather_count")]
+    counted = join_skewed(store.facts.read(), materialize(before.join(after, "obs_date")), ["obs_date"])
+    return counted.select("id", "obs_date", *FACT_KEY, *payload, "files_before", "files_after")
+
+
 def refresh_daily_summary(spark: SparkSession, data_dir: str, built_before: date = date(2024, 6, 15)) -> DataFrame:
     """Build the daily summary as it stood before a day's first fact arrived, then bring it up to date."""
     facts = read_input(spark, data_dir, "weather_raw")

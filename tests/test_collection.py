@@ -60,8 +60,8 @@ def test_a_list_lands_all_or_nothing_and_a_rerun_replaces_only_what_succeeds(spa
     collect(
         locations.where("list_id < 3"), SERVICE, echoing(2, failing_lat="2.0"), folder, RUN_AT, include_forecast=False
     )
-    landed = rows_of(landed_documents(spark, folder, date(2024, 6, 30)), "run_id", "body")
-    assert [(run_id, json.loads(body)["판"]) for run_id, body in landed] == [(1, 2), (2, 1)]
+    landed = rows_of(landed_documents(spark, folder, date(2024, 6, 30)), "list_id", "body")
+    assert [(list_id, json.loads(body)["판"]) for list_id, body in landed] == [(1, 2), (2, 1)]
     assert landing_table(spark, folder).read().count() == 2
 
 

@@ -81,6 +81,19 @@ def test_compaction_leaves_one_file_and_the_same_facts(spark, folder):
     assert (len(store.facts.read([day]).inputFiles()), len(store.facts.read().inputFiles())) == (1, 3)
 
 
+def test_compaction_resumes_after_a_stop_and_then_changes_no_file(spark, folder):
+    store = Store(spark, folder).create()
+    for load in range(4):
+        store.append_facts(facts(spark, *((10 * load + n, 7, "06-01", 1.0) for n in range(5))))
+    before = contents(store)
+    with stopped_at(Table, "_overwrite"):
+        maintenance.compact(store, rows_per_file=10)
+    maintenance.compact(store, rows_per_file=10)
+    merged = set(store.facts.read().inputFiles())
+    assert contents(store) == before and len(merged) <= 2
+    assert maintenance.compact(store, rows_per_file=10) == [] and set(store.facts.read().inputFiles()) == merged
+
+
 def test_a_refresh_counts_no_fact_twice_even_after_a_stop(spark, folder):
     loaded = facts(
         spark, (1, 7, "06-01", 10.0), (2, 7, "06-02", 5.0), (3, 7, "06-01 12:00", 20.0), (4, 7, "06-03", 999.0)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from skyledger.analytics import climate, quality
 from skyledger.operators.flatten import current_rows, forecast_items
 from skyledger.operators.keyed import join_null_safe, join_skewed
+from skyledger.plans.collection import last_answers
+from skyledger.queries import steps
+from skyledger.sources.documents import both_kinds
 from skyledger.sources.store import Store
 from skyledger.sources.tables import read_input, read_inputs
 from tests.builders import at, cities, facts
@@ -62,3 +65,14 @@ def test_a_period_prunes_the_partitions_of_a_store(spark, folder):
 def test_rankings_are_cut_short_before_the_shuffle(spark, odd_dir):
     plan = plan_of(climate.extremes(*read_inputs(spark, odd_dir, "weather_raw", "cities")))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_only_the_staged_period_of_the_facts_is_compared(as_on_a_cluster, odd_dir):
+    plan = plan_of(steps.unseen_observations(as_on_a_cluster, odd_dir))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,.*LessThanOrEqual\(ts,.*EqualTo\(kind,current", plan)
+
+
+def test_the_archive_drops_beaten_bodies_before_the_shuffle(as_on_a_cluster, odd_dir):
+    plan = plan_of(last_answers(both_kinds(*read_inputs(as_on_a_cluster, odd_dir, "current_docs", "forecast_docs"))))
+    keys_of_bodies = re.findall(r"keys?=\[([^]]*)\], functions=\[[^]]*body", plan)
+    assert keys_of_bodies and not any("doc_id" in keys for keys in keys_of_bodies)
