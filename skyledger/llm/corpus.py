@@ -24,11 +24,12 @@ def annotate(docs: DataFrame, findings: DataFrame, derive: Derive) -> DataFrame:
 
     `findings` has at most one row per `KEY`. Its column names cannot clash with those of `docs`.
     """
-    name = unused_name()
-    finding = F.col(name)
-    same_document = [own.eqNullSafe(finding[field]) for field, own in zip(KEY, key_columns())]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
-    return joined.withColumns(dict(derive(finding))).drop(name)
+    key, finding = unused_name(), unused_name()
+    # With the key in a column of its own, the texts are shuffled only if the result needs them.
+    keyed = docs.withColumn(key, F.struct(*key_columns()))
+    same_document = [F.col(key)[field].eqNullSafe(F.col(finding)[field]) for field in KEY]
+    joined = keyed.join(findings.select(F.struct("*").alias(finding)), same_document, "left")
+    return joined.withColumns(dict(derive(F.col(finding)))).drop(key, finding)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
