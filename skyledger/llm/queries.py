@@ -26,6 +26,28 @@ URL_VERDICTS = {
     "com/de/": "block",
 }
 
+# What `contamination_report` returns, in DuckDB SQL that joins every window of the documents and the items.
+CONTAMINATION_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), lengths AS (
+    SELECT DISTINCT least(len(words), 10) AS n FROM worded WHERE doc_id IS NULL AND len(words) > 0
+), windows AS (
+    SELECT doc_id, item_id, start, n, array_to_string(words[start + 1:start + n], ' ') AS phrase
+    FROM (SELECT *, unnest(range(len(words) - n + 1)) AS start FROM worded, lengths)
+    WHERE doc_id IS NOT NULL OR n = least(len(words), 10)
+), hits AS (
+    SELECT found.doc_id, wanted.item_id::VARCHAR AS item, unnest(range(found.start, found.start + found.n)) AS place
+    FROM windows found JOIN windows wanted ON found.phrase = wanted.phrase AND wanted.doc_id IS NULL
+)
+SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM worded LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id, len(words)
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "documents"))

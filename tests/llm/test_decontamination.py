@@ -2,9 +2,9 @@ import random
 from hashlib import sha256
 
 from skyledger.llm.decontamination import Matching, drop_contaminated, mark_contamination
-from skyledger.llm.queries import contamination_report
+from skyledger.llm.queries import CONTAMINATION_SQL, contamination_report
 from tests.builders import frame
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import documents, odd_rows, terms
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -30,7 +30,8 @@ def test_hits_equal_a_search_for_every_window(spark, data_dir):
         return "".join(draw.choice("aAÉ") + draw.choice([" ", ", ", "\n", "_"]) for _ in range(n_words))
 
     items = [(n, text(n)) for n in (5, 7, 9, 10, 11, 16, 25)]
-    items += [(100, "ONE"), (2, "two words"), (2, "two words"), (3, None), (4, "?!"), (None, "words"), (30, items[3][1])]
+    items += [(100, "ONE"), (2, "two words"), (2, "two words"), (3, None), (4, "?!"), (None, "words")]
+    items += [(30, items[3][1])]
     rows = [(n, text(draw.randrange(30))) for n in range(120)] + odd_rows()
     expected = []
     for doc_id, content in rows:
@@ -42,6 +43,12 @@ def test_hits_equal_a_search_for_every_window(spark, data_dir):
     assert 30 < sum(row[-1] for row in expected) < 110
 
 
+def test_the_report_equals_its_sql(spark, sample_dir):
+    report, expected = contamination_report(spark, sample_dir), run_sql(CONTAMINATION_SQL, sample_dir)
+    assert report.columns == expected.column_names and any(expected["contaminated"].to_pylist())
+    assert_same_rows(rows_of(report), rows_of(expected))
+
+
 def test_partial_containment_and_a_benchmark_in_several_parts(spark):
     draw = random.Random(6)
     items = [(n, " ".join(draw.choices("abc", k=12))) for n in range(4)]

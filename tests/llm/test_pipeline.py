@@ -3,14 +3,12 @@ import random
 import pytest
 
 import corpus_pipeline
-from skyledger.llm import queries
+from skyledger.llm.__main__ import REPORTS, main
 from skyledger.scratch import materialize
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 
-REPORTS = [function for name, function in vars(queries).items() if name.endswith("_report")]
-
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir):
     draw = random.Random(22)
@@ -44,7 +42,7 @@ def test_a_stage_takes_odd_rows(spark, data_dir, name, n_rows):
     assert len((result.where("piece = 0") if name == "packing" else result).collect()) == n_rows
 
 
-@pytest.mark.parametrize("query", [*REPORTS, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*REPORTS.values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, data_dir, query):
     folder = data_dir(
         documents=documents(spark, []),
@@ -53,3 +51,8 @@ def test_empty_tables_give_empty_results(spark, data_dir, query):
         labels=frame(spark, "doc_id BIGINT, quality INT, toxic INT"),
     )
     assert query(spark, folder).collect() == []
+
+
+def test_the_command_writes_a_report(spark, data_dir, tmp_path):
+    main(["license_report", data_dir(documents=documents(spark, [(1, "All rights reserved.")])), f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "labels") == [(1, "reserved")]
