@@ -17,6 +17,7 @@ from skyledger.llm.optimizers import Adam, Weights
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_PREDICTION = "struct<lang_pred: string, score: double, lang_share: double>"
 _EXCERPT_CHARACTERS = 1024
 _WINDOWS_AT_ONCE = 512
 
@@ -106,7 +107,7 @@ def keep_identified(
 
 def _prediction(model: LanguageIdentifier) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("lang_share"))
+        return F.struct(*map(F.lit, [UNDETERMINED, 0.0, 0.0])).cast(_PREDICTION)
 
     def predicted(texts: pa.Array) -> pa.Array:
         means, shares = model.pool(as_bytes(texts))
@@ -117,7 +118,7 @@ def _prediction(model: LanguageIdentifier) -> Column:
             [names, means[best] * lettered, shares[best] * lettered], ["lang_pred", "score", "lang_share"]
         )
 
-    @F.arrow_udf("lang_pred string, score double, lang_share double")
+    @F.arrow_udf(_PREDICTION)
     def identify(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([predicted(part["text"]) for part in slices([pa.record_batch({"text": texts})])])
 

@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import KEY, annotate, key_columns, with_fields
-from skyledger.llm.words import has_word, let, lines, or_empty, or_no_items, positions, runs_between, without_lines, words
+from skyledger.llm.words import (
+    has_word,
+    let,
+    lines,
+    or_empty,
+    or_no_items,
+    positions,
+    runs_between,
+    without_lines,
+    words,
+)
 from skyledger.operators.keyed import join_skewed
 from skyledger.scratch import materialize, workspace
 

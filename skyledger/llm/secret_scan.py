@@ -127,7 +127,8 @@ def scan_secrets(docs: DataFrame, detector: SecretDetector) -> DataFrame:
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint, probability: double>>")
     def find_secrets(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_secrets(part["text"], detector) for part in slices([pa.record_batch({"text": texts})])])
+        parts = slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_secrets(part["text"], detector) for part in parts])
 
     return docs.withColumn("secrets", find_secrets("text"))
 

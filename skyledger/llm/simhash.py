@@ -117,9 +117,8 @@ def _changes(max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """For each variant, the bits that it flips and the bits that it does not blank."""
     radius, odd = divmod(max_distance, 2)
     views = [[1 << bit for bit in range(64) if bit // 16 != blanked] for blanked in (range(4) if odd else [None])]
-    changes = [
-        (sum(flipped), sum(bits)) for bits in views for size in range(radius + 1) for flipped in combinations(bits, size)
-    ]
+    sizes = range(radius + 1)
+    changes = [(sum(flipped), sum(bits)) for bits in views for size in sizes for flipped in combinations(bits, size)]
     flips, masks = np.array(changes, np.uint64).T
     return flips.copy(), masks.copy()
 

@@ -9,6 +9,10 @@ from skyledger.llm import byte_gru, char_cnn
 from skyledger.llm.optimizers import Weights
 
 
+def in_double_precision(weights: Weights) -> Weights:
+    return {name: values.astype(np.float64) for name, values in weights.items()}
+
+
 def assert_gradients(loss: Callable[[Weights], float], weights: Weights, gradients: Weights) -> None:
     generator = np.random.default_rng(1)
     for name, values in weights.items():
@@ -19,7 +23,7 @@ def assert_gradients(loss: Callable[[Weights], float], weights: Weights, gradien
 
 def test_backpropagation_through_time():
     generator = np.random.default_rng(2)
-    weights = {name: values.astype(float) for name, values in byte_gru.initial_weights(4, 3, generator).items()}
+    weights = in_double_precision(byte_gru.initial_weights(4, 3, generator))
     symbols, labels, importance = generator.integers(0, 256, (9, 5)), np.arange(5) % 3, generator.random((9, 5))
 
     def loss(trial: Weights) -> float:
@@ -29,7 +33,7 @@ def test_backpropagation_through_time():
 
 
 def test_backpropagation_through_the_convolution():
-    weights = {name: values.astype(float) for name, values in char_cnn.initial_weights(np.random.default_rng(3)).items()}
+    weights = in_double_precision(char_cnn.initial_weights(np.random.default_rng(3)))
     examples, labels = [("é =", "aaaaaaaaB1", ";"), ("", "", ""), ("x", "word", "")], np.array([1, 0, 0])
 
     def loss(trial: Weights) -> float:

@@ -32,11 +32,14 @@ def test_the_whole_text_counts_and_letterless_texts_are_undetermined(spark):
     results = identify_languages(docs.withColumn("score", F.lit("stale")), model).collect()
     assert len(results) == docs.count()
     for row in results:
-        lettered = any(character.isalpha() for character in row.text or "")
-        assert row.lang_pred in SYLLABLES and 0 < row.score <= 1 if lettered else (row.lang_pred, row.score) == ("und", 0)
+        if any(character.isalpha() for character in row.text or ""):
+            assert row.lang_pred in SYLLABLES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
     [mixed] = (row for row in results if row.doc_id == 1)
     assert mixed.lang_pred == "cc" and 0.75 < mixed.lang_share < 0.95
-    assert rows_of(keep_identified(docs.where("doc_id IN (1, 2, -4)"), model, ["cc"])) == rows_of(docs.where("doc_id = 1"))
+    kept = keep_identified(docs.where("doc_id IN (1, 2, -4)"), model, ["cc"])
+    assert rows_of(kept) == rows_of(docs.where("doc_id = 1"))
 
 
 def test_the_model_does_not_depend_on_partitions(spark):

@@ -37,10 +37,8 @@ def test_groups_equal_a_comparison_of_all_fingerprints(spark, data_dir):
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     values = {value for _, value in prints}
     members = groups(values, close_pairs(values, 3))
-    expected = [
-        (doc_id, f"{own:016x}", min((n for n, value in prints if value in members[own] and n is not None), default=None))
-        for doc_id, own in prints
-    ]
+    ids = {own: [n for n, value in prints if value in members[own] and n is not None] for own in values}
+    expected = [(doc_id, f"{own:016x}", min(ids[own], default=None)) for doc_id, own in prints]
     assert_same_rows(rows_of(near_duplicate_report(spark, data_dir(documents=documents(spark, rows)))), expected)
     assert max(map(len, members.values())) > 3
 

@@ -46,7 +46,8 @@ def test_mined_rules_equal_counting_every_combination_and_block_unseen_pages(spa
         labels = [unwanted for _, unwanted, tokens in examples if set(rule) <= set(tokens)]
         if sum(labels) >= 20 and sum(labels) >= 0.7 * len(labels):
             expected.append((list(rule), sum(labels), sum(labels) / len(labels)))
-    labelled = frame(spark, "url STRING, unwanted BOOLEAN", *(row[:2] for row in examples), (None, True), ("a://b", None))
+    rows = [*(row[:2] for row in examples), (None, True), ("a://b", None)]
+    labelled = frame(spark, "url STRING, unwanted BOOLEAN", *rows)
     rules = mine_block_rules(labelled, Mining(min_pages=20))
     assert_same_rows(rows_of(rules, "antecedent", "support", "confidence"), expected)
 
