@@ -14,6 +14,7 @@ from skyledger.operators.sequences import runs
 from skyledger.schemas import CURRENT, FORECAST, HISTORY_SOURCE, READINGS
 from skyledger.scratch import materialize
 
+_DAYS_PER_PART = 16
 _BASES_BY_PREFERENCE = ["observed", "history", "forecast"]
 
 
@@ -121,7 +122,8 @@ def blended_days(facts: DataFrame) -> DataFrame:
 def smooth(facts: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.1) -> DataFrame:
     """Holt's level and trend of each city's daily means, starting afresh after a day without data.
 
-    The recurrence runs over an array with one entry per day of an unbroken stretch.
+    The recurrence runs over an array with one entry per day of an unbroken stretch. Appending to an
+    array copies it, so the results are gathered in short parts.
     """
 
     def state(day: Column, expected: Column, level: Column, trend: Column) -> Column:
@@ -135,6 +137,11 @@ def smooth(facts: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.
         trend = trend_weight * (level - before["temp_level"]) + (1 - trend_weight) * before["temp_trend"]
         return F.concat(states, F.array(state(day, expected, level, trend)))
 
+    def advance_by_part(parts: Column, offset: Column) -> Column:
+        latest = F.slice(F.element_at(parts, -1), -1, 1)
+        part = F.aggregate(F.slice("days", offset + 1, _DAYS_PER_PART), latest, advance)
+        return F.concat(parts, F.array(F.slice(part, 2, _DAYS_PER_PART)))
+
     stretch = F.unix_date("obs_date") - F.row_number().over(Window.partitionBy("city_id").orderBy("obs_date"))
     stretches = (
         daily_temperatures(facts)
@@ -144,5 +151,6 @@ def smooth(facts: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.
     )
     first_day = F.get("days", 0)
     start = F.array(state(first_day, F.lit(None).cast("double"), first_day["temp_mean"], F.lit(0.0)))
-    states = stretches.select("city_id", F.inline(F.aggregate(F.slice("days", 2, F.size("days")), start, advance)))
+    offsets = F.sequence(F.lit(1), F.size("days"), F.lit(_DAYS_PER_PART))
+    states = stretches.select("city_id", F.inline(F.flatten(F.aggregate(offsets, F.array(start), advance_by_part))))
     return states.withColumns({name: snap_to_zero(F.col(name)) for name in states.columns[2:]})
