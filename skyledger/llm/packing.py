@@ -1,6 +1,7 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al., 2006)."""
 
 import math
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.llm.batches import Batches, as_bytes, boundaries, ranges, slices, unflatten
+from skyledger.llm.batches import Batches, boundaries, ranges, slices, unflatten
 from skyledger.llm.corpus import unused_name
 from skyledger.llm.tokens import Encoder, packed
 from skyledger.scratch import materialize
@@ -30,22 +31,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
     def tokenize(batches: Batches) -> Batches:
         encoder = None
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=1 << 26):
             encoder = encoder or Encoder(definition.value)
-            encoded = [encoder.encode(text) + end for text in as_bytes(batch["text"])]
-            sizes = np.array([len(ids) // len(end) for ids in encoded])
-            n_pieces = -(-sizes // capacity)
-            rows, numbers = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces)
-            lengths = np.minimum(sizes[rows] - numbers * capacity, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "piece": numbers.astype(np.int32),
-                    "start": numbers * capacity,
-                    "length": lengths,
-                    "ids": unflatten(np.frombuffer(b"".join(encoded), "<u4"), boundaries(lengths)),
-                }
-            )
+            encoded = encoder.encode(batch["text"])
+            for part in slices([batch]):
+                yield _pieces(part["doc_id"], [ids + end for ids in islice(encoded, len(part))], capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -117,3 +107,20 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
         bins.append(chosen)
         offsets.append(capacity - gap)
     return np.array(bins, np.int64), np.array(offsets, np.int64)
+
+
+def _pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.RecordBatch:
+    ids = np.frombuffer(b"".join(encoded), "<u4")
+    sizes = np.array([len(own) // ids.itemsize for own in encoded])
+    n_pieces = -(-sizes // capacity)
+    rows, numbers = np.repeat(np.arange(len(sizes)), n_pieces), ranges(0, n_pieces)
+    lengths = np.minimum(sizes[rows] - numbers * capacity, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "piece": numbers.astype(np.int32),
+            "start": numbers * capacity,
+            "length": lengths,
+            "ids": unflatten(ids, boundaries(lengths)),
+        }
+    )

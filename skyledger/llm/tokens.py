@@ -1,12 +1,18 @@
 """Token ids of texts, from a tokenizer in the JSON format of the `tokenizers` library."""
 
+import codecs
 import json
-import struct
-from collections.abc import Sequence
-from string import punctuation
+from collections.abc import Iterator, Sequence
+from itertools import chain, count, pairwise
+from operator import attrgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from skyledger.llm.batches import as_bytes, boundaries, flatten, slices, unflatten
+
 # The steps of a tokenizer that lower-cases its input and encodes runs of letters apart from all else.
 _WORDWISE = {
     "normalizer": {
@@ -32,21 +38,24 @@ _WORDWISE = {
 }
 # The first UTF-8 bytes of the combining accents, which compose differently with capitals and small letters.
 _ACCENT_BYTES = (b"\xcc", b"\xcd")
-_PUNCTUATION = punctuation.encode()
-_MAX_CACHED_WORDS = 500_000
-_MAX_CACHED_BYTES = 64
+# Runs of ASCII and Latin-1 letters, which need no Unicode normalisation.
+_PLAIN_WORD = r"\A[a-zÀ-ÖØ-öø-ÿ]+\z"
+# Byte-level vocabularies spell visible bytes as themselves, and the others as the characters from 256 on.
+_STAND_INS = count(256)
+_BYTE_ALPHABET = "".join(chr(n if n > 32 and chr(n).isprintable() else next(_STAND_INS)) for n in range(256))
+_WORDS_AT_ONCE = 2048
 
 
 def packed(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, "<u4").tobytes()
 
 
 class Encoder:
-    """Gives the tokenizer's ids of a text, without added special tokens, truncation or padding.
+    """Gives the tokenizer's ids of texts, without added special tokens, truncation or padding.
 
-    If the tokenizer is of a kind whose ids for a word do not depend on its neighbours, each word is
-    encoded once and then remembered, which is about ten times as fast.
+    If the tokenizer is of a kind whose ids for a word do not depend on its neighbours, only the
+    distinct words of a batch are encoded, which is about ten times as fast.
     """
 
     def __init__(self, definition: str):
@@ -58,35 +67,49 @@ class Encoder:
         self._wordwise = all(steps[name] == step for name, step in _WORDWISE.items())
         self._wordwise &= not any(token["normalized"] for token in added)
         self._needs_context = [*_ACCENT_BYTES, *(token["content"].encode().lower() for token in added)]
-        self._words = _WordIds(self._tokenizer)
-
-    def encode(self, text: bytes) -> bytes:
-        """The `packed` ids of a UTF-8 text."""
-        lowered = text.lower()
-        if self._wordwise and not any(mark in lowered for mark in self._needs_context):
-            return b"".join(map(self._words.__getitem__, lowered.split()))
-        return _encode(self._tokenizer, text)
-
-
-class _WordIds(dict):
-    """The packed ids of lower-cased words, filled on demand."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():
-            ids = packed([token.id for token in self._merge(word.decode())])
-        elif (stem := word.rstrip(_PUNCTUATION)) != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            ids = _encode(self._tokenizer, word)
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_CACHED_BYTES:
-            self[word] = ids
-        return ids
-
-
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The `packed` ids of each text; none for null."""
+        parts = [part["text"] for part in slices([pa.record_batch({"text": texts.cast(pa.string()).fill_null("")})])]
+        whole = (text for part in parts for text in as_bytes(part))
+        if not self._wordwise:
+            yield from map(self._encode_whole, whole)
+            return
+        for text, ids in zip(whole, self._encode_by_word(parts)):
+            yield self._encode_whole(text) if any(map(text.lower().__contains__, self._needs_context)) else ids
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        return packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def _encode_by_word(self, parts: list[pa.Array]) -> Iterator[bytes]:
+        worded = [_words(part) for part in parts]
+        numbered = pa.chunked_array([words.flatten() for words in worded]).dictionary_encode().chunks
+        distinct = numbered[-1].dictionary
+        starts = range(0, len(distinct), _WORDS_AT_ONCE)
+        table = pa.concat_arrays([self._encode_words(distinct[start : start + _WORDS_AT_ONCE]) for start in starts])
+        for words, numbers in zip(worded, numbered, strict=True):
+            ids, word_bounds = flatten(table.take(numbers.indices))
+            yield from (ids[start:stop].tobytes() for start, stop in pairwise(word_bounds[words.offsets].tolist()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, and only the others through all its steps."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        spaced = b" ".join(as_bytes(pc.utf8_lower(words.filter(is_plain))))
+        spelled = codecs.charmap_decode(spaced, "strict", _BYTE_ALPHABET)[0].split(_BYTE_ALPHABET[32]) if spaced else []
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        sizes = np.zeros(len(words), np.int64)
+        sizes[is_plain.to_numpy(zero_copy_only=False)] = list(map(len, tokens))
+        plain = unflatten(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), "<u4"), boundaries(sizes))
+        others = pa.array(map(self._encode_whole, as_bytes(words.filter(pc.invert(is_plain)))), pa.binary())
+        return pc.replace_with_mask(plain, pc.invert(is_plain), others)
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Each text with A to Z in lower case, cut at white space and where digits or punctuation follow a letter."""
+    data, bounds = flatten(pc.ascii_lower(texts))
+    marks = np.flatnonzero((data[2:] >= ord("!")) & (data[2:] <= ord("@"))) + 2
+    last = data[marks - 1]
+    after_latin_letter = (data[marks - 2] == 0xC3) & (last != 0x97) & (last != 0xB7)
+    cuts = marks[(last >= ord("a")) & (last <= ord("z")) | after_latin_letter]
+    spaced = unflatten(np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds))
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))

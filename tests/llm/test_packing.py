@@ -5,8 +5,9 @@ import zlib
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -29,14 +30,18 @@ def count_gapless_sequences(placed: list[tuple[int, int, int]], capacity: int) -
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembering_words_does_not_change_the_ids(name):
+def test_encoding_word_by_word_does_not_change_the_ids(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = Encoder(tokenizer.to_str())
 
-    @settings(max_examples=1500, deadline=None, database=None)
-    @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=8).map("".join))
-    def check(text: str) -> None:
-        assert encoder.encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    text = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=8).map("".join)
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(text, max_size=8))
+    @example(["<|ENDOFTEXT|>a", *("a{0}. {0}{0}'s {0}1".format(chr(code)) for code in range(512))])
+    def check(texts: list[str]) -> None:
+        expected = [packed(encoding.ids) for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert list(encoder.encode(pa.array(texts, pa.string()))) == expected
 
     check()
 
