@@ -15,6 +15,7 @@ from skyledger.llm.quality import apply_quality_rules
 from skyledger.llm.secret_scan import RULES, label_findings_by_rules, scan_secrets, train_secret_detector
 from skyledger.llm.simhash import group_near_duplicates
 from skyledger.llm.urls import judge_urls, mine_block_rules, url_list
+from skyledger.operators.keyed import join_skewed
 from skyledger.sources.tables import read_input, read_inputs, spread
 
 # Hosts and paths whose verdict is fixed, whatever the labels suggest.
@@ -135,11 +136,16 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each page. Rules are mined from pages whose document is labelled poor, toxic or neither."""
+    """The verdict on each page, by the list or else by rules that generalise it and the labels.
+
+    A page shows the document whose id is in its path, and is unwanted if that is labelled poor or toxic.
+    """
     pages, labels = read_inputs(spark, data_dir, "pages", "labels")
+    shown = F.regexp_extract("url", r"[^/]/(\d+)", 1).try_cast("long").alias("doc_id")
     unwanted = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
-    labelled = pages.select("page_id", "url").join(labels.select(F.col("doc_id").alias("page_id"), unwanted), "page_id")
-    return judge_urls(pages, url_list(spark, URL_VERDICTS), mine_block_rules(labelled))
+    labelled = join_skewed(pages.select("url", shown), labels.select("doc_id", unwanted), ["doc_id"], "left")
+    listed = url_list(spark, URL_VERDICTS)
+    return judge_urls(pages, listed, mine_block_rules(labelled, listed))
 
 
 def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

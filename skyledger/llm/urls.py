@@ -29,7 +29,7 @@ class Mining:
 
     min_support: float = 0.001
     min_pages: int = 5
-    min_confidence: float = 0.7
+    min_confidence: float = 0.9
     proposed_tokens: int = 10
 
 
@@ -38,17 +38,18 @@ def url_list(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     return literal_table(spark, list(verdicts.items()), "rule string, verdict string")
 
 
-def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
+def mine_block_rules(labelled: DataFrame, listed: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Learn from pages with a `url` and a boolean `unwanted` which token combinations to block.
 
-    Each rule has its `antecedent` tokens, `support`, `confidence`, and its rarest token as the `key` of
-    an inverted index. Every row is one example; those with a null label are ignored. Too few
-    unwanted pages give no rules.
+    Where a `listed` rule fits, its verdict is the label. Every row is one example; those without any
+    label are ignored, and too few unwanted ones give no rules. Each rule has its `antecedent` tokens,
+    `support`, `confidence`, and its rarest token as the `key` of an inverted index. Rules that only add
+    tokens to another rule are left out.
     """
     spark = labelled.sparkSession
     with workspace(spark) as keep:
-        known = labelled.where(F.col(_UNWANTED).isNotNull())
-        pages = keep(known.select(_row_number(), _UNWANTED, _tokens().alias("tokens")))
+        label = F.coalesce(F.col("listed.verdict") == "block", _UNWANTED).alias(_UNWANTED)
+        pages = keep(_with_listed(keep(_parsed(labelled, _UNWANTED)), listed).select("row", label, "tokens").dropna())
         n_pages, n_unwanted = pages.agg(F.count("*"), F.count_if(_UNWANTED)).first()
         least = max(mining.min_pages, mining.min_support * n_pages, 1)
         if n_unwanted < least:
@@ -64,7 +65,7 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
         proposed = growth.fit(baskets).associationRules.where(F.col("consequent") == F.lit([_UNWANTED]))
         measured = _matches(pages, keep(_indexed(proposed, tokens))).groupBy("key", "antecedent").agg(*_evidence())
         sound = (F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)
-        return materialize(measured.where(sound).drop("pages"))
+        return materialize(_most_general(keep(measured.where(sound).drop("pages"))))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -76,11 +77,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     `mined_rule` with its `confidence`. A null URL, or one without `://`, has an empty host and path
     and is allowed. Null and repeated ids are passed on, and other columns are ignored.
     """
-    columns = [_host().alias("host"), _part(2).alias("path"), _tokens().alias("tokens")]
-    parsed = materialize(pages.select(_row_number(), "page_id", *columns))
-    strongest = F.max(F.struct("confidence", "support", -F.size("antecedent"), "antecedent")).alias("mined")
-    judged = parsed.join(_listed_verdicts(parsed, listed), "row", "left")
-    judged = judged.join(_matches(parsed, mined).groupBy("row").agg(strongest), "row", "left")
+    parsed = materialize(_parsed(pages, "page_id"))
+    strongest = F.max(F.struct("confidence", "support", "antecedent")).alias("mined")
+    judged = _with_listed(parsed, listed).join(_matches(parsed, mined).groupBy("row").agg(strongest), "row", "left")
     learned = F.when(F.col("mined").isNotNull(), "block").otherwise("allow")
     return judged.select(
         "page_id",
@@ -93,7 +92,15 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     )
 
 
-def _listed_verdicts(parsed: DataFrame, listed: DataFrame) -> DataFrame:
+def _parsed(pages: DataFrame, passed_on: str) -> DataFrame:
+    """The parts of each URL. `row` tells rows apart once they are written; a retry could number them differently."""
+    parts = [ascii_lower(_part(1)).alias("host"), _part(2).alias("path"), _tokens().alias("tokens")]
+    return pages.select(F.monotonically_increasing_id().alias("row"), passed_on, *parts)
+
+
+def _with_listed(parsed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add `listed`: the longest rule that fits, with its verdict."""
+
     def parent(depth: Column) -> Column:
         return F.call_function("substring_index", F.col("host"), F.lit("."), -1 - depth)
 
@@ -107,7 +114,8 @@ def _listed_verdicts(parsed: DataFrame, listed: DataFrame) -> DataFrame:
     parents = F.transform(positions(F.least(_n_labels("host"), F.lit(deepest))), parent)
     under = parsed.select("row", "path", F.explode(parents).alias("domain"))
     fitting = join_skewed(under, rules, ["domain"]).where(F.col("path").startswith(F.col("prefix")))
-    return fitting.groupBy("row").agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("listed"))
+    longest = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("listed")
+    return parsed.join(fitting.groupBy("row").agg(longest), "row", "left")
 
 
 def _baskets(uses: DataFrame, size: int) -> DataFrame:
@@ -129,6 +137,11 @@ def _matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("antecedent", "tokens")) == 0)
 
 
+def _most_general(rules: DataFrame) -> DataFrame:
+    implied = _matches(rules.select(F.col("antecedent").alias("tokens")), rules).where("tokens != antecedent")
+    return rules.join(implied.select(F.col("tokens").alias("antecedent")), "antecedent", "left_anti")
+
+
 def _evidence() -> list[Column]:
     pages, support = F.count("*"), F.count_if(_UNWANTED)
     return [pages.alias("pages"), support.alias("support"), (support / pages).alias("confidence")]
@@ -143,18 +156,9 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(marked("host", 1), marked("path", 2), marked("query", 3)))
 
 
-def _host() -> Column:
-    return ascii_lower(_part(1))
-
-
 def _part(group: int) -> Column:
     return F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group)
 
 
 def _n_labels(host: str) -> Column:
     return F.size(F.split(host, r"\."))
-
-
-def _row_number() -> Column:
-    """Tells rows apart once they are written; before that, a retried task could number them differently."""
-    return F.monotonically_increasing_id().alias("row")

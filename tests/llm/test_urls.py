@@ -38,7 +38,7 @@ def test_mined_rules_equal_counting_every_combination_and_block_unseen_pages(spa
     draw, examples = random.Random(8), []
     for _ in range(400):
         host, topic, kind = draw.choice(["news", "shop", "blog"]), draw.choice(["win", "art"]), draw.choice("uvw")
-        unwanted = draw.random() < (0.95 if (host, topic) == ("shop", "win") else 0.1)
+        unwanted = draw.random() < (0.95 if (host, topic) == ("shop", "win") or (host, kind) == ("blog", "u") else 0.1)
         tokens = sorted([f"host:{host}", "host:test", f"path:{topic}", f"query:{kind}"])
         examples.append((f"http://{host}.test/{topic}?{kind}", unwanted, tokens))
     expected = []
@@ -46,12 +46,23 @@ def test_mined_rules_equal_counting_every_combination_and_block_unseen_pages(spa
         labels = [unwanted for _, unwanted, tokens in examples if set(rule) <= set(tokens)]
         if sum(labels) >= 20 and sum(labels) >= 0.7 * len(labels):
             expected.append((list(rule), sum(labels), sum(labels) / len(labels)))
+    expected = [rule for rule in expected if not any(set(other[0]) < set(rule[0]) for other in expected)]
+    assert len(expected) == 2
     rows = [*(row[:2] for row in examples), (None, True), ("a://b", None)]
     labelled = frame(spark, "url STRING, unwanted BOOLEAN", *rows)
-    rules = mine_block_rules(labelled, Mining(min_pages=20))
+    rules = mine_block_rules(labelled, url_list(spark, {}), Mining(min_pages=20, min_confidence=0.7))
     assert_same_rows(rows_of(rules, "antecedent", "support", "confidence"), expected)
 
     urls = ["http://m.SHOP.test/a/win", "http://shop.test/art", "http://win.test/shop", "http://ok.shop.test/win"]
     pages = frame(spark, "page_id BIGINT, url STRING", *enumerate(urls))
     judged = judge_urls(pages, url_list(spark, {"ok.shop.test/": "allow"}), rules)
     assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "allow"), (2, "allow"), (3, "allow")]
+
+
+def test_listed_verdicts_are_labels_that_carry_over_to_mirrors(spark):
+    urls = [f"http://{host}.test/{path}" for host in ("bets", "news") for path in range(8)]
+    listed = url_list(spark, {"bets.test/": "block", "news.test/": "allow"})
+    rules = mine_block_rules(frame(spark, "url STRING, unwanted BOOLEAN", *((url, None) for url in urls)), listed)
+    mirrors = frame(spark, "page_id BIGINT, url STRING", (1, "http://bets.example/9"), (2, "http://news.example/9"))
+    judged = rows_of(judge_urls(mirrors, listed, rules), "page_id", "verdict", "mined_rule")
+    assert judged == [(1, "block", "host:bets"), (2, "allow", None)]
