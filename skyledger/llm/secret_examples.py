@@ -34,7 +34,10 @@ class _Maker(random.Random):
             lead, value = lead or self.choice(["", "", "Bearer "]), self._token()
         quote = lead[-1] if lead.endswith(("'", '"')) else ""
         before = self._prose() + self.choice(" \n") + self.choice([lead, lead, lead.upper()])
-        return before, value, quote + self.choice([" ", "\n", ". ", ", "]) + self._prose(), secret
+        ending = self.choice([" ", "\n", ". ", ", "])
+        if not (secret or named) and self.random() < 0.2:
+            value, ending = f"{self._characters(string.ascii_lowercase, 5, 14)}.{self.randrange(100)}", "@example.com "
+        return before, value, quote + ending + self._prose(), secret
 
     def _token(self) -> str:
         return self.choice(
