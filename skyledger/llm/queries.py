@@ -16,7 +16,7 @@ from skyledger.llm.secret_scan import RULES, label_findings_by_rules, scan_secre
 from skyledger.llm.simhash import group_near_duplicates
 from skyledger.llm.urls import judge_urls, mine_block_rules, url_list
 from skyledger.operators.keyed import join_skewed
-from skyledger.sources.tables import read_input, read_inputs, spread
+from skyledger.sources.tables import read_input, read_inputs
 
 # Hosts and paths whose verdict is fixed, whatever the labels suggest.
 URL_VERDICTS = {
@@ -51,7 +51,7 @@ FROM worded LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "documents"))
+    return read_input(spark, data_dir, "documents")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
