@@ -13,29 +13,25 @@ from pyspark.sql.types import StructType
 from skyledger import files
 from skyledger.operators.keyed import join_null_safe, join_skewed
 
-_UNPARSED_COLUMNS = {"body", "record_text"}
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if its splits would leave most of them idle.
-
-    This pays for rows that are costly to process but compress well, such as JSON bodies. A large
-    input has splits enough and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+_UNPARSED_COLUMNS = {"body", "record_text", "text"}
+# Half of the least that Spark gives a task of a file scan by default.
+_BYTES_PER_CORE = 2 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table: `<name>.parquet` in a data folder, or the table of that name in a store.
 
-    Columns that start with an underscore are a store's bookkeeping and are left out.
+    Columns that start with an underscore are a store's bookkeeping and are left out. A table of
+    texts, which are costly to process, is dealt out to all cores if it is so small that most would idle.
     """
     path = f"{data_dir}/{name}"
     _require_settled(spark, data_dir, name)
-    table = spark.read.parquet(path if files.exists(spark, path) else f"{path}.parquet")
+    path = path if files.exists(spark, path) else f"{path}.parquet"
+    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     table = table.drop(*(column for column in table.columns if column.startswith("_")))
-    return spread(table) if _UNPARSED_COLUMNS.intersection(table.columns) else table
+    if _UNPARSED_COLUMNS.intersection(table.columns) and files.size(spark, path) <= cores * _BYTES_PER_CORE:
+        return table.repartition(cores)
+    return table
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
