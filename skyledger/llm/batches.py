@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
@@ -14,7 +15,8 @@ PARCELS = "shard bigint, records binary"
 ROW_BYTES = 64
 
 _VECTOR_BLOCK = 1 << 16
-_VECTOR_BLOCKS = "block bigint, places binary, values binary"
+_VECTOR_BLOCKS = "team bigint, block bigint, places binary, values binary"
+_TASKS_PER_TEAM = 256
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -88,31 +90,33 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
 def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:
     """Add up the vectors of a fixed `length` that `summarize` makes of the partitions.
 
-    Executors add them block by block, so the sum is all that is collected.
+    Executors add them block by block, first within teams of tasks, so the sum is all that is collected.
     """
 
-    def encoded(block: int, values: np.ndarray) -> Batches:
+    def encoded(team: int, block: int, values: np.ndarray) -> Batches:
         places = np.flatnonzero(values).astype(np.uint16)
         if len(places):
             content = {"places": [places.tobytes()], "values": [values[places].astype(np.float64).tobytes()]}
-            yield pa.record_batch({"block": [block], **content})
+            yield pa.record_batch({"team": [team], "block": [block], **content})
 
     def add(total: np.ndarray, row: dict) -> None:
         total[np.frombuffer(row["places"], np.uint16)] += np.frombuffer(row["values"])
 
     def in_blocks(batches: Batches) -> Batches:
-        vector = summarize(batches)
+        vector, team = summarize(batches), TaskContext.get().partitionId() // _TASKS_PER_TEAM
         for start in range(0, length, _VECTOR_BLOCK):
-            yield from encoded(start, vector[start : start + _VECTOR_BLOCK])
+            yield from encoded(team, start, vector[start : start + _VECTOR_BLOCK])
 
     def added(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_VECTOR_BLOCK)
-        for batch in batches:
+        for batch in slices(batches, "values"):
             for row in batch.to_pylist():
                 add(total, row)
-        yield from encoded(key[0].as_py(), total)
+        yield from encoded(0, key[0].as_py(), total)
 
-    result = np.zeros(length)
-    for row in rows.mapInArrow(in_blocks, _VECTOR_BLOCKS).groupBy("block").applyInArrow(added, _VECTOR_BLOCKS).collect():
+    blocks, result = rows.mapInArrow(in_blocks, _VECTOR_BLOCKS), np.zeros(length)
+    for key in (["block", "team"], ["block"]):
+        blocks = blocks.groupBy(*key).applyInArrow(added, _VECTOR_BLOCKS)
+    for row in blocks.collect():
         add(result[row["block"] :], row)
     return result

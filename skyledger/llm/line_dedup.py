@@ -7,12 +7,13 @@
    copies without listing its pairs.
 4. Sets that are still undecided are verified against all their earlier candidates.
 
-A word under which too many sets meet is split into chunks. Step 3 looks within a chunk, step 4 across them.
+A word under which too many sets meet, or a large family, is split into chunks. Step 3 looks within a chunk,
+step 4 across them.
 """
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,17 @@ from skyledger.llm.batches import PARCELS, Batches, as_bytes, flatten, mix, pack
 from skyledger.llm.corpus import KEY, annotate, eager_shuffle_cleanup, key_columns
 from skyledger.llm.words import has_word, let, lines, or_no_items, positions, without_lines
 from skyledger.operators.keyed import first_per, join_skewed
-from skyledger.scratch import materialize, workspace
+from skyledger.scratch import Keep, materialize, workspace
 
 _PLACE = [*KEY, "number"]
 _N_CELLS = 1 << line_sets.CELL_BITS
 _POSTINGS_PER_SHARD = 400_000
+_FAMILY_CHUNK = 512
 _PAIRS = "set_id bigint, partner bigint, distance bigint"
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, chunk_size: int = 2048, report_as: str = "removed_lines"
+    docs: DataFrame, threshold: float = 0.8, chunk_size: int = 65_536, report_as: str = "removed_lines"
 ) -> DataFrame:
     """Remove from `text` every line that resembles an earlier one of the corpus, and add their numbers as `report_as`.
 
@@ -84,7 +86,7 @@ def _distinct_sets(docs: DataFrame, threshold: float) -> DataFrame:
     return firsts.orderBy(*_PLACE).withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _later_matches(docs: DataFrame, sets: DataFrame, join: "_Join", keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _later_matches(docs: DataFrame, sets: DataFrame, join: "_Join", keep: Keep) -> DataFrame:
     """The `set_id` of each set that is similar to an earlier one."""
     load = _postings_per_cell(sets)
     proposals = join.candidates(sets.withColumn("undecided", F.lit(True)), load)
@@ -170,7 +172,7 @@ def _spread_over_chunks(entries: np.ndarray, n_chunks: np.ndarray, n_blocks: np.
     With `n_blocks`, the undecided postings of a word are dealt into blocks as well, and there is a bucket for
     every block and chunk: a posting visits all blocks in its chunk, an undecided one also all chunks in its block.
     """
-    cells, draw = line_sets.cells(entries["bucket"]), (mix(entries["set_id"].astype(np.uint64)) >> 1).astype(np.int64)
+    cells, draw = line_sets.cells(entries["bucket"]), _draw(entries, 0)
     chunks = n_chunks[cells].astype(np.int64)
     entries["crowded"], squares = chunks > 1, draw % chunks
     if n_blocks is not None:
@@ -180,17 +182,45 @@ def _spread_over_chunks(entries: np.ndarray, n_chunks: np.ndarray, n_blocks: np.
         draw, chunks, blocks = (np.repeat(values, visits) for values in (draw, chunks, blocks))
         block = np.where(visit < blocks, visit, draw // chunks % blocks)
         squares = block * chunks + (draw % chunks + np.maximum(visit - blocks + 1, 0)) % chunks
-    entries["bucket"] += squares.astype(np.uint32) * np.uint32(0x9E3779B1)
+    _set_apart(entries, squares)
     return entries
 
 
-def _ordered_pairs(entries: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The candidates as the later posting, the earlier one and their distance."""
-    ids = entries["set_id"].copy()
-    for larger, smaller, distances in line_sets.candidates(entries, threshold):
+def _split_families(entries: np.ndarray, threshold: float) -> None:
+    """Cut the buckets that hold a large family of near copies into small chunks, and mark them as crowded.
+
+    One small chunk of each large bucket is tried. In a family it has more candidates than postings.
+    """
+    _, buckets, sizes = np.unique(entries["bucket"], return_inverse=True, return_counts=True)
+    n_chunks = -(-sizes[buckets] // _FAMILY_CHUNK)
+    chunks = _draw(entries, 1) % n_chunks
+    tried, n_pairs = np.flatnonzero((n_chunks > 1) & (chunks == 0)), np.zeros(len(sizes), np.int64)
+    for later, _, _ in _ordered_pairs(entries[tried], threshold):
+        np.add.at(n_pairs, buckets[tried[later]], 1)
+    in_family = n_pairs[buckets] > _FAMILY_CHUNK
+    entries["crowded"] |= in_family
+    _set_apart(entries, chunks * in_family)
+
+
+def _draw(entries: np.ndarray, seed: int) -> np.ndarray:
+    """A random-looking natural number that is the same for all postings of a set."""
+    return (mix(2 * entries["set_id"].astype(np.uint64) + seed) >> 1).astype(np.int64)
+
+
+def _set_apart(entries: np.ndarray, parts: np.ndarray) -> None:
+    entries["bucket"] += parts.astype(np.uint32) * np.uint32(0x9E3779B1)
+
+
+def _ordered_pairs(entries: np.ndarray, threshold: float) -> line_sets.Pairs:
+    """The candidates whose later set is undecided: that posting, the earlier one and their distance."""
+    ids, undecided = entries["set_id"].copy(), entries["undecided"].copy()
+    found = line_sets.candidates(entries, threshold, undecided, np.ones_like(undecided))
+    if not undecided.all():
+        found = chain(found, line_sets.candidates(entries, threshold, ~undecided, undecided))
+    for larger, smaller, distances in found:
         for later, earlier in ((larger, smaller), (smaller, larger)):
-            ordered = ids[later] > ids[earlier]
-            yield later[ordered], earlier[ordered], distances[ordered].astype(np.int64)
+            wanted = (ids[later] > ids[earlier]) & undecided[later]
+            yield later[wanted], earlier[wanted], distances[wanted].astype(np.int64)
 
 
 def _closest_pairs(entries: np.ndarray, threshold: float) -> pa.Table:
@@ -198,6 +228,7 @@ def _closest_pairs(entries: np.ndarray, threshold: float) -> pa.Table:
 
     The `distance` is null if the posting is sure to have no earlier candidate, not even in another chunk.
     """
+    _split_families(entries, threshold)
     none = np.iinfo(np.int64).max
     best, involved = np.full(len(entries), none), entries["crowded"].copy()
     for later, earlier, distances in _ordered_pairs(entries, threshold):
@@ -214,8 +245,7 @@ def _closest_pairs(entries: np.ndarray, threshold: float) -> pa.Table:
 
 
 def _all_pairs(entries: np.ndarray, threshold: float) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    ids, found = entries["set_id"], [np.empty((3, 0), np.int64)]
     for later, earlier, distances in _ordered_pairs(entries, threshold):
-        wanted = entries["undecided"][later]
-        found.append(np.stack([entries["set_id"][later[wanted]], entries["set_id"][earlier[wanted]], distances[wanted]]))
+        found.append(np.stack([ids[later], ids[earlier], distances]))
     return pa.table(list(np.concatenate(found, axis=1)), ["set_id", "partner", "distance"])

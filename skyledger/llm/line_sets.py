@@ -24,6 +24,8 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _PAIRS_AT_ONCE = 1 << 16
 _SLACK = 1e-9
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def hash_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, with A to Z in lower case, and the number of words in each line."""
@@ -122,18 +124,19 @@ def repeated(records: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(records.view(f"V{records.itemsize}"), counts).view(records.dtype)
 
 
-def candidates(entries: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def candidates(entries: np.ndarray, threshold: float, probing: np.ndarray, findable: np.ndarray) -> Pairs:
     """The pairs of postings in one bucket that pass the length, positional and bitmap filters, a few at a time.
 
-    Gives the places of both postings and the number of bits in which their bitmaps differ.
+    Gives the places of the larger ones, among the `probing`, those of the smaller ones, among the
+    `findable`, and the number of bits in which their bitmaps differ.
     """
     buckets, sizes = entries["bucket"].astype(np.int64) << 31, entries["size"].astype(np.int64)
     order = np.argsort(buckets | sizes)
     buckets, sizes, bitmaps = buckets[order], sizes[order], entries["bitmap"].T.take(order, axis=1)
-    indexed = np.flatnonzero(entries["indexed"][order])
+    indexed = np.flatnonzero((entries["indexed"] & findable)[order])
     index, indexed_bitmaps = (buckets | sizes)[indexed], bitmaps.take(indexed, axis=1)
     first = np.searchsorted(index, buckets | _least_partner(sizes, threshold))
-    counts = np.maximum(np.searchsorted(index, buckets | entries["reach"][order], "right") - first, 0)
+    counts = np.maximum(np.searchsorted(index, buckets | entries["reach"][order], "right") - first, 0) * probing[order]
     tolerance = (1 - threshold) / (1 + threshold) + _SLACK
     at_most = np.minimum(2 * sizes * tolerance, 64 * len(bitmaps)).astype(np.uint16)
     for run in runs(counts, _PAIRS_AT_ONCE):

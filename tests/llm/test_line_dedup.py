@@ -14,8 +14,8 @@ def compare_all_lines(rows: list[tuple], threshold: float) -> list[tuple]:
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
         lines, removed = (text or "").split("\n"), []
         for number, own in enumerate(set(words(ascii_lower(line))) for line in lines):
-            overlaps = ((len(own & other), len(own) + len(other)) for other in earlier)
-            if own and any(common * least.denominator >= least.numerator * (both - common) for common, both in overlaps):
+            sizes = ((len(own & other), len(own) + len(other)) for other in earlier)
+            if own and any(common * least.denominator >= least.numerator * (both - common) for common, both in sizes):
                 removed.append(number)
             earlier.append(own)
         remainder = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -44,7 +44,8 @@ def test_removals_equal_a_comparison_of_all_lines(spark, threshold, chunk_size):
     assert_same_rows(rows_of(cleaned, "doc_id", "text", "removed_lines"), compare_all_lines(rows, threshold))
 
 
-def test_a_large_family_of_near_copies_is_settled_without_its_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("chunk_size", [100, 65_536])
+def test_a_large_family_of_near_copies_is_settled_without_its_pairs(spark, monkeypatch, chunk_size):
     verified, verify = [], line_dedup._Join.verified
 
     def counting(join, pairs, texts):
@@ -53,6 +54,7 @@ def test_a_large_family_of_near_copies_is_settled_without_its_pairs(spark, monke
 
     monkeypatch.setattr(line_dedup._Join, "verified", counting)
     common = " ".join(f"w{number}" for number in range(30))
-    cleaned = remove_similar_lines(documents(spark, [(n, f"{common} own{n}") for n in range(5000)]), chunk_size=100)
+    docs = documents(spark, [(n, f"{common} own{n}") for n in range(5000)])
+    cleaned = remove_similar_lines(docs, chunk_size=chunk_size)
     assert rows_of(cleaned.where("text != ''"), "doc_id") == [(0,)]
     assert sum(verified) < 2 * 5000
