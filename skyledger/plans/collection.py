@@ -144,11 +144,10 @@ def _new_ids(locations: DataFrame, folder: str) -> dict[str, Column]:
     """A `doc_id` and `run_id` above all that the folder has given out, in the order of the locations and lists."""
     spark, note = locations.sparkSession, f"{folder}/_last_answer_ids"
     origins = {"doc_id": "location_id", "run_id": "list_id"}
-    if noted := files.read_note(spark, note):
-        last = json.loads(noted)
-    else:
+    last = json.loads(files.read_note(spark, note) or "{}")
+    if not last and answers_table(spark, folder, CURRENT).exists():
         kept = both_kinds(*(answers_table(spark, folder, kind).create().read() for kind in (CURRENT, FORECAST)))
-        last = kept.agg(*(F.max(name).alias(name) for name in origins)).first().asDict() if kept.inputFiles() else {}
+        last = kept.agg(*(F.max(name).alias(name) for name in origins)).first().asDict()
     spans = locations.agg(*(F.array(F.min(origin), F.max(origin)) for origin in origins.values())).first()
     shifts = {name: (last.get(name) or 0) + 1 - (lowest or 0) for name, (lowest, _) in zip(origins, spans)}
     reserved = {name: shifts[name] + (highest or 0) for name, (_, highest) in zip(origins, spans)}

@@ -142,7 +142,7 @@ def write_facts(store: Store, accepted: DataFrame, cities: DataFrame, extent: me
     """Append the accepted rows that the store lacks. Only facts within their extent can hold a match."""
     after_id, stored = store.last_fact_id(), extent.narrow(store.facts.read(extent.days))
     new = merge.unseen(merge.first_observations(accepted.where("adds_fact"), cities), stored)
-    store.append_facts(merge.as_facts(new, after_id), extent.days)
+    store.append_facts(merge.as_facts(new, after_id))
     return LoadReport(after_id, extent.days)
 
 

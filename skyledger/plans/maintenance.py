@@ -29,7 +29,7 @@ def backfill(store: Store, documents: DataFrame) -> DataFrame:
     rows = tag_provenance(rows, LIVE_SOURCE, CURRENT).select(*FACT_KEY, *READINGS, "doc_id", "fetched_at")
     on_file = materialize(first_per(rows, FACT_KEY, ["doc_id"]))
     days, after_id = observed_days(on_file), store.last_fact_id()
-    store.append_facts(merge.as_facts(merge.unseen(on_file, store.facts.read(days)), after_id), days)
+    store.append_facts(merge.as_facts(merge.unseen(on_file, store.facts.read(days)), after_id))
 
     added = store.facts.read(days).where(F.col("id") > after_id).select("city_id", "ts", "id")
     is_added = F.isnotnull("id")

@@ -126,7 +126,7 @@ def collect_and_load(
 class _StoreThatStops(Store):
     """A store for recovery drills, whose loads die between their city write and their fact write."""
 
-    def append_facts(self, facts: DataFrame, days=None) -> None:
+    def append_facts(self, facts: DataFrame) -> None:
         raise InterruptedError("stopped before the facts were written")
 
 

@@ -62,15 +62,18 @@ class Store:
         A note spares a scan of the table. It ends in '+' while there may be higher ids than it says.
         """
         note = files.read_note(self.spark, self._last_id_note) or "0+"
-        return self._note_last_id(self.facts.read(), int(note[:-1])) if note.endswith("+") else int(note)
+        last_id = int(note.rstrip("+"))
+        if note.endswith("+") and files.children(self.spark, self.facts.path):
+            last_id = highest_id(self.facts.read().where(F.col("id") > last_id), "id", default=last_id)
+            files.write_note(self.spark, self._last_id_note, str(last_id))
+        return last_id
 
-    def append_facts(self, facts: DataFrame, days: Iterable[date] | None = None) -> None:
-        """Append facts that have their ids. Naming all their `days` keeps `last_fact_id` cheap."""
-        note = files.read_note(self.spark, self._last_id_note) or "0+"
-        files.write_note(self.spark, self._last_id_note, f"{note.rstrip('+')}+")
-        self.facts.append(_with_fact_defaults(facts))
-        if days is not None and not note.endswith("+"):
-            self._note_last_id(self.facts.read(days), int(note))
+    def append_facts(self, facts: DataFrame) -> None:
+        """Append facts that have their ids."""
+        last_id = self.last_fact_id()
+        files.write_note(self.spark, self._last_id_note, f"{last_id}+")
+        highest = self.facts.append(_with_fact_defaults(facts), measuring=F.max("id"))
+        files.write_note(self.spark, self._last_id_note, str(max(last_id, highest or 0)))
 
     def rewrite_facts(self, facts: DataFrame, days: Iterable[date]) -> None:
         """Make `facts` the only ones on some days. The ids of those that go are not used again."""
@@ -98,11 +101,6 @@ class Store:
                 self.spark.catalog.recoverPartitions(name)
             self.spark.catalog.refreshTable(name)
 
-    def _note_last_id(self, facts: DataFrame, at_least: int) -> int:
-        last_id = highest_id(facts.where(F.col("id") > at_least), "id", default=at_least)
-        files.write_note(self.spark, self._last_id_note, str(last_id))
-        return last_id
-
 
 def _with_fact_defaults(facts: DataFrame) -> DataFrame:
     if "source" not in facts.columns:

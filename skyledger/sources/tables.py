@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,11 +96,16 @@ class Table:
         present = {f"{self.path}/{child}" for child in files.children(self.spark, self.path)}
         return reader.parquet(*sorted(present.intersection(map(self._partition_path, partitions))))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, measuring: Column | None = None) -> object:
+        """Add rows. Gives the value over them of the aggregate `measuring`, which costs no extra pass."""
         self._require_settled()
+        dealt, observation = self._dealt_to_files(self.conform(rows)), Observation()
+        if measuring is not None:
+            dealt = dealt.observe(observation, measuring.alias("value"))
         # Under Hadoop's default attempt number, this job would also commit what a killed one left.
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        self._writer(self.conform(rows)).options(**own_attempt).mode("append").parquet(self.path)
+        self._writer(dealt).options(**own_attempt).mode("append").parquet(self.path)
+        return None if measuring is None else observation.get["value"]
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
@@ -129,8 +134,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
             return rows.write
-        ordered = self._dealt_to_files(rows).sortWithinPartitions(self.partition_by, *self.sort_by)
-        return ordered.write.partitionBy(self.partition_by)
+        return rows.sortWithinPartitions(self.partition_by, *self.sort_by).write.partitionBy(self.partition_by)
 
     def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
         if self.rows_per_file:
@@ -139,10 +143,11 @@ class Table:
             return join_skewed(rows, needed, [self.partition_by]).repartition(self.partition_by, file_no).drop("_files")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         # With only a few partitions, every task may as well write to each.
-        return rows.hint("rebalance", self.partition_by) if self.many_partitions else rows
+        return rows.hint("rebalance", self.partition_by) if self.partition_by and self.many_partitions else rows
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
+        writer = self._writer(self._dealt_to_files(rows))
+        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
 
     def _stage_and_publish(self, rows: DataFrame, partitions: list[str] | None) -> None:
         self._require_settled()
@@ -186,8 +191,8 @@ class HashedTable(Table):
     def stored_schema(self) -> str:
         return f"{self.schema}, {self.partition_by} INT"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.withColumn(self.partition_by, self.part()))
+    def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
+        return super()._dealt_to_files(rows.withColumn(self.partition_by, self.part()))
 
 
 def _unfinished(spark: SparkSession, folder: str, name: str) -> list[str]:
