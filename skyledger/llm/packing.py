@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.llm.batches import Batches, boundaries, ranges, slices, unflatten
 from skyledger.llm.corpus import unused_name
@@ -17,6 +16,9 @@ from skyledger.scratch import materialize
 
 CAPACITY = 4096
 
+# More text at once has relatively fewer distinct words to encode, but takes about five times its size in memory.
+_TEXT_BYTES_AT_ONCE = 12 << 20
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 1) -> DataFrame:
     """Tokenize each row, append `end_id`, and cut it only if it is longer than `capacity` tokens.
@@ -31,11 +33,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
     def tokenize(batches: Batches) -> Batches:
         encoder = None
-        for batch in slices(batches, max_bytes=1 << 26):
+        for batch in slices(batches, max_bytes=_TEXT_BYTES_AT_ONCE):
             encoder = encoder or Encoder(definition.value)
             encoded = encoder.encode(batch["text"])
             for part in slices([batch]):
                 yield _pieces(part["doc_id"], [ids + end for ids in islice(encoded, len(part))], capacity)
+            # Workers are reused, and Arrow would hold on to this memory throughout their later tasks.
+            encoded.close()
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -45,23 +50,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_size: int = 2
     """Add to every piece its `sequence_id` and its `offset` there, so that sequences are as full as possible.
 
     Pieces need a `length` from 1 to `capacity`. They are dealt evenly to shards of about `shard_size`,
-    whatever their ids or content, and each shard is packed by one task that holds its rows. Pieces of equal
-    length are placed in the order of the input. Sequence ids have gaps.
+    whatever their ids or content, and each shard is packed by one task that sees only its lengths. Pieces
+    of equal length are placed in the order of the input. Sequence ids have gaps.
     """
-    row, shard = unused_name(), unused_name()
-    pieces = pieces.drop("sequence_id", "offset")
-    numbered = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
+    row = unused_name()
+    numbered = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
     n_shards = max(1, math.ceil(numbered.count() / shard_size))
 
     def pack_shard(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        members = members.sort_by([("length", "descending"), (row, "ascending")]).drop_columns([row, shard])
+        members = members.sort_by([("length", "descending"), (row, "ascending")])
         bins, offsets = sum_of_squares(members["length"].to_pylist(), capacity)
-        members = members.append_column("sequence_id", pa.array(bins * n_shards + key[0].as_py()))
-        return members.append_column("offset", pa.array(offsets))
+        return pa.table({row: members[row], "sequence_id": bins * n_shards + key[0].as_py(), "offset": offsets})
 
-    schema = StructType([*numbered.drop(row).schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    dealt = numbered.withColumn(shard, F.pmod(F.xxhash64(row), F.lit(n_shards))).repartition(n_shards, shard)
-    return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
+    lengths = numbered.select(row, "length", F.pmod(F.xxhash64(row), F.lit(n_shards)).alias("shard"))
+    shards = lengths.repartition(n_shards, "shard").groupBy("shard")
+    places = shards.applyInArrow(pack_shard, f"{row} bigint, sequence_id bigint, offset bigint")
+    return numbered.join(places, row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import codecs
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from itertools import chain, count, pairwise
 from operator import attrgetter
 
@@ -68,7 +68,7 @@ class Encoder:
         self._wordwise &= not any(token["normalized"] for token in added)
         self._needs_context = [*_ACCENT_BYTES, *(token["content"].encode().lower() for token in added)]
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Generator[bytes, None, None]:
         """The `packed` ids of each text; none for null."""
         parts = [part["text"] for part in slices([pa.record_batch({"text": texts.cast(pa.string()).fill_null("")})])]
         whole = (text for part in parts for text in as_bytes(part))
