@@ -7,6 +7,7 @@ but the last return the columns that they were given. An empty input gives an em
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import once
 from skyledger.llm.corpus import unused_name
 from skyledger.llm.decontamination import drop_contaminated
 from skyledger.llm.language_id import keep_identified, train_language_identifier
@@ -28,7 +29,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove lines that resemble earlier ones, and update `n_chars`. A document that loses its last word goes."""
     numbers = unused_name()
     changed = F.size(numbers) > 0
-    cleaned = remove_similar_lines(docs, report_as=numbers).where(~changed | has_word(F.col("text")))
+    shortened = remove_similar_lines(docs, report_as=numbers).withColumn("text", once(F.col("text")))
+    cleaned = shortened.where(~changed | has_word(F.col("text")))
     return cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).drop(numbers)
 
 
