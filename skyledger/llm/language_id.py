@@ -127,18 +127,19 @@ def _prediction(model: LanguageIdentifier) -> Column:
 
 
 def _excerpts(labelled: DataFrame, training: Training) -> list[tuple[str, str]]:
+    """Each text draws a lot. A language takes the lowest lots up to about its share of the sample, and at least one."""
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(training.max_documents)
-    if not sizes:
-        return []
-    quota = training.max_documents / len(sizes)
-    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
     draw = F.xxhash64("text", F.lit(training.seed))
-    # About the place that a document would have if those of its language were shuffled.
-    turn = F.pmod(draw, F.lit(1 << 48)) / (1 << 48) * size
+    lot = (F.pmod(draw, F.lit(1 << 48)) + 1) / (1 << 48)
+    per_language = usable.groupBy("lang").agg(F.count("*").alias("size"), F.min(lot))
+    languages = per_language.orderBy(F.desc("size"), "lang").take(training.max_documents)
+    if not languages:
+        return []
+    limits = {lang: max(training.max_documents / len(languages) / size, lowest) for lang, size, lowest in languages}
+    turn = lot / F.create_map(*(F.lit(value) for entry in limits.items() for value in entry))[F.col("lang")]
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1) + 1
     chosen = usable.select(turn.alias("turn"), "lang", F.substring("text", start, _EXCERPT_CHARACTERS).alias("excerpt"))
-    shortlist = chosen.where(F.col("turn") < quota + 1).distinct().orderBy(*chosen.columns)
+    shortlist = chosen.where("turn <= 1").distinct().orderBy(*chosen.columns)
     return [(row["lang"], row["excerpt"]) for row in shortlist.take(training.max_documents)]
 
 

@@ -70,10 +70,10 @@ class SecretDetector:
 
 
 def label_findings_by_rules(docs: DataFrame) -> DataFrame:
-    """Every candidate of the texts as `before`, `value` and `after`, with a label for want of a reviewed one.
+    """Every candidate of the texts as `before`, `value` and `after`, with a label for want of a person's.
 
     `secret` is true where a rule matches, false for a short value that is not assigned to anything,
-    and otherwise null: those are the findings worth a review.
+    and otherwise null: those are the findings worth labelling by hand.
     """
 
     def findings(text: str) -> Iterator[dict]:

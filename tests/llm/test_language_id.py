@@ -48,6 +48,11 @@ def test_the_model_does_not_depend_on_partitions(spark):
     assert all(np.array_equal(values, second.weights[name]) for name, values in first.weights.items())
 
 
+def test_a_language_whose_documents_are_all_copies_is_learned(spark):
+    docs = documents(spark, [*labelled_rows(), *5000 * [(1, "zzyzx qwq", "dd")]])
+    assert train_language_identifier(docs, QUICK).languages == (*SYLLABLES, "dd")
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     docs = documents(spark, [(1, "word"), (2, "7"), (3, None)])
     model = train_language_identifier(docs)
