@@ -23,7 +23,7 @@ from skyledger.scratch import materialize
 _END, _RARE = 0, 1
 _RESERVED = ["", " "]
 _MAX_FREQUENT_BYTES = 64
-_TOKENS_AT_ONCE = 2048
+_TOKENS_AT_ONCE = 6000
 
 
 @dataclass(frozen=True)

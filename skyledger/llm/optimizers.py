@@ -11,11 +11,14 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 def add_rows(indexes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
     """A table of `n_rows` in which each of `rows` is added to the row of its index: the gradient of a lookup."""
-    return np.stack([np.bincount(indexes, column, n_rows) for column in rows.T], axis=1).astype(rows.dtype)
+    width = rows.shape[1]
+    table = np.zeros(n_rows * width, rows.dtype)
+    np.add.at(table, np.add.outer(indexes.astype(np.intp) * width, np.arange(width)).ravel(), rows.ravel())
+    return table.reshape(n_rows, width)
 
 
 class Adam:
-    """Adam (Kingma and Ba, 2015), with a rate that falls to zero over `steps` steps. It changes the weights in place."""
+    """Adam (Kingma and Ba, 2015), with a rate that falls to zero in `steps` steps. It changes the weights in place."""
 
     def __init__(self, weights: Weights, rate: float, steps: int):
         self._weights, self._rate, self._steps, self._taken = weights, rate, steps, 0
