@@ -87,7 +87,9 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     return np.concatenate([plane.T for plane in planes], out=table).view(dtype).ravel()
 
 
-def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray], length: int) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame, summarize: Callable[[Batches], np.ndarray], length: int, dtype: type = np.float64
+) -> np.ndarray:
     """Add up the vectors of a fixed `length` that `summarize` makes of the partitions.
 
     Executors add them block by block, first within teams of tasks, so the sum is all that is collected.
@@ -96,11 +98,11 @@ def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray],
     def encoded(team: int, block: int, values: np.ndarray) -> Batches:
         places = np.flatnonzero(values).astype(np.uint16)
         if len(places):
-            content = {"places": [places.tobytes()], "values": [values[places].astype(np.float64).tobytes()]}
+            content = {"places": [places.tobytes()], "values": [values[places].astype(dtype).tobytes()]}
             yield pa.record_batch({"team": [team], "block": [block], **content})
 
     def add(total: np.ndarray, row: dict) -> None:
-        total[np.frombuffer(row["places"], np.uint16)] += np.frombuffer(row["values"])
+        total[np.frombuffer(row["places"], np.uint16)] += np.frombuffer(row["values"], dtype)
 
     def in_blocks(batches: Batches) -> Batches:
         vector, team = summarize(batches), TaskContext.get().partitionId() // _TASKS_PER_TEAM
@@ -114,7 +116,7 @@ def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray],
                 add(total, row)
         yield from encoded(0, key[0].as_py(), total)
 
-    blocks, result = rows.mapInArrow(in_blocks, _VECTOR_BLOCKS), np.zeros(length)
+    blocks, result = rows.mapInArrow(in_blocks, _VECTOR_BLOCKS), np.zeros(length, dtype)
     for key in (["block", "team"], ["block"]):
         blocks = blocks.groupBy(*key).applyInArrow(added, _VECTOR_BLOCKS)
     for row in blocks.collect():

@@ -71,7 +71,7 @@ def _distinct_sets(docs: DataFrame, threshold: float) -> DataFrame:
             np.add.at(counts, line_sets.cells(line_sets.hash_words(batch["text"])[0]), np.uint32(1))
         return counts
 
-    counted = sum_over_tasks(docs.select("text").dropna(), count_words, _N_CELLS)
+    counted = sum_over_tasks(docs.select("text").dropna(), count_words, _N_CELLS, np.float32)
     levels = docs.sparkSession.sparkContext.broadcast(line_sets.frequency_levels(counted))
 
     def summarize(batches: Batches) -> Batches:
@@ -109,7 +109,7 @@ def _postings_per_cell(sets: DataFrame) -> np.ndarray:
             np.add.at(counts, line_sets.cells(flatten(batch["prefix"], "<u4")[0]), np.uint32(1))
         return counts
 
-    return sum_over_tasks(sets.select("prefix"), count, _N_CELLS)
+    return sum_over_tasks(sets.select("prefix"), count, _N_CELLS, np.float32)
 
 
 def _with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
