@@ -55,6 +55,9 @@ def test_one_command_bootstraps_fetches_keeps_stages_and_loads(spark, tmp_path,
     assert rows_of(kept, "doc_id", "run_id", "http_status") == [(1, 1, 200), (2, 2, 504), (3, 3, 200), (4, 4, 504)]
     assert audits.collection_health(spark, store.folder).count() == 2
     assert [cli.main([job, store.folder, str(tmp_path / "out")]) for job in ("archive", "quarantine")] == [0, 0]
+    streamed = Store(spark, str(tmp_path / "streamed"))
+    assert cli.main(["stream", streamed.folder, f"{store.folder}/current_docs", str(tmp_path / "progress")]) == 0
+    assert rows_of(streamed.observations(), "name", "ts") == [("Ash", at("06-30 06:00"))]
 
 
 def test_the_dataset_and_the_backfill_read_every_landed_day(spark, tmp_path, run_job):

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from skyledger import scratch
 from skyledger.operators.ids import assign_ids
+from skyledger.schemas import CITIES
 from skyledger.sources.store import Store
-from skyledger.sources.tables import Table, UnfinishedReplacement
+from skyledger.sources.tables import Table, UnfinishedReplacement, read_input
 from tests.builders import cities, facts, frame
 from tests.compare import contents, rows_of
 from tests.faults import stopped_at
@@ -25,6 +26,14 @@ def test_creating_and_importing_again_changes_nothing(spark, folder):
     assert rows_of(store.facts.read().drop("obs_date")) == rows_of(tables[1])
 
 
+def test_a_store_with_an_unsplit_city_table_is_refused_but_can_be_imported(spark, folder):
+    Table(spark, f"{folder}/old", "cities", CITIES).create().append(cities(spark, ASH))
+    with pytest.raises(FileExistsError):
+        Store(spark, f"{folder}/old").create()
+    new = Store(spark, f"{folder}/new").import_tables(read_input(spark, f"{folder}/old", "cities"))
+    assert rows_of(new.cities.read()) == rows_of(read_input(spark, new.folder, "cities")) == [ASH]
+
+
 @pytest.mark.parametrize("column", ["id", "ts", "kind", "payload"])
 def test_an_import_with_a_missing_value_writes_nothing(spark, folder, column):
     spoiled = facts(spark, (1, 7, "06-01", 1.0)).withColumn(column, F.lit(None))
