@@ -14,7 +14,7 @@ Batches = Iterator[pa.RecordBatch]
 PARCELS = "shard bigint, records binary"
 ROW_BYTES = 64
 
-_VECTOR_BLOCK = 1 << 16
+_MIN_BLOCKS = 64
 _VECTOR_BLOCKS = "team bigint, block bigint, places binary, values binary"
 _TASKS_PER_TEAM = 256
 
@@ -94,6 +94,7 @@ def sum_over_tasks(
 
     Executors add them block by block, first within teams of tasks, so the sum is all that is collected.
     """
+    block_size = min(-(-length // _MIN_BLOCKS), 1 << 16)
 
     def encoded(team: int, block: int, values: np.ndarray) -> Batches:
         places = np.flatnonzero(values).astype(np.uint16)
@@ -106,11 +107,11 @@ def sum_over_tasks(
 
     def in_blocks(batches: Batches) -> Batches:
         vector, team = summarize(batches), TaskContext.get().partitionId() // _TASKS_PER_TEAM
-        for start in range(0, length, _VECTOR_BLOCK):
-            yield from encoded(team, start, vector[start : start + _VECTOR_BLOCK])
+        for start in range(0, length, block_size):
+            yield from encoded(team, start, vector[start : start + block_size])
 
     def added(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_VECTOR_BLOCK)
+        total = np.zeros(block_size)
         for batch in slices(batches, "values"):
             for row in batch.to_pylist():
                 add(total, row)
