@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,17 +76,24 @@ def _distinct_sets(docs: DataFrame, threshold: float) -> DataFrame:
     levels = docs.sparkSession.sparkContext.broadcast(line_sets.frequency_levels(counted))
 
     def summarize(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in slices(map(_worded_lines, slices(batches, max_bytes=1 << 22))):
             places = {name: batch[name] for name in _PLACE}
             yield pa.record_batch(places | line_sets.summarize(batch["text"], levels.value, threshold))
 
-    keyed = docs.select(*key_columns(), "text")
-    worded = keyed.select(*KEY, F.posexplode(lines("text")).alias("number", "text")).where(has_word(F.col("text")))
-    summaries = worded.mapInArrow(summarize, f"doc_id bigint, version bigint, number int, {line_sets.SUMMARY}")
+    keyed = docs.select(*key_columns(), "text").dropna(subset="text")
+    summaries = keyed.mapInArrow(summarize, f"doc_id bigint, version bigint, number int, {line_sets.SUMMARY}")
     firsts = first_per(summaries, ["digest", "second_digest"], _PLACE).drop("digest", "second_digest")
     return firsts.orderBy(*_PLACE).withColumn("set_id", F.monotonically_increasing_id())
 
 
+def _worded_lines(docs: pa.RecordBatch) -> pa.RecordBatch:
+    split = pc.split_pattern(docs["text"], "\n")
+    texts, counts = split.flatten(), split.value_lengths().to_numpy()
+    keys = docs.select(KEY).take(np.repeat(np.arange(len(docs)), counts))
+    each = keys.append_column("number", pa.array(ranges(0, counts), pa.int32())).append_column("text", texts)
+    return each.filter(pc.and_not(pc.not_equal(texts, ""), pc.ascii_is_space(texts)))
+
+
 def _later_matches(docs: DataFrame, sets: DataFrame, join: "_Join", keep: Keep) -> DataFrame:
     """The `set_id` of each set that is similar to an earlier one."""
     load = _postings_per_cell(sets)
