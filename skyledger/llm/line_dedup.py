@@ -18,13 +18,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import line_sets
 from skyledger.llm.batches import PARCELS, Batches, as_bytes, flatten, mix, pack, ranges, slices, sum_over_tasks, unpack
-from skyledger.llm.corpus import KEY, annotate, eager_shuffle_cleanup, key_columns
-from skyledger.llm.words import has_word, let, lines, or_no_items, positions, without_lines
+from skyledger.llm.corpus import KEY, annotate, eager_shuffle_cleanup, key_columns, with_fields
+from skyledger.llm.words import has_word, joined_without, let, lines, or_no_items, positions
 from skyledger.operators.keyed import first_per, join_skewed
 from skyledger.scratch import Keep, materialize, workspace
 
@@ -49,23 +50,24 @@ def remove_similar_lines(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     with eager_shuffle_cleanup(docs.sparkSession), workspace(docs.sparkSession) as keep:
-        sets = keep(_distinct_sets(docs, threshold))
-        staying = sets.join(_later_matches(docs, sets, _Join(threshold, chunk_size), keep), "set_id", "left_anti")
+        join = _Join(threshold, chunk_size, _frequency_levels(docs))
+        sets = keep(_distinct_sets(docs, join))
+        staying = sets.join(_later_matches(docs, sets, join, keep), "set_id", "left_anti")
         originals = materialize(staying.groupBy(*KEY).agg(F.collect_list("number").alias("numbers")))
 
-    def removed(own: Column) -> dict[str, Column]:
-        def worded_others(parts: Column) -> Column:
-            others = F.array_except(positions(F.size(parts)), or_no_items(own["numbers"]))
-            return F.filter(others, lambda number: has_word(parts[number]))
+    def shortened(parts: Column) -> Column:
+        def outcome(removed: Column) -> Column:
+            text = F.when(F.size(removed) > 0, joined_without(parts, removed)).otherwise(F.col("text"))
+            return F.struct(text.alias("text"), removed.alias(report_as))
 
-        return {report_as: let(lines("text"), worded_others)}
+        others = F.array_except(positions(F.size(parts)), F.col(report_as))
+        return let(F.filter(others, lambda number: has_word(parts[number])), outcome)
 
-    return annotate(docs, originals, removed).withColumn("text", without_lines(F.col("text"), F.col(report_as)))
+    with_originals = annotate(docs, originals, lambda own: {report_as: or_no_items(own["numbers"])})
+    return with_fields(with_originals, let(lines("text"), shortened))
 
 
-def _distinct_sets(docs: DataFrame, threshold: float) -> DataFrame:
-    """The first line with each set of words: its place, its summary and a `set_id` that rises with the place."""
-
+def _frequency_levels(docs: DataFrame) -> Broadcast:
     def count_words(batches: Batches) -> np.ndarray:
         counts = np.zeros(_N_CELLS, np.uint32)
         for batch in slices(batches):
@@ -73,12 +75,14 @@ def _distinct_sets(docs: DataFrame, threshold: float) -> DataFrame:
         return counts
 
     counted = sum_over_tasks(docs.select("text").dropna(), count_words, _N_CELLS, np.float32)
-    levels = docs.sparkSession.sparkContext.broadcast(line_sets.frequency_levels(counted))
+    return docs.sparkSession.sparkContext.broadcast(line_sets.frequency_levels(counted))
+
+
+def _distinct_sets(docs: DataFrame, join: "_Join") -> DataFrame:
+    """The first line with each set of words: its place, its summary and a `set_id` that rises with the place."""
 
     def summarize(batches: Batches) -> Batches:
-        for batch in slices(map(_worded_lines, slices(batches, max_bytes=1 << 22))):
-            places = {name: batch[name] for name in _PLACE}
-            yield pa.record_batch(places | line_sets.summarize(batch["text"], levels.value, threshold))
+        return join.summarize(map(_worded_lines, slices(batches, max_bytes=1 << 22)))
 
     keyed = docs.select(*key_columns(), "text").dropna(subset="text")
     summaries = keyed.mapInArrow(summarize, f"doc_id bigint, version bigint, number int, {line_sets.SUMMARY}")
@@ -101,11 +105,13 @@ def _later_matches(docs: DataFrame, sets: DataFrame, join: "_Join", keep: Keep)
     closest = F.min_by("partner", F.when(F.col("partner").isNotNull(), F.struct("distance", "partner")))
     may_have_more = F.count("distance") > 0
     involved = keep(proposals.groupBy("set_id").agg(closest.alias("partner"), may_have_more.alias("undecided")))
-    involved = keep(_with_texts(sets.join(involved, "set_id"), docs))
+    involved = keep(_with_texts(sets.select("set_id", *_PLACE).join(involved, "set_id"), docs))
     settled = keep(join.verified(involved.select("set_id", "partner"), involved))
 
-    remaining = involved.drop("text").join(settled.withColumn("settled", F.lit(True)), "set_id", "left")
-    remaining = keep(remaining.withColumn("undecided", F.col("undecided") & F.col("settled").isNull()))
+    remaining = involved.join(settled.withColumn("settled", F.lit(True)), "set_id", "left")
+    undecided = (F.col("undecided") & F.col("settled").isNull()).alias("undecided")
+    summaries = involved.select("set_id", "text").mapInArrow(join.summarize, f"set_id bigint, {line_sets.SUMMARY}")
+    remaining = keep(summaries.join(remaining.select("set_id", undecided), "set_id"))
     pairs = join.candidates(remaining, load, _postings_per_cell(remaining.where("undecided")))
     return settled.union(keep(join.verified(pairs.select("set_id", "partner").distinct(), involved)))
 
@@ -132,6 +138,13 @@ def _with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
 class _Join:
     threshold: float
     chunk_size: int
+    levels: Broadcast
+
+    def summarize(self, batches: Batches) -> Batches:
+        """Replace the `text` of each line by its summary."""
+        for batch in slices(batches):
+            others = {name: batch[name] for name in batch.column_names if name != "text"}
+            yield pa.record_batch(others | line_sets.summarize(batch["text"], self.levels.value, self.threshold))
 
     def candidates(self, sets: DataFrame, load: np.ndarray, undecided_load: np.ndarray | None = None) -> DataFrame:
         """Pair sets with earlier ones that pass the filters. The loads are numbers of postings per cell.

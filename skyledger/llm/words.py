@@ -72,11 +72,12 @@ def has_word(text: Column) -> Column:
     return text.rlike(WORD)
 
 
-def without_lines(text: Column, numbers: Column) -> Column:
-    """The text without the lines of these numbers, counted from 0. It is unchanged if there are none."""
+def joined_without(parts: Column, numbers: Column) -> Column:
+    """The text of an array of lines, without those of these numbers, counted from 0."""
+    staying = F.array_except(positions(F.size(parts)), numbers)
+    return F.array_join(F.transform(staying, lambda number: parts[number]), "\n")
 
-    def remainder(parts: Column) -> Column:
-        staying = F.array_except(positions(F.size(parts)), numbers)
-        return F.array_join(F.transform(staying, lambda number: parts[number]), "\n")
 
-    return F.when(F.size(numbers) > 0, let(lines(text), remainder)).otherwise(text)
+def without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these numbers. It is unchanged if there are none."""
+    return F.when(F.size(numbers) > 0, let(lines(text), lambda parts: joined_without(parts, numbers))).otherwise(text)
