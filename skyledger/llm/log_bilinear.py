@@ -15,6 +15,7 @@ from skyledger.llm.batches import boundaries, ranges
 from skyledger.llm.optimizers import Weights, add_rows, sigmoid
 
 _TOKENS_PER_NOISE_SAMPLE = 32
+_SAFE_EXPONENT = 60
 
 
 class LogBilinear:
@@ -48,13 +49,14 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability after its column of `contexts`."""
         predicted = self._predict(self.weights["words"].take(contexts, axis=0))
-        menus = self.weights["choices"].reshape(self.width + 1, self.width, -1)
+        menus = self.weights["choices"].reshape(self.width + 1, self.width, -1).copy()
+        menus[:, :, -1] += self._log_shares
         classes, entries = np.divmod(targets, self.width)
-        result = _normalised(menus[-1] @ predicted.T + self._log_shares[-1][:, None], classes)
-        order = np.argsort(classes)
-        predicted, scores = predicted.take(order, axis=0), np.empty((self.width, len(targets)), np.float32)
-        for menu, (start, stop) in enumerate(pairwise(boundaries(np.bincount(classes)))):
-            np.add(menus[menu] @ predicted[start:stop].T, self._log_shares[menu][:, None], out=scores[:, start:stop])
+        scores = menus[-1] @ predicted.T
+        result, order = _normalised(scores, classes), np.argsort(classes)
+        predicted = predicted.take(order, axis=0)
+        for menu, (start, stop) in enumerate(pairwise(boundaries(np.bincount(classes)).tolist())):
+            np.matmul(menus[menu], predicted[start:stop].T, out=scores[:, start:stop])
         result[order] += _normalised(scores, entries[order])
         return result
 
@@ -113,6 +115,10 @@ class LogBilinear:
 
 def _normalised(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The log softmax of each column at its chosen row. It overwrites `scores`."""
-    scores -= scores.max(axis=0)
     own = scores[chosen, np.arange(len(chosen))].astype(np.float64)
+    # Training keeps scores near log probabilities, so they rarely need shifting into the range of exp.
+    if scores.max() > _SAFE_EXPONENT or own.min() < -_SAFE_EXPONENT:
+        highest = scores.max(axis=0)
+        scores -= highest
+        own -= highest
     return own - np.log(np.exp(scores, out=scores).sum(axis=0))
