@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +22,12 @@ class Mining:
 
     A rule's support is the number of unwanted pages that have all its tokens. It must reach both
     `min_pages` and `min_support` of the labelled pages, and be `min_confidence` of those that the rule
-    fits. FP-growth lists every subset of a frequent set, so each page proposes combinations of its
-    `proposed_tokens` most telling tokens only; support, confidence and matching use all tokens.
+    fits.
     """
 
     min_support: float = 0.001
     min_pages: int = 5
     min_confidence: float = 0.9
-    proposed_tokens: int = 10
 
 
 def url_list(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -45,6 +42,10 @@ def mine_block_rules(labelled: DataFrame, listed: DataFrame, mining: Mining = Mi
     label are ignored, and too few unwanted ones give no rules. Each rule has its `antecedent` tokens,
     `support`, `confidence`, and its rarest token as the `key` of an inverted index. Rules that only add
     tokens to another rule are left out.
+
+    Combinations grow token by token from their conditional pattern bases, as in FP-growth, and every
+    token of a page takes part. A combination stops growing only where no rule can come of it: it is too
+    rare, it holds a rule already, or it fits the same pages without one of its tokens.
     """
     spark = labelled.sparkSession
     with workspace(spark) as keep:
@@ -54,18 +55,20 @@ def mine_block_rules(labelled: DataFrame, listed: DataFrame, mining: Mining = Mi
         least = max(mining.min_pages, mining.min_support * n_pages, 1)
         if n_unwanted < least:
             return literal_table(spark, [], _RULE_SCHEMA)
-        uses = pages.select("row", _UNWANTED, F.explode("tokens").alias("token"))
-        tokens = keep(uses.groupBy("token").agg(*_evidence()).where(F.col("support") >= least))
-        baskets = keep(_baskets(join_skewed(uses, tokens, ["token"]), mining.proposed_tokens))
-        growth = FPGrowth(
-            minSupport=(least - 1e-6) / n_pages,
-            minConfidence=mining.min_confidence,
-            numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
-        proposed = growth.fit(baskets).associationRules.where(F.col("consequent") == F.lit([_UNWANTED]))
-        measured = _matches(pages, keep(_indexed(proposed, tokens))).groupBy("key", "antecedent").agg(*_evidence())
-        sound = (F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)
-        return materialize(_most_general(keep(measured.where(sound).drop("pages"))))
+        counts = [F.lit(1).alias("pages"), F.col(_UNWANTED).cast("int").alias("support")]
+        uses = pages.select("row", *counts, F.explode("tokens").alias("token"))
+        frequent, confidence = F.col("support") >= least, F.col("support") / F.col("pages")
+        tokens = keep(_totals(uses, "token").where(frequent))
+        stems, paths = tokens.select(F.array("token").alias("stem"), "pages", "support"), _paths(uses, tokens)
+        measured = stems
+        while not (growing := stems.where(confidence < mining.min_confidence)).isEmpty():
+            bases = join_skewed(_extended(paths).where(F.size("rest") > 0), growing, ["stem"], "left_semi")
+            paths = keep(_totals(bases, "stem", "rest"))
+            stems = keep(_narrower(_totals(_extended(paths), "stem").where(frequent), growing))
+            measured = measured.unionByName(stems)
+        rule = [F.col("stem")[0].alias("key"), F.sort_array("stem").alias("antecedent")]
+        rules = measured.where(confidence >= mining.min_confidence)
+        return materialize(rules.select(*rule, "support", confidence.alias("confidence")))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -118,17 +121,27 @@ def _with_listed(parsed: DataFrame, listed: DataFrame) -> DataFrame:
     return parsed.join(fitting.groupBy("row").agg(longest), "row", "left")
 
 
-def _baskets(uses: DataFrame, size: int) -> DataFrame:
-    """The `items` of each page for FP-growth: its most telling tokens and, if it is unwanted, that label."""
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    label = F.array_compact(F.array(F.when(F.col(_UNWANTED), F.lit(_UNWANTED))))
-    return uses.groupBy("row", _UNWANTED).agg(F.concat(F.slice(ranked["token"], 1, size), label).alias("items"))
+def _paths(uses: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The frequent tokens of the pages, rarest first, as the `rest` of an empty `stem`. Equal paths are merged."""
+    ranked = join_skewed(uses, tokens.select("token", F.col("pages").alias("frequency")), ["token"])
+    rest = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("rest")
+    per_page = ranked.groupBy("row", "pages", "support").agg(rest)
+    return _totals(per_page, "rest").withColumn("stem", F.array().cast("array<string>"))
+
+
+def _extended(paths: DataFrame) -> DataFrame:
+    """Each path once per token of its `rest`, with that token added to the `stem` and only the later ones left."""
+    steps = paths.select("*", F.posexplode("rest").alias("place", "token"))
+    later = F.slice("rest", F.col("place") + 2, F.size("rest"))
+    return steps.select(F.concat("stem", F.array("token")).alias("stem"), later.alias("rest"), "pages", "support")
 
 
-def _indexed(rules: DataFrame, tokens: DataFrame) -> DataFrame:
-    members = rules.select(F.sort_array("antecedent").alias("antecedent"), F.explode("antecedent").alias("token"))
-    rarest = F.min(F.struct("pages", "token"))["token"]
-    return join_skewed(members, tokens, ["token"]).groupBy("antecedent").agg(rarest.alias("key"))
+def _narrower(stems: DataFrame, growing: DataFrame) -> DataFrame:
+    """The stems that, whichever token is left out, become a `growing` one that fits more pages."""
+    parts = stems.withColumn("part", F.explode(F.transform("stem", lambda token: F.array_remove("stem", token))))
+    known = join_skewed(parts, growing.select(F.col("stem").alias("part"), F.col("pages").alias("wider")), ["part"])
+    counted = known.where("wider > pages").groupBy(*stems.columns).count()
+    return counted.where(F.col("count") == F.size("stem")).drop("count")
 
 
 def _matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -137,14 +150,8 @@ def _matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("antecedent", "tokens")) == 0)
 
 
-def _most_general(rules: DataFrame) -> DataFrame:
-    implied = _matches(rules.select(F.col("antecedent").alias("tokens")), rules).where("tokens != antecedent")
-    return rules.join(implied.select(F.col("tokens").alias("antecedent")), "antecedent", "left_anti")
-
-
-def _evidence() -> list[Column]:
-    pages, support = F.count("*"), F.count_if(_UNWANTED)
-    return [pages.alias("pages"), support.alias("support"), (support / pages).alias("confidence")]
+def _totals(rows: DataFrame, *group: str) -> DataFrame:
+    return rows.groupBy(*group).agg(F.sum("pages").alias("pages"), F.sum("support").alias("support"))
 
 
 def _tokens() -> Column:

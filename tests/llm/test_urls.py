@@ -66,3 +66,31 @@ def test_listed_verdicts_are_labels_that_carry_over_to_mirrors(spark):
     mirrors = frame(spark, "page_id BIGINT, url STRING", (1, "http://bets.example/9"), (2, "http://news.example/9"))
     judged = rows_of(judge_urls(mirrors, listed, rules), "page_id", "verdict", "mined_rule")
     assert judged == [(1, "block", "host:bets"), (2, "allow", None)]
+
+
+def mined(spark, examples: list[tuple[list[str], bool]]) -> list[tuple]:
+    rows = [(f"x:///{'-'.join(words)}", unwanted) for words, unwanted in examples]
+    rules = mine_block_rules(frame(spark, "url STRING, unwanted BOOLEAN", *rows), url_list(spark, {}))
+    return rows_of(rules, "antecedent", "support", "confidence")
+
+
+def test_mined_rules_of_long_urls_equal_counting_every_combination(spark):
+    draw, slug = random.Random(12), [f"s{n}" for n in range(11)]
+    # Alone, a and b tell less than any word of the slug.
+    examples = [(["a", "b", *draw.sample(slug, draw.choice([10, 11]))], True) for _ in range(30)]
+    examples += [([word, *draw.sample(slug, 5)], False) for word in "ab" * 25]
+    examples += [([word], False) for word in "ab" * 40]
+    pages, expected = [({f"path:{word}" for word in words}, unwanted) for words, unwanted in examples], []
+    tokens = sorted(set().union(*(held for held, _ in pages)))
+    for rule in (set(rule) for size in range(len(tokens)) for rule in combinations(tokens, size + 1)):
+        labels = [unwanted for held, unwanted in pages if rule <= held]
+        if sum(labels) >= 5 and sum(labels) / len(labels) >= 0.9 and not any(set(r) < rule for r, *_ in expected):
+            expected.append((sorted(rule), sum(labels), sum(labels) / len(labels)))
+    assert (["path:a", "path:b"], 30, 1.0) in expected and max(len(rule) for rule, *_ in expected) >= 4
+    assert_same_rows(mined(spark, examples), expected)
+
+
+def test_forty_tokens_that_occur_together_are_mined_without_listing_their_subsets(spark):
+    slug = [f"s{n}" for n in range(40)]
+    examples = 6 * [(["a", *slug], True), (slug, False), (["a"], False), (["a"], False)]
+    assert_same_rows(mined(spark, examples), [(["path:a", f"path:{word}"], 6, 1.0) for word in slug])
