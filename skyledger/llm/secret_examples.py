@@ -12,6 +12,8 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _TOKEN_PREFIXES = ["ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_", "eyJ"]
 _SECRET_NAMES = ["pwd", "pass", "passphrase", "auth", "credential", "private_key", "access_key", "client_secret"]
 _PLAIN_NAMES = ["version", "name", "date", "path", "id", "color", "encoding", "host", "model", "order", "ref", "Note"]
+_SECRET_FIELDS = [*_SECRET_NAMES, "password", "token", "secret", "api_key", "shared_key", "sig"]
+_PLAIN_FIELDS = [*_PLAIN_NAMES, "server", "database", "user_id", "account_name", "format", "utm_source"]
 _ASSIGNMENTS = ["=", " = ", ": ", '="', ' = "', '": "', "='"]
 _SYLLABLES = [consonant + vowel for consonant in "bcdfghlmnprstvw" for vowel in ["a", "e", "i", "o", "u", "er", "on"]]
 
@@ -24,6 +26,8 @@ def generated_findings(count: int = 3000, seed: int = 0) -> list[tuple[str, str,
 
 class _Maker(random.Random):
     def finding(self, secret: bool) -> tuple[str, str, str, bool]:
+        if self.random() < 0.25:
+            return self._among_fields(secret)
         named = self.random() < 0.5
         lead = self.choice(_SECRET_NAMES if secret else _PLAIN_NAMES) + self.choice(_ASSIGNMENTS) if named else ""
         if not secret:
@@ -39,6 +43,22 @@ class _Maker(random.Random):
             value, ending = f"{self._characters(string.ascii_lowercase, 5, 14)}.{self.randrange(100)}", "@example.com "
         return before, value, quote + ending + self._prose(), secret
 
+    def _among_fields(self, secret: bool) -> tuple[str, str, str, bool]:
+        """A piece of a URL's query or a connection string, where a credential next to it does not make it one."""
+        separator, is_name = self.choice("&;"), not secret and self.random() < 0.4
+        earlier, later = ("=".join(self._field(self.random() < 0.7)) for _ in range(2))
+        before, after = self.choice(["", earlier + separator]), self.choice(["", separator + later])
+        name, value = self._field(secret or is_name)
+        return (before, name, f"={value}{after}", False) if is_name else (f"{before}{name}=", value, after, secret)
+
+    def _field(self, secret: bool) -> tuple[str, str]:
+        name = self.choice(_SECRET_FIELDS if secret else _PLAIN_FIELDS)
+        if secret:
+            values = [self._token(), self._characters(_ALPHANUMERIC + "!@#$%", 8, 16)]
+        else:
+            values = [self._harmless(), self._word() + self._word()]
+        return self.choice([name, name.title().replace("_", "")]), self.choice(values)
+
     def _token(self) -> str:
         return self.choice(
             [

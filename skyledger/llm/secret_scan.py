@@ -26,9 +26,15 @@ RULES = {
 LEARNED = "learned"
 
 _KINDS = [*RULES, LEARNED]
-_ASSIGNED = r"""[:=] *["']?(?:Bearer |Basic )?(?P<assigned>[!#-&(-+\--~]{6,})"""
+_VALUE = re.compile(r"(?P<assigned>[!#-&(-+\--~]{6,})")
+_ASSIGNED = rf"""[:=] *["']?(?:Bearer |Basic )?{_VALUE.pattern}"""
 _CANDIDATE = re.compile(rf"{_ASSIGNED}|(?P<bare>[A-Za-z0-9+/_.-]{{8,}}(?:=+(?![!-~]))?)")
+# Passwords hold separators too, so one ends a field of a URL or connection string only if a name follows.
+_SEPARATORS = "&;?"
+_NAME = re.compile(r"[A-Za-z0-9_.-]+=")
+_FIELD = re.compile(rf"[^{_SEPARATORS}]+(?:[{_SEPARATORS}]++(?!{_NAME.pattern})[^{_SEPARATORS}]+)*")
 _MACHINE_MADE = re.compile(r"[0-9]|[a-z][A-Z]|[A-Z]{16}")
+_UNCOVERED = re.compile(rb"\0+")
 # Every match of a rule and every candidate holds one of these, so texts without them need no closer look.
 _TELLTALE = r"[0-9:=]|[a-z][A-Z]|[A-Z]{16}|[a-f]{24}"
 _CONTEXT = 24
@@ -73,13 +79,14 @@ def label_findings_by_rules(docs: DataFrame) -> DataFrame:
     """Every candidate of the texts as `before`, `value` and `after`, with a label for want of a person's.
 
     `secret` is true where a rule matches, false for a short value that is not assigned to anything,
-    and otherwise null: those are the findings worth labelling by hand.
+    and otherwise null, also for what a match leaves of a candidate: those are worth labelling by hand.
     """
 
     def findings(text: str) -> Iterator[dict]:
-        for (start, end), assigned, ruled in _candidates(text, _rule_spans(text)):
+        for (start, end), assigned, ruled, unruled in _candidates(text, _rule_spans(text)):
             secret = True if ruled else None if assigned or end - start >= 20 else False
-            yield dict(zip(["before", "value", "after"], _in_context(text, start, end)), secret=secret)
+            for span, verdict in (dict.fromkeys(unruled) | {(start, end): secret}).items():
+                yield dict(zip(["before", "value", "after"], _in_context(text, *span)), secret=verdict)
 
     def label(batches: Batches) -> Batches:
         schema = pa.schema({"before": pa.string(), "value": pa.string(), "after": pa.string(), "secret": pa.bool_()})
@@ -121,8 +128,9 @@ def scan_secrets(docs: DataFrame, detector: SecretDetector) -> DataFrame:
     """Add `secrets`: the `kind`, `start`, `end` and `probability` of each, by start and then in the order of `RULES`.
 
     Places are in code points, the end exclusive. Matches of the rules are always reported; a candidate
-    that none of them touches is reported as `learned` if it reaches the detector's threshold. Null
-    and empty texts have none. Each row is judged by its text alone, and nothing is shuffled.
+    that none of them touches, or a part that they leave of one, is reported as `learned` if it reaches
+    the detector's threshold. Null and empty texts have none. Each row is judged by its text alone, and
+    nothing is shuffled.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint, probability: double>>")
@@ -137,7 +145,7 @@ def _secrets(texts: pa.Array, detector: SecretDetector) -> pa.Array:
     places, examples = [], []
     for row, text in _suspicious(texts):
         ruled = _rule_spans(text)
-        others = [(LEARNED, span, span) for span, _, covered in _candidates(text, ruled) if not covered]
+        others = [(LEARNED, span, span) for *_, unruled in _candidates(text, ruled) for span in unruled]
         for kind, span, value in sorted(ruled + others, key=lambda found: (found[1][0], _KINDS.index(found[0]))):
             places.append((row, kind, span))
             examples.append(_in_context(text, *value))
@@ -163,16 +171,32 @@ def _rule_spans(text: str) -> list[tuple[str, Span, Span]]:
     ]
 
 
-def _candidates(text: str, ruled: list[tuple[str, Span, Span]]) -> Iterator[tuple[Span, bool, bool]]:
-    """The spans of assigned or machine-made values; whether each is assigned; and whether a rule touches it."""
+def _candidates(text: str, ruled: list[tuple[str, Span, Span]]) -> Iterator[tuple[Span, bool, bool, list[Span]]]:
+    """The span of each candidate; whether it is assigned; whether a rule touches it; and what is left to judge."""
     covered = bytearray(len(text))
     for _, (start, end), _ in ruled:
         covered[start:end] = b"\1" * (end - start)
-    for match in _CANDIDATE.finditer(text):
+    for (start, end), assigned in _values(text, _CANDIDATE, 0, len(text)):
+        touched = 1 in covered[start:end]
+        unruled = list(_remains(text, covered, (start, end), assigned)) if touched else [(start, end)]
+        yield (start, end), assigned, touched, unruled
+
+
+def _remains(text: str, covered: bytearray, candidate: Span, assigned: bool) -> Iterator[Span]:
+    """The values in the uncovered parts of a candidate. A field without a name is a piece of the assigned value."""
+    for gap in _UNCOVERED.finditer(covered, *candidate):
+        for field in _FIELD.finditer(text, *gap.span()):
+            named = text[field.start() - 1] in _SEPARATORS and _NAME.match(field[0])
+            pattern = _VALUE if assigned and not named else _CANDIDATE
+            yield from (span for span, _ in _values(text, pattern, *field.span()))
+
+
+def _values(text: str, pattern: re.Pattern, begin: int, stop: int) -> Iterator[tuple[Span, bool]]:
+    """The spans of the assigned or machine-made values between two places, and whether each is assigned."""
+    for match in pattern.finditer(text, begin, stop):
         assigned, start, value = match.lastgroup == "assigned", match.start(match.lastgroup), match[match.lastgroup]
         if assigned or _MACHINE_MADE.search(value):
-            end = start + len(value.rstrip(".") or value)
-            yield (start, end), assigned, 1 in covered[start:end]
+            yield (start, start + len(value.rstrip(".") or value)), assigned
 
 
 def _in_context(text: str, start: int, end: int) -> char_cnn.Example:

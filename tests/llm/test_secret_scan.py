@@ -59,6 +59,22 @@ def test_the_network_finds_what_the_rules_miss_and_leaves_the_rest(spark, detect
     assert found == {text: [secret] for text, secret in zip(texts, secrets)} | {harmless: []}
 
 
+def test_the_network_judges_what_a_rule_leaves_of_a_candidate(spark, detector):
+    # These credentials are made up for the test.
+    token, key = "ghp_MadeUp9xQ2zL7vKp4Rw8TnB3cYd6HsJ1fGm0", "bWFkZSB1cCBmb3IgYSB0ZXN0IG9ubHk+Zk9x=="
+    expected = {
+        f"https://api.example.com/v1?token=abcdef12&auth={token}": ["token=abcdef12", token],
+        f"https://api.example.com/v1?auth={token}&token=abcdef12": [token, "token=abcdef12"],
+        f"Server=dbhost;Password=hunter22;AccountKey={key}": ["Password=hunter22", key],
+        "password=Summer24!xK9#pq7Zt": ["password=Summer24", "!xK9#pq7Zt"],
+        "password=Summer24!xK9&pq7Z;t4Q": ["password=Summer24", "!xK9&pq7Z;t4Q"],
+        f"see {token}.{'0a' * 12}": [token, "0a" * 12],
+        "https://api.example.com/v1?token=abcdef12&page=2": ["token=abcdef12"],
+    }
+    scanned = rows_of(scan_secrets(documents(spark, list(enumerate(expected))), detector), "text", "secrets")
+    assert {text: [text[span["start"] : span["end"]] for span in spans] for text, spans in scanned} == expected
+
+
 def test_recall_and_precision_on_unseen_findings(detector):
     unseen = generated_findings(2000, seed=99)
     flagged = detector.probabilities([(b[-24:], value, a[:24]) for b, value, a, _ in unseen]) >= detector.threshold
