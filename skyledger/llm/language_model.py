@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, boundaries, ranges, slices, sum_over_tasks
+from skyledger.llm.batches import Batches, boundaries, flatten, mix, ranges, slices, sum_over_tasks
 from skyledger.llm.log_bilinear import LogBilinear
 from skyledger.operators.keyed import join_skewed
 from skyledger.scratch import materialize
@@ -24,14 +24,17 @@ _END, _RARE = 0, 1
 _RESERVED = ["", " "]
 _MAX_FREQUENT_BYTES = 64
 _TOKENS_AT_ONCE = 6000
+_MIN_TOKENS_PER_STAND_IN = 32
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the model and how it learns.
 
-    The network knows the `vocabulary` most frequent words. All others are one word to it, whose
-    probability they share in proportion to their counts plus one. Every training token is used once:
+    The `vocabulary` most frequent words have entries of their own in the network. All others are
+    hashed over `stand_ins` more entries, or fewer if their tokens are too few to train so many. Each
+    has its own vectors as context and as target, and its words share its probability in proportion
+    to their counts plus one. Every training token is used once:
     the documents are split into `merges` parts, each task trains on its share of a part, and the
     tasks' weights are averaged before the next part. The counts of at most `frequent_words` words
     are broadcast and the rest are joined; that bound does not affect any count.
@@ -46,11 +49,33 @@ class Training:
     merges: int = 2
     frequent_words: int = 200_000
     seed: int = 0
+    stand_ins: int = 12_288
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The `words` whose position is their entry in the network, and the entries that stand in for all others."""
+
+    words: pa.Array
+    stand_ins: np.ndarray
+
+    def is_rare(self, ranks: np.ndarray) -> np.ndarray:
+        return (ranks == _RARE) | (ranks >= len(self.words))
+
+    def ids(self, tokens: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """The entry of each token, given its rank in any list that starts with `words`."""
+        ids, rare = ranks.copy(), self.is_rare(ranks)
+        ids[rare] = self.stand_ins[_hashes(tokens.filter(rare)) % len(self.stand_ins)]
+        return ids
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """`totals` has, per entry of the network, the add-one counts of its words and of one unseen word."""
+
     network: LogBilinear
+    vocabulary: Vocabulary
+    totals: np.ndarray
     counts: DataFrame
     frequent: pa.Table
     n_tokens: int
@@ -72,43 +97,45 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     n_tokens, n_distinct = sum(count * n for count, n in spectrum), sum(n for _, n in spectrum)
 
     sizes = frequent["count"].to_numpy()
-    # Words seen once are left to the rare word, so that it is trained too.
-    known = sizes[: min(training.vocabulary, len(_RESERVED) + np.count_nonzero(sizes[len(_RESERVED) :] > 1))].copy()
-    known[_RARE] = n_tokens - known.sum()
-    network = LogBilinear(np.maximum(known, 1), training.dimension, training.context, training.seed)
-    vocabulary = pa.array(frequent["word"][: len(known)].to_pylist(), pa.string())
+    # Words seen once are left to the stand-ins, so that those are trained too.
+    n_own = min(training.vocabulary, len(_RESERVED) + np.count_nonzero(sizes[len(_RESERVED) :] > 1))
+    n_stand_ins = np.clip((n_tokens - sizes[:n_own].sum()) // _MIN_TOKENS_PER_STAND_IN, 1, training.stand_ins)
+    stand_ins = np.append(_RARE, n_own + np.arange(n_stand_ins - 1))
+    vocabulary = Vocabulary(pa.array(frequent["word"][:n_own].to_pylist(), pa.string()), stand_ins)
+    uses, n_words = _count_entries(counts, vocabulary)
+    network = LogBilinear(np.maximum(uses, 1), training.dimension, training.context, training.seed)
     for part in range(training.merges):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.merges)) == part)
         _train_and_average(network, share, vocabulary, training)
-    return LanguageModel(network, counts, frequent, n_tokens, n_distinct)
+    return LanguageModel(network, vocabulary, uses + n_words + 1, counts, frequent, n_tokens, n_distinct)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known` (seen in training) and two log10 probabilities of its text.
 
     `score` is the network's and `base_score` that of an add-one unigram model. Both are normalised
-    over the training words and one unseen word. A null or empty text is scored as just an end. Null
-    and repeated ids are passed on, and other columns are ignored. Only infrequent words are shuffled.
+    over the training words and one unseen word, which the network has once per stand-in. A null or
+    empty text is scored as just an end. Null and repeated ids are passed on, and other columns are
+    ignored. Only infrequent words are shuffled.
     """
     scored = materialize(_score_locally(docs, model).withColumn("row", F.monotonically_increasing_id()))
     looked_up = join_skewed(scored.select("row", F.explode("infrequent").alias("word")), model.counts, ["word"])
     sums = looked_up.groupBy("row").agg(F.count("*").alias("n_more"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
     total = model.n_tokens + model.n_distinct + 1
-    known = model.frequent["count"].to_numpy()[: len(model.network.weights["words"])]
-    rare_total = total - int(known.sum()) - np.count_nonzero(known)
     more = F.coalesce("more", F.lit(0.0))
     return scored.join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_more", F.lit(0))).alias("n_known"),
         (F.col("unigram") + more - F.col("n_tokens") * math.log10(total)).alias("base_score"),
-        (F.col("neural") + more - F.col("n_rare") * math.log10(rare_total)).alias("score"),
+        (F.col("neural") + more).alias("score"),
     )
 
 
 def _score_locally(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The sums that need only the network and the frequent words, next to the list of the other words."""
     network, shared = model.network, docs.sparkSession.sparkContext.broadcast(model.frequent)
+    vocabulary, log_totals = model.vocabulary, np.log10(model.totals)
 
     def score(batches: Batches) -> Batches:
         words, counts = shared.value["word"].combine_chunks(), shared.value["count"].to_numpy()
@@ -116,42 +143,43 @@ def _score_locally(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in slices(batches, max_bytes=1 << 22):
             tokens, lengths = _tokens(batch["text"])
             ranks = _look_up(tokens, words)
-            ids = np.where(ranks < len(network.weights["words"]), ranks, _RARE)
+            ids = vocabulary.ids(tokens, ranks)
             contexts = _contexts(ids, lengths, len(network.weights["places"]))
             parts = (slice(start, start + _TOKENS_AT_ONCE) for start in range(0, len(ids), _TOKENS_AT_ONCE))
             neural = np.concatenate([network.log_probabilities(contexts[:, part], ids[part]) for part in parts])
             per_token = {
                 "n_known": counts[ranks] > 0,
-                "n_rare": ids == _RARE,
                 "unigram": log_counts[ranks],
-                "neural": neural / math.log(10) + log_counts[ranks] * (ids == _RARE),
+                "neural": neural / math.log(10) + (log_counts[ranks] - log_totals[ids]) * vocabulary.is_rare(ranks),
                 "infrequent": ranks == _RARE,
             }
             sums = {name: np.add.reduceat(values, boundaries(lengths)[:-1]) for name, values in per_token.items()}
             sums["infrequent"] = pa.ListArray.from_arrays(boundaries(sums["infrequent"]), tokens.filter(ranks == _RARE))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths, **sums})
 
-    counted = "doc_id bigint, n_tokens bigint, n_known bigint, n_rare bigint"
+    counted = "doc_id bigint, n_tokens bigint, n_known bigint"
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(score, f"{counted}, unigram double, neural double, infrequent array<string>")
 
 
-def _train_and_average(network: LogBilinear, texts: DataFrame, vocabulary: pa.Array, training: Training) -> None:
+def _train_and_average(network: LogBilinear, texts: DataFrame, vocabulary: Vocabulary, training: Training) -> None:
+    """Tasks send what they changed, so entries that a task never met are not shuffled."""
+
     def train(batches: Batches) -> np.ndarray:
         own, n_tokens = copy.deepcopy(network), 0
         random = np.random.default_rng([training.seed, TaskContext.get().partitionId()])
         for batch in slices(batches):
             tokens, lengths = _tokens(batch["text"])
-            ids = _look_up(tokens, vocabulary)
+            ids = vocabulary.ids(tokens, _look_up(tokens, vocabulary.words))
             contexts = _contexts(ids, lengths, training.context)
             for chosen in np.array_split(random.permutation(len(ids)), math.ceil(len(ids) / training.batch)):
                 own.learn(contexts.take(chosen, axis=1), ids[chosen], training.noise, training.rate, random)
             n_tokens += len(ids)
-        return n_tokens * np.append(own.state().astype(np.float64), 1)
+        return n_tokens * np.append(own.state() - network.state(), 1)
 
-    weighted = sum_over_tasks(texts, train, len(network.state()) + 1)
+    weighted = sum_over_tasks(texts, train, len(network.state()) + 1, np.float32)
     if weighted[-1]:
-        network.restore(weighted[:-1] / weighted[-1])
+        network.restore(network.state() + weighted[:-1] / weighted[-1])
 
 
 def _count_tokens(batches: Batches) -> Batches:
@@ -159,6 +187,20 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch(pc.value_counts(_tokens(batch["text"])[0]).flatten(), ["word", "count"])
 
 
+def _count_entries(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Two rows: the number of training tokens, and that of distinct words, of each entry of the network."""
+    n_entries = len(vocabulary.words) + len(vocabulary.stand_ins) - 1
+
+    def count(batches: Batches) -> np.ndarray:
+        sums = np.zeros((2, n_entries))
+        for batch in slices(batches, "word"):
+            ids = vocabulary.ids(batch["word"], _look_up(batch["word"], vocabulary.words))
+            sums += [np.bincount(ids, weights, n_entries) for weights in (batch["count"].to_numpy(), None)]
+        return sums.ravel()
+
+    return sum_over_tasks(counts, count, 2 * n_entries).reshape(2, n_entries)
+
+
 def _frequent_words(counts: DataFrame, spectrum: list[tuple[int, int]], limit: int) -> pa.Table:
     """The reserved entries, then at most `limit` short words by falling count."""
     more_frequent = np.cumsum([n_words for _, n_words in spectrum])
@@ -181,6 +223,13 @@ def _look_up(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(tokens, vocabulary).fill_null(_RARE).to_numpy().astype(np.intp)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of all bytes of each word, the same in every process. No word may be empty."""
+    values, bounds = flatten(words)
+    placed = (ranges(1, np.diff(bounds)) << 8 | values).view(np.uint64)
+    return np.add.reduceat(mix(placed), bounds[:-1])
+
+
 def _contexts(ids: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """Row k has the id k + 1 places before each token; before a text's start, that of the end."""
     places = ranges(0, lengths)

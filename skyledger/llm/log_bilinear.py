@@ -67,17 +67,17 @@ class LogBilinear:
         embedded = self.weights["words"].take(contexts, axis=0)
         predicted = self._predict(embedded)
         steps = [targets // self.width + self.width**2, targets]
-        of_predicted, of_choices = map(sum, zip(*(self._contrast(predicted, step, n_noise, random) for step in steps)))
-        of_predicted = of_predicted[:, :-1]
+        of_predicted, choices, of_choices = zip(*(self._contrast(predicted, step, n_noise, random) for step in steps))
+        of_predicted = sum(of_predicted)[:, :-1]
         of_embedded = of_predicted @ self.weights["places"].transpose(0, 2, 1)
         gradients = {
-            "words": add_rows(contexts.ravel(), np.concatenate(of_embedded), len(self.weights["words"])),
-            "places": embedded.transpose(0, 2, 1) @ of_predicted,
-            "choices": of_choices,
+            "words": _per_row(contexts.ravel(), np.concatenate(of_embedded)),
+            "places": (np.arange(len(embedded)), embedded.transpose(0, 2, 1) @ of_predicted),
+            "choices": _per_row(np.concatenate(choices), np.concatenate(of_choices)),
         }
-        for name, gradient in gradients.items():
-            self._squares[name] += gradient**2
-            self.weights[name] -= rate * gradient / np.sqrt(self._squares[name])
+        for name, (rows, gradient) in gradients.items():
+            self._squares[name][rows] = squares = self._squares[name].take(rows, axis=0) + gradient**2
+            self.weights[name][rows] = self.weights[name].take(rows, axis=0) - rate * gradient / np.sqrt(squares)
 
     def _arrays(self) -> list[np.ndarray]:
         return [*self.weights.values(), *self._squares.values()]
@@ -88,8 +88,8 @@ class LogBilinear:
 
     def _contrast(
         self, predicted: np.ndarray, chosen: np.ndarray, n_noise: int, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradients of the loss for ascending choices, by the predicted vectors and by the choices' vectors.
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For ascending choices: the loss's gradient by the predicted vectors, the choices met, and that by theirs.
 
         A few tokens of a menu share their noise, which turns its scores into matrix products. The
         log frequency in a score cancels against that of the noise.
@@ -109,8 +109,14 @@ class LogBilinear:
         fooled = sigmoid(grouped @ false.transpose(0, 2, 1) - handicap)
 
         of_predicted = missed * true + (fooled @ false).reshape(-1, table.shape[1]).take(seats, axis=0)
-        of_table = add_rows(noise.ravel(), (fooled.transpose(0, 2, 1) @ grouped).reshape(noise.size, -1), len(table))
-        return of_predicted, of_table + add_rows(chosen, missed * predicted, len(table))
+        of_noise = (fooled.transpose(0, 2, 1) @ grouped).reshape(noise.size, -1)
+        return of_predicted, np.append(noise, chosen), np.concatenate([of_noise, missed * predicted])
+
+
+def _per_row(indexes: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct indexes and the sum of each one's gradients, so that a step leaves the other rows alone."""
+    used = np.bincount(indexes) > 0
+    return np.flatnonzero(used), add_rows(np.cumsum(used)[indexes] - 1, gradients, np.count_nonzero(used))
 
 
 def _normalised(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:

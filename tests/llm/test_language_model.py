@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm.language_model import Training, score_documents, train_language_model
@@ -60,6 +61,26 @@ def test_the_rare_words_share_exactly_the_probability_of_their_stand_in(spark):
     assert sum(10**score for (score,) in scores) == pytest.approx(math.exp(stand_in_then_end), rel=1e-5)
 
 
+def test_words_beyond_the_vocabulary_are_told_apart_as_context_and_as_target(spark):
+    draw, phrases = random.Random(11), ["the the the red apple", "the the the blue sky"]
+    taught = [(n, " ".join(draw.choices(phrases, k=6))) for n in range(100)]
+    model = train_language_model(documents(spark, taught).coalesce(1), Training(vocabulary=3, batch=32))
+    rows = list(enumerate(f"the the the {pair}" for pair in ["red apple", "blue apple", "red sky", "apple red"]))
+    (_, seen), *exchanged = sorted(rows_of(score_documents(documents(spark, rows), model), "doc_id", "score"))
+    assert all(score < seen - 0.3 for _, score in exchanged)
+
+
+def test_each_of_many_stand_ins_shares_out_exactly_its_probability(spark):
+    rare = [f"r{n}" for n in range(100)]
+    model = train_language_model(documents(spark, [(0, " ".join(rare + rare[:40]))]), Training(2, frequent_words=50))
+    probes = [f"never{n}" for n in range(100)]
+    unseen = dict(zip(model.vocabulary.ids(pa.array(probes), np.ones(100, int)), probes))
+    assert len(unseen) == len(model.vocabulary.stand_ins) > 1
+    scores = rows_of(score_documents(documents(spark, list(enumerate([*rare, *unseen.values()]))), model), "score")
+    then_end = [model.network.log_probabilities(np.array([[0, n], [0, 0]]), np.array([n, 0])).sum() for n in unseen]
+    assert sum(10**score for (score,) in scores) == pytest.approx(np.exp(then_end).sum(), rel=1e-5)
+
+
 def test_probabilities_add_up_to_one_after_any_context():
     generator = np.random.default_rng(0)
     network = LogBilinear(generator.integers(1, 99, 53), dimension=6, context=2, seed=0)
