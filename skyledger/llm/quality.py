@@ -33,7 +33,7 @@ class Limits:
     the templates of small hosts, more than `max_host_share` of them and at least `min_documents`.
     """
 
-    max_documents: int = 50
+    max_documents: int = 10
     max_host_share: float = 0.05
     min_documents: int = 5
     min_words: int = 10

@@ -49,3 +49,11 @@ def test_the_share_of_a_host_catches_the_templates_of_small_hosts_only(spark):
     rows += [(n, prose(draw, 12), None, "large") for n in range(10, 120)]
     cleaned = remove_boilerplate(documents(spark, rows))
     assert rows_of(cleaned.where("size(removed_lines) > 0"), "doc_id") == [(n,) for n in range(5)]
+
+
+def test_a_mid_sized_host_loses_a_template_that_few_of_its_documents_have(spark):
+    draw = random.Random(5)
+    headers = 11 * ["Subscribe to our letter\n"] + 10 * ["Thank you\n"] + 479 * [""]
+    rows = [(n, header + prose(draw, 12), None, "mid") for n, header in enumerate(headers)]
+    cleaned = remove_boilerplate(documents(spark, rows)).where("size(removed_lines) > 0")
+    assert_same_rows(rows_of(cleaned, "doc_id", "removed_lines"), [(n, [0]) for n in range(11)])
