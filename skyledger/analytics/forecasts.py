@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTE, utc_date
 from skyledger.operators.flatten import current_details, forecast_items, once_per_document
-from skyledger.operators.keyed import first_per, join_skewed
+from skyledger.operators.keyed import first_per, join_large, join_skewed
 from skyledger.operators.merge import resolve_city
 from skyledger.operators.observations import near_in_time, temperatures
 from skyledger.operators.sequences import clock_slice, nearest_in_time, with_neighbours
@@ -74,7 +74,7 @@ def skill(documents: DataFrame, cities: DataFrame, facts: DataFrame, lead_step_h
     error = F.col("temp") - F.col("nearest.temp")
     lead = (F.floor(F.col("lead_hours") / lead_step_hours) * lead_step_hours).cast("int")
     return (
-        join_skewed(items, nearest, ["city_id", "ts"])
+        join_large(items, nearest, ["city_id", "ts"])
         .groupBy("country", lead.alias("lead_hours"))
         .agg(
             F.count("*").alias("pairs"),
@@ -104,7 +104,7 @@ def rain_calibration(forecasts: DataFrame, current: DataFrame) -> DataFrame:
     lead_day = F.floor(F.col("lead_hours") / 24).cast("int")
     pop_bin = F.least(F.floor(F.round(F.col("pop") * 10, 6)), F.lit(9)).cast("int")
     return (
-        join_skewed(items, outcomes, ["location_id", "ts"])
+        join_large(items, outcomes, ["location_id", "ts"])
         .groupBy(lead_day.alias("lead_day"), pop_bin.alias("pop_bin"))
         .agg(
             F.count("*").alias("forecasts"),

@@ -11,7 +11,7 @@ from skyledger.functions.readings import is_plausible
 from skyledger.functions.times import DAY, day_start
 from skyledger.models.linear import clipped, fit_linear
 from skyledger.operators.flatten import current_rows, forecast_items, once_per_document
-from skyledger.operators.keyed import join_skewed
+from skyledger.operators.keyed import join_large, join_skewed
 from skyledger.operators.observations import observations, temperatures
 from skyledger.operators.sequences import nearest_in_time
 from skyledger.scratch import materialize
@@ -79,7 +79,7 @@ def correct_forecasts(
 
     def with_observed(some_items: DataFrame, readings: DataFrame, how: str) -> DataFrame:
         nearest = nearest_in_time(some_items, readings, ["location_id"], "doc_id", MATCH_SECONDS)
-        return join_skewed(some_items, nearest, key, how)
+        return join_large(some_items, nearest, key, how)
 
     pairs = materialize(with_observed(items.where("is_training"), observed.where("is_training"), "inner"))
     error = clipped(F.col("temp") - F.col("nearest.temp"), _OUTLIER_DEGREES)

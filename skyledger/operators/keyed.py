@@ -43,6 +43,15 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_skewed`, for two sides that both grow with the input. Neither is ever broadcast.
+
+    Spark estimates a side from compressed file sizes and overlooks the rows that a generator adds,
+    so it can take millions of rows for a few megabytes.
+    """
+    return join_skewed(left, right.hint("merge"), keys, how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `join_skewed`, except that null keys match each other. Its condition alone sets its partitioning apart."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -60,8 +60,11 @@ def place_ids(cities: DataFrame) -> DataFrame:
 
 
 def resolve_city(rows: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the `city_id` of each row's place. Two null countries are equal."""
-    return join_null_safe(rows, place_ids(cities), PLACE, how)
+    """Add the `city_id` of each row's place. Two null countries are equal.
+
+    Without the hint, Spark takes parsed documents for the smaller side, however many, and broadcasts them.
+    """
+    return join_null_safe(rows, place_ids(cities).hint("shuffle_hash"), PLACE, how)
 
 
 def latest_positions(stage: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import MINUTE, seconds_between, time_slot
-from skyledger.operators.keyed import first_per, join_null_safe, join_skewed
+from skyledger.operators.keyed import first_per, join_large, join_null_safe
 
 
 def clock_slice(ts: str) -> Column:
@@ -147,7 +147,7 @@ def nearest_in_time(
     # A reading is within reach of two periods: those that hold the two ends of its reach.
     first_period = F.floor((F.unix_seconds("ts") - tolerance_seconds) / period)
     offered = readings.withColumn("_period", F.explode(F.array(first_period, first_period + 1)))
-    wanted = join_skewed(offered, times.select(*keys, "_period").distinct(), [*keys, "_period"], "left_semi")
+    wanted = join_large(offered, times.select(*keys, "_period").distinct(), [*keys, "_period"], "left_semi")
     candidates = first_per(wanted, [*keys, "_period", "ts"], [tie_break])
     merged = times.unionByName(
         candidates.select(*keys, "_period", "ts", F.struct(*carried).alias("_reading")), allowMissingColumns=True

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics import climate, quality
+from skyledger.analytics import climate, forecasts, quality
 from skyledger.operators.flatten import current_rows, forecast_items
 from skyledger.operators.keyed import join_null_safe, join_skewed
+from skyledger.operators.merge import resolve_city
 from skyledger.plans.collection import last_answers
 from skyledger.queries import steps
 from skyledger.sources.documents import both_kinds
@@ -76,3 +77,15 @@ def test_the_archive_drops_beaten_bodies_before_the_shuffle(as_on_a_cluster, odd
     plan = plan_of(last_answers(both_kinds(*read_inputs(as_on_a_cluster, odd_dir, "current_docs", "forecast_docs"))))
     keys_of_bodies = re.findall(r"keys?=\[([^]]*)\], functions=\[[^]]*body", plan)
     assert keys_of_bodies and not any("doc_id" in keys for keys in keys_of_bodies)
+
+
+@pytest.mark.parametrize(("flatten", "table"), [(current_rows, "current_docs"), (forecast_items, "forecast_docs")])
+def test_parsed_documents_find_their_cities_without_a_broadcast(spark, odd_dir, flatten, table):
+    documents, places = read_inputs(spark, odd_dir, table, "cities")
+    resolved = resolve_city(flatten(documents), places).select("doc_id", "city_id")
+    assert resolved.collect() and "Broadcast" not in plan_of(resolved)
+
+
+def test_forecasts_meet_their_observations_without_a_broadcast(spark, odd_dir):
+    errors = forecasts.skill(*read_inputs(spark, odd_dir, "forecast_docs", "cities", "weather_raw"))
+    assert errors.collect() and "Broadcast" not in plan_of(errors)
