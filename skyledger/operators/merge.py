@@ -87,7 +87,8 @@ def first_observations(stage: DataFrame, cities: DataFrame) -> DataFrame:
 
 def unseen(observations: DataFrame, facts: DataFrame) -> DataFrame:
     """The observations whose key is not stored. A stored fact wins, whatever its readings."""
-    return observations.join(facts.select(*FACT_KEY).distinct(), FACT_KEY, "left_anti")
+    # Stored keys compress so well that Spark would broadcast millions of them.
+    return observations.join(facts.select(*FACT_KEY).distinct().hint("merge"), FACT_KEY, "left_anti")
 
 
 def as_facts(observations: DataFrame, after_id: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.operators import merge
 from skyledger.operators.flatten import current_rows
-from skyledger.operators.keyed import first_per, join_null_safe, last_per
+from skyledger.operators.keyed import first_per, join_large, join_null_safe, last_per
 from skyledger.operators.stage import tag_provenance
 from skyledger.plans.loading import observed_days
 from skyledger.schemas import COORDINATES, CURRENT, FACT_KEY, LIVE_SOURCE, PLACE, READINGS
@@ -34,7 +34,7 @@ def backfill(store: Store, documents: DataFrame) -> DataFrame:
     added = store.facts.read(days).where(F.col("id") > after_id).select("city_id", "ts", "id")
     is_added = F.isnotnull("id")
     return (
-        on_file.join(added, ["city_id", "ts"], "left")
+        join_large(on_file, added, ["city_id", "ts"], "left")
         .groupBy("city_id", utc_date("ts").alias("obs_date"))
         .agg(
             F.count("*").alias("on_file"),

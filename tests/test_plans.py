@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from skyledger.analytics import climate, forecasts, quality
 from skyledger.operators.flatten import current_rows, forecast_items
 from skyledger.operators.keyed import join_null_safe, join_skewed
-from skyledger.operators.merge import resolve_city
+from skyledger.operators.merge import resolve_city, unseen
 from skyledger.plans.collection import last_answers
+from skyledger.plans.maintenance import backfill
 from skyledger.queries import steps
 from skyledger.sources.documents import both_kinds
 from skyledger.sources.store import Store
 from skyledger.sources.tables import read_input, read_inputs
-from tests.builders import at, cities, facts
+from tests.builders import answers, at, cities, current_body, facts
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -89,3 +90,11 @@ def test_parsed_documents_find_their_cities_without_a_broadcast(spark, odd_dir,
 def test_forecasts_meet_their_observations_without_a_broadcast(spark, odd_dir):
     errors = forecasts.skill(*read_inputs(spark, odd_dir, "forecast_docs", "cities", "weather_raw"))
     assert errors.collect() and "Broadcast" not in plan_of(errors)
+
+
+def test_a_backfill_broadcasts_neither_observations_nor_stored_keys(spark, folder):
+    store = Store(spark, folder).import_tables(cities(spark, (7, "Ash", "XA", 5.0, 5.0)))
+    counts = backfill(store, answers(spark, current_body(ts="06-20")))
+    assert [row.added for row in counts.collect()] == [1] and "Broadcast" not in plan_of(counts)
+    missing = unseen(facts(spark, (1, 7, "06-20", 1.0), (2, 7, "06-21", 1.0)), store.facts.read())
+    assert [row.id for row in missing.collect()] == [2] and "Broadcast" not in plan_of(missing)
