@@ -9,6 +9,7 @@ from skyledger.functions.readings import if_plausible
 from skyledger.functions.text import empty_to_null, fixed_point, phrase
 from skyledger.functions.times import local_date
 from skyledger.operators.observations import city_observations
+from skyledger.operators.partitions import tasks_for
 from skyledger.sources.tables import Table
 
 # The sentences of a report. One whose figures are missing is left out.
@@ -31,12 +32,18 @@ WORDING = {
 
 
 def day_figures(facts: DataFrame, cities: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Per city and day in `zone`: its name, figures over the plausible readings and the top description."""
+    """Per city and day in `zone`: its name, figures over the plausible readings and the top description.
+
+    More facts get more tasks, so neither the grouping nor a later sort grows in any one of them.
+    """
+    tasks = tasks_for(facts)
     temp, humidity = if_plausible("temp"), if_plausible("humidity")
     # Grouping by description first finds the most frequent one without a table of them in memory.
     per_description = (
         city_observations(facts)
-        .groupBy("city_id", local_date("ts", zone).alias("report_date"), "description")
+        .select("city_id", local_date("ts", zone).alias("report_date"), "description", "temp", "humidity", "wind_speed")
+        .repartition(tasks, "city_id", "report_date")
+        .groupBy("city_id", "report_date", "description")
         .agg(
             F.count("*").alias("rows"),
             F.min(temp).alias("temp_min"),
@@ -58,7 +65,7 @@ def day_figures(facts: DataFrame, cities: DataFrame, zone: str = "UTC") -> DataF
         F.max("wind_max").alias("wind_max"),
         F.min_by("description", prominence).alias("top_description"),
     )
-    return figures.join(cities.select("city_id", "name"), "city_id")
+    return figures.repartition(tasks, "city_id").join(cities.select("city_id", "name"), "city_id")
 
 
 def report_table(spark: SparkSession, folder: str) -> Table:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skyledger.operators import partitions
 from skyledger.queries import texts
 from skyledger.reports import daily, dataset, scoring, writer
 from skyledger.sources.tables import read_input, read_inputs
@@ -75,6 +76,16 @@ def test_reports_carry_their_figures_and_leave_out_the_missing(spark, folder):
         daily.write_reports(observed, cities(spark), folder, ["fr"])
 
 
+def test_more_facts_are_reported_by_more_tasks(spark, folder):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    ids = range(20 * tasks)
+    observed = facts(spark, *((n, n, "06-01", 1.0) for n in ids))
+    with patch.object(partitions, "ROWS_PER_TASK", 20):
+        table = daily.write_reports(observed, cities(spark, *((n, "Ash", None, None, None) for n in ids)), folder)
+    assert table.read().count() == 2 * len(ids)
+    assert len(table.read(["en"]).inputFiles()) == tasks
+
+
 def test_training_texts_leave_out_missing_readings(spark):
     row = {"name": "Ash", "ts": at("06-30 23:59"), "temp": 20.04, "humidity": 0, "description": " Fog, thick"}
     assert rows_of(dataset.with_texts(frame(spark, STAGE_SCHEMA, row)), "input_text", "target_text") == [
