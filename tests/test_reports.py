@@ -1,6 +1,7 @@
 import re
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 from pathlib import Path
 from statistics import fmean
 from unittest.mock import patch
@@ -47,6 +48,23 @@ def test_subsequence_length_for_any_stripe(first, second, stripe):
         assert scoring.common_subsequence_length(first, second) == plain_subsequence_length(first, second)
 
 
+def test_repeated_grams_are_clipped_without_a_row_for_each(spark):
+    samples = [None, "a", "a a a", "A b, a B a", "b a b a a c", "c a b " * 700]
+    pairs = [(number, *pair) for number, pair in enumerate(product(samples, repeat=2))]
+    rows = frame(spark, "id INT, candidate_text STRING, report_text STRING", *pairs, pairs[-2])
+
+    def plain_scores(candidate: str | None, report: str | None, size: int) -> list[float]:
+        first, second = (Counter(zip(*(words(text)[step:] for step in range(size)))) for text in (candidate, report))
+        wholes = first.total(), second.total(), (first.total() + second.total()) / 2
+        return [(first & second).total() / (whole or 1) for whole in wholes]
+
+    scores = scoring.rouge_n(rows, "id", sizes=(1, 2, 3))
+    expected = [(n, *(score for size in (1, 2, 3) for score in plain_scores(*pair, size))) for n, *pair in pairs]
+    assert_same_rows(rows_of(scores), expected)
+    grouped_by = re.findall(r"Aggregate\(keys?=\[([^]]*)\]", scores._jdf.queryExecution().executedPlan().toString())
+    assert grouped_by and all(re.fullmatch(r"id#\d+", keys) for keys in grouped_by)
+
+
 def test_model_ranking_against_plain_scoring(spark, odd_dir):
     last_tries = """SELECT lang, model_name, candidate_text, report_text FROM report_candidates JOIN report_targets
         USING (report_id)
