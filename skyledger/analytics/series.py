@@ -10,6 +10,7 @@ from skyledger.functions.text import folded
 from skyledger.functions.times import DAY, HOUR, MICROS, seconds_between, time_slot
 from skyledger.operators.keyed import first_per, last_per, reversed_order
 from skyledger.operators.observations import city_observations, daily_temperatures, flat_facts, temperatures
+from skyledger.operators.partitions import tasks_for
 from skyledger.operators.sequences import runs
 from skyledger.schemas import CURRENT, FORECAST, HISTORY_SOURCE, READINGS
 from skyledger.scratch import materialize
@@ -99,7 +100,9 @@ def blended_days(facts: DataFrame) -> DataFrame:
     kept = (
         flat_facts(facts)
         .where(usable)
-        .groupBy("city_id", "obs_date", "ts", preference.alias("preference"))
+        .select("city_id", "obs_date", "ts", preference.alias("preference"), "id", "temp")
+        .repartition(tasks_for(facts), "city_id", "obs_date")
+        .groupBy("city_id", "obs_date", "ts", "preference")
         .agg(F.min_by("temp", "id").alias("temp"))
     )
 
