@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from math import ceil
 from uuid import uuid4
 
 import pyarrow as pa
@@ -50,6 +51,20 @@ def as_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
+def listing_of(scan: DataFrame, files_per_task: int) -> DataFrame:
+    """The `file_path` of every file of a scan, empty ones too, in at least one partition for each core.
+
+    The paths stay in the JVM: `DataFrame.inputFiles` would fetch them into Python one call at a time.
+    """
+    spark = scan.sparkSession
+    wrapped = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    uris = getattr(spark._jvm, "scala.collection.JavaConverters").seqAsJavaList(wrapped)
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(uris.size() / files_per_task))
+    dealt = spark._jsc.parallelize(uris, tasks).rdd()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(dealt, as_text).toDF(), spark).toDF("file_path")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):

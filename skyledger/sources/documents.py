@@ -25,6 +25,9 @@ from skyledger.schemas import CURRENT, FORECAST
 
 log = logging.getLogger(__name__)
 
+# Spark counts a file as 4 MB at least, and by itself would start a task for every 32 of them.
+_FILES_PER_TASK = 2000
+
 _COORD = "coord: STRUCT<lat: DOUBLE, lon: DOUBLE>"
 
 # The fields of a stage row. The parser skips everything else without building it.
@@ -62,12 +65,11 @@ def scan_answer_files(spark: SparkSession, folder: str, fetched_at: datetime, ki
 
 def _scan_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Every file of the pattern. Those that Spark's reader passes over come as broken documents, and so are noticed."""
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    listed = files.listing_of(found, _FILES_PER_TASK).select(_plain_path(F.col("file_path")))
     path = _plain_path(F.col("_metadata.file_path"))
-    read = texts.select(path, F.col("value").alias("body"))
-    filled = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).select(path)
-    listed = files.as_rows(spark, texts.inputFiles()).select(_plain_path(F.col("file_path")))
-    empty = listed.join(filled, "file_path", "left_anti").withColumn("body", F.lit(""))
+    read = found.select(path, F.col("content").cast("string").alias("body")).coalesce(listed.rdd.getNumPartitions())
+    empty = listed.join(read.select("file_path").hint("merge"), "file_path", "left_anti").withColumn("body", F.lit(""))
     if hidden := files.hidden_matches(spark, folder, pattern):
         log.warning("files that start with _ or a dot cannot be read; rename %s", ", ".join(hidden))
     documents = read.union(empty).union(files.as_rows(spark, hidden).withColumn("body", F.lit(None)))

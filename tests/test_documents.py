@@ -86,3 +86,15 @@ def test_folders_are_scanned_by_file_name(spark, tmp_path):
     assert path.endswith("/서울 a+b_init.json") and name == "서울"
     current = current_rows(scan_answer_files(spark, str(tmp_path), at("06-30 07:00")))
     assert rows_of(current, "name", "fetched_at") == [("Ash", at("06-30 07:00"))]
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    bodies = {f"{number}_current.json": f'{{"name": "서울 {number}"}}\r\n' for number in range(200 * cores)}
+    bodies["a b+%20_current.json"] = ""
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+    documents = scan_answer_files(spark, str(tmp_path), at("06-30 07:00"))
+    found = [(path.split("/")[-1], body) for path, body in rows_of(documents, "file_path", "body")]
+    assert sorted(found) == sorted(bodies.items())
+    assert documents.rdd.getNumPartitions() <= 4 * cores
