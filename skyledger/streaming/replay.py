@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +41,12 @@ def _session_for_streams(spark: SparkSession, useful_partitions: int) -> SparkSe
     """
     session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        try:
+            session.conf.set(name, value)
+        except AnalysisException as refusal:
+            # Joining a running session can leave settings of the whole cluster in it, which no session may set.
+            if refusal.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     session.conf.set(partitions, min(int(spark.conf.get(partitions)), useful_partitions))
     return session
 

@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Table
-from skyledger.streaming import boards, ingest, monitors
+from skyledger.streaming import boards, ingest, monitors, replay
 from skyledger.streaming.runtime import UpsertTable, answer_stream
 from tests.builders import answers, at, current_body, frame, item, series_body
 from tests.compare import contents, rows_of
@@ -129,3 +129,11 @@ def test_an_upsert_table_reads_only_back_to_its_last_full_batch(spark, tmp_path)
     assert rows_of(table.read()) == [("a", 0), ("b", 2), (None, 3)]
     assert rows_of(table.read(before_batch=2)) == [("a", 0), (None, 1)]
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch_no=2", "batch_no=3"}
+
+
+def test_a_replay_passes_over_settings_that_no_session_may_set(spark, folder):
+    joined = spark.newSession()
+    joined.conf.set("skyledger.note", "kept")
+    # What joining a running session with another shared folder does to it.
+    joined._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", folder)
+    assert replay._session_for_streams(joined, 2).conf.get("skyledger.note") == "kept"
