@@ -10,7 +10,7 @@ from skyledger.functions.text import folded
 from skyledger.functions.times import DAY, HOUR, MICROS, seconds_between, time_slot
 from skyledger.operators.keyed import first_per, last_per, reversed_order
 from skyledger.operators.observations import city_observations, daily_temperatures, flat_facts, temperatures
-from skyledger.operators.partitions import tasks_for
+from skyledger.operators.partitions import is_crowded, tasks_for
 from skyledger.operators.sequences import runs
 from skyledger.schemas import CURRENT, FORECAST, HISTORY_SOURCE, READINGS
 from skyledger.scratch import materialize
@@ -94,17 +94,23 @@ def resample(facts: DataFrame, step_hours: int = 3, max_gap_hours: int = 25) ->
 
 
 def blended_days(facts: DataFrame) -> DataFrame:
-    """One temperature row per city and day, from observations, else history, else forecasts."""
+    """One temperature row per city and day, from observations, else history, else forecasts.
+
+    A city's day is blended within one task, unless it is crowded. Then its facts are dealt to all
+    tasks by their time, and only the figures of each task meet.
+    """
     preference = F.when(F.col("kind") == CURRENT, 0).when(F.col("source") == HISTORY_SOURCE, 1).otherwise(2)
     usable = F.isnotnull("city_id") & is_plausible("temp") & F.col("kind").isin(CURRENT, FORECAST)
-    kept = (
-        flat_facts(facts)
-        .where(usable)
-        .select("city_id", "obs_date", "ts", preference.alias("preference"), "id", "temp")
-        .repartition(tasks_for(facts), "city_id", "obs_date")
-        .groupBy("city_id", "obs_date", "ts", "preference")
-        .agg(F.min_by("temp", "id").alias("temp"))
-    )
+    day, tasks = ["city_id", "obs_date"], tasks_for(facts)
+    rows = flat_facts(facts).where(usable).select(*day, "ts", preference.alias("preference"), "id", "temp")
+    crowded = is_crowded(rows, day, tasks)
+    by_day = rows.where(~crowded).repartition(tasks, *day)
+    by_time = rows.where(crowded).repartition(tasks, *day, "ts")
+    return _blend(by_day).union(_blend(by_time))
+
+
+def _blend(rows: DataFrame) -> DataFrame:
+    kept = rows.groupBy("city_id", "obs_date", "ts", "preference").agg(F.min_by("temp", "id").alias("temp"))
 
     def figures(position: int, basis: str) -> Column:
         temp = F.when(F.col("preference") == position, F.col("temp"))

@@ -1,12 +1,26 @@
 """Sizing a shuffle by its input, since adaptive execution merges the partitions of an aggregation but splits none."""
 
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
+_BUCKETS_PER_TASK = 64
 
 
 def tasks_for(rows: DataFrame) -> int:
     """Enough tasks to use every core and to bound the share of each. Counting a stored table reads no column."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() / ROWS_PER_TASK))
+
+
+def is_crowded(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """Whether a row's key would fill over a quarter of a task, found by one pass over `rows`. Never null.
+
+    Hash buckets are counted instead of keys, which keeps the pass small. The few keys that share
+    a bucket with a crowded one count as crowded too.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    full = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > ROWS_PER_TASK // 4)
+    return bucket.isin([row["bucket"] for row in full.collect()])

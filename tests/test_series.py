@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from unittest.mock import patch
 
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import series
 from skyledger.operators import partitions
+from skyledger.schemas import FORECAST, HISTORY_SOURCE
 from tests.builders import facts
 from tests.compare import rows_of
 
@@ -16,3 +18,25 @@ def test_more_facts_are_blended_by_more_tasks(spark):
         days = series.blended_days(facts(spark, *((n, n, "06-01", 1.0) for n in ids)))
     assert rows_of(days) == sorted(((n, date(2024, 6, 1), "observed", 1, 1.0, 1.0, 1.0, 0) for n in ids), key=str)
     assert len(set(rows_of(days.select(F.spark_partition_id())))) == tasks
+
+
+def test_a_crowded_day_is_blended_by_many_tasks(spark):
+    times = [f"06-01 {minute // 60:02}:{minute % 60:02}" for minute in range(400)]
+    first = facts(spark, *((n, 1, time, n / 8) for n, time in enumerate(times)))
+    repeated = facts(spark, *((1000 + n, 1, time, -50.0) for n, time in enumerate(times[:100])))
+    history = repeated.union(first).withColumns({"kind": F.lit(FORECAST), "source": F.lit(HISTORY_SOURCE)})
+    forecasts = facts(spark, *((2000 + n, 1, time, 55.0) for n, time in enumerate(times[-30:])))
+    quiet = facts(spark, (3000, 1, "06-02", 1.0), (3001, 2, "06-01", 2.0))
+    rows = history.union(forecasts.withColumn("kind", F.lit(FORECAST))).union(quiet)
+
+    watched = patch.object(type(rows), "groupBy", autospec=True, side_effect=type(rows).groupBy)
+    with patch.object(partitions, "ROWS_PER_TASK", 20), watched as group_by:
+        days = series.blended_days(rows)
+    assert rows_of(days) == [
+        (1, date(2024, 6, 1), "history", 400, 0.0, 49.875, 24.9375, 30),
+        (1, date(2024, 6, 2), "observed", 1, 1.0, 1.0, 1.0, 0),
+        (2, date(2024, 6, 1), "observed", 1, 2.0, 2.0, 2.0, 0),
+    ]
+    by_time = [call.args[0] for call in group_by.call_args_list if "ts" in map(str, call.args[1:])]
+    shares = [share for part in by_time for share in Counter(rows_of(part.select(F.spark_partition_id()))).values()]
+    assert sum(shares) == 532 and max(shares) <= 60
