neighbour_check: sum block counts in tasks of bounded size

Symptom: neighbour_check spilled to disk on large stores, because its tasks grew with the number of readings.
Evidence: On 3.1M facts, the join of block counts with the blocks in reach turned 0.9M rows into over 7M, which passed through hash tables, per-block arrays and three shuffles on a fixed number of tasks; the largest task held 240 MB.
Fix: Shuffle those rows once and sum them in a range window, with one task per 500,000 of them on both sides of the shuffle; only the bands in doubt are joined back to the readings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1193 -> 797 s, shuffle 6.18 -> 3.73 GB, spill 0.81 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 742 -> 201 MB; at 6 GB of input CPU 7039 -> 4716 s, shuffle 52.70 -> 33.56 GB, spill 7.79 -> 0.09 GB, read 2.17 -> 2.20 GB, longest task 82 -> 13 s, peak JVM execution memory of a task 4025 -> 1078 MB; with hot keys, at 1 GB of input CPU 1066 -> 754 s, shuffle 5.31 -> 3.15 GB, spill 0.68 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 726 -> 152 MB.

@@ -6,17 +6,21 @@ Exact neighbourhoods are worked out only for the rest.
 """
 
 from datetime import timedelta
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.geo import AXES
 from skyledger.functions.times import DAY
 from skyledger.operators.keyed import join_skewed
 from skyledger.operators.observations import temperatures
+from skyledger.operators.partitions import ROWS_PER_TASK
 from skyledger.operators.spatial import Neighbourhoods, block_of, blocks_in_reach, located, neighbourhoods
-from skyledger.scratch import materialize
+from skyledger.scratch import keep_and_measure, materialize
 
 _SPOT_DAY = ["spot_id", "obs_date"]
+_BLOCK_DAY = [*AXES, "obs_date"]
 # The bands, in degrees, through which the search for a median narrows in crowded areas.
 _BAND_WIDTHS = [4.0, 1 / 2, 1 / 16]
 _BANDS_PER_TOLERANCE = 10
@@ -68,27 +72,48 @@ def doubtful_readings(readings: DataFrame, radius_m: int, min_neighbours: int, t
     The median is not too cold for a city if the neighbours that are surely not too cold outnumber all
     that may be. The same goes for too warm.
     """
-    width, key = tolerance / _BANDS_PER_TOLERANCE or 1.0, ["block", "obs_date"]
+    width = max(tolerance, 0) / _BANDS_PER_TOLERANCE or 1.0
+    # Readings up to so many bands apart are within the tolerance, with half a band to spare.
+    near = floor(tolerance / width - 1.5)
     banded = readings.withColumns({"block": block_of(radius_m), "band": F.floor(F.col("run_temp") / width)})
-    counts = banded.groupBy(F.col("block").alias("other"), "obs_date", "band").count()
-    histograms = (
-        join_skewed(counts, blocks_in_reach(readings, radius_m), ["other"])
-        .groupBy(*key, "band")
-        .agg(F.sum("count").alias("possible"), F.sum(F.col("count") * F.col("surely").cast("int")).alias("sure"))
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("band", "possible", "sure")).alias("bands"), F.sum("possible").alias("at_most"))
+    by_band = Window.partitionBy(*_BLOCK_DAY).orderBy("band")
+
+    def up_to(bands_warmer: int, count: str) -> Column:
+        return F.zeroifnull(F.sum(count).over(by_band.rangeBetween(Window.unboundedPreceding, bands_warmer)))
+
+    at_least, at_most = (up_to(Window.unboundedFollowing, count) for count in ("sure", "possible"))
+    # The city itself is among the sure ones and does not count.
+    not_too_warm = up_to(near, "sure") - 1 > at_most - up_to(near, "possible")
+    not_too_cold = at_least - up_to(-near - 1, "sure") - 1 > up_to(-near - 1, "possible")
+    in_doubt = (
+        _counts_in_reach(banded, radius_m)
+        .withColumn("in_doubt", (at_most > min_neighbours) & ~(not_too_warm & not_too_cold))
+        .where("is_own AND in_doubt")
+        .select(F.struct(*AXES).alias("block"), "obs_date", "band")
     )
+    return join_skewed(banded, in_doubt, in_doubt.columns, "left_semi").select(*readings.columns)
 
-    def is_cleared(direction: int) -> Column:
-        def add(lead: Column, other: Column) -> Column:
-            may_be_beyond = (direction * (other["band"] - F.col("band")) + 1.5) * width > tolerance
-            return lead + F.when(may_be_beyond, -other["possible"]).otherwise(other["sure"])
 
-        # The city itself is among the sure ones and does not count.
-        return F.aggregate("bands", F.lit(-1).cast("long"), add) > 0
+def _counts_in_reach(banded: DataFrame, radius_m: int) -> DataFrame:
+    """Per block and day, a row for each band of each block in reach, with its `possible` and `sure` neighbours.
 
-    in_doubt = (F.col("at_most") > min_neighbours) & ~(is_cleared(-1) & is_cleared(1))
-    return join_skewed(banded, histograms, key).where(in_doubt).select(*readings.columns)
+    These rows are many times the readings, so the tasks that make and that take them follow their number.
+    No key crowds the join: a block has one count per day and band, however many cities it holds.
+    """
+    most_rows = F.zeroifnull(F.sum("other_size")).alias("most_rows")
+    reach, measured = keep_and_measure(materialize, blocks_in_reach(banded, radius_m), most_rows)
+    tasks = max(banded.sparkSession.sparkContext.defaultParallelism, ceil(measured["most_rows"] / ROWS_PER_TASK))
+    # Few readings share a count, so grouping before the shuffle would hold a whole file split in memory.
+    key = ["other", "obs_date", "band"]
+    dealt = banded.withColumnRenamed("block", "other").repartition(tasks, *key)
+    counts = dealt.groupBy(*key).agg(F.count("*").alias("possible"))
+    sure, is_own = F.col("possible") * F.col("surely").cast("int"), F.col("other") == F.col("block")
+    return (
+        counts.repartition(tasks, "other")
+        .join(reach.hint("merge"), "other")
+        .select("block.*", "obs_date", "band", "possible", sure.alias("sure"), is_own.alias("is_own"))
+        .repartition(tasks, *_BLOCK_DAY)
+    )
 
 
 def _middle_temperatures(readings: DataFrame, wanted: DataFrame, around: Neighbourhoods, tolerance: float) -> DataFrame:

@@ -101,18 +101,19 @@ def block_of(radius_m: int) -> Column:
 def blocks_in_reach(spots: DataFrame, radius_m: int) -> DataFrame:
     """Each occupied `block` with every `other` that may hold neighbours of its spots, and whether it `surely` does.
 
-    A block has a few hundred others at most, however many spots they hold.
+    A block has a few hundred others at most, however many spots they hold. Their rows number `size` and `other_size`.
     """
     edge_m = radius_m / _BLOCKS_PER_RADIUS
     boxes = _boxes(spots.select(geo.to_point().alias("site")), edge_m, ())
-    own = boxes.select(F.col("cell").alias("block"), F.col("low").alias("probe"), F.col("high").alias("own_high"))
-    others = boxes.select(F.col("cell").alias("other"), F.col("low").alias("site"), "high")
+    own = boxes.withColumnsRenamed({"cell": "block", "low": "probe", "high": "own_high"})
+    others = boxes.withColumnsRenamed({"cell": "other", "low": "site", "size": "other_size"})
     # Two boxes are as far apart as one's low corner and the other box, once that is widened by the first one's size.
     widened = geo.vector(F.col("site")[axis] - F.col("own_high")[axis] + F.col("probe")[axis] for axis in geo.AXES)
     box, corner_reach = (F.col("probe"), widened, F.col("high")), math.ceil(radius_m + edge_m) + 1
     pairs = _meet(own, _binned(others, _top_edge(corner_reach)), corner_reach)
     surely = (geo.greatest_distance_m(*box) < radius_m).alias("surely")
-    return pairs.where(geo.least_distance_m(*box) <= radius_m + 1).select("block", "other", surely)
+    in_reach = pairs.where(geo.least_distance_m(*box) <= radius_m + 1)
+    return in_reach.select("block", "other", surely, "size", "other_size")
 
 
 def _descend(

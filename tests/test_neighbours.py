@@ -1,14 +1,17 @@
 """Searches in space, in graphs and among vectors against brute force, above all where points crowd."""
 
 import random
+import re
+from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger import scratch
-from skyledger.analytics.neighbours import neighbour_outliers
+from skyledger.analytics.neighbours import doubtful_readings, neighbour_outliers
 from skyledger.operators.components import connected_components
+from skyledger.operators.partitions import ROWS_PER_TASK
 from skyledger.operators.similarity import nearest_vectors
 from skyledger.operators.spatial import neighbourhoods
 from skyledger.schemas import LOCATIONS
@@ -67,6 +70,44 @@ def test_the_work_on_a_crowd_as_wide_as_the_radius_grows_with_its_size(spark, mo
     assert intermediate_rows[1] <= 5 * intermediate_rows[0] <= 5 * 20 * 1000
 
 
+def test_counts_in_reach_get_tasks_by_their_number_and_are_not_gathered(spark):
+    # Nine blocks that all reach each other, with enough days to need two tasks for each core.
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    readings = spark.range(9 * (tasks * ROWS_PER_TASK // 81)).selectExpr(
+        "10 + id % 3 * 0.09D AS lat",
+        "20 + (id DIV 3) % 3 * 0.09D AS lon",
+        "date_from_unix_date(id DIV 9) AS obs_date",
+        "20D + id % 2 AS run_temp",
+    )
+    plan = doubtful_readings(readings, 30_000, 3, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan
+    assert re.search(rf"hashpartitioning\(other#\d+, {tasks}\)", plan)
+    assert re.search(rf"hashpartitioning\(x#\w+, y#\w+, z#\w+, obs_date#\d+, {tasks}\)", plan)
+
+
+@pytest.mark.parametrize("tolerance", [0, 0.3, 5])
+def test_block_counts_clear_no_reading_that_is_off_the_median(spark, tolerance):
+    temps = np.random.default_rng(8).normal(0, tolerance or 1, (200, 5)).round(1)
+    rows = [(n, day, 10 + n / 30, 20.0, temp) for (day, n), temp in np.ndenumerate(temps)]
+    readings = frame(spark, "city_id INT, obs_date INT, lat DOUBLE, lon DOUBLE, run_temp DOUBLE", *rows)
+    doubtful = set(rows_of(doubtful_readings(readings, 30_000, 3, tolerance), "city_id", "obs_date"))
+    off = {(n, day) for n, day, *_, temp in rows if abs(temp - np.median(np.delete(temps[day], n))) > tolerance}
+    assert off and off <= doubtful
+    assert not tolerance or len(doubtful) < 0.8 * len(rows)
+
+
+def test_neighbours_among_null_repeated_and_no_rows(spark):
+    street = [(n, "C", None, 10 + n / 30, 20.0) for n in (1, 2, 3, 3)]
+    places = cities(spark, *street, (4, "C", None, None, 20.0), (None, "C", None, 10.0, 20.0))
+    temps = [(1, 20.0), (1, 20.0), (1, 23.0), (2, 30.0), (2, None), (3, 10.0), (4, 50.0), (None, 50.0)]
+    observed = facts(spark, *((7, city_id, "06-01 06:00", temp) for city_id, temp in temps), (8, 1, None, 50.0))
+    day = date(2024, 6, 1)
+    assert rows_of(neighbour_outliers(observed, places)) == [
+        (1, day, 21.0, 10.0, 3), (2, day, 30.0, 10.0, 3), (3, day, 10.0, 21.0, 3), (3, day, 10.0, 21.0, 3)
+    ]
+    assert neighbour_outliers(facts(spark), places).isEmpty()
+
+
 def test_components_of_long_chains_stars_and_loops(spark):
     nodes = random.Random(2).sample(range(-500, 500), 300)
     chain, star, ring = nodes[:200], nodes[200:290], nodes[290:299]
