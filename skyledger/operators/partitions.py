batch_model_reports: shuffle days once, before writing prompts

Symptom: batch_model_reports shuffled about seven times the size of its input.
Evidence: On 3.1M facts, 249 of 352 shuffled MB came from finding the distinct prompts of each language and joining the generated texts back to 1.97M rows.
Fix: Bring days with the same rounded figures together in one shuffle, then add the languages, build the prompts and run the model once per distinct prompt of a batch. The number of tasks follows the number of days, and a very common prompt is spread over several.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1432 -> 1291 s, shuffle 3.13 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.44 GB, longest task 67 -> 57 s, peak JVM execution memory of a task 273 -> 134 MB; at 6 GB of input CPU 4392 -> 4139 s, shuffle 16.11 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.42 GB, longest task 182 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1316 -> 1213 s, shuffle 2.91 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.42 GB, longest task 62 -> 53 s, peak JVM execution memory of a task 273 -> 126 MB.

@@ -6,8 +6,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.keyed import join_skewed
+from skyledger.scratch import materialize
+
 ROWS_PER_TASK = 500_000
 _BUCKETS_PER_TASK = 64
+_SHARES_PER_TASK = 16
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -24,3 +28,19 @@ def is_crowded(rows: DataFrame, keys: Sequence[str], tasks: int) -> Column:
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
     full = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > ROWS_PER_TASK // 4)
     return bucket.isin([row["bucket"] for row in full.collect()])
+
+
+def deal_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle stored `rows` once, to tasks of bounded size in which equal keys, null ones too, follow each other.
+
+    A key that would crowd its task is cut into shares by the other columns, so it may turn up in several.
+    As in `is_crowded`, hash buckets are counted instead of keys.
+    """
+    tasks = tasks_for(rows)
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)))
+    shares = F.ceil(F.count("*") * _SHARES_PER_TASK / ROWS_PER_TASK).alias("_shares")
+    # Once written, these few rows have a known size, so joining them takes no shuffle of its own.
+    crowded = materialize(bucketed.groupBy("_bucket").agg(shares).where("_shares > 1"))
+    share = F.pmod(F.xxhash64(*rows.columns), "_shares")
+    dealt = join_skewed(bucketed, crowded, ["_bucket"], "left").select(*rows.columns, share.alias("_share"))
+    return dealt.repartition(tasks, *keys, "_share").drop("_share").sortWithinPartitions(*keys)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import phrase
-from skyledger.operators.keyed import join_skewed
+from skyledger.operators.partitions import deal_by_key
 from skyledger.reports.decoder import UNKNOWN, Decoder
 from skyledger.scratch import materialize
 
@@ -30,23 +30,27 @@ def best_checkpoint(checkpoints: DataFrame) -> Decoder:
 def write_with_model(days: DataFrame, model: Decoder, languages: Sequence[str]) -> DataFrame:
     """A `written_text` for each row of `day_figures` in each language.
 
-    A prompt holds only rounded figures and not the city's name, so many days share one. The model
-    runs once per distinct prompt, and the name is filled in afterwards.
+    A prompt holds only rounded figures and not the city's name, so many days share one. Such days are
+    brought together first, and the model runs once per distinct prompt of a batch. Prompts, languages
+    and texts are added after that shuffle, and the name is filled in last.
     """
-    pieces = [F.col("top_description"), *(F.rint(name).cast("long").cast("string") for name in _FIGURES)]
-    known = (F.coalesce(piece, F.lit(UNKNOWN)) for piece in pieces)
+    rounded = (F.rint(name).cast("long").alias(name) for name in _FIGURES)
+    wanted = materialize(days.select("city_id", "report_date", "name", "top_description", *rounded))
+    pieces = ["top_description", *_FIGURES]
+    known = (F.coalesce(F.col(piece).cast("string"), F.lit(UNKNOWN)) for piece in pieces)
     prompt = F.array(phrase("<{}>", F.col("lang")), *known, F.lit("<report>")).alias("prompt")
-    in_languages = days.withColumn("lang", F.explode(F.lit(list(languages))))
-    wanted = materialize(in_languages.select("city_id", "report_date", "lang", "name", prompt))
+    in_languages = deal_by_key(wanted, pieces).withColumn("lang", F.explode(F.lit(list(languages))))
+    prompted = in_languages.select("city_id", "report_date", "lang", "name", prompt)
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = (batch[start : start + _PROMPTS_AT_ONCE] for start in range(0, len(batch), _PROMPTS_AT_ONCE))
-            texts = [text for part in parts for text in model.continue_prompts(part["prompt"].to_pylist())]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
-    # Prompts are small but costly, so their partitions must not be merged by size.
-    prompts = wanted.select("prompt").distinct().repartition(days.sparkSession.sparkContext.defaultParallelism)
-    written = join_skewed(wanted, prompts.mapInArrow(generate, "prompt ARRAY<STRING>, text STRING"), ["prompt"])
+            asked = list(map(tuple, batch["prompt"].to_numpy(zero_copy_only=False)))
+            distinct, texts = sorted(set(asked)), {}
+            for start in range(0, len(distinct), _PROMPTS_AT_ONCE):
+                part = distinct[start : start + _PROMPTS_AT_ONCE]
+                texts.update(zip(part, model.continue_prompts(part), strict=True))
+            yield batch.drop_columns("prompt").append_column("text", pa.array(map(texts.get, asked), pa.string()))
+
+    written = prompted.mapInArrow(generate, prompted.drop("prompt").schema.add("text", "string"))
     written_text = F.replace("text", F.lit("<city>"), "name").alias("written_text")
     return written.select("city_id", "report_date", "lang", written_text)

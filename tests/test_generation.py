@@ -1,9 +1,15 @@
 """Bulk reports against a decoder that recomputes the whole sequence for every token."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from skyledger.operators import partitions
 from skyledger.queries import sql, texts
+from skyledger.reports.generation import write_with_model
+from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 PROMPTS = """
@@ -46,3 +52,46 @@ def test_bulk_reports_are_the_continuations_of_the_best_checkpoint(spark, odd_di
             expected.append((city_id, day, lang, text.replace("<city>", name)))
     assert_same_rows(rows_of(texts.batch_model_reports(spark, odd_dir)), expected)
     assert len({text for *_, text in expected}) > 20
+
+
+def test_bulk_reports_shuffle_neither_prompts_nor_texts(spark, odd_dir):
+    plan = texts.batch_model_reports(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    after_shuffle, *before_shuffles = plan.split("Exchange hashpartitioning")
+    assert len(before_shuffles) == 1 and "prompt" not in before_shuffles[0]
+    assert "MapInArrow" in after_shuffle and "Generate explode" in after_shuffle
+
+
+def test_null_and_repeated_days_keep_their_reports_and_share_their_prompts(spark):
+    continued = spark.sparkContext.accumulator(0)
+
+    class Echo:
+        def continue_prompts(self, prompts):
+            continued.add(len(prompts))
+            return [" ".join(["<city>", *prompt[:-1]]) for prompt in prompts]
+
+    schema = """city_id BIGINT, report_date DATE, name STRING, top_description STRING,
+        temp_min DOUBLE, temp_max DOUBLE, wind_max DOUBLE, humidity_mean DOUBLE"""
+    day, foggy = date(2024, 6, 1), ("fog", -0.2, 2.5, None, 50.0)
+    expected = [
+        ((1, day, "Ash", *foggy), "Ash <{}> fog 0 2 <unk> 50"),
+        ((1, day, "Ash", *foggy), "Ash <{}> fog 0 2 <unk> 50"),
+        ((2, None, "Elm", "fog", 0.4, 1.5, None, 49.9), "Elm <{}> fog 0 2 <unk> 50"),
+        ((3, day, None, *foggy), None),
+        ((None, day, "Oak", *[None] * 5), "Oak <{}> <unk> <unk> <unk> <unk> <unk>"),
+    ]
+    days, languages = frame(spark, schema, *(row for row, _ in expected)), ["en", "ko"]
+    assert_same_rows(
+        rows_of(write_with_model(days, Echo(), languages)),
+        [(*row[:2], lang, text and text.format(lang)) for row, text in expected for lang in languages],
+    )
+    assert continued.value == 4
+    assert write_with_model(days.limit(0), Echo(), languages).isEmpty()
+
+
+def test_a_crowded_key_is_dealt_to_several_tasks_and_a_rare_one_to_one(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 2000)
+    rows = spark.range(20_000).withColumn("key", F.expr("if(id < 8000, NULL, id % 1000)"))
+    dealt = partitions.deal_by_key(rows, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(dealt.id) == list(range(20_000))
+    assert dealt.task.value_counts().max() <= 3000
+    assert (dealt.groupby("key").task.nunique() == 1).mean() >= 0.99
