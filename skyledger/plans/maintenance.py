@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.files import listing_of
 from skyledger.functions.times import utc_date
 from skyledger.operators import merge
 from skyledger.operators.flatten import current_rows
@@ -18,6 +19,8 @@ from skyledger.scratch import materialize, workspace
 from skyledger.sources.store import Store
 from skyledger.sources.tables import Table
 
+_PATHS_PER_TASK = 10_000
+
 
 def backfill(store: Store, documents: DataFrame) -> DataFrame:
     """Add the observations of known cities that refused runs and the same-day rule left out.
@@ -89,9 +92,17 @@ def merge_repeated_places(store: Store) -> DataFrame:
 
 
 def day_sizes(store: Store, days: Sequence[date] | None = None) -> DataFrame:
-    """The number of `facts` and of data `files` on each `obs_date`."""
-    per_file = store.facts.read(days).groupBy("obs_date", "_metadata.file_path").count()
-    return per_file.groupBy("obs_date").agg(F.sum("count").alias("facts"), F.count("*").alias("files"))
+    """Per `obs_date`, the number of `facts`, of `files` that hold any, and of `listed_files`, empty ones included.
+
+    The last comes from the table's listing, so Spark scans no fact for a caller who selects only that.
+    """
+    facts = store.facts.read(days)
+    day = F.regexp_extract("file_path", "/obs_date=([^/]+)/[^/]+$", 1).alias("obs_date")
+    listed = listing_of(facts, _PATHS_PER_TASK).groupBy(day).agg(F.count("*").alias("listed_files"))
+    per_file = facts.groupBy("_metadata.file_path").count()
+    scanned = per_file.groupBy(day).agg(F.sum("count").alias("facts"), F.count("*").alias("files"))
+    sizes = listed.join(scanned, "obs_date", "left").fillna(0, ["facts", "files"])
+    return sizes.select(F.col("obs_date").try_cast("date"), "facts", "files", "listed_files")
 
 
 def compact(store: Store, days: Sequence[date] | None = None, rows_per_file: int = 2_000_000) -> list[date]:
@@ -100,9 +111,13 @@ def compact(store: Store, days: Sequence[date] | None = None, rows_per_file: int
     Days with no more files than their facts need stay untouched. Returns the others.
     """
     scattered = day_sizes(store.create(), days).where(F.col("files") > F.ceil(F.col("facts") / rows_per_file))
-    merged = sorted(row.obs_date for row in scattered.collect())
+    sizes = scattered.select("obs_date", F.col("facts").alias("count")).toArrow()
+    merged = sorted(sizes["obs_date"].to_pylist())
     if merged:
-        replace(store.facts, rows_per_file=rows_per_file).replace_partitions(store.facts.read(merged))
+        # One row per day stays small, however many facts there are.
+        counted = F.broadcast(store.spark.createDataFrame(sizes))
+        table = replace(store.facts, rows_per_file=rows_per_file, partition_sizes=counted)
+        table.replace_partitions(store.facts.read(merged))
     return merged
 
 

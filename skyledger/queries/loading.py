@@ -187,9 +187,9 @@ def compact_store(spark: SparkSession, data_dir: str, appends: int = 4) -> DataF
     store, facts = Store(spark, fresh_folder(spark)).create(), read_input(spark, data_dir, "weather_raw")
     for remainder in range(appends):
         store.append_facts(facts.where(F.pmod("id", F.lit(appends)) == remainder))
-    before = materialize(maintenance.day_sizes(store).select("obs_date", F.col("files").alias("files_before")))
+    before = materialize(maintenance.day_sizes(store).select("obs_date", F.col("listed_files").alias("files_before")))
     maintenance.compact(store)
-    after = maintenance.day_sizes(store).select("obs_date", F.col("files").alias("files_after"))
+    after = maintenance.day_sizes(store).select("obs_date", F.col("listed_files").alias("files_after"))
     payload = [F.col("payload.dt"), *payload_readings(), F.array_size("payload.weather").alias("weather_count")]
     counted = join_skewed(store.facts.read(), materialize(before.join(after, "obs_date")), ["obs_date"])
     return counted.select("id", "obs_date", *FACT_KEY, *payload, "files_before", "files_after")

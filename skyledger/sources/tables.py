@@ -60,6 +60,8 @@ class Table:
     many_partitions: bool = True
     # If set, a write gives a partition no more files than it takes to hold its rows at this size.
     rows_per_file: int | None = None
+    # The `count` of rows that such a write brings to each partition. If it is known, it spares a pass over them.
+    partition_sizes: DataFrame | None = None
 
     @property
     def stored_schema(self) -> str:
@@ -138,9 +140,11 @@ class Table:
 
     def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
         if self.rows_per_file:
-            needed = rows.groupBy(self.partition_by).agg(F.ceil(F.count("*") / self.rows_per_file).alias("_files"))
+            sizes = rows.groupBy(self.partition_by).count() if self.partition_sizes is None else self.partition_sizes
+            needed = sizes.select(self.partition_by, F.ceil(F.col("count") / self.rows_per_file).alias("_files"))
             file_no = F.pmod(F.xxhash64(*rows.columns), "_files")
-            return join_skewed(rows, needed, [self.partition_by]).repartition(self.partition_by, file_no).drop("_files")
+            sized = join_skewed(rows, needed, [self.partition_by], "left")
+            return sized.repartition(self.partition_by, file_no).drop("_files")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         # With only a few partitions, every task may as well write to each.
         return rows.hint("rebalance", self.partition_by) if self.partition_by and self.many_partitions else rows

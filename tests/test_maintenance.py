@@ -94,6 +94,41 @@ def test_compaction_resumes_after_a_stop_and_then_changes_no_file(spark, folder)
     assert maintenance.compact(store, rows_per_file=10) == [] and set(store.facts.read().inputFiles()) == merged
 
 
+def test_files_are_counted_without_a_scan(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a store")).create()
+    for number in (1, 2):
+        store.append_facts(facts(spark, (number, 7, "06-01", 1.0), (10 + number, 7, f"06-0{number}", 1.0)))
+    counted = maintenance.day_sizes(store).drop("facts", "files")
+    assert "FileScan" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(counted) == [(date(2024, 6, 1), 2), (date(2024, 6, 2), 1)]
+
+
+def test_merged_files_are_written_from_one_scan_and_one_shuffle(spark, folder, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = Store(session, folder).create()
+    for number in (1, 2):
+        store.append_facts(facts(session, (number, 7, "06-01", 1.0)))
+    written, writer = [], Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda table, rows: written.append(rows) or writer(table, rows))
+    maintenance.compact(store)
+    [plan] = [rows._jdf.queryExecution().executedPlan().toString() for rows in written]
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
+
+
+def test_compaction_keeps_null_and_repeated_facts_and_passes_over_empty_files(spark, folder):
+    store, (first, emptied, refilled) = Store(spark, folder).create(), (date(2024, 6, day) for day in (1, 2, 3))
+    assert maintenance.compact(store) == []
+    repeated = (1, None, "06-01", None)
+    store.append_facts(facts(spark, repeated, (2, 7, "06-02", 1.0), (3, 7, "06-03", 1.0), (4, 7, None, 1.0)))
+    store.rewrite_facts(store.facts.read([]), [emptied, refilled])
+    store.append_facts(facts(spark, repeated, (5, 7, "06-03", 1.0)))
+    before = contents(store)
+    sizes = rows_of(maintenance.day_sizes(store).where("facts > 0"), "obs_date", "facts", "files")
+    assert sizes == [(None, 1, 1), (first, 2, 2), (refilled, 1, 1)]
+    assert maintenance.compact(store) == [first] and contents(store) == before
+
+
 def test_a_refresh_counts_no_fact_twice_even_after_a_stop(spark, folder):
     loaded = facts(
         spark, (1, 7, "06-01", 10.0), (2, 7, "06-02", 5.0), (3, 7, "06-01 12:00", 20.0), (4, 7, "06-03", 999.0)
